@@ -1,0 +1,58 @@
+"""Joins that hold up when one key has a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ingestlens.operators.ordered import Running, with_running
+from ingestlens.operators.reuse import materialize
+
+# Some tens of megabytes, for rows of a few numbers.
+BROADCAST_ROWS = 500_000
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a large table to a narrow aggregate, whose size Spark cannot know in advance.
+
+    The lookup is counted first. Up to `broadcast_rows` it is broadcast and `rows` stay where they
+    are. Beyond that both sides are shuffled, and adaptive execution splits the hot keys.
+    """
+    lookup = materialize(lookup)
+    if lookup.count() <= broadcast_rows:
+        lookup = F.broadcast(lookup)
+    return rows.join(lookup, list(on), how)
+
+
+def join_next(
+    rows: DataFrame,
+    marks: DataFrame,
+    *,
+    by: Sequence[str] = (),
+    on: str,
+    strictly: bool,
+    block: Column | None = None,
+) -> DataFrame:
+    """As-of join: give each row, as the struct `next`, the nearest mark at or after it.
+
+    Both sides have the columns `by` and the position `on`. If `strictly`, a mark at the row's own
+    position does not count. Ties go to the mark that is least in its other columns, and `next` is
+    null where no mark follows. The two sides are merged into one sequence, so no pairs are formed;
+    `block` cuts that sequence as in `with_running`.
+    """
+    details = [name for name in marks.columns if name not in (*by, on)]
+    merged = rows.unionByName(
+        marks.select(*by, on, F.struct(on, *details).alias("next")), allowMissingColumns=True
+    )
+    # The sequence is walked backwards, so at equal positions the side flagged true comes first.
+    flagged = merged.withColumn("_first", F.col("next").isNull() == strictly)
+    matched = with_running(
+        flagged, by=by, order=[on, "_first"], block=block, reverse=True, next=Running(F.min, "next")
+    )
+    return matched.where(F.col("_first") == strictly).drop("_first")
