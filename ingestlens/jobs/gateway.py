@@ -1,9 +1,11 @@
 """The gateway as a job: posted envelopes in; messages, notices and acknowledgements out."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ingestlens import defaults
 from ingestlens.operators.gateway import acknowledge, ingest_notices, open_requests, unnest_records
@@ -12,6 +14,7 @@ from ingestlens.operators.shards import as_requests
 from ingestlens.schemas import ACKNOWLEDGEMENT, NOTICE
 from ingestlens.sources.outputs import Log
 from ingestlens.sources.topics import Topic
+from ingestlens.streaming.runner import batch_key, start_stream
 
 
 @dataclass(frozen=True)
@@ -48,3 +51,11 @@ class Gateway:
             "broker_ok": F.lit(True),
         }
         self.ingest(as_requests(envelopes).withColumns(arrival), key)
+
+    def start(self, envelopes: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Ingest a stream of an outbox's envelopes, each once."""
+
+        def ingest(batch: DataFrame, batch_id: int) -> None:
+            self.ingest_envelopes(batch, batch_key(batch, batch_id))
+
+        return start_stream(envelopes, ingest, f"{self.folder}/gateway_checkpoint", every)

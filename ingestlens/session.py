@@ -18,6 +18,7 @@ _SETTINGS = {
     # Split a hot join key even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

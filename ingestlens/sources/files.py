@@ -17,9 +17,13 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_local(self) -> bool:
+        """Whether it is on a mounted file system, as opposed to HDFS or an object store."""
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._hadoop_path(self.path))

@@ -70,7 +70,7 @@ class CurrentTable:
 
     Each write adds a numbered subfolder, and writing a number again has no effect. An update costs
     only its own rows: readers lay the updates over the last full version, and every `fold_after`
-    updates they are folded into a new one.
+    versions they are folded into a new one.
     """
 
     path: str
@@ -87,9 +87,8 @@ class CurrentTable:
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert `rows`, one per key, over any with the same key; tell if this version was new."""
         spark = rows.sparkSession
-        folder = Folder(spark, self.path)
-        is_new = folder.write_once(f"{_CHANGES}{version}", rows.write.parquet)
-        if len(self._layers(folder)) > self.fold_after:
+        is_new = Folder(spark, self.path).write_once(f"{_CHANGES}{version}", rows.write.parquet)
+        if (version + 1) % self.fold_after == 0:
             self.replace(self.read(spark, version), version)
         return is_new
 
@@ -112,6 +111,8 @@ class CurrentTable:
 
     def _layers(self, folder: Folder, version: int | None = None) -> list[str]:
         """The last full version and the updates after it, oldest first."""
+        if version is not None and folder.has(version_name(version)):
+            return [version_name(version)]
         full, changes = (
             [number for number in versions(folder, prefix) if version is None or number <= version]
             for prefix in (_FULL, _CHANGES)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ingestlens.session import default_settings
+from ingestlens.sources.files import Folder
 from ingestlens.sources.outputs import CurrentTable
 
 # Keeps state on the executors' disks instead of their heaps, and checkpoints only what changed.
@@ -18,6 +19,14 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a mounted file system, the default manager starts several processes for each file it renames.
+_LOCAL_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def start_stream(
     stream: DataFrame,
@@ -37,7 +46,11 @@ def start_stream(
         else {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"}
     )
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
-    with default_settings(stream.sparkSession, _LARGE_STATE if large_state else {}):
+    settings = {
+        **(_LARGE_STATE if large_state else {}),
+        **(_LOCAL_CHECKPOINT if Folder(stream.sparkSession, checkpoint).is_local() else {}),
+    }
+    with default_settings(stream.sparkSession, settings):
         return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
