@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from ingestlens import defaults
 from ingestlens.functions.times import micros_between, seconds_between, span_micros
-from ingestlens.operators.dashboard import along_windows, arrivals
-from ingestlens.operators.joins import join_next
-from ingestlens.operators.ordered import Running, with_running
+from ingestlens.operators.dashboard import arrivals
+from ingestlens.operators.ordered import Running, along_windows, join_next, with_running
 from ingestlens.operators.reuse import materialize
 
 # Queue positions are distinct, so a block of this many bits holds a few million rows at most.

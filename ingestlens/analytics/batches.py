@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens.functions.times import DAY, HOUR, MINUTE, seconds_between, window_start
-from ingestlens.operators.joins import join_lookup
 from ingestlens.operators.ordered import Running, with_running
 from ingestlens.operators.percentiles import exact_percentiles
-from ingestlens.operators.reuse import materialize
+from ingestlens.operators.reuse import join_lookup, materialize
 
 _GRAINS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
 

@@ -1,4 +1,4 @@
-"""Sizing the consumer from recorded traffic: its trigger interval and its cap."""
+"""Sizing the pipeline from recorded traffic: envelope size, trigger interval and batch cap."""
 
 import math
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
+from ingestlens.functions.columns import byte_size
 from ingestlens.functions.times import (
     MICROS_PER_SECOND,
     micros_between,
@@ -17,6 +18,37 @@ from ingestlens.functions.times import (
     window_number,
     window_start,
 )
+from ingestlens.operators.shards import assign_slots
+
+
+def envelope_sweep(
+    records: DataFrame, sizes: Sequence[int] = (100, 500, 2_000, 10_000)
+) -> DataFrame:
+    """The requests that each envelope size would make of the shards' accepted lines.
+
+    Larger envelopes mean fewer requests, until shards are too short to fill them or their
+    `largest_bytes`, counted before stamping, nears the gateway's limit.
+    """
+    step = math.gcd(*sizes)
+    weighed = records.select("file_id", "line_no", byte_size("line").alias("bytes"))
+    pieces = (
+        assign_slots(weighed, step)
+        .groupBy("file_id", "chunk_no")
+        .agg(F.count("*").alias("records"), F.sum("bytes").alias("bytes"))
+    )
+    envelope_no = F.call_function("div", F.col("chunk_no") * step, F.col("envelope_size"))
+    return (
+        pieces.withColumn("envelope_size", F.explode(F.lit(list(sizes))))
+        .groupBy("envelope_size", "file_id", envelope_no)
+        .agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes"))
+        .groupBy("envelope_size")
+        .agg(
+            F.count("*").alias("envelopes"),
+            F.count_if(F.col("records") == F.col("envelope_size")).alias("full_envelopes"),
+            F.avg("records").alias("avg_records"),
+            F.max("bytes").alias("largest_bytes"),
+        )
+    )
 
 
 def interval_sweep(

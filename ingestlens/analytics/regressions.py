@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from ingestlens.functions.columns import or_zero
 from ingestlens.functions.times import micros_between, span_micros, window_number
 from ingestlens.operators.dashboard import shown_lag, state_before
 from ingestlens.operators.gateway import is_accepted, judge_requests
-from ingestlens.operators.reuse import materialize
+from ingestlens.operators.reuse import materialize, materialize_and_measure
 
 # Fitted values smaller than this are floating-point noise around 0.
 _NOISE = 1e-9
@@ -72,12 +73,10 @@ def forecast_ingest(
     One linear model is fitted to all those windows but the latest, whose next_count is not known
     yet. The forecast is null if the data do not determine the model.
     """
-    totals = materialize(
-        notices.groupBy(window_number("arrived_at", window).alias("number")).agg(
-            F.sum("record_count").alias("total")
-        )
+    windows = notices.groupBy(window_number("arrived_at", window).alias("number"))
+    totals, latest = materialize_and_measure(
+        windows.agg(F.sum("record_count").alias("total")), F.max("number")
     )
-    latest = totals.select(F.max("number")).first()[0]
 
     # Each total is handed to the windows that look back at it, and to the one that looks ahead.
     def total_at(steps_back: int) -> Column:
@@ -97,7 +96,7 @@ def forecast_ingest(
     )
     terms = [F.lit(1), *map(F.col, features)]
     weights = fit_integers(examples.dropna(subset="next_count"), terms, F.col("next_count"))
-    forecast = sum(term * weight for term, weight in zip(terms, weights)) if weights else F.lit(None)
+    forecast = sum(map(mul, terms, weights)) if weights else F.lit(None)
     return examples.select(
         F.timestamp_micros(F.col("number") * span_micros(window)).alias("window_start"),
         F.col(features[0]).alias("record_count"),

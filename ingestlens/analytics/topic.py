@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
-from ingestlens.functions.columns import byte_size, let, merge_lane, or_zero
-from ingestlens.functions.strict_json import decode_text, kind_of, parse_value
-from ingestlens.functions.times import MICROS_PER_SECOND, micros_between, utc_date
-from ingestlens.functions.wire import decode_email, message_sent_at
+from ingestlens.functions.columns import byte_size, merge_lane, or_zero
+from ingestlens.functions.times import (
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    span_micros,
+    utc_date,
+    window_start,
+)
+from ingestlens.functions.wire import TRACED_USER, USER
 from ingestlens.operators.metrics import measure_batches
 from ingestlens.operators.offsets import assign_batches, is_pending, positions, with_positions
-from ingestlens.operators.ordered import Running, position_block, with_running
-from ingestlens.operators.reuse import materialize, with_column_once
+from ingestlens.operators.ordered import Running, along_windows, position_block, with_running
+from ingestlens.operators.records import decode_messages
+from ingestlens.operators.reuse import materialize, materialize_and_measure
 from ingestlens.schemas import USER_FIELDS
 
 
@@ -55,7 +63,7 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
 
 def disorder(messages: DataFrame) -> DataFrame:
     """Per partition, how many messages are `behind` one that was sent later, and by how much."""
-    sent = messages.select("partition_id", "msg_offset", message_sent_at().alias("sent_at"))
+    sent = decode_messages(messages.select("partition_id", "msg_offset", "value"), "sent_at")
     tracked = _along_partition(materialize(sent), latest=Running(F.max, "sent_at"))
     distance = F.nullifzero(micros_between("sent_at", "latest"))
     return tracked.groupBy("partition_id").agg(
@@ -89,6 +97,54 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
+def backlog_timeline(
+    messages: DataFrame, offsets: DataFrame, span: timedelta = MINUTE
+) -> DataFrame:
+    """Per window with any activity: messages appended, messages consumed, and those left waiting.
+
+    Unlike the dashboard's lag this counts the topic's own messages, each leaving the backlog when
+    its batch commits, so lost notices and repeated reports do not distort it.
+    """
+    finished = offsets.where(F.col("committed_at").isNotNull())
+    timed = assign_batches(messages.drop("value"), finished, "committed_at")
+    moves = F.stack(F.lit(2), "appended_at", F.lit(1), "committed_at", F.lit(-1))
+    windows = (
+        timed.select(moves.alias("at", "step"))
+        .where(F.col("at").isNotNull())
+        .groupBy(window_start("at", span).alias("at"))
+        .agg(
+            F.count_if(F.col("step") > 0).alias("appended"),
+            F.count_if(F.col("step") < 0).alias("consumed"),
+        )
+    )
+    waiting = Running(F.sum, F.col("appended") - F.col("consumed"))
+    timeline = along_windows(materialize(windows), span, backlog=waiting)
+    return timeline.withColumnRenamed("at", "window_start")
+
+
+def hourly_overruns(offsets: DataFrame, interval: timedelta = defaults.INTERVAL) -> DataFrame:
+    """Per hour, how long the logged micro-batches took, and how many overran their `interval`.
+
+    An overrun delays the next trigger and overstates the reported throughput. A batch is
+    `unfinished`, and has no duration, unless all its partitions were committed.
+    """
+    is_finished = F.count("committed_at") == F.count("*")
+    duration = F.when(is_finished, micros_between(F.min("started_at"), F.max("committed_at")))
+    micros = F.col("micros")
+    return (
+        offsets.groupBy("batch_id")
+        .agg(window_start(F.min("started_at"), HOUR).alias("hour_start"), duration.alias("micros"))
+        .groupBy("hour_start")
+        .agg(
+            F.count("*").alias("batches"),
+            F.count_if(micros.isNull()).alias("unfinished"),
+            F.count_if(micros > span_micros(interval)).alias("overruns"),
+            (F.avg(micros) / MICROS_PER_SECOND).alias("avg_seconds"),
+            (F.max(micros) / MICROS_PER_SECOND).alias("max_seconds"),
+        )
+    )
+
+
 def recorded_batches(
     messages: DataFrame, offsets: DataFrame, interval: timedelta = defaults.INTERVAL
 ) -> DataFrame:
@@ -96,25 +152,30 @@ def recorded_batches(
 
     Transit runs from sending to the topic, and queueing from there to the batch's start.
     """
-    sent = messages.withColumn("sent_at", message_sent_at()).drop("value")
-    consumed = assign_batches(sent, offsets).withColumnRenamed("started_at", "created_at")
-    legs = {"avg_transit": ("sent_at", "appended_at"), "avg_queueing": ("appended_at", "created_at")}
-    means = [
-        (F.avg(micros_between(*ends)) / MICROS_PER_SECOND).alias(name)
-        for name, ends in legs.items()
-    ]
-    return measure_batches(consumed, ["batch_id"], interval, means).select(
+    sent = decode_messages(messages, "sent_at")
+    consumed = (
+        assign_batches(sent, offsets, "started_at")
+        .where(F.col("batch_id").isNotNull())
+        .withColumnRenamed("started_at", "created_at")
+    )
+    legs = {
+        "avg_transit": F.avg(micros_between("sent_at", "appended_at")) / MICROS_PER_SECOND,
+        "avg_queueing": F.avg(micros_between("appended_at", "created_at")) / MICROS_PER_SECOND,
+    }
+    return measure_batches(consumed, ["batch_id"], interval, **legs).select(
         "batch_id", "record_count", "min_latency", "max_latency", "avg_latency", *legs, "throughput"
     )
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON kind that senders use, and whether the consumer keeps it."""
-    record = parse_value(decode_text("value"))
-    fields = F.try_variant_get(record, "$", "map<string, variant>")
+    value = F.col("value")
     return (
-        messages.select("appended_at", F.explode(fields).alias("field_name", "content"))
-        .groupBy("field_name", kind_of(F.col("content")).alias("json_kind"))
+        messages.withColumn("members", USER.members(value))
+        .withColumn("kinds", USER.field_kinds(value, F.col("members")))
+        .select("appended_at", F.inline_outer("kinds").alias("field_name", "json_kind"))
+        .where(F.col("field_name").isNotNull())
+        .groupBy("field_name", "json_kind")
         .agg(
             F.count("*").alias("messages"),
             F.min("appended_at").alias("first_seen_at"),
@@ -127,27 +188,26 @@ def field_profile(messages: DataFrame) -> DataFrame:
 def heavy_senders(messages: DataFrame, one_in: int = 1000) -> DataFrame:
     """The emails in more than one of `one_in` messages that have one, from a single pass.
 
-    A frequent-items sketch tracking 10 * `one_in` emails overcounts by less than 0.3 of that
-    threshold and never undercounts, so no such email is missed, and none below 0.7 of it appears.
+    Frequent-items sketches that track 20 * `one_in` emails miscount by under a quarter of that
+    threshold, so no such email is missed, and none below half of it appears.
     """
-    tracked = F.lit(10 * one_in)
-    emails = with_column_once(messages, "email", let(decode_text("value"), decode_email))
-    lanes = (
+    tracked = F.lit(20 * one_in)
+    emails = decode_messages(messages, "email", layout=TRACED_USER)
+    sketched = (
         emails.where(F.col("email").isNotNull())
         .groupBy(merge_lane())
         .agg(
             F.count("*").alias("messages"),
-            F.call_function("approx_top_k_accumulate", F.col("email"), tracked).alias("sketch"),
+            F.call_function("approx_top_k", F.col("email"), tracked, tracked).alias("frequent"),
         )
     )
-    merged = lanes.agg(
-        F.sum("messages").alias("total_messages"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
+    lanes, total = materialize_and_measure(sketched, or_zero(F.sum("messages")))
     return (
-        merged.select(F.inline(top).alias("email", "estimated_messages"), "total_messages")
-        .where(F.col("estimated_messages") * one_in > F.col("total_messages"))
+        lanes.select(F.inline("frequent").alias("email", "messages"))
+        .groupBy("email")
+        .agg(F.sum("messages").alias("estimated_messages"))
+        .where(F.col("estimated_messages") > 0.75 * total / one_in)
+        .withColumn("total_messages", F.lit(total).cast("bigint"))
     )
 
 

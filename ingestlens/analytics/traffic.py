@@ -17,10 +17,10 @@ from ingestlens.functions.times import (
     span_micros,
     window_start,
 )
-from ingestlens.functions.wire import decode_sent_at
 from ingestlens.operators import gateway
 from ingestlens.operators.ordered import Running, row_number, with_running
 from ingestlens.operators.percentiles import exact_percentiles
+from ingestlens.operators.records import decode_messages
 from ingestlens.operators.reuse import materialize
 from ingestlens.operators.sessions import session_slots, with_session_start
 
@@ -80,15 +80,12 @@ def outages(requests: DataFrame, gap: timedelta = timedelta(seconds=10)) -> Data
 
 
 def repeated_envelopes(requests: DataFrame) -> DataFrame:
-    """Every attempt after the first at a non-empty envelope, and its delay since the first.
-
-    Bodies are compared by their SHA-256 digests, so none of them is shuffled.
-    """
+    """Every attempt after the first at a non-empty envelope, and its delay since the first."""
     attempts = materialize(
         requests.select(
             "request_id",
             "arrived_at",
-            F.unhex(F.sha2("body", 256)).alias("digest"),
+            gateway.body_digest(),
             array_length("body").alias("record_count"),
         )
     ).where(F.col("record_count") > 0)
@@ -142,8 +139,9 @@ def clock_skew(requests: DataFrame) -> DataFrame:
     The median lead ignores the few records that are hours late. `zone_minutes` is the nearest
     quarter of an hour to it, halves going away from zero.
     """
-    sent = requests.select("worker_id", "arrived_at", F.explode(array_elements("body")))
-    lead = micros_between("arrived_at", decode_sent_at("col"))
+    records = F.explode(array_elements("body")).alias("value")
+    sent = decode_messages(requests.select("worker_id", "arrived_at", records), "sent_at")
+    lead = micros_between("arrived_at", "sent_at")
     leads = materialize(sent.select("worker_id", lead.alias("lead")))
     counts = leads.groupBy("worker_id").agg(
         F.count("lead").alias("record_count"),

@@ -11,12 +11,11 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from ingestlens import defaults
-from ingestlens.jobs.dispatch import Outbox, dispatch_folder, generate_shards
+from ingestlens.jobs.dispatch import Outbox, generate_shards
 from ingestlens.jobs.gateway import Gateway
 from ingestlens.jobs.pipeline import live_load_test, load_test
-from ingestlens.operators.dashboard import format_snapshot, snapshot
-from ingestlens.operators.feed import feed_head, notice_samples
-from ingestlens.operators.metrics import valid_reports
+from ingestlens.operators.dashboard import format_snapshot
+from ingestlens.operators.metrics import published_reports
 from ingestlens.operators.shards import as_requests
 from ingestlens.plans import all_plans
 from ingestlens.session import build_session
@@ -25,6 +24,7 @@ from ingestlens.sources.stores import open_store
 from ingestlens.sources.tables import read_table
 from ingestlens.sources.topics import open_topic, segment_size
 from ingestlens.streaming.consumer import Consumer
+from ingestlens.streaming.dashboard import BacklogAlerts, LiveDashboard, LiveFeed
 from ingestlens.streaming.dispatcher import dispatch_new_shards
 
 Arguments = argparse.Namespace
@@ -33,7 +33,11 @@ Arguments = argparse.Namespace
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run one command."""
     arguments = _parser().parse_args(argv)
-    arguments.run(build_session(arguments.master), arguments)
+    if arguments.run is None:
+        for name, plan in all_plans().items():
+            print(f"{name:30}{plan.__doc__}")
+    else:
+        arguments.run(build_session(arguments.master), arguments)
 
 
 def _generate(spark: SparkSession, arguments: Arguments) -> None:
@@ -42,11 +46,11 @@ def _generate(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _dispatch(spark: SparkSession, arguments: Arguments) -> None:
-    """pack a volume's committed shards into envelopes"""
-    if not arguments.follow:
-        dispatch_folder(spark, arguments.volume, _outbox(arguments), arguments.size)
-    while arguments.follow:
+    """pack a volume's newly committed shards into envelopes"""
+    while True:
         dispatch_new_shards(spark, arguments.volume, _outbox(arguments), arguments.size)
+        if not arguments.follow:
+            return
         time.sleep(arguments.interval.total_seconds())
 
 
@@ -75,13 +79,30 @@ def _consume(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
-    """print the totals, lag, gauges and feed"""
-    notices = _gateway(spark, arguments).notices.read(spark)
-    messages = _consumer(spark, arguments).metrics.read(spark)
-    reports = valid_reports(messages, "batch_id").withColumnRenamed("appended_at", "arrived_at")
-    format_snapshot(snapshot(notices, reports)).show(vertical=True)
-    for row in feed_head(notice_samples(notices)).orderBy("line_no").collect():
-        print(row.line)
+    """bring the dashboard's tables up to date, and print its figures, alerts and feed"""
+    notices = _gateway(spark, arguments).notices.stream(spark)
+    reports = published_reports(_consumer(spark, arguments).metrics.stream(spark))
+    figures = LiveDashboard(f"{arguments.folder}/dashboard/figures")
+    alerts = BacklogAlerts(f"{arguments.folder}/dashboard/alerts")
+    feed = LiveFeed(f"{arguments.folder}/dashboard/feed")
+
+    def show() -> None:
+        format_snapshot(figures.read(spark)).show(vertical=True)
+        alerts.read(spark).orderBy("window_start", ascending=False).show(arguments.show)
+        for row in feed.read(spark).orderBy("line_no").take(arguments.show):
+            print(row.line)
+
+    every = arguments.interval if arguments.follow else None
+    queries = (
+        figures.start(notices, reports, every),
+        alerts.start(notices, reports, every),
+        feed.start(notices, every),
+    )
+    while arguments.follow and not spark.streams.awaitAnyTermination(every.total_seconds()):
+        show()
+    for query in queries:
+        query.awaitTermination()
+    show()
 
 
 def _load_test(spark: SparkSession, arguments: Arguments) -> None:
@@ -156,7 +177,7 @@ _OPTIONS = {
     "folder": dict(help="the run's folder, for its outbox, logs and checkpoints"),
     "data_dir": dict(help="folder of captured tables"),
     "url": dict(help="address to post envelopes to"),
-    "plan": dict(choices=list(all_plans()), metavar="plan", help="one of: %(choices)s"),
+    "plan": dict(choices=list(all_plans()), metavar="plan", help="see the command plans"),
     "--rows": dict(type=int, default=defaults.ROWS, help="users to generate"),
     "--shards": dict(type=_positive, default=defaults.SHARDS, help="shards to write"),
     "--seed": dict(type=int, default=defaults.SEED, help="the same seed gives the same users"),
@@ -194,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ingestlens", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit gives it")
     commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("plans", help="list the jobs and reports to run").set_defaults(run=None)
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)

@@ -34,6 +34,11 @@ def byte_size(value: ColumnOrName) -> Column:
     return or_zero(F.octet_length(value)).cast("bigint")
 
 
+def without_last_byte(value: Column) -> Column:
+    """Text or bytes as text, less a final ASCII character. Cutting bytes spares counting them."""
+    return F.substring(value.cast("binary"), 1, F.octet_length(value) - 1).cast("string")
+
+
 def merge_lane(lanes: int = 1024) -> Column:
     """A grouping key that merges sketches in two steps, so no task merges those of all others."""
     return (F.spark_partition_id() % lanes).alias("lane")

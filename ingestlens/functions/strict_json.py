@@ -14,7 +14,8 @@ import secrets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ingestlens.functions.columns import ColumnOrName, as_column, let
+from ingestlens.functions.columns import ColumnOrName, as_column, let, without_last_byte
+from ingestlens.functions.times import iso_time
 
 _WHITE_SPACE = " \t\r\n"
 
@@ -28,6 +29,9 @@ _STANDARD = {
     "columnNameOfCorruptRecord": _FAULT,
 }
 
+# The years 1 to 9999, which a timestamp can hold, in epoch seconds.
+_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
 
 def decode_text(value: ColumnOrName) -> Column:
     """Message bytes as text; null unless they are valid UTF-8."""
@@ -46,7 +50,7 @@ def parse_object(text: ColumnOrName, *fields: str) -> Column:
     takes values of other kinds as their JSON text.
     """
     schema = ", ".join([*fields, f"{_SEAL} boolean", f"{_FAULT} string"])
-    sealed = _append_member(as_column(text), F.lit(f'"{_SEAL}":true'))
+    sealed = _append_to_padded(as_column(text), F.lit(f'"{_SEAL}":true'))
     return let(
         F.from_json(sealed, schema, _STANDARD),
         lambda parsed: F.when(parsed[_SEAL] & parsed[_FAULT].isNull(), parsed),
@@ -71,26 +75,33 @@ def array_length(text: ColumnOrName) -> Column:
 
 def array_elements(text: ColumnOrName) -> Column:
     """The top-level elements, each as JSON text; null unless `text` is exactly one array."""
-    text = as_column(text)
-    # Only a string element needs a second look, and one that starts with a brace, plain or
-    # escaped, is the only kind that can pass for an object.
-    may_hide_string = text.contains('"{') | text.contains('"\\u007')
 
-    def restore(loose: Column) -> Column:
-        objects = F.forall(loose, lambda element: element.isNotNull() & element.startswith("{"))
-        exact = F.zip_with(loose, F.from_json(text, "array<variant>"), _json_text)
-        return F.when(objects & ~may_hide_string, loose).otherwise(exact)
+    def split(array: Column) -> Column:
+        # Only a string element needs a second look, and one that starts with a brace, plain or
+        # escaped, is the only kind that can pass for an object.
+        may_hide_string = array.contains('"{') | array.contains("\\u007")
+
+        def restore(loose: Column) -> Column:
+            objects = F.forall(loose, lambda item: item.isNotNull() & item.startswith("{"))
+            exact = F.zip_with(loose, F.from_json(array, "array<variant>"), _json_text)
+            return F.when(objects & ~may_hide_string, loose).otherwise(exact)
+
+        return let(_parse_array(array), restore)
 
-    return let(_parse_array(text), restore)
+    return F.transform(let(_hide_surrogates(as_column(text)), split), _show_surrogates)
 
 
 def with_member(text: ColumnOrName, name: str, value: Column) -> Column:
     """A JSON object's text with its top-level member `name` set to the JSON text `value`."""
     text = as_column(text)
-    key = json.dumps(name)
-    may_have_it = text.contains(key) | text.contains("\\u00")
-    others = F.when(may_have_it, _without_member(text, name)).otherwise(text)
-    return let(others, lambda kept: _append_member(kept, F.concat(F.lit(f"{key}:"), value)))
+    member = F.concat(F.lit(f"{json.dumps(name)}:"), value)
+    may_have_it = text.contains(name) | text.contains("\\")
+    others = let(let(_hide_surrogates(text), lambda safe: _without(safe, name)), _show_surrogates)
+    return (
+        F.when(may_have_it, _append_to_padded(others, member))
+        .when(text.endswith("}"), _append(text, member))
+        .otherwise(_append_to_padded(text, member))
+    )
 
 
 def kind_of(value: Column) -> Column:
@@ -139,24 +150,46 @@ def number_value(value: Column) -> Column:
     return F.when(_is_number(F.schema_of_variant(value)), value.try_cast("double"))
 
 
+def time_value(value: Column) -> Column:
+    """A variant that is ISO date-time text (UTC unless zoned) or epoch seconds, else null."""
+    from_epoch = let(
+        integer_value(value),
+        lambda seconds: F.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds)),
+    )
+    return F.coalesce(let(value.try_cast("string"), iso_time), from_epoch)
+
+
 def _is_number(spark_type: Column) -> Column:
     return spark_type.rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
 
-def _append_member(text: Column, member: Column) -> Column:
-    """Insert `member` before the final brace; null if the text does not end in one."""
-    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+def _append(text: Column, member: Column) -> Column:
+    """Insert `member` before the brace that ends `text`."""
+    separator = F.when(text.contains('"'), ",").otherwise("")
+    return F.concat(without_last_byte(text), separator, member, F.lit("}"))
+
+
+def _append_to_padded(text: Column, member: Column) -> Column:
+    """Like `_append` if only white space follows the last brace, otherwise null."""
+    return let(
+        F.rtrim(text, F.lit(_WHITE_SPACE)),
+        lambda trimmed: F.when(trimmed.endswith("}"), _append(trimmed, member)),
+    )
+
+
+def _hide_surrogates(text: Column) -> Column:
+    """Disguise escapes like `\\ud83e`: UTF-8 cannot hold one without its pair, but JSON can."""
+    escape = r"\\u(?=[dD][89a-fA-F]\p{XDigit}{2})"
+    hidden = F.regexp_replace(text, escape, rf"\\n{_SEAL}")
+    return F.when(text.contains("\\u"), hidden).otherwise(text)
 
-    def insert(whole: Column) -> Column:
-        # Cutting bytes is a copy, whereas cutting text has to count its characters.
-        opened = F.substring(whole.cast("binary"), 1, F.octet_length(whole) - 1).cast("string")
-        separator = F.when(whole.contains('"'), ",").otherwise("")
-        return F.when(whole.endswith("}"), F.concat(opened, separator, member, F.lit("}")))
 
-    return let(trimmed, insert)
+def _show_surrogates(text: Column) -> Column:
+    shown = F.replace(text, F.lit(f"n{_SEAL}"), F.lit("u"))
+    return F.when(text.contains(_SEAL), shown).otherwise(text)
 
 
-def _without_member(text: Column, name: str) -> Column:
+def _without(text: Column, name: str) -> Column:
     members = F.zip_with(
         F.map_entries(F.from_json(text, "map<string, string>")),
         F.map_values(F.from_json(text, "map<string, variant>")),

@@ -15,6 +15,11 @@ DAY = timedelta(days=1)
 
 MICROS_PER_SECOND = 1_000_000
 
+# The parts of an ISO date-time.
+_TO_MINUTE = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+
 
 def span_micros(span: timedelta) -> int:
     """Length of a window or interval, which must be positive."""
@@ -64,6 +69,23 @@ def wire_timestamp(at: ColumnOrName) -> Column:
     return F.concat(_whole_seconds_text(at), F.lit("."), F.lpad(fraction, 6, "0"))
 
 
+def utc_time(text: Column) -> Column:
+    """The instant of zone-less date-time text, taken as UTC; null if there is no such time."""
+    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+
+
+def iso_time(text: Column) -> Column:
+    """The instant of ISO date-time text, UTC unless zoned; null for any other text."""
+    # Seconds and zone are spelled out first, because the cast alone accepts far more than ISO.
+    complete = (
+        F.when(text.rlike(rf"\A{_TO_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"\A{_TO_MINUTE}{_SECONDS}{_ZONE}\z"), text)
+        .when(text.rlike(rf"\A{_TO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"\A{_TO_MINUTE}{_ZONE}\z"), F.regexp_replace(text, _TO_MINUTE, "$0:00"))
+    )
+    return complete.try_cast("timestamp")
+
+
 def time_of_day(at: ColumnOrName) -> Column:
     """UTC time of day without its fraction, like `08:05:09`."""
     return F.substring_index(_whole_seconds_text(at), " ", -1)

@@ -1,68 +1,37 @@
-"""The user record as it travels: one JSON object with six known fields."""
+"""The two messages that travel as JSON objects: the user record and the metrics report."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ingestlens.functions.columns import ColumnOrName, let
-from ingestlens.functions.strict_json import (
-    decode_text,
-    integer_value,
-    parse_object,
-    string_value,
-    with_member,
-)
-from ingestlens.schemas import USER_FIELDS
-
-_TYPED_FIELDS = ("age", "sent_at")
-
-# The parts of an ISO date-time.
-_TO_MINUTE = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-
-# The years 1 to 9999, which a timestamp can hold, in epoch seconds.
-_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
-
-
-def parse_user(text: ColumnOrName) -> Column:
-    """The six fields of a record, not yet typed; null unless `text` is one JSON object."""
-    return parse_object(
-        text,
-        *(f"{name} {'variant' if name in _TYPED_FIELDS else 'string'}" for name in USER_FIELDS),
-    )
-
-
-def user_fields(parsed: Column) -> list[Column]:
-    """The typed columns of a `parse_user` struct. A missing or unfit field alone is null."""
-    typed = {"age": integer_value(parsed["age"], "int"), "sent_at": time_value(parsed["sent_at"])}
-    return [typed.get(name, parsed[name]).alias(name) for name in USER_FIELDS]
-
-
-def decode_user(text: ColumnOrName) -> Column:
-    """A record's text as one typed struct, whose fields are all null if it is no JSON object."""
-    return let(parse_user(text), lambda parsed: F.struct(*user_fields(parsed)))
-
-
-def decode_sent_at(text: ColumnOrName) -> Column:
-    """Only the send time of a record, which is cheaper than decoding all of it."""
-    return let(parse_object(text, "sent_at variant")["sent_at"], time_value)
-
-
-def message_sent_at(value: ColumnOrName = "value") -> Column:
-    """The send time in a topic message's bytes."""
-    return let(decode_text(value), decode_sent_at)
+from ingestlens.functions.columns import ColumnOrName, as_column
+from ingestlens.functions.layouts import BIGINT, INT, NUMBER, STRING, TEXT, TIME, Layout
+from ingestlens.functions.strict_json import decode_text, parse_object, with_member
 
+USER = Layout(
+    {"name": TEXT, "age": INT, "email": TEXT, "password": TEXT, "city": TEXT, "sent_at": TIME}
+)
 
-def decode_email(text: ColumnOrName) -> Column:
-    """A record's email if it is a JSON string."""
-    return let(parse_object(text, "email variant")["email"], string_value)
+# For tracing a record, an email or password only counts if it is a JSON string.
+TRACED_USER = Layout({**USER.fields, "email": STRING, "password": STRING})
+
+REPORT = Layout(
+    {
+        "count": BIGINT,
+        "min_latency": NUMBER,
+        "max_latency": NUMBER,
+        "avg_latency": NUMBER,
+        "throughput": NUMBER,
+        "batch_time": TIME,
+        "batch_id": BIGINT,
+        "oldest_at": TIME,
+        "newest_at": TIME,
+    }
+)
 
 
-def time_value(value: Column) -> Column:
-    """A variant that is ISO date-time text (UTC unless zoned) or epoch seconds, else null."""
-    seconds = integer_value(value)
-    from_epoch = F.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(seconds))
-    return F.coalesce(let(value.try_cast("string"), _iso_time), from_epoch)
+def is_record(value: ColumnOrName) -> Column:
+    """Whether text or bytes are exactly one JSON object, whatever its fields; null for null."""
+    return USER.is_usual(as_column(value)) | parse_object(decode_text(value)).isNotNull()
 
 
 def stamp_sent(text: ColumnOrName, sent_at: ColumnOrName) -> Column:
@@ -78,14 +47,3 @@ def encode_json(*columns: ColumnOrName) -> Column:
         "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     }
     return F.to_json(F.struct(*columns), options)
-
-
-def _iso_time(text: Column) -> Column:
-    """Spell out seconds and zone, then cast: the cast alone accepts far more than ISO text."""
-    complete = (
-        F.when(text.rlike(rf"\A{_TO_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_TO_MINUTE}{_SECONDS}{_ZONE}\z"), text)
-        .when(text.rlike(rf"\A{_TO_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"\A{_TO_MINUTE}{_ZONE}\z"), F.regexp_replace(text, _TO_MINUTE, "$0:00"))
-    )
-    return complete.try_cast("timestamp")

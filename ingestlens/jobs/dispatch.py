@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ingestlens import defaults
 from ingestlens.functions.columns import or_zero
 from ingestlens.operators.generator import generate_users
-from ingestlens.operators.reuse import cached
 from ingestlens.operators.shards import (
     assign_slots,
     committed,
+    has_long_shards,
     judge_lines,
     pack_envelopes,
     readable_lines,
@@ -91,10 +91,10 @@ def dispatch(
     clock = F.current_timestamp() if clock is None else clock
     unreadable = shards.where(~F.col("readable")).select("file_id", "folder", "file_name")
     outbox.unreadable_shards.append(unreadable, key)
-    with cached(judge_lines(readable_lines(shards, lines))) as judged:
-        accepted, rejected = split_lines(judged)
-        outbox.rejected_lines.append(rejected, key)
-        outbox.envelopes.append(pack_envelopes(assign_slots(accepted, size), clock), key)
+    accepted, rejected = split_lines(judge_lines(readable_lines(shards, lines)))
+    outbox.rejected_lines.append(rejected, key)
+    slotted = assign_slots(accepted, size, has_long_shards(lines))
+    outbox.envelopes.append(pack_envelopes(slotted, clock), key)
 
 
 def dispatch_folder(

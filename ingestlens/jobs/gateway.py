@@ -43,19 +43,19 @@ class Gateway:
             self.notices.append(ingest_notices(opened), key)
             self.acknowledgements.append(acknowledge(opened), key)
 
-    def ingest_envelopes(self, envelopes: DataFrame, key: str | None = None) -> None:
-        """Ingest an outbox's envelopes as requests that arrive now."""
+    def ingest_now(self, bodies: DataFrame, key: str | None = None) -> None:
+        """Ingest rows of (request_id, body) as requests that arrive at this moment."""
         arrival = {
             "arrived_at": F.current_timestamp(),
             "content_length": F.octet_length("body"),
             "broker_ok": F.lit(True),
         }
-        self.ingest(as_requests(envelopes).withColumns(arrival), key)
+        self.ingest(bodies.withColumns(arrival), key)
 
     def start(self, envelopes: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Ingest a stream of an outbox's envelopes, each once."""
 
         def ingest(batch: DataFrame, batch_id: int) -> None:
-            self.ingest_envelopes(batch, batch_key(batch, batch_id))
+            self.ingest_now(as_requests(batch), batch_key(batch, batch_id))
 
         return start_stream(envelopes, ingest, f"{self.folder}/gateway_checkpoint", every)

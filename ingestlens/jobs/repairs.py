@@ -4,17 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
+from ingestlens.functions.wire import USER
 from ingestlens.jobs.dispatch import Outbox
+from ingestlens.jobs.gateway import Gateway
 from ingestlens.operators.documents import (
+    IDENTITY,
     first_missing,
     has_identity,
     identify_lines,
     without_copies,
 )
+from ingestlens.operators.gateway import is_accepted, never_published
 from ingestlens.operators.offsets import pending_messages
-from ingestlens.operators.records import decode_messages, stamp_created, storage_view
-from ingestlens.operators.reuse import cached, materialize
-from ingestlens.operators.shards import assign_slots, pack_envelopes
+from ingestlens.operators.records import decode_messages, stamp_created, storage_view, with_record
+from ingestlens.operators.reuse import materialize
+from ingestlens.operators.shards import assign_slots, has_long_shards, pack_envelopes
 from ingestlens.schemas import DOCUMENT, OFFSET
 from ingestlens.sources.outputs import Log, save_table
 
@@ -32,12 +36,23 @@ def redeliver_lost(
     their envelope (chunk_no) and their place in it (pos).
     """
     lost = materialize(first_missing(identify_lines(lines), documents, "file_id", "line_no"))
-    slotted = assign_slots(lost, size)
+    slotted = assign_slots(lost, size, has_long_shards(lost))
     clock = F.current_timestamp() if clock is None else clock
     outbox.envelopes.append(pack_envelopes(slotted, clock))
     return slotted.select("file_id", "line_no", "email", "chunk_no", "pos")
 
 
+def retry_failed(requests: DataFrame, gateway: Gateway) -> None:
+    """Publish, through `gateway`, the logged envelopes that were lost to broker failures.
+
+    Senders never retry on their own. An envelope that got through under any request_id, or that
+    this gateway has accepted since, is left alone.
+    """
+    answered = gateway.acknowledgements.read(requests.sparkSession).where(is_accepted())
+    lost = never_published(requests, gateway.max_bytes).join(answered, "request_id", "left_anti")
+    gateway.ingest_now(lost)
+
+
 def compact(documents: DataFrame, target: str) -> DataFrame:
     """Replace the table `target` with `documents` less their copies, and read it back."""
     return save_table(without_copies(documents), target)
@@ -50,16 +65,16 @@ def merge_topic(
 
     The merged store lies in `folder`, and the first merge starts it from `documents`. Of several
     messages with one identity the oldest is `inserted`. Messages without an identity cannot be
-    merged safely, and are listed in the table `unidentified` instead.
+    merged safely, and are kept unchanged in the table `unidentified` instead.
     """
     spark = messages.sparkSession
     target = Log(f"{folder}/store", f"{DOCUMENT}, inserted boolean")
     target.append(storage_view(documents).withColumn("inserted", F.lit(False)), "start")
-    with cached(stamp_created(decode_messages(messages), clock)) as records:
-        save_table(records.where(~has_identity()), f"{folder}/unidentified")
-        oldest_first = ("appended_at", "partition_id", "msg_offset")
-        new = first_missing(records, target.read(spark), *oldest_first)
-        target.append(storage_view(new).withColumn("inserted", F.lit(True)))
+    identities = with_record(messages, "value", USER, *IDENTITY).select("*", "record.*")
+    save_table(identities.where(~has_identity()).select(messages.columns), f"{folder}/unidentified")
+    records = stamp_created(decode_messages(messages), clock)
+    new = first_missing(records, target.read(spark), "appended_at", "partition_id", "msg_offset")
+    target.append(storage_view(new).withColumn("inserted", F.lit(True)))
     return target.read(spark)
 
 

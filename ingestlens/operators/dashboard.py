@@ -18,10 +18,9 @@ from ingestlens.functions.times import (
     SECOND,
     next_trigger,
     seconds_between,
-    window_number,
     window_start,
 )
-from ingestlens.operators.ordered import Running, position_block, with_running
+from ingestlens.operators.ordered import Running, along_windows, with_running
 
 GAUGES = ("throughput", "min_latency", "avg_latency", "max_latency")
 
@@ -47,12 +46,6 @@ def arrivals(notices: DataFrame, reports: DataFrame, span: timedelta | None = No
     )
 
 
-def along_windows(windows: DataFrame, span: timedelta, **outputs: Running) -> DataFrame:
-    """Running aggregates over rows that stand for one window each, like those of `arrivals`."""
-    block = position_block(window_number("at", span))
-    return with_running(windows, order=["at"], block=block, **outputs)
-
-
 def state_before(
     notices: DataFrame, reports: DataFrame, moments: DataFrame, moment_id: str
 ) -> DataFrame:

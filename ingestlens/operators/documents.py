@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.functions.strict_json import parse_object, string_value
-from ingestlens.operators.reuse import with_column_once
+from ingestlens.functions.wire import TRACED_USER
+from ingestlens.operators.records import with_record
 from ingestlens.schemas import USER_FIELDS
 
 # A name and email recur from run to run; with the password they identify one record.
@@ -18,13 +18,8 @@ def has_identity() -> Column:
 
 def identify_lines(lines: DataFrame) -> DataFrame:
     """The lines that are JSON objects, with their email and password where those are strings."""
-    record = parse_object("line", *(f"{name} variant" for name in IDENTITY))
-    return (
-        with_column_once(lines, "record", record)
-        .where(F.col("record").isNotNull())
-        .withColumns({name: string_value(F.col("record")[name]) for name in IDENTITY})
-        .drop("record")
-    )
+    identified = with_record(lines, "line", TRACED_USER, *IDENTITY)
+    return identified.where(F.col("record").isNotNull()).select(*lines.columns, "record.*")
 
 
 def first_missing(records: DataFrame, documents: DataFrame, *order: str) -> DataFrame:

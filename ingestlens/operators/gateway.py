@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ingestlens import defaults
 from ingestlens.functions.strict_json import array_elements, array_length
-from ingestlens.functions.wire import decode_user
+from ingestlens.operators.records import decode_messages
 from ingestlens.operators.reuse import with_column_once
+from ingestlens.schemas import USER_FIELDS
 
 ACCEPTED = HTTPStatus.OK.value
 NOT_ARRAY = HTTPStatus.BAD_REQUEST.value
@@ -62,6 +63,27 @@ def broker_failed() -> Column:
     return ~F.coalesce("broker_ok", F.lit(False))
 
 
+def body_digest() -> Column:
+    """Stands for a body wherever bodies are compared, so that none of them is shuffled."""
+    return F.unhex(F.sha2("body", 256)).alias("digest")
+
+
+def never_published(requests: DataFrame, max_bytes: int | None) -> DataFrame:
+    """The first attempt at each envelope that the broker failed and no other attempt delivered."""
+    first_failures = (
+        judge_requests(requests, max_bytes)
+        .where(F.col("status").isin(ACCEPTED, FAILED) & (F.col("record_count") > 0))
+        .groupBy(body_digest())
+        .agg(
+            F.min(F.struct("arrived_at", "request_id")).alias("first"),
+            F.bool_or(is_accepted()).alias("delivered"),
+        )
+        .where(~F.col("delivered"))
+        .select("first.request_id")
+    )
+    return requests.where(broker_failed()).join(first_failures, "request_id", "left_semi")
+
+
 def acknowledge(judged: DataFrame) -> DataFrame:
     """The answer to every request: a message and a count if it was accepted, else an error."""
     answers = F.map_from_arrays(F.lit(list(_ANSWERS)), F.lit(list(_ANSWERS.values())))
@@ -84,11 +106,14 @@ def unnest_records(opened: DataFrame) -> DataFrame:
 
 def ingest_notices(opened: DataFrame) -> DataFrame:
     """One notice per accepted request, with its size and, as the only sample, its last record."""
-    return opened.where(is_accepted()).select(
+    last = F.try_element_at("records", F.lit(-1)).alias("value")
+    accepted = opened.where(is_accepted()).select("request_id", "arrived_at", "record_count", last)
+    sample = F.array(F.struct(*USER_FIELDS))
+    return decode_messages(accepted).select(
         F.col("request_id").alias("notice_id"),
         "arrived_at",
         "record_count",
-        F.transform(F.slice("records", -1, 1), decode_user).alias("samples"),
+        F.when(F.col("record_count") > 0, sample).otherwise(F.array()).alias("samples"),
     )
 
 

@@ -1,60 +1,57 @@
 """Batch metrics: how the consumer measures a micro-batch, and how readers decode its reports."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
-from ingestlens.functions.columns import let
-from ingestlens.functions.strict_json import decode_text, integer_value, number_value, parse_object
 from ingestlens.functions.times import MICROS_PER_SECOND, span_micros
-from ingestlens.functions.wire import encode_json, time_value
-from ingestlens.operators.records import latency_micros
-from ingestlens.operators.reuse import with_column_once
+from ingestlens.functions.wire import REPORT, encode_json
+from ingestlens.operators.records import latency_micros, with_record
 
 FIGURES = ("min_latency", "max_latency", "avg_latency", "throughput")
 
-# How each field of a metrics message is read.
-_READERS = {
-    "count": integer_value,
-    **dict.fromkeys(FIGURES, number_value),
-    "batch_id": integer_value,
-    **dict.fromkeys(("batch_time", "oldest_at", "newest_at"), time_value),
-}
+
+def batch_measures(interval: timedelta = defaults.INTERVAL) -> dict[str, Column]:
+    """The aggregates that describe a batch of documents: batch_time, record_count and `FIGURES`.
+
+    Documents without a latency are counted but not measured. Throughput divides by the configured
+    `interval`, not by elapsed time, so a batch that overran its interval overstates it.
+    """
+    latency = latency_micros()
+    return {
+        "batch_time": F.min("created_at"),
+        "record_count": F.count("*"),
+        "min_latency": F.min(latency) / MICROS_PER_SECOND,
+        "max_latency": F.max(latency) / MICROS_PER_SECOND,
+        "avg_latency": F.avg(latency) / MICROS_PER_SECOND,
+        "throughput": F.count("*") / (span_micros(interval) / MICROS_PER_SECOND),
+    }
 
 
 def measure_batches(
     documents: DataFrame,
     by: Sequence[str] = (),
     interval: timedelta = defaults.INTERVAL,
-    extra: Sequence[Column] = (),
+    **extra: Column,
 ) -> DataFrame:
-    """Per group of `by`: batch_time, record_count, the `FIGURES` and any `extra` aggregates.
+    """Per group of `by`, the `batch_measures` and any `extra` aggregates."""
+    measures = {**batch_measures(interval), **extra}
+    return documents.groupBy(*by).agg(*(value.alias(name) for name, value in measures.items()))
 
-    Documents without a latency are counted but not measured. Throughput divides by the configured
-    `interval`, not by elapsed time, so a batch that overran its interval overstates it.
-    """
-    latency = latency_micros()
-    return documents.groupBy(*by).agg(
-        F.min("created_at").alias("batch_time"),
-        F.count("*").alias("record_count"),
-        (F.min(latency) / MICROS_PER_SECOND).alias("min_latency"),
-        (F.max(latency) / MICROS_PER_SECOND).alias("max_latency"),
-        (F.avg(latency) / MICROS_PER_SECOND).alias("avg_latency"),
-        (F.count("*") / (span_micros(interval) / MICROS_PER_SECOND)).alias("throughput"),
-        *extra,
-    )
+
+def report_message(measures: Mapping[str, Column], batch_id: int) -> Column:
+    """The JSON message in which micro-batch `batch_id` reports its measures, less the null ones."""
+    known = {**measures, "count": measures["record_count"], "batch_id": F.lit(batch_id)}
+    fields = (known[name].alias(name) for name in REPORT.fields if name in known)
+    return encode_json(*fields).alias("value")
 
 
 def encode_reports(metrics: DataFrame, batch_id: int) -> DataFrame:
-    """Rows of `measure_batches` as JSON messages from micro-batch `batch_id`, without nulls."""
-    named = metrics.withColumnRenamed("record_count", "count").withColumn(
-        "batch_id", F.lit(batch_id)
-    )
-    fields = [name for name in _READERS if name in named.columns]
-    return named.select(encode_json(*fields).alias("value"))
+    """Rows of `measure_batches` as messages from micro-batch `batch_id`."""
+    return metrics.select(report_message({name: F.col(name) for name in metrics.columns}, batch_id))
 
 
 def decode_reports(messages: DataFrame, *extra: str) -> DataFrame:
@@ -63,16 +60,10 @@ def decode_reports(messages: DataFrame, *extra: str) -> DataFrame:
     A message is valid if it is a JSON object with an integer count; otherwise its record_count is
     null. Any other field is null unless it has the right JSON type.
     """
-    names = ("count", *FIGURES, *extra)
-    parsed = let(
-        decode_text("value"),
-        lambda text: parse_object(text, *(f"{name} variant" for name in names)),
-    )
     return (
-        with_column_once(messages, "parsed", parsed)
-        .withColumns({name: _READERS[name](F.col("parsed")[name]) for name in names})
+        with_record(messages, "value", REPORT, "count", *FIGURES, *extra)
+        .select(*messages.columns, "record.*")
         .withColumnRenamed("count", "record_count")
-        .drop("parsed")
     )
 
 
@@ -86,6 +77,11 @@ def valid_reports(messages: DataFrame, *extra: str) -> DataFrame:
     return decode_reports(messages, *extra).where(is_valid()).drop("value")
 
 
+def published_reports(messages: DataFrame) -> DataFrame:
+    """`valid_reports` of a topic that the consumer wrote, each arriving when it was appended."""
+    return valid_reports(messages, "batch_id").withColumnRenamed("appended_at", "arrived_at")
+
+
 def first_reports(reports: DataFrame) -> DataFrame:
     """One row per batch_id: its earliest valid report, which later replays do not change."""
     return reports.groupBy("batch_id").agg(

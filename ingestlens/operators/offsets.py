@@ -7,8 +7,8 @@ next_offset, and committed_at is null if it never finished.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.operators.joins import join_lookup, join_next
-from ingestlens.operators.ordered import position_block
+from ingestlens.operators.ordered import join_next, position_block
+from ingestlens.operators.reuse import join_lookup
 
 
 def positions(offsets: DataFrame) -> DataFrame:
@@ -41,10 +41,10 @@ def pending_messages(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
-def assign_batches(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Add the `batch_id` and `started_at` of the batch that read each message; drop unread ones."""
+def assign_batches(messages: DataFrame, offsets: DataFrame, time: str) -> DataFrame:
+    """Add the `batch_id` and the column `time` of the batch that read each message, if any did."""
     batch_ends = offsets.select(
-        "partition_id", F.col("next_offset").alias("msg_offset"), "batch_id", "started_at"
+        "partition_id", F.col("next_offset").alias("msg_offset"), "batch_id", time
     )
     matched = join_next(
         messages,
@@ -54,6 +54,4 @@ def assign_batches(messages: DataFrame, offsets: DataFrame) -> DataFrame:
         strictly=True,
         block=position_block("msg_offset"),
     )
-    return matched.where(F.col("next").isNotNull()).select(
-        *messages.columns, "next.batch_id", "next.started_at"
-    )
+    return matched.select(*messages.columns, "next.batch_id", f"next.{time}")

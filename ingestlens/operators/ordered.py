@@ -1,23 +1,28 @@
-"""Running aggregates over sequences that are too long for one task.
+"""Running aggregates, numbering and as-of joins over sequences that are too long for one task.
 
 A window puts a whole group, or with no group the whole table, into one task. Here a sequence is
 cut into blocks of consecutive rows instead. Each block is reduced to a single row, those rows give
 every block a seed that sums up all that precedes it, and the window then runs block by block.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlens.functions.columns import ColumnOrName, as_column
-from ingestlens.operators.reuse import materialize
+from ingestlens.functions.times import window_number
+from ingestlens.operators.reuse import join_lookup, materialize, materialize_and_measure
 
 _BLOCK = "_block"
+_EARLIER = "_earlier"
 _IS_ROW = "_is_row"
 _BLOCK_BITS = 16
 
+BLOCK_ROWS = 2**_BLOCK_BITS
+
 
 @dataclass(frozen=True)
 class Running:
@@ -55,40 +60,101 @@ def with_running(
 
     `block` must never fall along `order`, and must bound the rows in a block: `position_block` of
     a line number, say, or the hour of rows that were first reduced to one per tick. Without it,
-    the rows are cut into even blocks by sampling, at the cost of a shuffle and a checkpoint. Rows
-    that tie on `order` then share a block, so end `order` with a unique column.
+    the rows are sorted and cut into even blocks, at the cost of a shuffle and a checkpoint. Rows
+    that tie on `order` are then sorted by one task, so end `order` with a unique column.
     """
     rows = rows.withColumns({name: as_column(output.value) for name, output in outputs.items()})
     if block is None:
         # Ranges are sampled anew by every evaluation, so they are fixed before two steps read them.
-        ranges = rows.repartitionByRange(*by, *order)
-        rows = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        even = position_block(F.monotonically_increasing_id())
+        blocked = _sorted(rows, [*by, *order]).withColumn(_BLOCK, even)
+        rows, has_seams = materialize_and_measure(blocked, F.max(_BLOCK) > F.min(_BLOCK))
     else:
-        rows = rows.withColumn(_BLOCK, block)
+        rows, has_seams = rows.withColumn(_BLOCK, block), True
 
     direction = F.desc if reverse else F.asc
-    start = Window.unboundedPreceding
-    earlier_blocks = Window.partitionBy(*by).orderBy(direction(_BLOCK)).rowsBetween(start, -1)
-    seeds = (
-        rows.groupBy(*by, _BLOCK)
-        .agg(*(output.aggregate(name).alias(name) for name, output in outputs.items()))
-        .withColumns(
-            {name: output.aggregate(name).over(earlier_blocks) for name, output in outputs.items()}
-        )
-        .withColumn(_IS_ROW, F.lit(False))
-    )
-
+    seeded = rows.withColumn(_IS_ROW, F.lit(True))
+    if has_seams:
+        seeds = _seeds(rows, by, direction(_BLOCK), outputs)
+        seeded = seeded.unionByName(seeds, allowMissingColumns=True)
     in_block = Window.partitionBy(*by, _BLOCK).orderBy(_IS_ROW, *map(direction, order))
     results = {
         name: output.aggregate(name).over(
-            in_block.rowsBetween(start, 0 if output.inclusive else -1)
+            in_block.rowsBetween(Window.unboundedPreceding, 0 if output.inclusive else -1)
         )
         for name, output in outputs.items()
     }
+    return seeded.withColumns(results).where(_IS_ROW).drop(_BLOCK, _IS_ROW)
+
+
+def along_windows(windows: DataFrame, span: timedelta, **outputs: Running) -> DataFrame:
+    """Running aggregates over rows that stand for one window each, the one that starts `at`."""
+    block = position_block(window_number("at", span))
+    return with_running(windows, order=["at"], block=block, **outputs)
+
+
+def number_in_place(rows: DataFrame, name: str, by: Sequence[str], run: str) -> DataFrame:
+    """Number the rows of each group from 1 in the order in which they lie, without a shuffle.
+
+    The rows that share `by` and `run` must lie together in one partition, like the lines of a
+    file's split; runs follow each other in ascending order. `rows` are evaluated exactly once.
+    """
+    fixed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+    through_run = F.sum(F.count("*")).over(Window.partitionBy(*by).orderBy(run))
+    shifts = fixed.groupBy(*by, run).agg((through_run - F.max(name)).alias("_shift"))
+    shifted = join_lookup(fixed, shifts, [*by, run])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_shift", run)
+
+
+def number_sorted(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number all rows from 1 along `order`, with a single shuffle."""
+    ranges = _sorted(rows, order).withColumn(_BLOCK, F.spark_partition_id())
+    return number_in_place(ranges, name, [], _BLOCK)
+
+
+def join_next(
+    rows: DataFrame,
+    marks: DataFrame,
+    *,
+    by: Sequence[str] = (),
+    on: str,
+    strictly: bool,
+    block: Column | None = None,
+) -> DataFrame:
+    """As-of join: give each row, as the struct `next`, the nearest mark at or after it.
+
+    Both sides have the columns `by` and the position `on`. If `strictly`, a mark at the row's own
+    position does not count. Ties go to the mark that is least in its other columns, and `next` is
+    null where no mark follows. The two sides are merged into one sequence, so no pairs are formed;
+    `block` cuts that sequence as in `with_running`.
+    """
+    details = [name for name in marks.columns if name not in (*by, on)]
+    merged = rows.unionByName(
+        marks.select(*by, on, F.struct(on, *details).alias("next")), allowMissingColumns=True
+    )
+    # The sequence is walked backwards, so at equal positions the side flagged true comes first.
+    flagged = merged.withColumn("_first", F.col("next").isNull() == strictly)
+    matched = with_running(
+        flagged, by=by, order=[on, "_first"], block=block, reverse=True, next=Running(F.min, "next")
+    )
+    return matched.where(F.col("_first") == strictly).drop("_first")
+
+
+def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _seeds(
+    rows: DataFrame, by: Sequence[str], block_order: Column, outputs: Mapping[str, Running]
+) -> DataFrame:
+    """For each block but the first of its group, a row that sums up the blocks before it."""
+    blocks = Window.partitionBy(*by).orderBy(block_order)
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (output.aggregate(name).over(earlier).alias(name) for name, output in outputs.items())
     return (
-        rows.withColumn(_IS_ROW, F.lit(True))
-        .unionByName(seeds, allowMissingColumns=True)
-        .withColumns(results)
-        .where(_IS_ROW)
-        .drop(_BLOCK, _IS_ROW)
+        rows.groupBy(*by, _BLOCK)
+        .agg(*(output.aggregate(name).alias(name) for name, output in outputs.items()))
+        .select(*by, _BLOCK, *carried, F.count("*").over(earlier).alias(_EARLIER))
+        .where(F.col(_EARLIER) > 0)
+        .select(*by, _BLOCK, *outputs, F.lit(False).alias(_IS_ROW))
     )

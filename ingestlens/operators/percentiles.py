@@ -10,11 +10,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from ingestlens.functions.columns import floor_div
-from ingestlens.operators.joins import join_lookup
 from ingestlens.operators.ordered import Running, with_running
+from ingestlens.operators.reuse import join_lookup
 
 # A bucket spans a thousandth of its values' magnitude, so all 64-bit integers fit 90,000 buckets.
 _BUCKETS_PER_E_FOLD = 1000
@@ -37,16 +36,9 @@ def exact_percentiles(
         .groupBy(*keys, "total", "below", value)
         .count()
     )
-    if isinstance(rows.schema[value].dataType, IntegralType):
-        # A bucket's width bounds its distinct integers, however many rows there are.
-        so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy(value))
-        candidates = candidates.withColumn("so_far", so_far)
-    else:
-        candidates = with_running(
-            candidates, by=keys, order=[value], so_far=Running(F.sum, "count")
-        )
+    counted = with_running(candidates, by=keys, order=[value], so_far=Running(F.sum, "count"))
     reached = F.col("below") + F.col("so_far")
-    return candidates.groupBy(*by).agg(
+    return counted.groupBy(*by).agg(
         *(
             F.min(F.when(reached >= _position(percent), F.col(value))).alias(name)
             for name, percent in percents.items()

@@ -1,20 +1,31 @@
 """What the consumer makes of topic messages: typed, time-stamped user documents."""
 
+from functools import lru_cache
+
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.functions.columns import byte_size, let
-from ingestlens.functions.strict_json import decode_text, has_value, integer_value, is_blank
+from ingestlens.functions.columns import byte_size
+from ingestlens.functions.layouts import Layout
+from ingestlens.functions.strict_json import decode_text, has_value, is_blank, parse_object
 from ingestlens.functions.times import MICROS_PER_SECOND, micros_between
-from ingestlens.functions.wire import encode_json, parse_user, time_value, user_fields
+from ingestlens.functions.wire import USER, encode_json
 from ingestlens.operators.reuse import with_column_once
 from ingestlens.schemas import USER_FIELDS
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Replace `value` by the six user fields. No message is dropped: a broken one is all nulls."""
+def with_record(rows: DataFrame, source: str, layout: Layout, *names: str) -> DataFrame:
+    """Add `record`, a struct of the named fields of the JSON in `source`; null if no object."""
+    members, record = _decoder(rows.sparkSession.sparkContext, source, layout, names)
+    return with_column_once(rows.withColumn("record", members), "record", record)
+
+
+def decode_messages(messages: DataFrame, *names: str, layout: Layout = USER) -> DataFrame:
+    """Replace `value` by the named fields, or all of them. A broken message stays, as nulls."""
     kept = [name for name in messages.columns if name != "value"]
-    return _with_parsed(messages).select(*kept, *user_fields(F.col("parsed")))
+    decoded = with_record(messages, "value", layout, *(names or layout.fields))
+    return decoded.select(*kept, "record.*")
 
 
 def encode_messages(documents: DataFrame, *kept: str) -> DataFrame:
@@ -48,20 +59,28 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
     The reasons are empty, not_object, bad_age and bad_sent_at. Missing, null and unknown fields
     are no fault.
     """
-    parsed = F.col("parsed")
-    age, sent_at = parsed["age"], parsed["sent_at"]
-    is_empty = F.col("value").isNull() | is_blank(decode_text("value"))
+    record, given = F.col("record"), F.col("given")
+    suspects = with_record(messages, "value", USER, "age", "sent_at").where(
+        record["age"].isNull() | record["sent_at"].isNull()
+    )
+    text = decode_text("value")
     reason = (
-        F.when(parsed.isNull(), F.when(is_empty, "empty").otherwise("not_object"))
-        .when(has_value(age) & integer_value(age, "int").isNull(), "bad_age")
-        .when(has_value(sent_at) & time_value(sent_at).isNull(), "bad_sent_at")
+        F.when(F.col("value").isNull() | is_blank(text), "empty")
+        .when(record.isNull(), "not_object")
+        .when(has_value(given["age"]) & record["age"].isNull(), "bad_age")
+        .when(has_value(given["sent_at"]) & record["sent_at"].isNull(), "bad_sent_at")
     )
     return (
-        _with_parsed(messages)
+        with_column_once(suspects, "given", parse_object(text, "age variant", "sent_at variant"))
         .select(*messages.columns, reason.alias("reason"), byte_size("value").alias("value_bytes"))
         .where(F.col("reason").isNotNull())
     )
 
 
-def _with_parsed(messages: DataFrame) -> DataFrame:
-    return with_column_once(messages, "parsed", let(decode_text("value"), parse_user))
+@lru_cache
+def _decoder(
+    context: SparkContext, source: str, layout: Layout, names: tuple[str, ...]
+) -> tuple[Column, Column]:
+    """These expressions take thousands of calls into the JVM, so each context builds them once."""
+    value = F.col(source)
+    return layout.members(value), layout.record(value, F.col("record"), names)

@@ -1,13 +1,17 @@
 """Ways to compute something costly once and use it several times."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ingestlens.session import shared_folder
 
+# Some tens of megabytes, for rows of a few numbers or a path.
+BROADCAST_ROWS = 250_000
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, for a costly value that later steps filter on.
@@ -15,7 +19,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
     would parse each record once more per condition. It does not push through a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 @contextmanager
@@ -34,3 +38,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize` rows, and get the value of an `aggregate` over them from the same pass."""
+    measured = Observation()
+    return materialize(rows.observe(measured, aggregate.alias("value"))), measured.get["value"]
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Join a large table to a narrow aggregate, whose size Spark cannot know in advance.
+
+    The lookup is counted first. Up to `broadcast_rows` it is broadcast and `rows` stay where they
+    are. Beyond that both sides are shuffled, and adaptive execution splits the hot keys.
+    """
+    lookup, size = materialize_and_measure(lookup, F.count("*"))
+    if size <= broadcast_rows:
+        lookup = F.broadcast(lookup)
+    return rows.join(lookup, list(on), how)

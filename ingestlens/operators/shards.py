@@ -1,19 +1,19 @@
-"""From a volume's files to request envelopes: which shards are ready, which lines are sent, and how.
+"""From a volume's files to request envelopes: which shards are ready, and which lines are sent.
 
 `files` lists a volume (file_id, folder, file_name, modified_at, readable), and `lines` holds the
 content of those files (file_id, line_no, line).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
 from ingestlens.functions.columns import floor_div, or_zero
-from ingestlens.functions.strict_json import is_blank, parse_object, parse_value
+from ingestlens.functions.strict_json import is_blank, parse_value
 from ingestlens.functions.times import wire_timestamp
-from ingestlens.functions.wire import stamp_sent
-from ingestlens.operators.ordered import position_block, row_number, with_running
-from ingestlens.operators.reuse import with_column_once
+from ingestlens.functions.wire import is_record, stamp_sent
+from ingestlens.operators.ordered import BLOCK_ROWS, position_block, row_number, with_running
+from ingestlens.operators.reuse import join_lookup, with_column_once
 from ingestlens.schemas import SHARD_PREFIX, SUCCESS_MARKER
 
 
@@ -48,15 +48,37 @@ def dispatch_order(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def uncommitted(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per folder that has shards but no success marker, what is stranded in it and since when."""
+    complete = files.where(is_marker()).select("folder")
+    return (
+        files.where(is_shard())
+        .join(lines.groupBy("file_id").count(), "file_id", "left")
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("shards"),
+            or_zero(F.sum("count")).alias("line_count"),
+            F.max("modified_at").alias("last_modified_at"),
+        )
+        .join(complete, "folder", "left_anti")
+    )
+
+
 def readable_lines(shards: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of the readable `shards`, each with its shard's `modified_at`."""
-    return lines.join(shards.where("readable").select("file_id", "modified_at"), "file_id")
+    readable = shards.where("readable").select("file_id", "modified_at")
+    return join_lookup(lines, readable, ["file_id"])
+
+
+def has_long_shards(lines: DataFrame) -> bool:
+    """Whether some shard has more lines than one task should be given."""
+    return (lines.select(F.max("line_no")).first()[0] or 0) > BLOCK_ROWS
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add the `reason` to skip a line: blank, not_object or not_json; null for a JSON object."""
     reason = (
-        F.when(parse_object("line").isNotNull(), None)
+        F.when(is_record("line"), None)
         .when(is_blank("line"), "blank")
         .when(parse_value("line").isNotNull(), "not_object")
         .otherwise("not_json")
@@ -71,17 +93,24 @@ def split_lines(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(is_accepted).drop("reason"), rejected
 
 
-def assign_slots(records: DataFrame, size: int = defaults.ENVELOPE_SIZE) -> DataFrame:
-    """Give each line its envelope (`chunk_no`) and place (`pos`), from 0 per shard in line order."""
+def assign_slots(
+    records: DataFrame, size: int = defaults.ENVELOPE_SIZE, long_shards: bool = True
+) -> DataFrame:
+    """Give each line its envelope (`chunk_no`) and place (`pos`), from 0 per shard in line order.
+
+    With `long_shards`, each shard is numbered by many tasks. Without, it goes to a single task,
+    and `pack_envelopes` then needs no shuffle of its own.
+    """
     if size < 1:
         raise ValueError(f"an envelope must hold at least one record, not {size}")
-    numbered = with_running(
-        records,
-        by=["file_id"],
-        order=["line_no"],
-        block=position_block("line_no"),
-        record_no=row_number(),
-    )
+    if long_shards:
+        block = position_block("line_no")
+        numbered = with_running(
+            records, by=["file_id"], order=["line_no"], block=block, record_no=row_number()
+        )
+    else:
+        in_line_order = Window.partitionBy("file_id").orderBy("line_no")
+        numbered = records.withColumn("record_no", F.row_number().over(in_line_order))
     index = F.col("record_no") - 1
     slots = {"chunk_no": floor_div(index, size), "pos": (index % size).cast("int")}
     return numbered.withColumns(slots).drop("record_no")

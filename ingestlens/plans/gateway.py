@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from ingestlens.analytics import regressions, traffic
 from ingestlens.functions.strict_json import kind_of_text
-from ingestlens.functions.wire import decode_email
+from ingestlens.functions.wire import TRACED_USER
 from ingestlens.jobs.gateway import Gateway
+from ingestlens.jobs.repairs import retry_failed
 from ingestlens.operators.gateway import ingest_notices, open_requests, unnest_records
+from ingestlens.operators.records import with_record
 from ingestlens.session import work_folder
 from ingestlens.sources.tables import read_table, stream_table
 from ingestlens.sources.topics import FileTopic
@@ -30,15 +32,23 @@ def publish_request_records(
     topic = FileTopic(folder, partitions, headers="request_id bigint, pos int")
     topic.publish(unnest_records(open_requests(_requests(spark, data_dir))))
     text = F.col("value").cast("string")
-    return topic.read(spark).select(
+    return with_record(topic.read(spark), "value", TRACED_USER, "email").select(
         "request_id",
         "pos",
         kind_of_text(text).alias("json_kind"),
-        decode_email(text).alias("email"),
+        "record.email",
         text.alias("value"),
     )
 
 
+def retry_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the envelopes that were lost to broker failures, and return their answers."""
+    folder = work_folder(spark, "retries")
+    gateway = Gateway(FileTopic(f"{folder}/records"), folder)
+    retry_failed(_requests(spark, data_dir), gateway)
+    return gateway.acknowledgements.read(spark).select("request_id", "status", "record_count")
+
+
 def request_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each published request as the dashboard learns of it: its size and its last record."""
     sample = F.get("samples", 0)

@@ -7,8 +7,9 @@ from ingestlens import defaults
 from ingestlens.jobs.dispatch import Outbox, dispatch
 from ingestlens.operators.metrics import first_reports, valid_reports
 from ingestlens.operators.shards import committed, readable_lines
-from ingestlens.session import work_folder
-from ingestlens.sources.tables import read_table, stream_table
+from ingestlens.session import prepare, work_folder
+from ingestlens.sources.tables import read_table, stream_table, table_glob
+from ingestlens.sources.topics import FileTopic, MessageSource, RecordedTopic, segment_size
 
 
 def read_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +33,12 @@ def replay_dispatch(spark: SparkSession, data_dir: str) -> Outbox:
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid metrics message, repeats and replays included."""
-    return valid_reports(read_table(spark, data_dir, "metric_messages"))
+    return valid_reports(read_table(spark, data_dir, "metric_messages", spread=True))
 
 
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """`read_reports` as a stream."""
-    return valid_reports(stream_table(spark, data_dir, "metric_messages"))
+    return valid_reports(stream_table(spark, data_dir, "metric_messages", spread=True))
 
 
 def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +46,22 @@ def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_reports(read_reports(spark, data_dir))
 
 
+def replay_topic(spark: SparkSession, data_dir: str) -> tuple[MessageSource, int]:
+    """The record topic as a source for a consumer, and the `replay_cap` that it can keep to.
+
+    A stream admits whole files. The topic is read where it lies, unless one of its files exceeds
+    the cap; then it is first cut into smaller ones.
+    """
+    recorded, rows = RecordedTopic.measure(prepare(spark), table_glob(data_dir, "user_messages"))
+    cap = replay_cap(rows)
+    if recorded.segment_rows <= cap:
+        return recorded, cap
+    topic = FileTopic(work_folder(spark, "records"), segment_rows=segment_size(spark, cap))
+    messages = read_table(spark, data_dir, "user_messages", spread=True)
+    topic.publish(messages.select("appended_at", "value"))
+    return topic, cap
+
+
 def proportional_cap(rows: int) -> int:
     """The cap that takes `rows` in as many micro-batches as the default cap takes a default run."""
     batches = defaults.ROWS // defaults.BATCH_CAP

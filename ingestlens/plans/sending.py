@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ingestlens.analytics.capacity import envelope_sweep
 from ingestlens.jobs.dispatch import Outbox, generate_shards
-from ingestlens.operators.shards import dispatch_order, judge_lines, split_lines
+from ingestlens.operators.shards import dispatch_order, judge_lines, split_lines, uncommitted
 from ingestlens.plans.inputs import read_shard_lines, replay_dispatch
 from ingestlens.session import work_folder
 from ingestlens.sources.delivery import deliver, recorded_gateway
@@ -25,6 +26,19 @@ def committed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def uncommitted_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load runs that left shards but no success marker, so that no worker will send them."""
+    return uncommitted(
+        read_table(spark, data_dir, "shard_files"), read_table(spark, data_dir, "shard_lines")
+    )
+
+
+def envelope_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other envelope sizes would have made of the committed shards."""
+    accepted, _ = split_lines(judge_lines(read_shard_lines(spark, data_dir)))
+    return envelope_sweep(accepted)
+
+
 def quarantine_shard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that dispatch skips to a quarantine table, each with its reason."""
     _, rejected = split_lines(judge_lines(read_shard_lines(spark, data_dir)))

@@ -21,6 +21,19 @@ def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_backlog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages really waiting in the topic, minute by minute."""
+    return topic.backlog_timeline(
+        read_table(spark, data_dir, "user_messages"),
+        read_table(spark, data_dir, "consumer_offsets"),
+    )
+
+
+def batch_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the consumer's micro-batches took longer than its trigger interval, per hour."""
+    return topic.hourly_overruns(read_table(spark, data_dir, "consumer_offsets"))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of missing offsets, where messages may have been lost."""
     return topic.missing_offsets(read_table(spark, data_dir, "user_messages"))

@@ -15,8 +15,6 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even when that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column dominates the time to build a plan.
@@ -39,6 +37,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Fit a session that was built elsewhere for this library."""
     # If a JSON object repeats a name, its last value counts.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Split a hot join key even when that costs the next operator a shuffle.
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     # The little Python that runs in tasks travels with them, so executors need no installation.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark

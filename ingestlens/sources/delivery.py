@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
+from ingestlens.session import prepare
 from ingestlens.sources.outputs import Log
 
 OUTCOME = "request_id bigint, sent_bytes bigint, status int, error string"
@@ -36,8 +37,9 @@ def deliver(
     """Hand every envelope (request_id, body) to `transport`, and return the log of all outcomes.
 
     Each task is one sender with at most `concurrency` requests in flight. A failure is recorded,
-    not retried. Reading the result sends nothing, but Spark does repeat the task of a lost
-    executor, so a service that must not see an envelope twice should check its request_id.
+    not retried; a later call with the same log skips the envelopes that were accepted. Reading the
+    result sends nothing, but Spark does repeat the task of a lost executor, so a service that must
+    not see an envelope twice should check its request_id.
     """
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,9 +48,13 @@ def deliver(
                 outcomes = pool.map(partial(_send, transport), batch.to_pylist())
                 yield pa.RecordBatch.from_pylist(list(outcomes), _OUTCOME_ARROW)
 
-    log = Log(outcomes_path, OUTCOME)
-    log.append(envelopes.where(F.col("body").isNotNull()).mapInArrow(send_all, OUTCOME))
-    return log.read(envelopes.sparkSession)
+    spark, log = prepare(envelopes.sparkSession), Log(outcomes_path, OUTCOME)
+    unsent = envelopes.where(F.col("body").isNotNull())
+    if log.appends(spark):
+        accepted = log.read(spark).where(F.col("status") == HTTPStatus.OK.value)
+        unsent = unsent.join(accepted, "request_id", "left_anti")
+    log.append(unsent.mapInArrow(send_all, OUTCOME))
+    return log.read(spark)
 
 
 @dataclass(frozen=True)

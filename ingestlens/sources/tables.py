@@ -8,6 +8,8 @@ from ingestlens.sources.files import Folder, escape_glob
 
 # Spark makes no scan task smaller than this, however costly its rows are to process.
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+# Decoding this much takes about as long as starting a task.
+_LEAST_TASK_BYTES = 256 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -22,6 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A table as a stream of its files, those added later included."""
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     rows = prepare(spark).readStream.schema(TABLES[name]).parquet(table_glob(data_dir, name))
     return _spread(rows, data_dir, name) if spread else rows
 
@@ -34,7 +38,9 @@ def table_glob(data_dir: str, name: str) -> str:
 def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, data_dir).size_of(f"{name}.parquet") >= cores * _LEAST_SPLIT_BYTES:
+    size = Folder(spark, data_dir).size_of(f"{name}.parquet")
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    if tasks < 2 or size >= cores * _LEAST_SPLIT_BYTES:
         return rows
     # Every table starts with the columns that tell its rows apart.
-    return rows.repartition(cores, *rows.columns[:2])
+    return rows.repartition(tasks, *rows.columns[:2])

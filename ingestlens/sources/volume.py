@@ -5,10 +5,11 @@ Here a file's `file_id` is its path.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.operators.ordered import row_number, with_running
+from ingestlens.operators.ordered import number_in_place
 from ingestlens.operators.reuse import materialize
 from ingestlens.schemas import GENERATED_USER, SHARD_PREFIX, SUCCESS_MARKER
 from ingestlens.sources.files import Folder, escape_glob
@@ -69,9 +70,8 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     shards = found.select(
         _file_path().alias("file_id"), F.col("modificationTime").alias("modified_at")
     )
-    markers = spark.createDataFrame(
-        [(f"{folder}/{SUCCESS_MARKER}",) for folder in folders], "file_id string"
-    )
+    paths = pa.array([f"{folder}/{SUCCESS_MARKER}" for folder in folders], pa.string())
+    markers = spark.createDataFrame(pa.table({"file_id": paths}))
     return shards.unionByName(markers, allowMissingColumns=True).select(
         "file_id",
         F.regexp_replace("file_id", "/[^/]*$", "").alias("folder"),
@@ -90,23 +90,20 @@ def open_shards(shards: DataFrame, folders: Sequence[str]) -> tuple[DataFrame, D
     reader = shards.sparkSession.read.options(
         ignoreCorruptFiles=True, ignoreMissingFiles=True, **_SHARDS_ONLY
     )
-    # Read exactly once, since a file that failed the first time may not fail the second.
-    scanned = materialize(
-        reader.text([*map(escape_glob, folders)]).select(
-            _file_path().alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_no"),
-            F.col("value").alias("line"),
-        )
-    )
-    lines = with_running(
-        scanned, by=["file_id"], order=["read_no"], block=F.col("split"), line_no=row_number()
+    scanned = reader.text([*map(escape_glob, folders)]).select(
+        _file_path().alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("line"),
     )
-    opened = scanned.select("file_id", F.lit(True).alias("readable")).distinct()
+    # This reads each file exactly once, which matters: one that fails now may not fail later.
+    lines = number_in_place(scanned, "line_no", ["file_id"], "split")
+    opened = lines.where(F.col("line_no") == 1).select("file_id", F.lit(True).alias("readable"))
     checked = shards.drop("readable").join(opened, "file_id", "left").fillna(False, "readable")
-    return checked, lines.select("file_id", "line_no", "line")
+    return materialize(checked), lines.select("file_id", "line_no", "line")
 
 
 def _file_path() -> Column:
     """The path of the file being read, without the URL escapes that Spark reports it with."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.col("_metadata.file_path")
+    unescaped = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), unescaped).otherwise(path)

@@ -124,7 +124,7 @@ class TickCounts:
         counts = notices.groupBy(window_start("arrived_at", self.tick).alias("tick_start")).agg(
             F.count("*").alias("requests"), F.sum("record_count").alias("record_count")
         )
-        return keep_current(counts, self._table(), every)
+        return keep_current(counts, self._table(), every, large_state=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table().read(spark)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ingestlens import defaults
 from ingestlens.jobs.dispatch import Outbox, dispatch
-from ingestlens.operators.reuse import materialize
+from ingestlens.operators.reuse import materialize_and_measure
 from ingestlens.operators.shards import is_marker, is_shard
 from ingestlens.sources import volume
 from ingestlens.sources.outputs import Log
@@ -41,8 +41,8 @@ def start_dispatcher(
     )
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        ready = materialize(batch)
-        if not ready.isEmpty():
+        ready, count = materialize_and_measure(batch, F.count("*"))
+        if count:
             dispatch(*open_shards(ready), outbox, size, clock, batch_key(batch, batch_id))
 
     committed = shards.join(markers, ["folder", "lane"]).drop("lane")
@@ -62,8 +62,9 @@ def dispatch_new_shards(
     """
     seen = Log(f"{outbox.folder}/seen_files", volume.FILES)
     listed = volume.list_files(spark, volume.committed_folders(spark, root))
-    new = materialize(listed.join(seen.read(spark), "file_id", "left_anti"))
-    if not new.isEmpty():
+    unseen = listed.join(seen.read(spark), "file_id", "left_anti")
+    new, count = materialize_and_measure(unseen, F.count("*"))
+    if count:
         seen.append(new)
     start_dispatcher(seen.stream(spark), _open_on_volume, outbox, size, clock).awaitTermination()
 

@@ -11,10 +11,10 @@ from ingestlens import defaults
 from ingestlens.functions.columns import floor_div, or_zero
 from ingestlens.functions.times import MINUTE, window_start
 from ingestlens.operators.metrics import valid_reports
-from ingestlens.operators.ordered import Running, position_block, row_number, with_running
+from ingestlens.operators.ordered import Running, number_sorted, position_block, with_running
 from ingestlens.sources.files import Folder, escape_glob
 from ingestlens.sources.stores import Store, file_store
-from ingestlens.sources.topics import FileTopic, RecordedTopic, Topic
+from ingestlens.sources.topics import FileTopic, RecordedTopic, Topic, segment_size
 from ingestlens.streaming.consumer import Consumer, replay_clock
 
 _QUEUE_ORDER = ("appended_at", "partition_id", "msg_offset")
@@ -41,9 +41,10 @@ def drain_backlog(
     spark = backlog.sparkSession
 
     def lay_out(path: str) -> None:
-        queued = with_running(backlog, order=_QUEUE_ORDER, place=row_number())
+        queued = number_sorted(backlog, "place", _QUEUE_ORDER)
         paged = queued.withColumn("page", floor_div(F.col("place") - 1, cap)).drop("place")
-        paged.write.partitionBy("page").parquet(path)
+        writer = paged.write.option("maxRecordsPerFile", segment_size(spark, cap))
+        writer.partitionBy("page").parquet(path)
 
     Folder(spark, folder).write_once("waiting", lay_out)
     waiting, admitted = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/admitted")
@@ -95,8 +96,9 @@ def recovery_drill(messages: DataFrame, folder: str) -> DataFrame:
     spark = messages.sparkSession
     topic, metrics = FileTopic(f"{folder}/records", segment_rows=0), FileTopic(f"{folder}/metrics")
     store = file_store(f"{folder}/store")
+    checkpoint = f"{folder}/checkpoint"
     consumer = Consumer(
-        topic, store, metrics, f"{folder}/checkpoint", replay_clock(), cap=None, report_per_time=True
+        topic, store, metrics, checkpoint, replay_clock(), cap=None, report_per_time=True
     )
     appended = F.unix_micros("appended_at")
     midway = messages.select(or_zero(floor_div(F.min(appended) + F.max(appended), 2))).first()[0]

@@ -10,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ingestlens import defaults
 from ingestlens.functions.columns import byte_size
 from ingestlens.functions.times import MINUTE, micros_between, span_micros
-from ingestlens.functions.wire import message_sent_at
 from ingestlens.operators.gateway import broker_failed
-from ingestlens.operators.reuse import with_column_once
+from ingestlens.operators.records import decode_messages
 from ingestlens.operators.sessions import session_slots, with_session_start
 from ingestlens.sources.outputs import CurrentTable
 from ingestlens.streaming.runner import keep_current
@@ -36,7 +35,7 @@ class SendRate:
         length, slide = (f"{span_micros(span)} microseconds" for span in (self.length, self.slide))
         is_late = micros_between("sent_at", "appended_at") > span_micros(self.late_after)
         windows = (
-            with_column_once(messages, "sent_at", message_sent_at())
+            decode_messages(messages, "sent_at")
             .groupBy(F.window("sent_at", length, slide)["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("record_count"),

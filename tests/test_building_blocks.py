@@ -1,6 +1,5 @@
 """The skew-proof operators give what the obvious single-task versions give."""
 
-import itertools
 import math
 import random
 
@@ -8,9 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ingestlens.operators.joins import join_lookup, join_next
-from ingestlens.operators.ordered import Running, position_block, row_number, with_running
+from ingestlens.operators.ordered import (
+    Running,
+    join_next,
+    number_sorted,
+    position_block,
+    row_number,
+    with_running,
+)
 from ingestlens.operators.percentiles import exact_percentiles
+from ingestlens.operators.reuse import join_lookup
 from tests.compare import in_order, rows_of
 
 
@@ -25,7 +31,9 @@ def series(spark):
     return spark.createDataFrame(rows, "key string, position bigint, value bigint")
 
 
-@pytest.mark.parametrize(("by", "sampled", "reverse"), itertools.product([[], ["key"]], *[[0, 1]] * 2))
+@pytest.mark.parametrize("by", [[], ["key"]])
+@pytest.mark.parametrize("sampled", [False, True])
+@pytest.mark.parametrize("reverse", [False, True])
 def test_running_aggregates_equal_a_plain_window(series, by, sampled, reverse):
     result = with_running(
         series,
@@ -58,6 +66,11 @@ def test_one_long_sequence_is_spread_over_tasks(spark, sampled):
     assert all(task.right and task.rows < size / 2 for task in tasks.collect())
 
 
+def test_sorted_rows_are_numbered_without_gaps(series):
+    numbered = rows_of(number_sorted(series, "place", ["position"]).select("position", "place"))
+    assert [place for _, place in numbered] == list(range(1, 801))
+
+
 @pytest.mark.parametrize("strictly", [False, True])
 def test_the_next_mark_is_the_nearest_then_the_least(spark, strictly):
     rng = random.Random(5)
@@ -73,7 +86,8 @@ def test_the_next_mark_is_the_nearest_then_the_least(spark, strictly):
     )
 
     def nearest(key, position):
-        ahead = [(at, mark) for owner, at, mark in marks if owner == key and at >= position + strictly]
+        first = position + 1 if strictly else position
+        ahead = [(at, mark) for owner, at, mark in marks if owner == key and at >= first]
         return min(ahead, default=(None, None))[1]
 
     expected = [(row, nearest(key, position)) for key, position, row in rows]
@@ -101,10 +115,15 @@ def test_percentiles_are_the_values_at_their_positions(spark, data_type):
     }
     convert = int if data_type == "bigint" else float
     rows = [(name, convert(value)) for name, values in groups.items() for value in values]
-    frame = spark.createDataFrame([*rows, ("one", None), ("none", None)], f"g string, v {data_type}")
+    rows += [("one", None), ("none", None)]
+    frame = spark.createDataFrame(rows, f"g string, v {data_type}")
     percents = {f"p{percent}": percent for percent in (1, 50, 95, 100)}
+
+    def percentile(values, percent):
+        return convert(sorted(values)[math.ceil(percent * len(values) / 100) - 1])
+
     expected = [
-        (name, *(convert(sorted(values)[math.ceil(p * len(values) / 100) - 1]) for p in percents.values()))
+        (name, *(percentile(values, percent) for percent in percents.values()))
         for name, values in groups.items()
     ]
     assert rows_of(exact_percentiles(frame, ["g"], "v", percents)) == in_order(expected)

@@ -137,7 +137,8 @@ def test_regimes_cover_the_usable_batches(spark, capture):
         [(5, 1.0)] * 3,
         [(5, 1.0), (5, 1.0), (0, 0.0)],
         [(5, 1.0), (5, 1.0 + 1e-9), (5, 1.0 + 3e-9), (5, 1.0 + 4e-9), (100_000, 600.0)],
-        [(1, 0.1), (2, 9.0), (30, 1.0), (40, 1.2), (500, 0.3), (900, 70.0), (10**5, 2.0), (10**5, 9e2)],
+        [(1, 0.1), (2, 9.0), (30, 1.0), (40, 1.2), (500, 0.3), (900, 70.0)]
+        + [(10**5, 2.0), (10**5, 9e2)],
     ],
 )
 def test_regimes_are_as_tight_as_the_best_possible(spark, batches):

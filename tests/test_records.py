@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingestlens.functions import display, times
-from ingestlens.functions.wire import message_sent_at
 from ingestlens.operators.metrics import encode_reports, measure_batches, valid_reports
 from ingestlens.operators.records import decode_messages, encode_messages, faulty_messages
 from ingestlens.schemas import SENT_USER
@@ -18,8 +17,8 @@ NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def messages(spark, values):
-    rows = [(n, value.encode() if isinstance(value, str) else value) for n, value in enumerate(values)]
-    return spark.createDataFrame(rows, "n int, value binary")
+    encoded = (value.encode() if isinstance(value, str) else value for value in values)
+    return spark.createDataFrame(list(enumerate(encoded)), "n int, value binary")
 
 
 def test_send_times_are_iso_text_or_epoch_seconds(spark):
@@ -38,7 +37,7 @@ def test_send_times_are_iso_text_or_epoch_seconds(spark):
     unfit += [" 2024-01-01 00:00:00", "2024-01-01 00:00:00\n", "2024-01-01 00:00:00 CET"]
     unfit += ["1704067200", 1704067200.5, 2**62, True, None, ["2024-01-01 00:00:00"]]
     records = [json.dumps({"sent_at": value}) for value in (*cases, *unfit)]
-    decoded = rows_of(messages(spark, records).select("n", message_sent_at()))
+    decoded = rows_of(decode_messages(messages(spark, records), "sent_at"))
     assert [sent_at for _, sent_at in decoded] == [*cases.values(), *[None] * len(unfit)]
 
 
