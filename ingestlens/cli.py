@@ -204,7 +204,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "deliver": (_deliver, "folder url --concurrency"),
     "ingest": (_ingest, f"folder --follow {_WIRING}"),
     "consume": (_consume, f"folder --follow {_WIRING}"),
-    "dashboard": (_dashboard, f"folder {_WIRING}"),
+    "dashboard": (_dashboard, f"folder --follow --show {_WIRING}"),
     "load-test": (_load_test, f"folder --rows --shards --size {_WIRING}"),
     "live-test": (_live_test, f"data_dir folder --show {_WIRING}"),
     "run": (_run, "plan data_dir --output --show"),

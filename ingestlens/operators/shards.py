@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ingestlens import defaults
 from ingestlens.functions.columns import floor_div, or_zero
-from ingestlens.functions.strict_json import is_blank, parse_value
+from ingestlens.functions.strict_json import decode_text, is_blank, parse_value
 from ingestlens.functions.times import wire_timestamp
 from ingestlens.functions.wire import is_record, stamp_sent
 from ingestlens.operators.ordered import BLOCK_ROWS, position_block, row_number, with_running
@@ -80,7 +80,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(is_record("line"), None)
         .when(is_blank("line"), "blank")
-        .when(parse_value("line").isNotNull(), "not_object")
+        .when(parse_value(decode_text("line")).isNotNull(), "not_object")
         .otherwise("not_json")
     )
     return with_column_once(lines, "reason", reason)

@@ -24,6 +24,10 @@ class Folder:
         """Whether it is on a mounted file system, as opposed to HDFS or an object store."""
         return self._fs.getUri().getScheme() == "file"
 
+    def exists(self) -> bool:
+        """Whether it is there yet."""
+        return self._fs.exists(self._hadoop_path(self.path))
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._hadoop_path(self.path))
@@ -34,12 +38,8 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of its entries that match a glob."""
-        return sorted(path.rpartition("/")[2] for path in self.paths(pattern))
-
-    def paths(self, pattern: str) -> list[str]:
-        """The full paths below it that match a glob, which may span several levels."""
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
-        return [status.getPath().toString() for status in found or ()]
+        return sorted(status.getPath().getName() for status in found or ())
 
     def size_of(self, name: str) -> int:
         """The bytes in one of its files or subfolders."""

@@ -21,6 +21,11 @@ def version_name(number: int) -> str:
     return f"{_FULL}{number}"
 
 
+def is_version(name: str) -> bool:
+    """Whether a subfolder has a `version_name`."""
+    return name.startswith(_FULL) and name.removeprefix(_FULL).isdecimal()
+
+
 def versions(folder: Folder, prefix: str = _FULL) -> list[int]:
     """The versions in a folder, oldest first."""
     return sorted(int(name.removeprefix(prefix)) for name in folder.names(f"{prefix}[0-9]*"))

@@ -13,7 +13,7 @@ from ingestlens.operators.ordered import number_in_place
 from ingestlens.operators.reuse import materialize
 from ingestlens.schemas import GENERATED_USER, SHARD_PREFIX, SUCCESS_MARKER
 from ingestlens.sources.files import Folder, escape_glob
-from ingestlens.sources.outputs import next_version, version_name, versions
+from ingestlens.sources.outputs import is_version, next_version, version_name, versions
 
 FILES = "file_id string, folder string, file_name string, modified_at timestamp, readable boolean"
 _SHARDS_ONLY = {"pathGlobFilter": f"{SHARD_PREFIX}*", "recursiveFileLookup": "true"}
@@ -45,40 +45,38 @@ def read_users(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(GENERATED_USER).json(escape_glob(current_folder(spark, path)))
 
 
-def committed_folders(spark: SparkSession, root: str, depth: int = 3) -> list[str]:
-    """The folders with a success marker, from `root` down to `depth` levels below it.
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders, `root` or at any depth below it, that hold shards and a success marker.
 
     Versions that `write_shards` has since replaced are left out.
     """
-    volume = Folder(spark, root)
-    folders = [
-        marker.rpartition("/")[0]
-        for level in range(depth + 1)
-        for marker in volume.paths("[!_.]*/" * level + SUCCESS_MARKER)
+    if not Folder(spark, root).exists():
+        return []
+    # Spark's readers hide names that start with an underscore, so markers are looked up by name.
+    return [
+        folder
+        for folder in folders_of(_list_shards(spark, [root]))
+        if Folder(spark, folder).has(SUCCESS_MARKER) and not _is_replaced(spark, folder)
     ]
-    replaced = {
-        f"{parent}/{version_name(number)}"
-        for parent in {folder.rpartition("/")[0] for folder in folders}
-        for number in versions(Folder(spark, parent))[:-1]
-    }
-    return sorted(set(folders) - replaced)
+
+
+def folders_of(files: DataFrame) -> list[str]:
+    """The folders in which `files` lie: a path per load run, as Spark's readers need them."""
+    return sorted(row.folder for row in files.select("folder").distinct().collect())
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The markers and non-empty shards of `committed_folders`. All pass for readable so far."""
-    found = spark.read.load([*map(escape_glob, folders)], "binaryFile", **_SHARDS_ONLY)
-    shards = found.select(
-        _file_path().alias("file_id"), F.col("modificationTime").alias("modified_at")
-    )
-    paths = pa.array([f"{folder}/{SUCCESS_MARKER}" for folder in folders], pa.string())
-    markers = spark.createDataFrame(pa.table({"file_id": paths}))
-    return shards.unionByName(markers, allowMissingColumns=True).select(
-        "file_id",
-        F.regexp_replace("file_id", "/[^/]*$", "").alias("folder"),
-        F.substring_index("file_id", "/", -1).alias("file_name"),
-        "modified_at",
-        F.lit(True).alias("readable"),
+    """The markers and non-empty shards of `committed_folders`. All pass for readable so far.
+
+    The folders are listed after their markers were seen, so none of their shards can be missed.
+    """
+    markers = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())})).select(
+        F.concat("folder", F.lit(f"/{SUCCESS_MARKER}")).alias("file_id"),
+        "folder",
+        F.lit(SUCCESS_MARKER).alias("file_name"),
     )
+    files = _list_shards(spark, folders).unionByName(markers, allowMissingColumns=True)
+    return files.withColumn("readable", F.lit(True))
 
 
 def open_shards(shards: DataFrame, folders: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -102,6 +100,22 @@ def open_shards(shards: DataFrame, folders: Sequence[str]) -> tuple[DataFrame, D
     return materialize(checked), lines.select("file_id", "line_no", "line")
 
 
+def _list_shards(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The shards in and below `folders`, listed by the cluster without opening any of them."""
+    path = _file_path()
+    return spark.read.load([*map(escape_glob, folders)], "binaryFile", **_SHARDS_ONLY).select(
+        path.alias("file_id"),
+        F.regexp_replace(path, "/[^/]*$", "").alias("folder"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
+def _is_replaced(spark: SparkSession, folder: str) -> bool:
+    parent, _, name = folder.rpartition("/")
+    return is_version(name) and current_folder(spark, parent) != folder
+
+
 def _file_path() -> Column:
     """The path of the file being read, without the URL escapes that Spark reports it with."""
     path = F.col("_metadata.file_path")

@@ -70,6 +70,4 @@ def dispatch_new_shards(
 
 
 def _open_on_volume(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # One path per load run, which the reader has to be given by name.
-    folders = [row.folder for row in shards.select("folder").distinct().collect()]
-    return volume.open_shards(shards, folders)
+    return volume.open_shards(shards, volume.folders_of(shards))
