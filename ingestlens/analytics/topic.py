@@ -152,7 +152,7 @@ def recorded_batches(
 
     Transit runs from sending to the topic, and queueing from there to the batch's start.
     """
-    sent = decode_messages(messages, "sent_at")
+    sent = materialize(decode_messages(messages, "sent_at"))
     consumed = (
         assign_batches(sent, offsets, "started_at")
         .where(F.col("batch_id").isNotNull())

@@ -2,7 +2,7 @@
 
 Programs write nearly every record alike: the same fields in the same order, without spacing or
 escapes. One regular expression proves that a text is such a record, and its values can then be cut
-out at the commas, several times faster than by parsing. Every other text goes through the strict
+out at the commas, about twice as fast as by parsing. Every other text goes through the strict
 parser, and both ways give the same result.
 """
 

@@ -9,6 +9,7 @@ that an unfit field is null on its own and `"41"` is not mistaken for `41`.
 """
 
 import json
+import re
 import secrets
 
 from pyspark.sql import Column
@@ -93,15 +94,20 @@ def array_elements(text: ColumnOrName) -> Column:
 
 def with_member(text: ColumnOrName, name: str, value: Column) -> Column:
     """A JSON object's text with its top-level member `name` set to the JSON text `value`."""
-    text = as_column(text)
-    member = F.concat(F.lit(f"{json.dumps(name)}:"), value)
-    may_have_it = text.contains(name) | text.contains("\\")
-    others = let(let(_hide_surrogates(text), lambda safe: _without(safe, name)), _show_surrogates)
-    return (
-        F.when(may_have_it, _append_to_padded(others, member))
-        .when(text.endswith("}"), _append(text, member))
-        .otherwise(_append_to_padded(text, member))
-    )
+    text, key = as_column(text), json.dumps(name)
+    member = F.concat(F.lit(f"{key}:"), value)
+
+    def may_have_it(text: Column) -> Column:
+        return text.contains(name) | text.contains("\\")
+
+    def replaced(text: Column) -> Column:
+        rest = let(let(_hide_surrogates(text), lambda safe: _without(safe, name)), _show_surrogates)
+        return _append_to_padded(F.when(may_have_it(text), rest).otherwise(text), member)
+
+    # A member that was set here before is the last one, and can be cut off without parsing.
+    cut = F.regexp_replace(text, rf',{re.escape(key)}:"[^"\\]*"\}}\z', "}")
+    is_plain = text.endswith("}") & ~may_have_it(text)
+    return F.when(is_plain, _append(text, member)).otherwise(let(cut, replaced))
 
 
 def kind_of(value: Column) -> Column:

@@ -17,6 +17,7 @@ from ingestlens.operators.shards import (
     readable_lines,
     split_lines,
 )
+from ingestlens.session import side_by_side
 from ingestlens.sources import volume
 from ingestlens.sources.outputs import Log
 
@@ -90,11 +91,18 @@ def dispatch(
     """
     clock = F.current_timestamp() if clock is None else clock
     unreadable = shards.where(~F.col("readable")).select("file_id", "folder", "file_name")
-    outbox.unreadable_shards.append(unreadable, key)
     accepted, rejected = split_lines(judge_lines(readable_lines(shards, lines)))
-    outbox.rejected_lines.append(rejected, key)
-    slotted = assign_slots(accepted, size, has_long_shards(lines))
-    outbox.envelopes.append(pack_envelopes(slotted, clock), key)
+
+    def send_accepted() -> None:
+        slotted = assign_slots(accepted, size, has_long_shards(lines))
+        outbox.envelopes.append(pack_envelopes(slotted, clock), key)
+
+    side_by_side(
+        shards.sparkSession,
+        send_accepted,
+        lambda: outbox.rejected_lines.append(rejected, key),
+        lambda: outbox.unreadable_shards.append(unreadable, key),
+    )
 
 
 def dispatch_folder(

@@ -20,6 +20,7 @@ from ingestlens.operators.records import decode_messages, stamp_created, storage
 from ingestlens.operators.reuse import materialize
 from ingestlens.operators.shards import assign_slots, has_long_shards, pack_envelopes
 from ingestlens.schemas import DOCUMENT, OFFSET
+from ingestlens.session import side_by_side
 from ingestlens.sources.outputs import Log, save_table
 
 
@@ -69,9 +70,14 @@ def merge_topic(
     """
     spark = messages.sparkSession
     target = Log(f"{folder}/store", f"{DOCUMENT}, inserted boolean")
-    target.append(storage_view(documents).withColumn("inserted", F.lit(False)), "start")
+    existing = storage_view(documents).withColumn("inserted", F.lit(False))
     identities = with_record(messages, "value", USER, *IDENTITY).select("*", "record.*")
-    save_table(identities.where(~has_identity()).select(messages.columns), f"{folder}/unidentified")
+    unidentified = identities.where(~has_identity()).select(messages.columns)
+    side_by_side(
+        spark,
+        lambda: target.append(existing, "start"),
+        lambda: save_table(unidentified, f"{folder}/unidentified"),
+    )
     records = stamp_created(decode_messages(messages), clock)
     new = first_missing(records, target.read(spark), "appended_at", "partition_id", "msg_offset")
     target.append(storage_view(new).withColumn("inserted", F.lit(True)))

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,20 @@ Schema = StructType | str
 _FULL = "version="
 _CHANGES = "changes="
 
+# Columns whose values hardly repeat. Trying a dictionary on them nearly doubles the time to write.
+_VARIED_COLUMNS = ("name", "email", "password", "line", "body", "value")
+
+_PARQUET = {
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _VARIED_COLUMNS},
+    # Renaming the finished folder is what commits it.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+
+def parquet_writer(rows: DataFrame, rows_per_file: int = 0) -> DataFrameWriter:
+    """A writer with the options of all the library's tables. 0 leaves a file's rows unlimited."""
+    return rows.write.format("parquet").options(maxRecordsPerFile=rows_per_file, **_PARQUET)
+
 
 def version_name(number: int) -> str:
     """The subfolder that holds one version of a replaceable output."""
@@ -46,9 +60,9 @@ class Log:
 
     def append(self, rows: DataFrame, key: str | None = None) -> bool:
         """Add rows, unless an append under the same `key` has finished; tell if they were added."""
-        writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
+        writer = parquet_writer(rows, self.rows_per_file)
         entry = f"entry={key or uuid.uuid4().hex}"
-        return Folder(rows.sparkSession, self.path).write_once(entry, writer.parquet)
+        return Folder(rows.sparkSession, self.path).write_once(entry, writer.save)
 
     def appends(self, spark: SparkSession) -> int:
         """How many appends have finished."""
@@ -71,59 +85,66 @@ class Log:
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """A table that is replaced as a whole or, if it has a `key`, updated row by row.
+    """A table that is replaced as a whole or, if it has a non-null `key`, updated by row.
 
     Each write adds a numbered subfolder, and writing a number again has no effect. An update costs
-    only its own rows: readers lay the updates over the last full version, and every `fold_after`
-    versions they are folded into a new one.
+    only its own rows: readers lay the updates over the last full version. Every `fold_after`
+    versions they are folded into a new one, if they have reached `fold_share` of its size, so that
+    small updates never cause a large table to be rewritten.
     """
 
     path: str
     schema: Schema
     key: Sequence[str] = ()
     fold_after: int = 32
+    fold_share: float = 0.25
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
         """Make `rows` the table's content; tell whether this version was new."""
         folder = Folder(rows.sparkSession, self.path)
         version = next_version(folder) if version is None else version
-        return folder.write_once(version_name(version), rows.write.parquet)
+        return folder.write_once(version_name(version), parquet_writer(rows).save)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert `rows`, one per key, over any with the same key; tell if this version was new."""
-        spark = rows.sparkSession
-        is_new = Folder(spark, self.path).write_once(f"{_CHANGES}{version}", rows.write.parquet)
+        folder = Folder(rows.sparkSession, self.path)
+        is_new = folder.write_once(f"{_CHANGES}{version}", parquet_writer(rows).save)
         if (version + 1) % self.fold_after == 0:
-            self.replace(self.read(spark, version), version)
+            full, changes = (sum(map(folder.size_of, names)) for names in _layers(folder, version))
+            if changes >= self.fold_share * full:
+                self.replace(self.read(rows.sparkSession, version), version)
         return is_new
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The table's content, now or as of a `version`; empty before the first write."""
-        layers = [
-            spark.read.schema(self.schema).parquet(escape_glob(f"{self.path}/{name}"))
-            for name in self._layers(Folder(spark, self.path), version)
-        ]
-        if not layers:
-            return spark.createDataFrame([], self.schema).limit(0)
-        if len(layers) == 1:
-            return layers[0]
-        columns = layers[0].columns
-        stacked = layers[0].withColumn("layer", F.lit(0))
-        for number, layer in enumerate(layers[1:], start=1):
-            stacked = stacked.unionByName(layer.withColumn("layer", F.lit(number)))
-        top = F.max_by(F.struct(*columns), "layer").alias("top")
-        return stacked.groupBy(*self.key).agg(top).select("top.*")
-
-    def _layers(self, folder: Folder, version: int | None = None) -> list[str]:
-        """The last full version and the updates after it, oldest first."""
-        if version is not None and folder.has(version_name(version)):
-            return [version_name(version)]
-        full, changes = (
-            [number for number in versions(folder, prefix) if version is None or number <= version]
-            for prefix in (_FULL, _CHANGES)
+        full, changes = _layers(Folder(spark, self.path), version)
+        if len(full + changes) <= 1:
+            return spark.read.schema(self.schema).parquet(*self._paths(full + changes))
+        base = spark.read.schema(self.schema).parquet(*self._paths(full))
+        # With a base path, each update's number becomes the column `changes`.
+        updates = spark.read.schema(self.schema).option("basePath", self.path)
+        latest = (
+            updates.parquet(*self._paths(changes))
+            .groupBy(*self.key)
+            .agg(F.max_by(F.struct(*base.columns), "changes").alias("latest"))
         )
-        later = [f"{_CHANGES}{number}" for number in changes if number > max(full, default=-1)]
-        return [*map(version_name, full[-1:]), *later]
+        untouched = base.join(latest, list(self.key), "left_anti")
+        return latest.select("latest.*").unionByName(untouched)
+
+    def _paths(self, names: Sequence[str]) -> list[str]:
+        return [escape_glob(f"{self.path}/{name}") for name in names]
+
+
+def _layers(folder: Folder, version: int | None) -> tuple[list[str], list[str]]:
+    """The names of the last full version, if there is one, and of the updates after it."""
+    if version is not None and folder.has(version_name(version)):
+        return [version_name(version)], []
+    full, changes = (
+        [number for number in versions(folder, prefix) if version is None or number <= version]
+        for prefix in (_FULL, _CHANGES)
+    )
+    later = [f"{_CHANGES}{number}" for number in changes if number > max(full, default=-1)]
+    return [*map(version_name, full[-1:])], later
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -6,8 +6,9 @@ from ingestlens.schemas import TABLES
 from ingestlens.session import prepare
 from ingestlens.sources.files import Folder, escape_glob
 
-# Spark makes no scan task smaller than this, however costly its rows are to process.
+# Spark cuts files into splits between these sizes, however costly their rows are to process.
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+_MOST_SPLIT_BYTES = 128 * 1024 * 1024
 # Decoding this much takes about as long as starting a task.
 _LEAST_TASK_BYTES = 256 * 1024
 
@@ -15,8 +16,8 @@ _LEAST_TASK_BYTES = 256 * 1024
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """A table, with its declared schema.
 
-    Ask to `spread` it before parsing its JSON: a table too small to give every core a scan task is
-    then shuffled to all of them. Larger tables are never moved.
+    Ask to `spread` it before parsing its JSON: a table with too few row groups to keep half the
+    cores busy is then shuffled to all of them. Larger tables are never moved.
     """
     rows = prepare(spark).read.schema(TABLES[name]).parquet(table_glob(data_dir, name))
     return _spread(rows, data_dir, name) if spread else rows
@@ -40,7 +41,15 @@ def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     size = Folder(spark, data_dir).size_of(f"{name}.parquet")
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    if tasks < 2 or size >= cores * _LEAST_SPLIT_BYTES:
+    if tasks < 2 or size >= cores * _MOST_SPLIT_BYTES:
+        return rows
+    has_enough_splits = size > cores / 2 * _LEAST_SPLIT_BYTES
+    if has_enough_splits and _busy_tasks(read_table(spark, data_dir, name)) > cores / 2:
         return rows
     # Every table starts with the columns that tell its rows apart.
     return rows.repartition(tasks, *rows.columns[:2])
+
+
+def _busy_tasks(scan: DataFrame) -> int:
+    """How many of a scan's tasks get a row group. Reads no column."""
+    return scan.select(F.spark_partition_id()).distinct().count()

@@ -13,6 +13,7 @@ from ingestlens.functions.times import MINUTE, window_start
 from ingestlens.operators.metrics import valid_reports
 from ingestlens.operators.ordered import Running, number_sorted, position_block, with_running
 from ingestlens.sources.files import Folder, escape_glob
+from ingestlens.sources.outputs import parquet_writer
 from ingestlens.sources.stores import Store, file_store
 from ingestlens.sources.topics import FileTopic, RecordedTopic, Topic, segment_size
 from ingestlens.streaming.consumer import Consumer, replay_clock
@@ -43,8 +44,7 @@ def drain_backlog(
     def lay_out(path: str) -> None:
         queued = number_sorted(backlog, "place", _QUEUE_ORDER)
         paged = queued.withColumn("page", floor_div(F.col("place") - 1, cap)).drop("place")
-        writer = paged.write.option("maxRecordsPerFile", segment_size(spark, cap))
-        writer.partitionBy("page").parquet(path)
+        parquet_writer(paged, segment_size(spark, cap)).save(path, partitionBy="page")
 
     Folder(spark, folder).write_once("waiting", lay_out)
     waiting, admitted = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/admitted")
