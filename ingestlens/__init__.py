@@ -1,5 +1,5 @@
 """Ingest JSON record streams with Spark, and measure the pipeline that carries them."""
 
-from ingestlens.session import build_session, prepare
+from ingestlens.session import build_session, prepare, size_shuffles
 
-__all__ = ["build_session", "prepare"]
+__all__ = ["build_session", "prepare", "size_shuffles"]

@@ -1,4 +1,4 @@
-"""Sizing the pipeline from recorded traffic: envelope size, trigger interval and batch cap."""
+"""Sizing the pipeline from recorded traffic: envelopes, trigger interval, pushes and batch cap."""
 
 import math
 from collections.abc import Sequence
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from ingestlens import defaults
 from ingestlens.functions.columns import byte_size
 from ingestlens.functions.times import (
+    HOUR,
     MICROS_PER_SECOND,
     micros_between,
     utc_date,
     window_number,
     window_start,
 )
+from ingestlens.operators.ordered import Running, with_running
 from ingestlens.operators.shards import assign_slots
 
 
@@ -80,6 +82,35 @@ def interval_sweep(
     )
 
 
+def hourly_pushes(visits: DataFrame, notices: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per hour with an update, the messages that the gateway pushed to open dashboard pages.
+
+    Each notice or report is one of the `updates`, and goes to every page that is open just then.
+    Open pages are a running count of openings and closings, so no update is paired with a visit.
+    """
+    lasting = visits.where(F.coalesce(F.col("closed_at") > F.col("opened_at"), F.lit(True)))
+    ends = F.stack(F.lit(2), "opened_at", F.lit(1), "closed_at", F.lit(-1)).alias("at", "step")
+    update = (F.col("arrived_at").alias("at"), F.lit(0).alias("step"))
+    instants = (
+        lasting.select(ends)
+        .where(F.col("at").isNotNull())
+        .unionByName(notices.select(*update))
+        .unionByName(reports.select(*update))
+        .groupBy("at")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") == 0).alias("updates"))
+    )
+    return (
+        with_running(instants, order=["at"], viewers=Running(F.sum, "change"))
+        .where(F.col("updates") > 0)
+        .groupBy(window_start("at", HOUR).alias("hour_start"))
+        .agg(
+            F.sum("updates").alias("updates"),
+            F.max("viewers").alias("peak_viewers"),
+            F.sum(F.col("updates") * F.col("viewers")).alias("pushes"),
+        )
+    )
+
+
 def smallest_caps(
     notices: DataFrame,
     allowed_triggers: Sequence[int] = (1, 5, 15, 30),

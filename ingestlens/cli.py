@@ -4,49 +4,61 @@ A TOPIC is a folder or kafka://SERVERS/NAME. A STORE is a folder or a mongodb://
 """
 
 import argparse
+import inspect
 import time
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from ingestlens import defaults
 from ingestlens.jobs.dispatch import Outbox, generate_shards
-from ingestlens.jobs.gateway import Gateway
-from ingestlens.jobs.pipeline import live_load_test, load_test
+from ingestlens.jobs.pipeline import Pipeline, live_load_test, load_test
 from ingestlens.operators.dashboard import format_snapshot
-from ingestlens.operators.metrics import published_reports
 from ingestlens.operators.shards import as_requests
 from ingestlens.plans import all_plans
-from ingestlens.session import build_session
+from ingestlens.session import build_session, size_shuffles
 from ingestlens.sources.delivery import HttpTransport, deliver
+from ingestlens.sources.files import Folder
 from ingestlens.sources.stores import open_store
 from ingestlens.sources.tables import read_table
 from ingestlens.sources.topics import open_topic, segment_size
-from ingestlens.streaming.consumer import Consumer
-from ingestlens.streaming.dashboard import BacklogAlerts, LiveDashboard, LiveFeed
+from ingestlens.streaming.dashboard import Dashboard
 from ingestlens.streaming.dispatcher import dispatch_new_shards
 
 Arguments = argparse.Namespace
 
+# About the length of a generated user's line.
+_USER_BYTES = 130
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run one command."""
     arguments = _parser().parse_args(argv)
     if arguments.run is None:
-        for name, plan in all_plans().items():
-            print(f"{name:30}{plan.__doc__}")
-    else:
-        arguments.run(build_session(arguments.master), arguments)
+        _describe_plans(arguments.plan)
+        return
+    spark = build_session(arguments.master)
+    size_shuffles(spark, _input_bytes(spark, arguments))
+    arguments.run(spark, arguments)
+
+
+def _describe_plans(name: str | None) -> None:
+    if name:
+        print(inspect.getdoc(all_plans()[name]))
+        return
+    for name, plan in all_plans().items():
+        print(f"{name:30}{inspect.getdoc(plan).splitlines()[0]}")
 
 
 def _generate(spark: SparkSession, arguments: Arguments) -> None:
-    """write synthetic users as JSON-lines shards"""
+    """Write synthetic users as JSON-lines shards."""
     generate_shards(spark, arguments.volume, arguments.rows, arguments.shards, arguments.seed)
 
 
 def _dispatch(spark: SparkSession, arguments: Arguments) -> None:
-    """pack a volume's newly committed shards into envelopes"""
+    """Pack a volume's newly committed shards into envelopes."""
     while True:
         dispatch_new_shards(spark, arguments.volume, _outbox(arguments), arguments.size)
         if not arguments.follow:
@@ -55,7 +67,7 @@ def _dispatch(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _deliver(spark: SparkSession, arguments: Arguments) -> None:
-    """post the envelopes to an outside service, and count the outcomes"""
+    """Post the envelopes to an outside service, and count the outcomes."""
     requests = as_requests(_outbox(arguments).envelopes.read(spark))
     transport = HttpTransport(arguments.url)
     outcomes = deliver(requests, transport, f"{arguments.folder}/outcomes", arguments.concurrency)
@@ -63,51 +75,50 @@ def _deliver(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
-    """publish the envelopes' records to the record topic"""
-    every = arguments.interval if arguments.follow else None
-    envelopes = _outbox(arguments).envelopes.stream(spark)
-    _gateway(spark, arguments).start(envelopes, every).awaitTermination()
+    """Publish the envelopes' records to the record topic."""
+    pipeline = _pipeline(spark, arguments)
+    envelopes = pipeline.outbox.envelopes.stream(spark)
+    pipeline.gateway.start(envelopes, _pace(arguments)).awaitTermination()
 
 
 def _consume(spark: SparkSession, arguments: Arguments) -> None:
-    """store the record topic's messages, and publish metrics"""
-    consumer = _consumer(spark, arguments)
+    """Store the record topic's messages, and publish metrics."""
+    consumer = _pipeline(spark, arguments).consumer
     if arguments.follow:
         consumer.start(spark).awaitTermination()
     else:
         consumer.catch_up(spark)
 
 
-def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
-    """bring the dashboard's tables up to date, and print its figures, alerts and feed"""
-    notices = _gateway(spark, arguments).notices.stream(spark)
-    reports = published_reports(_consumer(spark, arguments).metrics.stream(spark))
-    figures = LiveDashboard(f"{arguments.folder}/dashboard/figures")
-    alerts = BacklogAlerts(f"{arguments.folder}/dashboard/alerts")
-    feed = LiveFeed(f"{arguments.folder}/dashboard/feed")
-
-    def show() -> None:
-        format_snapshot(figures.read(spark)).show(vertical=True)
-        alerts.read(spark).orderBy("window_start", ascending=False).show(arguments.show)
-        for row in feed.read(spark).orderBy("line_no").take(arguments.show):
-            print(row.line)
-
-    every = arguments.interval if arguments.follow else None
-    queries = (
-        figures.start(notices, reports, every),
-        alerts.start(notices, reports, every),
-        feed.start(notices, every),
+def _watch(spark: SparkSession, arguments: Arguments) -> None:
+    """Bring the dashboard's tables up to date, and print its figures, alerts and feed."""
+    queries = _pipeline(spark, arguments).watch(spark, _dashboard(arguments), _pace(arguments))
+    try:
+        while arguments.follow and all(query.isActive for query in queries):
+            time.sleep(arguments.interval.total_seconds())
+            _print_dashboard(spark, arguments)
+        # Those that have ended go first, so that a failure is raised while the others still run.
+        for query in sorted(queries, key=lambda query: query.isActive):
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+    _print_dashboard(spark, arguments)
+
+
+def _up(spark: SparkSession, arguments: Arguments) -> None:
+    """Run every stage after the generator at once, printing the dashboard, until interrupted."""
+    polls = _pipeline(spark, arguments).follow(
+        spark, arguments.volume, _dashboard(arguments), arguments.size, arguments.pause
     )
-    while arguments.follow and not spark.streams.awaitAnyTermination(every.total_seconds()):
-        show()
-    for query in queries:
-        query.awaitTermination()
-    show()
+    with closing(polls):
+        for _ in polls:
+            _print_dashboard(spark, arguments)
 
 
 def _load_test(spark: SparkSession, arguments: Arguments) -> None:
-    """generate users, carry them through every stage, and print the totals"""
-    consumer = _consumer(spark, arguments)
+    """Generate users, carry them through every stage, and print the totals."""
+    pipeline = _pipeline(spark, arguments)
     load_test(
         spark,
         arguments.folder,
@@ -116,22 +127,22 @@ def _load_test(spark: SparkSession, arguments: Arguments) -> None:
         arguments.size,
         arguments.interval,
         arguments.cap,
-        records=_gateway(spark, arguments).topic,
-        metrics=consumer.metrics,
-        store=consumer.store,
+        records=pipeline.gateway.topic,
+        metrics=pipeline.consumer.metrics,
+        store=pipeline.consumer.store,
     ).show(vertical=True)
 
 
 def _live_test(spark: SparkSession, arguments: Arguments) -> None:
-    """send a capture's messages to a running consumer, and print each micro-batch's metrics"""
+    """Send a capture's messages to a running consumer, and print each micro-batch's metrics."""
     messages = read_table(spark, arguments.data_dir, "user_messages")
-    records = _gateway(spark, arguments).topic
-    reports = live_load_test(messages, records, _consumer(spark, arguments))
+    pipeline = _pipeline(spark, arguments)
+    reports = live_load_test(messages, pipeline.gateway.topic, pipeline.consumer)
     reports.orderBy("batch_id").show(arguments.show, truncate=False)
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
-    """run a job or report on captured tables"""
+    """Run a job or report on captured tables."""
     result = all_plans()[arguments.plan](spark, arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -139,27 +150,49 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
         result.show(arguments.show)
 
 
+def _print_dashboard(spark: SparkSession, arguments: Arguments) -> None:
+    dashboard = _dashboard(arguments)
+    format_snapshot(dashboard.figures.read(spark)).show(vertical=True)
+    dashboard.alerts.read(spark).orderBy("window_start", ascending=False).show(arguments.show)
+    for row in dashboard.feed.read(spark).orderBy("line_no").take(arguments.show):
+        print(row.line)
+
+
 def _outbox(arguments: Arguments) -> Outbox:
     return Outbox(f"{arguments.folder}/outbox")
 
 
-def _gateway(spark: SparkSession, arguments: Arguments) -> Gateway:
-    location = arguments.records or f"{arguments.folder}/records"
-    topic = open_topic(location, arguments.partitions, segment_size(spark, arguments.cap))
-    return Gateway(topic, arguments.folder)
+def _dashboard(arguments: Arguments) -> Dashboard:
+    return Dashboard(f"{arguments.folder}/dashboard")
 
 
-def _consumer(spark: SparkSession, arguments: Arguments) -> Consumer:
-    return Consumer(
-        _gateway(spark, arguments).topic,
-        open_store(arguments.store or f"{arguments.folder}/store"),
-        open_topic(arguments.metrics or f"{arguments.folder}/metrics"),
-        f"{arguments.folder}/checkpoint",
+def _pipeline(spark: SparkSession, arguments: Arguments) -> Pipeline:
+    folder, segment_rows = arguments.folder, segment_size(spark, arguments.cap)
+    records = arguments.records or f"{folder}/records"
+    return Pipeline.in_folder(
+        spark,
+        folder,
+        _outbox(arguments),
+        records=open_topic(records, arguments.partitions, segment_rows),
+        metrics=open_topic(arguments.metrics or f"{folder}/metrics"),
+        store=open_store(arguments.store or f"{folder}/store"),
         interval=arguments.interval,
         cap=arguments.cap,
     )
 
 
+def _pace(arguments: Arguments) -> timedelta | None:
+    return arguments.interval if arguments.follow else None
+
+
+def _input_bytes(spark: SparkSession, arguments: Arguments) -> int:
+    """Roughly how much the command will shuffle; 0 for the stages that shuffle no records."""
+    if "rows" in arguments:
+        return arguments.rows * _USER_BYTES
+    source = getattr(arguments, "volume", None) or getattr(arguments, "data_dir", None)
+    return Folder(spark, source).size() if source else 0
+
+
 def _positive(text: str) -> int:
     if int(text) < 1:
         raise argparse.ArgumentTypeError("must be at least 1")
@@ -177,7 +210,7 @@ _OPTIONS = {
     "folder": dict(help="the run's folder, for its outbox, logs and checkpoints"),
     "data_dir": dict(help="folder of captured tables"),
     "url": dict(help="address to post envelopes to"),
-    "plan": dict(choices=list(all_plans()), metavar="plan", help="see the command plans"),
+    "plan": dict(choices=list(all_plans()), metavar="plan", help="name of a job or report"),
     "--rows": dict(type=int, default=defaults.ROWS, help="users to generate"),
     "--shards": dict(type=_positive, default=defaults.SHARDS, help="shards to write"),
     "--seed": dict(type=int, default=defaults.SEED, help="the same seed gives the same users"),
@@ -192,6 +225,9 @@ _OPTIONS = {
     "--metrics": dict(metavar="TOPIC", help="metrics topic, by default in the run's folder"),
     "--store": dict(metavar="STORE", help="user store, by default in the run's folder"),
     "--follow": dict(action="store_true", help="keep running, and take new input as it comes"),
+    "--pause": dict(
+        type=_seconds, default=timedelta(0), help="seconds to hold the consumer back at the start"
+    ),
     "--output": dict(help="write the result to this new Parquet folder instead of printing it"),
     "--show": dict(type=_positive, default=20, help="rows to print"),
 }
@@ -204,7 +240,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "deliver": (_deliver, "folder url --concurrency"),
     "ingest": (_ingest, f"folder --follow {_WIRING}"),
     "consume": (_consume, f"folder --follow {_WIRING}"),
-    "dashboard": (_dashboard, f"folder --follow --show {_WIRING}"),
+    "dashboard": (_watch, f"folder --follow --show {_WIRING}"),
+    "up": (_up, f"volume folder --size --pause --show {_WIRING}"),
     "load-test": (_load_test, f"folder --rows --shards --size {_WIRING}"),
     "live-test": (_live_test, f"data_dir folder --show {_WIRING}"),
     "run": (_run, "plan data_dir --output --show"),
@@ -215,7 +252,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ingestlens", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit gives it")
     commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("plans", help="list the jobs and reports to run").set_defaults(run=None)
+    plans = commands.add_parser("plans", help="List the jobs and reports, or describe one.")
+    plans.add_argument("plan", nargs="?", **_OPTIONS["plan"])
+    plans.set_defaults(run=None)
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)

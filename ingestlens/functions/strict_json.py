@@ -178,7 +178,7 @@ def _append(text: Column, member: Column) -> Column:
 def _append_to_padded(text: Column, member: Column) -> Column:
     """Like `_append` if only white space follows the last brace, otherwise null."""
     return let(
-        F.rtrim(text, F.lit(_WHITE_SPACE)),
+        F.btrim(text, F.lit(_WHITE_SPACE)),
         lambda trimmed: F.when(trimmed.endswith("}"), _append(trimmed, member)),
     )
 

@@ -114,5 +114,5 @@ def dispatch_folder(
 ) -> None:
     """Dispatch the JSON-lines shards in and below `root`, from folders with a success marker."""
     folders = volume.committed_folders(spark, root)
-    shards, lines = volume.open_shards(committed(volume.list_files(spark, folders)), folders)
-    dispatch(shards, lines, outbox, size, clock)
+    listed = committed(volume.list_files(spark, folders))
+    dispatch(*volume.open_shards(spark, listed, folders), outbox, size, clock)

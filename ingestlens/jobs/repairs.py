@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
+from ingestlens.functions.times import utc_date
 from ingestlens.functions.wire import USER
 from ingestlens.jobs.dispatch import Outbox
 from ingestlens.jobs.gateway import Gateway
@@ -59,6 +60,18 @@ def compact(documents: DataFrame, target: str) -> DataFrame:
     return save_table(without_copies(documents), target)
 
 
+def archive(documents: DataFrame, target: str) -> DataFrame:
+    """Replace the table `target` with `documents` in time order, and read it back.
+
+    A consumer leaves small files every few seconds. The archive has a folder per UTC day
+    (`stored_on`) and large files that each cover a stretch of time, so readers can skip the rest.
+    """
+    # The hash lets even a single micro-batch, whose documents share their time, span many tasks.
+    stretches = documents.repartitionByRange("created_at", F.xxhash64(*documents.columns))
+    dated = stretches.withColumn("stored_on", utc_date("created_at"))
+    return save_table(dated.sortWithinPartitions("stored_on", "created_at"), target, ["stored_on"])
+
+
 def merge_topic(
     messages: DataFrame, documents: DataFrame, folder: str, clock: Column | None = None
 ) -> DataFrame:

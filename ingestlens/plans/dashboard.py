@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ingestlens.analytics.capacity import hourly_pushes
 from ingestlens.operators import dashboard, feed
 from ingestlens.plans.inputs import read_reports, stream_reports
 from ingestlens.session import work_folder
@@ -16,25 +17,42 @@ from ingestlens.streaming.dashboard import (
 
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven dashboard figures, formatted as the page shows them."""
+    """The seven dashboard figures, formatted as the page shows them.
+
+    One row of texts: the ingested and the stored total, the lag between them, and the throughput
+    and three latencies of the latest valid report. It is computed from the logs, so it covers all
+    history and not just one page's visit.
+    """
     notices = read_table(spark, data_dir, "ingest_notices")
     return dashboard.format_snapshot(dashboard.snapshot(notices, read_reports(spark, data_dir)))
 
 
 def lag_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingested total, stored total and lag at every refresh."""
+    """Ingested total, stored total and lag at every refresh.
+
+    The curve that shows a backlog growing and draining. Each row is a 250-millisecond tick in which
+    a notice or a valid report arrived, with the totals since the start.
+    """
     notices = read_table(spark, data_dir, "ingest_notices")
     return dashboard.lag_timeline(notices, read_reports(spark, data_dir))
 
 
 def gauge_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the gauges read second by second, and how stale they were."""
+    """What the gauges read second by second, and how stale they were.
+
+    Gauges keep the last report's values, so a dead consumer still looks busy. Each row is a second
+    with any arrival, the report then on display, and its age in `stale_seconds`.
+    """
     notices = read_table(spark, data_dir, "ingest_notices")
     return dashboard.gauge_timeline(notices, read_reports(spark, data_dir))
 
 
 def visit_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each viewer's page last showed."""
+    """What each viewer's page last showed.
+
+    A page counts from the moment it loads, so viewers disagree with each other and with the logs.
+    Each row is a visit with the totals, lag and gauges that it had reached when it closed.
+    """
     return dashboard.visit_views(
         read_table(spark, data_dir, "dashboard_visits"),
         read_table(spark, data_dir, "ingest_notices"),
@@ -42,20 +60,46 @@ def visit_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_push_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages the gateway pushed to open dashboard pages, per hour.
+
+    Every notice and valid report goes to every open page, so forgotten pages multiply the gateway's
+    work. Each row has an hour's `updates`, the most pages that one went to, and the `pushes` in
+    all.
+    """
+    return hourly_pushes(
+        read_table(spark, data_dir, "dashboard_visits"),
+        read_table(spark, data_dir, "ingest_notices"),
+        read_reports(spark, data_dir),
+    )
+
+
 def recent_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user samples that each refresh showed, over the whole history."""
+    """The user samples that each refresh showed, over the whole history.
+
+    A refresh shows only the last 20 samples since the one before. Each row is one of those, with
+    its tick, its number in it, and name, age and city; email and password are never shown.
+    """
     return feed.recent_samples(read_table(spark, data_dir, "ingest_notices"))
 
 
 def relay_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the metrics stream into the dashboard's log, and return the log."""
+    """Decode the metrics stream into the dashboard's log, and return the log.
+
+    Each message with an integer count becomes a typed row, repeats included. Any other is set aside
+    unchanged, so that a broken message cannot stop the dashboard.
+    """
     relay = MetricsRelay(work_folder(spark, "relay"))
     relay.start(stream_table(spark, data_dir, "metric_messages")).awaitTermination()
     return relay.reports.read(spark)
 
 
 def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals, lag and gauges, kept current from the notice and metrics streams."""
+    """Totals, lag and gauges, kept current from the notice and metrics streams.
+
+    The live form of `dashboard_snapshot`: a stored row of the same seven figures, as numbers, that
+    survives restarts without counting anything twice.
+    """
     live = LiveDashboard(work_folder(spark, "dashboard"))
     notices = stream_table(spark, data_dir, "ingest_notices")
     live.start(notices, stream_reports(spark, data_dir)).awaitTermination()
@@ -63,21 +107,33 @@ def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed of recently ingested users, kept current from the notice stream."""
+    """The feed of recently ingested users, kept current from the notice stream.
+
+    Its 50 lines read like `[08:05:09] LYON User_7 (41 yo) ingested.` Each refresh puts up to 20 on
+    top, so the newest tick comes first and the oldest sample first within it.
+    """
     live = LiveFeed(work_folder(spark, "feed"))
     live.start(stream_table(spark, data_dir, "ingest_notices")).awaitTermination()
     return live.read(spark)
 
 
 def tick_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests and records per refresh tick, kept current from the notice stream."""
+    """Requests and records per refresh tick, kept current from the notice stream.
+
+    The dashboard redraws every 250 milliseconds, not for every request. Each row is one such tick,
+    and a notice that is read late still counts in its own.
+    """
     ticks = TickCounts(work_folder(spark, "ticks"))
     ticks.start(stream_table(spark, data_dir, "ingest_notices")).awaitTermination()
     return ticks.read(spark)
 
 
 def falling_behind_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows in which the backlog grew fast, kept current from both streams."""
+    """The windows in which the backlog grew fast, kept current from both streams.
+
+    Each row is a ten-second window in which over 10,000 more records were ingested than stored. A
+    consumer that reports nothing raises alerts too, and a late report can withdraw one.
+    """
     alerts = BacklogAlerts(work_folder(spark, "alerts"))
     notices = stream_table(spark, data_dir, "ingest_notices")
     alerts.start(notices, stream_reports(spark, data_dir)).awaitTermination()

@@ -17,7 +17,12 @@ from ingestlens.streaming.traffic import WorkerSessions
 
 
 def gateway_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the requests, publish and notice the accepted ones, and acknowledge them all."""
+    """Validate the requests, publish and notice the accepted ones, and acknowledge them all.
+
+    A request is refused as a whole: with 413 if it is over 50 MB, 400 if it is no JSON array, and
+    500 if the broker fails. Otherwise each element becomes a topic message and the dashboard gets a
+    notice. Returns the answer to each request.
+    """
     folder = work_folder(spark, "gateway")
     gateway = Gateway(FileTopic(f"{folder}/records"), folder)
     gateway.ingest(_requests(spark, data_dir))
@@ -27,7 +32,12 @@ def gateway_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_request_records(
     spark: SparkSession, data_dir: str, partitions: int | None = None
 ) -> DataFrame:
-    """Publish one message per record of the accepted requests, and describe each message."""
+    """Publish one message per record of the accepted requests, and describe each message.
+
+    The gateway does not look into records, so elements of any kind are published as they are. Each
+    row has the request, the position in it, the `json_kind`, the email if there is one, and the
+    message's JSON text.
+    """
     folder = work_folder(spark, "records")
     topic = FileTopic(folder, partitions, headers="request_id bigint, pos int")
     topic.publish(unnest_records(open_requests(_requests(spark, data_dir))))
@@ -42,7 +52,11 @@ def publish_request_records(
 
 
 def retry_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the envelopes that were lost to broker failures, and return their answers."""
+    """Publish the envelopes that were lost to broker failures, and return their answers.
+
+    Workers never retry, so these records would stay missing. An envelope is published once, under
+    its first request_id, and not at all if another attempt at it got through.
+    """
     folder = work_folder(spark, "retries")
     gateway = Gateway(FileTopic(f"{folder}/records"), folder)
     retry_failed(_requests(spark, data_dir), gateway)
@@ -50,7 +64,11 @@ def retry_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each published request as the dashboard learns of it: its size and its last record."""
+    """Each published request as the dashboard learns of it: its size and its last record.
+
+    Sending one sample instead of all records is what keeps the dashboard light. The sample's name,
+    age and city are null where it lacks them, and an empty request has a `sample_count` of 0.
+    """
     sample = F.get("samples", 0)
     return ingest_notices(open_requests(_requests(spark, data_dir))).select(
         F.col("notice_id").alias("request_id"),
@@ -62,37 +80,67 @@ def request_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gateway_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers, records and response time per worker and hour."""
+    """Answers, records and response time per worker and hour.
+
+    Shows which workers send bad or oversize requests, and what broker failures cost: each row
+    counts the requests by answer, and the records that were published and lost.
+    """
     return traffic.hourly_traffic(_requests(spark, data_dir))
 
 
 def broker_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed publishes grouped into outages."""
+    """Failed publishes grouped into outages.
+
+    Failures of any workers belong together while they follow each other within ten seconds. Each
+    row is an outage with its start and end, and the requests, workers and records that it hit.
+    """
     return traffic.outages(read_table(spark, data_dir, "gateway_requests"))
 
 
 def resent_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelopes that reached the gateway more than once."""
+    """Envelopes that reached the gateway more than once.
+
+    Records have no key, so a repeated body that is accepted is stored twice. Each row is a later
+    attempt, with its number, the first attempt's request_id and the seconds since then.
+    """
     return traffic.repeated_envelopes(_requests(spark, data_dir))
 
 
 def worker_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each worker kept to its limit of requests in flight."""
+    """Whether each worker kept to its limit of requests in flight.
+
+    Each row is a worker, with the most requests it had open at one instant, when that first
+    happened, and the total seconds that it spent above the limit of ten.
+    """
     return traffic.peak_concurrency(read_table(spark, data_dir, "gateway_requests"))
 
 
 def worker_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each worker's clock or time-zone error."""
+    """Each worker's clock or time-zone error.
+
+    Workers stamp sent_at by their own clocks, so an error there shifts every latency. Each row has
+    a worker's records, those stamped after they arrived, the median of sent_at minus arrival in
+    seconds, and the zone offset nearest to that.
+    """
     return traffic.clock_skew(_requests(spark, data_dir))
 
 
 def request_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each worker's fixed and per-record cost of a request."""
+    """Each worker's fixed and per-record cost of a request.
+
+    A straight line of milliseconds against envelope size, fitted to the worker's published
+    requests. A `fixed_ms` that is large beside `per_record_ms` speaks for larger envelopes.
+    `predicted_ms` is the duration at the default size.
+    """
     return regressions.request_costs(_requests(spark, data_dir))
 
 
 def worker_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each worker's sending sessions, kept current from the request stream."""
+    """Each worker's sending sessions, kept current from the request stream.
+
+    A session ends after 65 seconds of silence, when the gateway would close the connection. Each
+    row has its start and end, requests, bytes and broker failures.
+    """
     sessions = WorkerSessions(work_folder(spark, "sessions"))
     sessions.start(stream_table(spark, data_dir, "gateway_requests")).awaitTermination()
     return sessions.read(spark)

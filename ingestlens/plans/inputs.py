@@ -19,26 +19,26 @@ def read_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_shard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the committed, readable shards."""
-    lines = read_table(spark, data_dir, "shard_lines", spread=True)
+    lines = read_table(spark, data_dir, "shard_lines")
     return readable_lines(read_shards(spark, data_dir), lines)
 
 
 def replay_dispatch(spark: SparkSession, data_dir: str) -> Outbox:
     """A new outbox with the committed shards, each sent at the time it was last modified."""
     outbox = Outbox(work_folder(spark, "outbox"), id_type="bigint")
-    lines = read_table(spark, data_dir, "shard_lines", spread=True)
+    lines = read_table(spark, data_dir, "shard_lines")
     dispatch(read_shards(spark, data_dir), lines, outbox, clock=F.col("modified_at"))
     return outbox
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid metrics message, repeats and replays included."""
-    return valid_reports(read_table(spark, data_dir, "metric_messages", spread=True))
+    return valid_reports(read_table(spark, data_dir, "metric_messages"))
 
 
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """`read_reports` as a stream."""
-    return valid_reports(stream_table(spark, data_dir, "metric_messages", spread=True))
+    return valid_reports(stream_table(spark, data_dir, "metric_messages"))
 
 
 def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def replay_topic(spark: SparkSession, data_dir: str) -> tuple[MessageSource, int
     if recorded.segment_rows <= cap:
         return recorded, cap
     topic = FileTopic(work_folder(spark, "records"), segment_rows=segment_size(spark, cap))
-    messages = read_table(spark, data_dir, "user_messages", spread=True)
+    messages = read_table(spark, data_dir, "user_messages")
     topic.publish(messages.select("appended_at", "value"))
     return topic, cap
 

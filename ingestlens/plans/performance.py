@@ -8,57 +8,102 @@ from ingestlens.sources.tables import read_table
 
 
 def metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch metrics rolled up to minutes, hours and days."""
+    """Batch metrics rolled up to minutes, hours and days.
+
+    Each batch counts once, however often it was reported, and mean latency is weighted by batch
+    size, since a mean of means would favour idle batches. Each row is a `grain` and a period.
+    """
     return batches.roll_up(read_batches(spark, data_dir))
 
 
 def measured_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's reported throughput beside its rate over the time that really passed."""
+    """Each batch's reported throughput beside its rate over the time that really passed.
+
+    Reports divide by the configured interval, which flatters a batch that took longer. Each row
+    divides the batch's count by the seconds since the previous batch instead, idle time included.
+    """
     return batches.elapsed_throughput(read_batches(spark, data_dir))
 
 
 def replayed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches reported more than once, and how much they inflate the stored total."""
+    """Batches reported more than once, and how much they inflate the stored total.
+
+    The dashboard adds up every report, so a replay hides real lag. Each row is such a batch with
+    its messages, their distinct arrival times as `attempts`, and the records counted too often.
+    """
     return batches.replays(read_reports(spark, data_dir))
 
 
 def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches whose latency is far from the usual for their size."""
+    """Batches whose latency is far from the usual for their size.
+
+    Large batches are slow by nature, so each is judged among those of the same order of magnitude.
+    A row is a batch whose robust z-`score` lies beyond 3.5, with the median of its class.
+    """
     return batches.latency_outliers(read_batches(spark, data_dir))
 
 
 def batch_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches clustered into operating regimes by size and latency."""
+    """Batches clustered into operating regimes by size and latency.
+
+    K-means on the logarithms of both finds three regimes, typically idle, loaded and catching up,
+    numbered by size. Each row is a batch with its point, its regime and that regime's centre.
+    """
     return regimes.cluster_batches(read_batches(spark, data_dir))
 
 
 def backlog_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each period of high lag, its peak and the time it took to recover."""
+    """Each period of high lag, its peak and the time it took to recover.
+
+    The result of a stress test. An episode lasts while the lag exceeds 10,000 records, and
+    `recovery_seconds` runs from its peak to its end. Both end and recovery are null while it goes
+    on.
+    """
     return backlog.high_lag_episodes(_notices(spark, data_dir), read_batches(spark, data_dir))
 
 
 def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pauses in which the gateway kept ingesting while the consumer reported nothing."""
+    """Pauses in which the gateway kept ingesting while the consumer reported nothing.
+
+    A stall is a wait of over ten seconds for the next report, or one that no report ends. Each row
+    has when it began and ended, and the notices and records that piled up.
+    """
     return backlog.stalls(_notices(spark, data_dir), read_batches(spark, data_dir))
 
 
 def queue_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each request waited in the queue, first in, first out."""
+    """How long each request waited in the queue, first in, first out.
+
+    Needs no sender's clock: a request is done once the stored total reaches the ingested total as
+    it stood after that request. Each row is a notice, the batch that got that far, and the wait.
+    """
     return backlog.queue_waits(_notices(spark, data_dir), read_batches(spark, data_dir))
 
 
 def latency_backlog_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a batch's mean latency grows with the backlog in front of it."""
+    """How a batch's mean latency grows with the backlog in front of it.
+
+    One row with a least-squares line: the `intercept` is the latency of an empty queue, and the
+    `slope` the seconds that each waiting record adds. It turns a lag into an expected delay.
+    """
     return regressions.latency_by_backlog(_notices(spark, data_dir), read_batches(spark, data_dir))
 
 
 def ingest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next ten seconds of ingested records, forecast from the last thirty."""
+    """The next ten seconds of ingested records, forecast from the last thirty.
+
+    An early warning of a backlog, from one linear model over the whole history. Each row is a
+    window with traffic: its records, those of the next window, and the `forecast` of that number.
+    """
     return regressions.forecast_ingest(_notices(spark, data_dir))
 
 
 def smallest_batch_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest micro-batch cap that would have kept every wait within a target."""
+    """The smallest micro-batch cap that would have kept every wait within a target.
+
+    For sizing the consumer. Each row is a day and a target of 1, 5, 15 or 30 triggers, with the
+    `min_cap` that meets it and whether the default cap does.
+    """
     return capacity.smallest_caps(_notices(spark, data_dir))
 
 

@@ -14,53 +14,91 @@ from ingestlens.streaming.dispatcher import start_dispatcher
 
 
 def generate_user_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write as many synthetic users as the topic has messages to shards, and read them back."""
+    """Write as many synthetic users as the topic has messages to shards, and read them back.
+
+    This is the load for a test of the same size as the captured traffic. The users go into 100
+    JSON-lines shards with a success marker, and come back as one row each: name, age, email,
+    password and city. They depend on the seed alone, so a test can be repeated.
+    """
     rows = read_table(spark, data_dir, "user_messages").count()
     return generate_shards(spark, work_folder(spark, "shards"), rows)
 
 
 def committed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shards that are ready for dispatch, in the order in which workers take them."""
+    """The shards that are ready for dispatch, in the order in which workers take them.
+
+    A shard is a part-* file, and is ready once its own folder holds a _SUCCESS marker. Each row
+    gives one with its `ordinal` by name in that folder and its `line_count`. Empty and unreadable
+    shards are shown too, since they point to trouble in the generator.
+    """
     return dispatch_order(
         read_table(spark, data_dir, "shard_files"), read_table(spark, data_dir, "shard_lines")
     )
 
 
 def uncommitted_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load runs that left shards but no success marker, so that no worker will send them."""
+    """The load runs that left shards but no success marker, so that no worker will send them.
+
+    These records are lost without any error being logged. Each row is a folder, with its shards,
+    their lines, and when it was last written to, which tells a dead run from a busy one.
+    """
     return uncommitted(
         read_table(spark, data_dir, "shard_files"), read_table(spark, data_dir, "shard_lines")
     )
 
 
 def envelope_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What other envelope sizes would have made of the committed shards."""
+    """What other envelope sizes would have made of the committed shards.
+
+    One row each for 100, 500, 2,000 and 10,000 records: the requests needed, how many of them are
+    full, their mean size, and the bytes of the largest, to hold against the gateway's limit.
+    """
     accepted, _ = split_lines(judge_lines(read_shard_lines(spark, data_dir)))
     return envelope_sweep(accepted)
 
 
 def quarantine_shard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the lines that dispatch skips to a quarantine table, each with its reason."""
+    """Write the lines that dispatch skips to a quarantine table, each with its reason.
+
+    Only a line that is exactly one JSON object is sent. Every other line of a committed, readable
+    shard is kept here unchanged, as `blank`, `not_object` or `not_json`, so that it can be examined
+    and fixed.
+    """
     _, rejected = split_lines(judge_lines(read_shard_lines(spark, data_dir)))
     return save_table(rejected, work_folder(spark, "rejected-lines"))
 
 
 def dispatch_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the committed shards into envelopes, each sent when its shard was last modified."""
+    """Pack the committed shards into envelopes, each sent when its shard was last modified.
+
+    Good lines get their sent_at and are packed 500 at a time, in line order and never across
+    shards. Bad lines and unreadable shards go to side outputs. Returns the outbox: a row per
+    envelope, with the lines it covers and its JSON `body`.
+    """
     return replay_dispatch(spark, data_dir).envelopes.read(spark)
 
 
 def dispatch_shards_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dispatch shards as they and their markers appear, and count what became of their lines."""
+    """Dispatch shards as they and their markers appear, and count what became of their lines.
+
+    The stream remembers which shards wait for a marker and which were sent, so each goes out once,
+    whatever the order of arrival and however often it restarts. Returns a row per shard with its
+    accepted and rejected lines and its envelopes.
+    """
     outbox = Outbox(work_folder(spark, "outbox"), id_type="bigint")
     files = stream_table(spark, data_dir, "shard_files")
-    lines = read_table(spark, data_dir, "shard_lines", spread=True)
+    lines = read_table(spark, data_dir, "shard_lines")
     start_dispatcher(files, lambda shards: (shards, lines), outbox).awaitTermination()
     return outbox.summary(spark)
 
 
 def deliver_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post every captured body to a stand-in for the gateway, and log each outcome."""
+    """Post every captured body to a stand-in for the gateway, and log each outcome.
+
+    A dry run of delivery that needs no network: the stand-in answers as the broker stood when the
+    request was captured. Each task keeps ten requests in flight and carries on past failures.
+    Returns a row per envelope with its bytes, HTTP status and error text.
+    """
     envelopes = read_table(spark, data_dir, "gateway_requests").select(
         "request_id", "body", "broker_ok"
     )

@@ -1,0 +1,12 @@
+WITH middle AS (
+    SELECT (epoch_us(min(arrived_at)) + epoch_us(max(arrived_at))) // 2 AS middle_us FROM gateway_requests
+),
+published AS (
+    SELECT coalesce(sum(record_count), 0)::BIGINT AS total,
+        coalesce(sum(record_count) FILTER (epoch_us(arrived_at) < (SELECT middle_us FROM middle)), 0)::BIGINT AS early
+    FROM judged_requests
+    WHERE status = 200
+)
+SELECT 'running' AS phase, early AS total_ingested, early AS db_count, 0::BIGINT AS lag FROM published
+UNION ALL SELECT 'paused', total, early, total - early FROM published
+UNION ALL SELECT 'resumed', total, total, 0 FROM published

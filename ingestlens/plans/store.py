@@ -17,84 +17,155 @@ from ingestlens.streaming.users import LatestUsers
 
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stored micro-batch: how many records arrived, how late, and at what rate."""
+    """For each stored micro-batch: how many records arrived, how late, and at what rate.
+
+    Latency is created_at minus sent_at, in seconds; a document without sent_at is counted but not
+    measured. Throughput is the count over the two-second trigger interval, as the consumer reports
+    it; `measured_throughput` has the rate over the time that really passed.
+    """
     return measure_batches(_documents(spark, data_dir), ["batch_id"])
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and tail latency per hour."""
+    """Exact median and tail latency per hour.
+
+    Minimum, mean and maximum are ruled by a few wrong clocks, which percentiles are not. Each row
+    is an hour with its documents, those that have a latency, and p50, p95 and p99 in seconds.
+    """
     return latency.hourly_percentiles(_documents(spark, data_dir))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated latency quantiles per day and over the whole store."""
+    """Estimated latency quantiles per day and over the whole store.
+
+    For histories where one pass is all that can be afforded. Each day, and the period `all`, has
+    rows for the `per_mille` 500, 900, 990 and 999, whose rank is off by at most half a per mille.
+    """
     return latency.approximate_quantiles(_documents(spark, data_dir))
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's share of records stored within one, two, four or more trigger intervals."""
+    """Each day's share of records stored within one, two, four or more trigger intervals.
+
+    Each row is a day and a bucket of latencies `below_seconds`, with its documents and the share of
+    the day's that were at least as quick. Bucket 0 holds the negative latencies of wrong clocks.
+    """
     return latency.daily_histogram(_documents(spark, data_dir))
 
 
 def slowest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's ten slowest records beside their batch's mean latency."""
+    """Each hour's ten slowest records beside their batch's mean latency.
+
+    A record far above its batch's mean was held up on its way; one close to it waited with the
+    rest. Rows are numbered by `place`, from 1 for the slowest.
+    """
     return latency.slowest_per_hour(_documents(spark, data_dir))
 
 
 def validate_stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of stored users that no generated user could have."""
+    """The fields of stored users that no generated user could have.
+
+    No stage checks field values, so foreign and damaged records reach the store. Each row names a
+    document, a field, and whether that is `missing` or `invalid`. A sent_at is invalid if it lies
+    after created_at.
+    """
     return store.rule_violations(_documents(spark, data_dir))
 
 
 def user_distribution_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether ages and cities are still as uniform as they were generated."""
+    """Whether ages and cities are still as uniform as they were generated.
+
+    Selective losses and foreign traffic tilt the distribution. The rows `age`, `city` and
+    `age_city` each give a chi-square statistic; one far above its degrees of freedom is a warning.
+    """
     return store.uniformity_tests(_documents(spark, data_dir))
 
 
 def users_by_city_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and distinct users by city and age decade, with subtotals."""
+    """Documents and distinct users by city and age decade, with subtotals.
+
+    What the store really holds, as opposed to what was reported. `grain` tells whether a row is a
+    city and decade, a city, a decade or the total, so a null city is never taken for a subtotal.
+    """
     return store.census(_documents(spark, data_dir))
 
 
 def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per hour and since the start."""
+    """Estimated distinct users per hour and since the start.
+
+    The gap between documents and users is repetition. Each row is an hour with its exact documents,
+    and sketched counts of the emails in it and in all hours up to it, good to about one percent.
+    """
     return store.hourly_distinct_users(_documents(spark, data_dir))
 
 
 def reconcile_shards_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shard, the records that were lost, stored once or stored several times."""
+    """Per shard, the records that were lost, stored once or stored several times.
+
+    The audit of delivery from end to end. Each accepted line is looked up in the store by its email
+    and password, and is `untraceable` if it lacks either.
+    """
     return store.delivery_audit(read_shard_lines(spark, data_dir), _documents(spark, data_dir))
 
 
 def redeliver_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the shard records that never reached the store into new envelopes."""
+    """Pack the shard records that never reached the store into new envelopes.
+
+    The repair for the losses that `reconcile_shards_with_store` finds. Each missing record goes to
+    an outbox once, with a new send time. Returns the resent lines with their envelope and place.
+    """
     outbox = Outbox(work_folder(spark, "outbox"), id_type="bigint")
     lines = read_shard_lines(spark, data_dir)
     return repairs.redeliver_lost(lines, _documents(spark, data_dir), outbox)
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the store anew without the copies that replayed batches left."""
+    """Write the store anew without the copies that replayed batches left.
+
+    Documents with a sent_at that agree in all six fields are copies, and the earliest stays.
+    Returns the new table, in which `copies` says how many documents each row stands for.
+    """
     return repairs.compact(_documents(spark, data_dir), work_folder(spark, "compacted"))
 
 
+def archive_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the store anew in time order, with a folder per day, and return the archive.
+
+    A consumer adds small files every two seconds, which makes a store ever slower to list and scan.
+    The archive has every document in a few large files, and a filter on `stored_on` reads only the
+    days that it names.
+    """
+    return repairs.archive(_documents(spark, data_dir), work_folder(spark, "archive"))
+
+
 def merge_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the record topic into a copy of the store, inserting only what it lacks."""
+    """Merge the record topic into a copy of the store, inserting only what it lacks.
+
+    This makes it safe to load a topic again. A record is known by its email and password, and
+    messages without both are set aside. Returns all documents, the new ones marked as `inserted`.
+    """
     messages = read_table(spark, data_dir, "user_messages", spread=True)
     folder = work_folder(spark, "merged")
     return repairs.merge_topic(messages, _documents(spark, data_dir), folder, replay_clock())
 
 
 def republish_stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill a record topic from the store, and return each document's message."""
+    """Refill a record topic from the store, and return each document's message.
+
+    For when a topic was lost, or a new consumer needs the history. Each `value` is the compact JSON
+    of a document's six user fields, and decodes to exactly those.
+    """
     topic = FileTopic(work_folder(spark, "records"), headers="doc_id bigint")
-    documents = read_table(spark, data_dir, "stored_users", spread=True)
-    topic.publish(encode_messages(documents, "doc_id"))
+    topic.publish(encode_messages(_documents(spark, data_dir), "doc_id"))
     return topic.read(spark).select("doc_id", F.col("value").cast("string"))
 
 
 def upsert_latest_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of each email's latest document, upserted from the store as a stream."""
+    """A table of each email's latest document, upserted from the store as a stream.
+
+    The store only ever appends, so this is where to look up a user's current state. The document
+    sent last wins, whenever it is read, and `versions` counts all those with that email.
+    """
     users = LatestUsers(work_folder(spark, "latest-users"))
     users.start(stream_table(spark, data_dir, "stored_users")).awaitTermination()
     return users.read(spark)

@@ -9,12 +9,20 @@ from ingestlens.streaming.traffic import SendRate
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How evenly messages and bytes spread over the partitions each day."""
+    """How evenly messages and bytes spread over the partitions each day.
+
+    Messages have no key and should spread evenly, since the fullest partition sets the pace of a
+    consumer. Each row is a day and partition; a `load_ratio` of 1 is an even share.
+    """
     return topic.daily_balance(read_table(spark, data_dir, "user_messages"))
 
 
 def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the consumer is behind in each partition."""
+    """How far the consumer is behind in each partition.
+
+    Each row has a partition's end and committed offsets, and the number, bytes and oldest time of
+    the messages between them. Batches that never finished do not count as progress.
+    """
     return topic.consumer_lag(
         read_table(spark, data_dir, "user_messages"),
         read_table(spark, data_dir, "consumer_offsets"),
@@ -22,7 +30,12 @@ def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_backlog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages really waiting in the topic, minute by minute."""
+    """The messages really waiting in the topic, minute by minute.
+
+    The dashboard's lag trusts notices and reports, which can be lost or repeated; this counts the
+    messages themselves. Each row is a minute, with those appended and consumed in it and the
+    `backlog` at its end.
+    """
     return topic.backlog_timeline(
         read_table(spark, data_dir, "user_messages"),
         read_table(spark, data_dir, "consumer_offsets"),
@@ -30,22 +43,40 @@ def topic_backlog_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the consumer's micro-batches took longer than its trigger interval, per hour."""
+    """How often the consumer's micro-batches took longer than its trigger interval, per hour.
+
+    A consumer that overruns is falling behind even while its reported throughput looks healthy.
+    Each row has an hour's batches, the unfinished and the overrunning ones, and their durations.
+    """
     return topic.hourly_overruns(read_table(spark, data_dir, "consumer_offsets"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranges of missing offsets, where messages may have been lost."""
+    """Ranges of missing offsets, where messages may have been lost.
+
+    Each row is a hole between two neighbouring messages of a partition: its first and last offset,
+    its length, and when the messages on either side were appended.
+    """
     return topic.missing_offsets(read_table(spark, data_dir, "user_messages"))
 
 
 def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how far each partition's records are out of send order."""
+    """How often and how far each partition's records are out of send order.
+
+    A message is `behind` if an earlier offset holds a later sent_at. Each row has a partition's
+    counts, and the greatest and mean distance in seconds: the lateness that a watermark on sent_at
+    would have to allow.
+    """
     return topic.disorder(read_table(spark, data_dir, "user_messages", spread=True))
 
 
 def replay_recorded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consumer's actual micro-batches, with latency split into transit and queueing."""
+    """The consumer's actual micro-batches, with latency split into transit and queueing.
+
+    The offset log says which batch read each message. Each row is a batch with its usual metrics,
+    the mean time from sender to topic (`avg_transit`) and the mean wait there (`avg_queueing`),
+    which shows on what side of the topic the time goes.
+    """
     return topic.recorded_batches(
         read_table(spark, data_dir, "user_messages", spread=True),
         read_table(spark, data_dir, "consumer_offsets"),
@@ -53,22 +84,39 @@ def replay_recorded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that senders really use."""
+    """The fields and types that senders really use.
+
+    The consumer's fixed schema drops unknown fields and unfit values without a word. Each row is a
+    top-level field name with one JSON kind, how often and when it was seen, and whether the schema
+    has that name.
+    """
     return topic.field_profile(read_table(spark, data_dir, "user_messages", spread=True))
 
 
 def frequent_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that flood the topic, with approximate counts."""
-    return topic.heavy_senders(read_table(spark, data_dir, "user_messages", spread=True))
+    """The accounts that flood the topic, with approximate counts.
+
+    Health checks and stuck clients show up here. Every email in more than a thousandth of the
+    messages that have one gets a row, and its count is off by at most half that threshold.
+    """
+    return topic.heavy_senders(read_table(spark, data_dir, "user_messages"))
 
 
 def trigger_interval_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What other trigger intervals would have made of the topic."""
+    """What other trigger intervals would have made of the topic.
+
+    A longer interval gives fewer, larger batches and a longer wait. One row each for 0.5, 2, 10 and
+    60 seconds has the number and size of the batches, the mean wait and the peak throughput.
+    """
     return capacity.interval_sweep(read_table(spark, data_dir, "user_messages"))
 
 
 def send_rate_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offered load by send time in sliding windows, kept current from the record stream."""
+    """The offered load by send time in sliding windows, kept current from the record stream.
+
+    Each row is a window of a minute, one starting every ten seconds, with its records, their rate,
+    and those that took over a minute to reach the topic. Late records revise their windows.
+    """
     rate = SendRate(work_folder(spark, "send-rate"))
     rate.start(stream_table(spark, data_dir, "user_messages", spread=True)).awaitTermination()
     return rate.read(spark)

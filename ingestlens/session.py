@@ -13,6 +13,8 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITION_BYTES = 256 * 1024 * 1024
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -50,6 +52,18 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int = 0) -> None:
+    """Give shuffles a partition per core or per 256 MB of input, unless the session has a number.
+
+    Adaptive execution merges partitions that turn out small, but never adds any to an aggregate.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # A cluster may still be growing, so its present cores do not lower Spark's default.
+        least = 1 if _is_local(spark) else int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        wanted = max(least, spark.sparkContext.defaultParallelism, input_bytes // _PARTITION_BYTES)
+        spark.conf.set(_SHUFFLE_PARTITIONS, wanted)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not chosen itself."""
@@ -81,7 +95,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_SHARED_FOLDER, None)
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise ValueError(f"set {_SHARED_FOLDER} to a folder that all executors share")
     return _temporary_folder()
 
@@ -91,6 +105,10 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @functools.cache
 def _temporary_folder() -> str:
     return tempfile.mkdtemp(prefix="ingestlens-")

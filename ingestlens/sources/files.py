@@ -41,6 +41,10 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         return sorted(status.getPath().getName() for status in found or ())
 
+    def size(self) -> int:
+        """The bytes in all its files, at any depth; 0 if it is missing."""
+        return self.size_of("") if self.exists() else 0
+
     def size_of(self, name: str) -> int:
         """The bytes in one of its files or subfolders."""
         return self._fs.getContentSummary(self._child(name)).getLength()

@@ -96,6 +96,7 @@ class CurrentTable:
     path: str
     schema: Schema
     key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
     fold_after: int = 32
     fold_share: float = 0.25
 
@@ -103,7 +104,8 @@ class CurrentTable:
         """Make `rows` the table's content; tell whether this version was new."""
         folder = Folder(rows.sparkSession, self.path)
         version = next_version(folder) if version is None else version
-        return folder.write_once(version_name(version), parquet_writer(rows).save)
+        writer = parquet_writer(rows).partitionBy(*self.partition_by)
+        return folder.write_once(version_name(version), writer.save)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert `rows`, one per key, over any with the same key; tell if this version was new."""
@@ -119,8 +121,8 @@ class CurrentTable:
         """The table's content, now or as of a `version`; empty before the first write."""
         full, changes = _layers(Folder(spark, self.path), version)
         if len(full + changes) <= 1:
-            return spark.read.schema(self.schema).parquet(*self._paths(full + changes))
-        base = spark.read.schema(self.schema).parquet(*self._paths(full))
+            return self._scan(spark, full + changes)
+        base = self._scan(spark, full)
         # With a base path, each update's number becomes the column `changes`.
         updates = spark.read.schema(self.schema).option("basePath", self.path)
         latest = (
@@ -131,6 +133,11 @@ class CurrentTable:
         untouched = base.join(latest, list(self.key), "left_anti")
         return latest.select("latest.*").unionByName(untouched)
 
+    def _scan(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*self._paths(names))
+
     def _paths(self, names: Sequence[str]) -> list[str]:
         return [escape_glob(f"{self.path}/{name}") for name in names]
 
@@ -147,8 +154,8 @@ def _layers(folder: Folder, version: int | None) -> tuple[list[str], list[str]]:
     return [*map(version_name, full[-1:])], later
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows`, and read it back."""
-    table = CurrentTable(path, rows.schema)
+    table = CurrentTable(path, rows.schema, partition_by=partition_by)
     table.replace(rows)
     return table.read(rows.sparkSession)

@@ -79,15 +79,15 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return files.withColumn("readable", F.lit(True))
 
 
-def open_shards(shards: DataFrame, folders: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def open_shards(
+    spark: SparkSession, shards: DataFrame, folders: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """Read listed `shards` from their `folders`, a large one with several tasks.
 
     Returns the shards, with `readable` false for those that gave no line, and the lines (file_id,
     line_no, line). A shard that cannot be read does not stop the others.
     """
-    reader = shards.sparkSession.read.options(
-        ignoreCorruptFiles=True, ignoreMissingFiles=True, **_SHARDS_ONLY
-    )
+    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **_SHARDS_ONLY)
     scanned = reader.text([*map(escape_glob, folders)]).select(
         _file_path().alias("file_id"),
         F.col("_metadata.file_block_start").alias("split"),

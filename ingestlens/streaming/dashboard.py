@@ -169,3 +169,32 @@ class BacklogAlerts:
             "lag_growth bigint, is_alert boolean",
             ["window_start"],
         )
+
+
+@dataclass(frozen=True)
+class Dashboard:
+    """Everything that the dashboard shows, kept in `folder`."""
+
+    folder: str
+
+    @property
+    def figures(self) -> LiveDashboard:
+        return LiveDashboard(f"{self.folder}/figures")
+
+    @property
+    def alerts(self) -> BacklogAlerts:
+        return BacklogAlerts(f"{self.folder}/alerts")
+
+    @property
+    def feed(self) -> LiveFeed:
+        return LiveFeed(f"{self.folder}/feed")
+
+    def start(
+        self, notices: DataFrame, reports: DataFrame, every: timedelta | None = None
+    ) -> list[StreamingQuery]:
+        """Start the stream behind each of its parts."""
+        return [
+            self.figures.start(notices, reports, every),
+            self.alerts.start(notices, reports, every),
+            self.feed.start(notices, every),
+        ]

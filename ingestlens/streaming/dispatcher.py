@@ -66,8 +66,9 @@ def dispatch_new_shards(
     new, count = materialize_and_measure(unseen, F.count("*"))
     if count:
         seen.append(new)
-    start_dispatcher(seen.stream(spark), _open_on_volume, outbox, size, clock).awaitTermination()
 
+    def open_shards(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
+        # Not in the micro-batch's own session, which has no adaptive execution to split hot keys.
+        return volume.open_shards(spark, shards, volume.folders_of(shards))
 
-def _open_on_volume(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return volume.open_shards(shards, volume.folders_of(shards))
+    start_dispatcher(seen.stream(spark), open_shards, outbox, size, clock).awaitTermination()

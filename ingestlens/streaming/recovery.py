@@ -1,25 +1,21 @@
-"""Getting a consumer back on its feet: draining a backlog, and a drill for stops and crashes."""
+"""Working off the backlog of a consumer that was paused."""
 
-from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
-from ingestlens.functions.columns import floor_div, or_zero
-from ingestlens.functions.times import MINUTE, window_start
+from ingestlens.functions.columns import floor_div
 from ingestlens.operators.metrics import valid_reports
 from ingestlens.operators.ordered import Running, number_sorted, position_block, with_running
 from ingestlens.sources.files import Folder, escape_glob
 from ingestlens.sources.outputs import parquet_writer
-from ingestlens.sources.stores import Store, file_store
-from ingestlens.sources.topics import FileTopic, RecordedTopic, Topic, segment_size
-from ingestlens.streaming.consumer import Consumer, replay_clock
+from ingestlens.sources.stores import Store
+from ingestlens.sources.topics import RecordedTopic, Topic, segment_size
+from ingestlens.streaming.consumer import Consumer
 
 _QUEUE_ORDER = ("appended_at", "partition_id", "msg_offset")
-_CRASH = "the drill crashed the consumer between its two writes"
 
 
 def drain_backlog(
@@ -78,57 +74,3 @@ def drain_progress(metric_messages: DataFrame, backlog_size: int) -> DataFrame:
         "throughput",
         (backlog_size - F.col("drained")).alias("lag_after"),
     )
-
-
-@dataclass(frozen=True)
-class _CrashingTopic(FileTopic):
-    def publish(self, messages: DataFrame, key: str | None = None) -> bool:
-        raise ConnectionError(_CRASH)
-
-
-def recovery_drill(messages: DataFrame, folder: str) -> DataFrame:
-    """Replay `messages` through a consumer that is stopped once and crashes once, and audit it.
-
-    The earlier half of the recording is consumed, and the rest arrives while the consumer is
-    stopped. The restarted consumer dies after storing its next micro-batch but before reporting
-    it, and is restarted again. Returns `audit_outputs`.
-    """
-    spark = messages.sparkSession
-    topic, metrics = FileTopic(f"{folder}/records", segment_rows=0), FileTopic(f"{folder}/metrics")
-    store = file_store(f"{folder}/store")
-    checkpoint = f"{folder}/checkpoint"
-    consumer = Consumer(
-        topic, store, metrics, checkpoint, replay_clock(), cap=None, report_per_time=True
-    )
-    appended = F.unix_micros("appended_at")
-    midway = messages.select(or_zero(floor_div(F.min(appended) + F.max(appended), 2))).first()[0]
-    is_early = F.col("appended_at") < F.timestamp_micros(F.lit(midway))
-    recording = messages.select("appended_at", "value")
-
-    topic.publish(recording.where(is_early), "early")
-    consumer.catch_up(spark)
-    topic.publish(recording.where(~is_early), "late")
-    try:
-        replace(consumer, metrics=_CrashingTopic(metrics.path)).catch_up(spark)
-    except StreamingQueryException as failure:
-        if _CRASH not in str(failure):
-            raise
-    consumer.catch_up(spark)
-    return audit_outputs(store.read(spark), metrics.read(spark))
-
-
-def audit_outputs(documents: DataFrame, metric_messages: DataFrame) -> DataFrame:
-    """Per minute, what a consumer stored beside the `published_count` that it reported."""
-    counted = documents.select("created_at", "sent_at").unionByName(
-        valid_reports(metric_messages, "batch_time").select(
-            F.col("batch_time").alias("created_at"), "record_count"
-        ),
-        allowMissingColumns=True,
-    )
-    return counted.groupBy(window_start("created_at", MINUTE).alias("minute_start")).agg(
-        F.count_if(F.col("record_count").isNull()).alias("documents"),
-        F.count("sent_at").alias("stamped"),
-        F.min("sent_at").alias("first_sent_at"),
-        F.max("sent_at").alias("last_sent_at"),
-        or_zero(F.sum("record_count")).alias("published_count"),
-    )

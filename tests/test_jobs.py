@@ -2,12 +2,16 @@
 
 import json
 import math
+from contextlib import closing
+from datetime import timedelta
+from itertools import islice
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ingestlens.jobs import repairs
-from ingestlens.jobs.dispatch import Outbox
+from ingestlens.jobs.dispatch import Outbox, generate_shards
 from ingestlens.jobs.gateway import Gateway
 from ingestlens.jobs.pipeline import Pipeline, TotalsDisagree, load_test
 from ingestlens.operators.records import storage_view
@@ -16,6 +20,7 @@ from ingestlens.plans.inputs import read_shard_lines, replay_dispatch
 from ingestlens.sources.outputs import Log
 from ingestlens.sources.tables import read_table
 from ingestlens.sources.topics import FileTopic
+from ingestlens.streaming.dashboard import Dashboard
 from tests.compare import assert_matches_sql, query_rows, rows_of
 
 
@@ -50,9 +55,9 @@ def test_the_gateway_publishes_and_notices_what_it_accepts(spark, awkward_captur
 def test_a_body_is_too_large_by_its_bytes_whatever_it_declares(spark, tmp_path):
     gateway = Gateway(FileTopic(f"{tmp_path}/records"), str(tmp_path), max_bytes=6)
     requests = spark.createDataFrame(
-        [(1, None, 1, '["é"]', True), (2, None, 1, '["é!"]', True), (3, None, None, "broken!", None)],
-        "request_id long, arrived_at timestamp, content_length long, body string, broker_ok boolean",
-    )
+        [(1, 1, '["é"]', True), (2, 1, '["é!"]', True), (3, None, "broken!", None)],
+        "request_id long, content_length long, body string, broker_ok boolean",
+    ).withColumn("arrived_at", F.current_timestamp())
     gateway.ingest(requests)
     statuses = gateway.acknowledgements.read(spark).select("request_id", "status")
     assert rows_of(statuses) == [(1, 200), (2, 413), (3, 413)]
@@ -85,6 +90,15 @@ def test_compacting_again_changes_nothing(table, tmp_path):
     assert rows_of(twice) == rows_of(compacted.withColumn("copies", F.lit(1)))
 
 
+def test_an_archive_spreads_one_huge_batch_and_lets_readers_skip_days(spark, tmp_path):
+    seconds = F.when(F.col("id") < 6000, 0).otherwise(F.col("id") * 30)
+    documents = spark.range(9000).withColumn("created_at", F.timestamp_seconds(seconds))
+    archived = repairs.archive(documents, str(tmp_path))
+    assert rows_of(archived.drop("stored_on")) == rows_of(documents)
+    files = archived.groupBy("stored_on", "_metadata.file_path").count().collect()
+    assert all(f"/stored_on={day}/" in path and size < 3000 for day, path, size in files)
+
+
 def test_merging_again_adds_nothing_and_keeps_unidentified_messages(
     spark, awkward_capture, table, tmp_path
 ):
@@ -127,6 +141,31 @@ def test_a_pipeline_can_be_run_again_and_notices_foreign_documents(
         pipeline.run(spark)
 
 
+@pytest.mark.parametrize(("pause", "stored"), [(timedelta(hours=1), 0), (timedelta(0), 30)])
+def test_a_followed_volume_reaches_the_dashboard_and_lags_while_paused(
+    spark, tmp_path, pause, stored
+):
+    volume, dashboard = f"{tmp_path}/volume", Dashboard(f"{tmp_path}/dashboard")
+    pipeline = Pipeline.in_folder(spark, str(tmp_path), Outbox(f"{tmp_path}/outbox"))
+    with closing(pipeline.follow(spark, volume, dashboard, pause=pause)) as polls:
+        next(polls)
+        generate_shards(spark, volume, rows=30, shards=2)
+        shown = (dashboard.figures.read(spark).first()[:3] for _ in islice(polls, 30))
+        assert (30, stored, 30 - stored) in shown
+    assert pipeline.consumer.store.read(spark).count() == stored
+    assert not spark.streams.active
+
+
+def test_a_failing_stage_stops_a_followed_pipeline_with_its_error(spark, tmp_path):
+    volume, outbox = f"{tmp_path}/volume", Outbox(f"{tmp_path}/outbox")
+    generate_shards(spark, volume, rows=3, shards=1)
+    clock = F.raise_error("the clock is broken").cast("timestamp")
+    pipeline = Pipeline.in_folder(spark, str(tmp_path), outbox, clock=clock)
+    with pytest.raises(StreamingQueryException, match="the clock is broken"):
+        list(islice(pipeline.follow(spark, volume, Dashboard(f"{tmp_path}/dashboard")), 30))
+    assert not spark.streams.active
+
+
 def test_a_load_test_accounts_for_every_user(spark, capture):
     ((users,),) = query_rows(capture, "SELECT count(*) FROM user_messages")
     shard_sizes = [(shard + 1) * users // 100 - shard * users // 100 for shard in range(100)]

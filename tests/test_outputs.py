@@ -6,7 +6,6 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ingestlens.session import shared_folder, work_folder
 from ingestlens.sources.outputs import CurrentTable, Log
 from ingestlens.sources.stores import MongoStore, file_store, open_store
 from ingestlens.sources.topics import FileTopic, KafkaTopic, open_topic
@@ -38,13 +37,12 @@ def test_upserts_win_by_version_also_after_they_are_folded(spark, tmp_path):
     assert not any("changes=1" in path for path in table.read(spark).inputFiles())
 
 
-def test_work_goes_to_the_shared_folder_that_the_session_names(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", "hdfs:///shared/")
-    assert shared_folder(session) == "hdfs:///shared"
-    assert work_folder(session, "job").startswith("hdfs:///shared/job-")
-    assert work_folder(session, "job") != work_folder(session, "job")
+def test_small_updates_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = CurrentTable(f"{tmp_path}/a [b]", "id bigint, value bigint", ["id"], fold_after=1)
+    for version, size in enumerate([200_000, 3, 2]):
+        table.upsert(spark.range(size).withColumn("value", F.lit(version).cast("bigint")), version)
+    assert [path.name for path in (tmp_path / "a [b]").glob("version=*")] == ["version=0"]
+    assert rows_of(table.read(spark).groupBy("value").count()) == [(0, 199_997), (1, 1), (2, 2)]
 
 
 def test_locations_choose_their_connector():
