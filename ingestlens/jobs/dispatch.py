@@ -1,5 +1,6 @@
 """The sending side: generate shards, and turn committed shards into envelopes in an outbox."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from ingestlens import defaults
 from ingestlens.functions.columns import or_zero
 from ingestlens.operators.generator import generate_users
+from ingestlens.operators.reuse import materialize, materialize_and_measure
 from ingestlens.operators.shards import (
     assign_slots,
     committed,
     has_long_shards,
+    inspect_whole_shards,
     judge_lines,
     pack_envelopes,
+    pack_whole_shards,
     readable_lines,
     split_lines,
 )
@@ -114,5 +118,54 @@ def dispatch_folder(
 ) -> None:
     """Dispatch the JSON-lines shards in and below `root`, from folders with a success marker."""
     folders = volume.committed_folders(spark, root)
-    listed = committed(volume.list_files(spark, folders))
-    dispatch(*volume.open_shards(spark, listed, folders), outbox, size, clock)
+    shards = committed(volume.list_files(spark, folders))
+    dispatch_listed(spark, shards, outbox, size, clock)
+
+
+def dispatch_listed(
+    spark: SparkSession,
+    shards: DataFrame,
+    outbox: Outbox,
+    size: int = defaults.ENVELOPE_SIZE,
+    clock: Column | None = None,
+    key: str | None = None,
+    short_bytes: int = volume.SHORT_SHARD_BYTES,
+) -> None:
+    """Read the `shards` that were listed on a volume, and `dispatch` them.
+
+    Those of up to `short_bytes` are packed where they are read, so none of their records is
+    shuffled. Longer ones are spread over many tasks instead.
+    """
+    clock = F.current_timestamp() if clock is None else clock
+    key = key or uuid.uuid4().hex
+    shards, has_long = materialize_and_measure(shards, F.max("bytes") > short_bytes)
+    short = shards.where(F.col("bytes") <= short_bytes)
+    if folders := volume.folders_of(short):
+        content = volume.read_short_shards(spark, short, folders, short_bytes)
+        _dispatch_whole(short, content, outbox, size, clock, f"{key}-short")
+    if has_long:
+        long = shards.where(F.col("bytes") > short_bytes)
+        opened, lines = volume.read_long_shards(spark, long, volume.folders_of(long), short_bytes)
+        dispatch(opened, lines, outbox, size, clock, f"{key}-long")
+
+
+def _dispatch_whole(
+    shards: DataFrame, content: DataFrame, outbox: Outbox, size: int, clock: Column, key: str
+) -> None:
+    spark = content.sparkSession
+
+    def reject_bad_lines() -> DataFrame:
+        inspected = materialize(inspect_whole_shards(content))
+        _, rejected = split_lines(judge_lines(inspected.select("file_id", F.inline("bad_lines"))))
+        outbox.rejected_lines.append(rejected, key)
+        return inspected.where(~F.col("has_records"))
+
+    def send() -> DataFrame:
+        outbox.envelopes.append(pack_whole_shards(content, size, clock), key)
+        return outbox.envelopes.read(spark, key)
+
+    # Judging by what was really written also catches a shard that failed in only one of the reads.
+    all_bad, sent = side_by_side(spark, reject_bad_lines, send)
+    settled = sent.select("file_id").union(all_bad.select("file_id"))
+    unreadable = shards.join(settled, "file_id", "left_anti")
+    outbox.unreadable_shards.append(unreadable.select("file_id", "folder", "file_name"), key)

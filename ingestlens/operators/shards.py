@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
-from ingestlens.functions.columns import floor_div, or_zero
+from ingestlens.functions.columns import floor_div, let, or_zero
 from ingestlens.functions.strict_json import decode_text, is_blank, parse_value
 from ingestlens.functions.times import wire_timestamp
 from ingestlens.functions.wire import is_record, stamp_sent
@@ -101,8 +101,7 @@ def assign_slots(
     With `long_shards`, each shard is numbered by many tasks. Without, it goes to a single task,
     and `pack_envelopes` then needs no shuffle of its own.
     """
-    if size < 1:
-        raise ValueError(f"an envelope must hold at least one record, not {size}")
+    _check_size(size)
     if long_shards:
         block = position_block("line_no")
         numbered = with_running(
@@ -118,19 +117,34 @@ def assign_slots(
 
 def pack_envelopes(slotted: DataFrame, clock: Column) -> DataFrame:
     """One row per envelope of `assign_slots`; `body` is the JSON array of its stamped records."""
-    record = F.struct("pos", stamp_sent("line", "sent_at").alias("text"))
-    texts = F.sort_array(F.collect_list("record"))["text"]
-    return (
-        slotted.withColumn("sent_at", wire_timestamp(clock))
-        .withColumn("record", record)
+    lines = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    return _seal(
+        slotted.withColumn("sent_at", clock)
         .groupBy("file_id", "chunk_no")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.min("line_no").alias("first_line_no"),
-            F.max("line_no").alias("last_line_no"),
-            F.min("sent_at").alias("sent_at"),
-            F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("body"),
-        )
+        .agg(F.min("sent_at").alias("sent_at"), lines.alias("lines"))
+    )
+
+
+def pack_whole_shards(shards: DataFrame, size: int, clock: Column) -> DataFrame:
+    """The same envelopes without a shuffle, from rows that each hold all the `lines` of a shard."""
+    _check_size(size)
+
+    def cut(records: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.array_size(records), F.lit(size))
+        chunks = F.transform(starts, lambda start: F.slice(records, start, size))
+        return F.when(F.array_size(records) > 0, chunks)
+
+    accepted = F.filter("lines", lambda numbered: is_record(numbered["line"]))
+    chunks = F.posexplode(let(accepted, cut)).alias("chunk_no", "lines")
+    return _seal(shards.select("file_id", clock.alias("sent_at"), chunks))
+
+
+def inspect_whole_shards(shards: DataFrame) -> DataFrame:
+    """Per shard, the `bad_lines` that `pack_whole_shards` skips, and whether it `has_records`."""
+    bad_lines = F.filter("lines", lambda numbered: ~is_record(numbered["line"]))
+    has_records = F.array_size("bad_lines") < F.array_size("lines")
+    return shards.withColumn("bad_lines", bad_lines).select(
+        "file_id", "bad_lines", has_records.alias("has_records")
     )
 
 
@@ -139,3 +153,23 @@ def as_requests(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(
         F.xxhash64("file_id", "chunk_no", "sent_at").alias("request_id"), "body"
     )
+
+
+def _seal(chunks: DataFrame) -> DataFrame:
+    """Make an envelope of each row's ordered `lines`, stamped with its instant `sent_at`."""
+    line_numbers = F.col("lines.line_no")
+    records = F.transform("lines.line", lambda line: stamp_sent(line, "sent_at"))
+    return chunks.withColumn("sent_at", wire_timestamp("sent_at")).select(
+        "file_id",
+        F.col("chunk_no").cast("bigint"),
+        F.array_size("lines").cast("bigint").alias("record_count"),
+        F.array_min(line_numbers).alias("first_line_no"),
+        F.array_max(line_numbers).alias("last_line_no"),
+        "sent_at",
+        F.concat(F.lit("["), F.array_join(records, ","), F.lit("]")).alias("body"),
+    )
+
+
+def _check_size(size: int) -> None:
+    if size < 1:
+        raise ValueError(f"an envelope must hold at least one record, not {size}")

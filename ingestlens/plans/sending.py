@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ingestlens.analytics.capacity import envelope_sweep
-from ingestlens.jobs.dispatch import Outbox, generate_shards
+from ingestlens.jobs.dispatch import Outbox, dispatch, generate_shards
 from ingestlens.operators.shards import dispatch_order, judge_lines, split_lines, uncommitted
 from ingestlens.plans.inputs import read_shard_lines, replay_dispatch
 from ingestlens.session import work_folder
@@ -88,7 +88,11 @@ def dispatch_shards_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     outbox = Outbox(work_folder(spark, "outbox"), id_type="bigint")
     files = stream_table(spark, data_dir, "shard_files")
     lines = read_table(spark, data_dir, "shard_lines")
-    start_dispatcher(files, lambda shards: (shards, lines), outbox).awaitTermination()
+
+    def send(shards: DataFrame, key: str) -> None:
+        dispatch(shards, lines, outbox, key=key)
+
+    start_dispatcher(files, send, f"{outbox.folder}/checkpoint").awaitTermination()
     return outbox.summary(spark)
 
 

@@ -20,6 +20,8 @@ _VARIED_COLUMNS = ("name", "email", "password", "line", "body", "value")
 
 _PARQUET = {
     **{f"parquet.enable.dictionary#{name}": "false" for name in _VARIED_COLUMNS},
+    # A reader holds up to 4,096 rows of one row group at once, which for envelopes is all of it.
+    "parquet.block.size": str(16 * 1024 * 1024),
     # Renaming the finished folder is what commits it.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }

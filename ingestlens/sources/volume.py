@@ -9,13 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ingestlens.functions.columns import let
 from ingestlens.operators.ordered import number_in_place
-from ingestlens.operators.reuse import materialize
+from ingestlens.operators.reuse import join_lookup, materialize
 from ingestlens.schemas import GENERATED_USER, SHARD_PREFIX, SUCCESS_MARKER
 from ingestlens.sources.files import Folder, escape_glob
 from ingestlens.sources.outputs import is_version, next_version, version_name, versions
 
-FILES = "file_id string, folder string, file_name string, modified_at timestamp, readable boolean"
+FILES = "file_id string, folder string, file_name string, modified_at timestamp, bytes bigint"
+
+# A shard of up to this size, some 60,000 users, is short enough to be held in one row.
+SHORT_SHARD_BYTES = 8 * 1024 * 1024
+
 _SHARDS_ONLY = {"pathGlobFilter": f"{SHARD_PREFIX}*", "recursiveFileLookup": "true"}
 
 
@@ -66,7 +71,7 @@ def folders_of(files: DataFrame) -> list[str]:
 
 
 def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The markers and non-empty shards of `committed_folders`. All pass for readable so far.
+    """The markers and non-empty shards of `committed_folders`, with the columns `FILES`.
 
     The folders are listed after their markers were seen, so none of their shards can be missed.
     """
@@ -75,28 +80,44 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         "folder",
         F.lit(SUCCESS_MARKER).alias("file_name"),
     )
-    files = _list_shards(spark, folders).unionByName(markers, allowMissingColumns=True)
-    return files.withColumn("readable", F.lit(True))
+    return _list_shards(spark, folders).unionByName(markers, allowMissingColumns=True)
+
 
+def read_short_shards(
+    spark: SparkSession, shards: DataFrame, folders: Sequence[str], limit: int
+) -> DataFrame:
+    """The listed `shards` of up to `limit` bytes that can be read, a row each.
+
+    Gives file_id, modified_at and `lines`, an array of (line_no, line).
+    """
 
-def open_shards(
-    spark: SparkSession, shards: DataFrame, folders: Sequence[str]
+    def numbered(line: Column, index: Column) -> Column:
+        return F.struct((index + 1).cast("bigint").alias("line_no"), line.alias("line"))
+
+    texts = _scan(spark, folders, wholetext=True).where(F.col("_metadata.file_size") <= limit)
+    listed = join_lookup(texts, shards.select("file_id", "modified_at"), ["file_id"])
+    lines = F.transform(_split_lines(F.col("value")), numbered)
+    return listed.select("file_id", "modified_at", lines.alias("lines"))
+
+
+def read_long_shards(
+    spark: SparkSession, shards: DataFrame, folders: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Read listed `shards` from their `folders`, a large one with several tasks.
+    """Read listed `shards` of over `limit` bytes, each with as many tasks as it needs.
 
     Returns the shards, with `readable` false for those that gave no line, and the lines (file_id,
-    line_no, line). A shard that cannot be read does not stop the others.
+    line_no, line).
     """
-    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **_SHARDS_ONLY)
-    scanned = reader.text([*map(escape_glob, folders)]).select(
-        _file_path().alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
+    scanned = (
+        _scan(spark, folders, wholetext=False)
+        .where(F.col("_metadata.file_size") > limit)
+        .select("file_id", F.col("_metadata.file_block_start").alias("split"), "value")
+        .withColumnRenamed("value", "line")
     )
     # This reads each file exactly once, which matters: one that fails now may not fail later.
     lines = number_in_place(scanned, "line_no", ["file_id"], "split")
     opened = lines.where(F.col("line_no") == 1).select("file_id", F.lit(True).alias("readable"))
-    checked = shards.drop("readable").join(opened, "file_id", "left").fillna(False, "readable")
+    checked = shards.join(opened, "file_id", "left").fillna(False, "readable")
     return materialize(checked), lines.select("file_id", "line_no", "line")
 
 
@@ -108,9 +129,33 @@ def _list_shards(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         F.regexp_replace(path, "/[^/]*$", "").alias("folder"),
         F.substring_index(path, "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("bytes"),
     )
 
 
+def _scan(spark: SparkSession, folders: Sequence[str], wholetext: bool) -> DataFrame:
+    """The text of the shards in and below `folders`. One that fails does not stop the others."""
+    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **_SHARDS_ONLY)
+    texts = reader.text([*map(escape_glob, folders)], wholetext=wholetext)
+    return texts.withColumn("file_id", _file_path())
+
+
+def _split_lines(text: Column) -> Column:
+    """A file's lines, exactly as Spark's text reader would give them."""
+    is_plain = F.is_valid_utf8(text) & ~text.contains("\r") & ~text.startswith("\ufeff")
+    # Latin-1 has a character for every byte, so it carries broken UTF-8 through unchanged.
+    raw = F.regexp_replace(F.decode(text.cast("binary"), "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+    exact = F.transform(
+        F.split(raw, r"\r\n?|\n"), lambda line: F.encode(line, "ISO-8859-1").cast("string")
+    )
+
+    def without_empty_end(pieces: Column) -> Column:
+        ends_with_break = (F.element_at(pieces, -1) == "").cast("int")
+        return F.slice(pieces, 1, F.array_size(pieces) - ends_with_break)
+
+    return let(F.when(is_plain, F.split(text, "\n")).otherwise(exact), without_empty_end)
+
+
 def _is_replaced(spark: SparkSession, folder: str) -> bool:
     parent, _, name = folder.rpartition("/")
     return is_version(name) and current_folder(spark, parent) != folder

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ingestlens import defaults
-from ingestlens.jobs.dispatch import Outbox, dispatch
+from ingestlens.jobs.dispatch import Outbox, dispatch_listed
 from ingestlens.operators.reuse import materialize_and_measure
 from ingestlens.operators.shards import is_marker, is_shard
 from ingestlens.sources import volume
@@ -21,16 +21,14 @@ _LANES = 16
 
 def start_dispatcher(
     files: DataFrame,
-    open_shards: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
-    outbox: Outbox,
-    size: int = defaults.ENVELOPE_SIZE,
-    clock: Column | None = None,
+    send: Callable[[DataFrame, str], None],
+    checkpoint: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Dispatch each shard in a stream of `files` once its folder's marker has appeared as well.
+    """Hand each shard in a stream of `files` to `send`, once its folder's marker has appeared too.
 
-    Shards and markers may come in any order. `open_shards` returns the shards passed to it, and
-    at least their lines. Shards that are waiting or taken are remembered beside the outbox.
+    Shards and markers may come in any order; `checkpoint` remembers those that wait or were taken.
+    `send` gets the shards and a key for its writes, which is the same if a crash makes it repeat.
     """
     lane = F.pmod(F.xxhash64("file_id"), F.lit(_LANES)).cast("int")
     shards = files.where(is_shard()).withColumn("lane", lane)
@@ -40,13 +38,13 @@ def start_dispatcher(
         .dropDuplicates(["folder", "lane"])
     )
 
-    def send(batch: DataFrame, batch_id: int) -> None:
+    def take(batch: DataFrame, batch_id: int) -> None:
         ready, count = materialize_and_measure(batch, F.count("*"))
         if count:
-            dispatch(*open_shards(ready), outbox, size, clock, batch_key(batch, batch_id))
+            send(ready, batch_key(batch, batch_id))
 
     committed = shards.join(markers, ["folder", "lane"]).drop("lane")
-    return start_stream(committed, send, f"{outbox.folder}/checkpoint", every)
+    return start_stream(committed, take, checkpoint, every)
 
 
 def dispatch_new_shards(
@@ -67,8 +65,8 @@ def dispatch_new_shards(
     if count:
         seen.append(new)
 
-    def open_shards(shards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def send(shards: DataFrame, key: str) -> None:
         # Not in the micro-batch's own session, which has no adaptive execution to split hot keys.
-        return volume.open_shards(spark, shards, volume.folders_of(shards))
+        dispatch_listed(spark, shards, outbox, size, clock, key)
 
-    start_dispatcher(seen.stream(spark), open_shards, outbox, size, clock).awaitTermination()
+    start_dispatcher(seen.stream(spark), send, f"{outbox.folder}/checkpoint").awaitTermination()

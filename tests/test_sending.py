@@ -1,6 +1,8 @@
 """Generating, dispatching and delivering. All users and broken lines here are made up."""
 
+import gzip
 import json
+import random
 import re
 import threading
 import time
@@ -14,13 +16,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ingestlens.jobs.dispatch import Outbox, dispatch_folder, generate_shards
+from ingestlens.jobs.dispatch import Outbox, dispatch_folder, dispatch_listed, generate_shards
 from ingestlens.operators.generator import generate_users
-from ingestlens.operators.shards import assign_slots
+from ingestlens.operators.shards import assign_slots, committed
 from ingestlens.plans.sending import generate_user_shards
 from ingestlens.schemas import AGES, CITIES
+from ingestlens.sources import volume
 from ingestlens.sources.delivery import HttpTransport, deliver
-from ingestlens.sources.volume import current_folder
 from ingestlens.streaming.dispatcher import dispatch_new_shards
 from tests.captures import START, user, wire_time
 from tests.compare import query_rows, rows_of
@@ -48,6 +50,16 @@ def sent_numbers(spark, outbox: Outbox) -> list[list[int]]:
     ]
 
 
+def listed(spark, root: str):
+    return committed(volume.list_files(spark, volume.committed_folders(spark, root)))
+
+
+def as_bytes(rows):
+    """Text as bytes, so that broken UTF-8 can be compared too."""
+    texts = (name for name, data_type in rows.dtypes if data_type == "string")
+    return rows.withColumns({name: F.col(name).cast("binary") for name in texts})
+
+
 @pytest.fixture
 def outbox(tmp_path):
     return Outbox(f"{tmp_path}/outbox")
@@ -80,7 +92,7 @@ def test_users_depend_on_the_seed_but_not_on_the_shard_count(spark):
 def test_shards_are_even_and_consecutive_and_replace_earlier_ones(spark, tmp_path, outbox):
     generate_shards(spark, f"{tmp_path}/volume", rows=30, shards=2)
     assert generate_shards(spark, f"{tmp_path}/volume", rows=10, shards=3).count() == 10
-    assert (Path(current_folder(spark, f"{tmp_path}/volume")) / "_SUCCESS").exists()
+    assert (Path(volume.current_folder(spark, f"{tmp_path}/volume")) / "_SUCCESS").exists()
     dispatch_folder(spark, f"{tmp_path}/volume", outbox)
     assert sent_numbers(spark, outbox) == [[0, 1, 2], [3, 4, 5], [6, 7, 8, 9]]
 
@@ -128,22 +140,44 @@ def test_bad_lines_and_unreadable_shards_are_reported_and_take_no_slot(spark, tm
     assert rows_of(outbox.unreadable_shards.read(spark).select("file_name")) == [("part-1.gz",)]
 
 
-def test_a_shard_read_by_many_tasks_keeps_its_order(spark, tmp_path, outbox):
+@pytest.mark.parametrize("short_bytes", [0, volume.SHORT_SHARD_BYTES])
+def test_a_shard_keeps_its_order_whether_one_task_reads_it_or_many(
+    spark, tmp_path, outbox, short_bytes
+):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     root = write_files(tmp_path / "volume", {"_SUCCESS": "", "part-0": shard(*range(1001))})
-    dispatch_folder(session, root, outbox)
+    dispatch_listed(session, listed(session, root), outbox, short_bytes=short_bytes)
     assert sent_numbers(spark, outbox) == [[*range(500)], [*range(500, 1000)], [1000]]
 
 
+def test_short_and_long_shards_are_dispatched_alike(spark, tmp_path):
+    rng = random.Random(8)
+    pieces = [b"{}", b'{"a":"\xc3\xa9"}', b'{"a":"\xff"}', b"7", b" ", b"\r", b"\r\n", *[b"\n"] * 4]
+    files = {f"part-{n}": b"".join(rng.choices(pieces, k=1 + n % 20)) for n in range(120)}
+    files |= {"part-bom": "\ufeff{}\n{}", "part-bad.gz": "not gzip", "_SUCCESS": ""}
+    files |= {"part-good.gz": gzip.compress(shard(1, 2, 3).encode())}
+    shards = listed(spark, write_files(tmp_path / "volume", files))
+
+    def outputs(short_bytes):
+        outbox = Outbox(f"{tmp_path}/outbox-{short_bytes}")
+        dispatch_listed(spark, shards, outbox, 2, F.col("modified_at"), short_bytes=short_bytes)
+        logs = (outbox.envelopes, outbox.rejected_lines, outbox.unreadable_shards)
+        return [rows_of(as_bytes(log.read(spark))) for log in logs]
+
+    all_long = outputs(0)
+    assert all(all_long)
+    assert outputs(25) == outputs(10_000) == all_long
+
+
 def test_each_poll_takes_only_newly_committed_shards(spark, tmp_path, outbox):
-    volume = tmp_path / "volume"
-    write_files(volume, {"a/_SUCCESS": "", "a/part-0": shard(1), "b/part-0": shard(2)})
-    dispatch_new_shards(spark, str(volume), outbox)
+    root = tmp_path / "volume"
+    write_files(root, {"a/_SUCCESS": "", "a/part-0": shard(1), "b/part-0": shard(2)})
+    dispatch_new_shards(spark, str(root), outbox)
     assert sent_numbers(spark, outbox) == [[1]]
-    write_files(volume, {"b/_SUCCESS": "", "a/part-1": shard(3)})
+    write_files(root, {"b/_SUCCESS": "", "a/part-1": shard(3)})
     for _ in range(2):
-        dispatch_new_shards(spark, str(volume), outbox)
+        dispatch_new_shards(spark, str(root), outbox)
     assert sent_numbers(spark, outbox) == [[1], [3], [2]]
 
 

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from ingestlens.jobs.dispatch import Outbox
+from ingestlens.jobs.dispatch import Outbox, dispatch
 from ingestlens.operators.metrics import latest_reports
 from ingestlens.plans.inputs import stream_reports
 from ingestlens.sources.stores import file_store
@@ -62,7 +62,11 @@ def deduplicator(spark, capture, folder, tables):
 def dispatcher(spark, capture, folder, tables):
     files, lines = stream_table(spark, capture, *tables), read_table(spark, capture, "shard_lines")
     outbox = Outbox(folder, id_type="bigint")
-    start_dispatcher(files, lambda shards: (shards, lines), outbox).awaitTermination()
+
+    def send(shards, key):
+        dispatch(shards, lines, outbox, key=key)
+
+    start_dispatcher(files, send, f"{folder}/checkpoint").awaitTermination()
     return outbox.summary(spark)
 
 
