@@ -28,6 +28,11 @@ def span_micros(span: timedelta) -> int:
     return span // MICROSECOND
 
 
+def span_text(span: timedelta) -> str:
+    """A length of time as Spark's windows and watermarks take it."""
+    return f"{span_micros(span)} microseconds"
+
+
 def window_number(at: ColumnOrName, span: timedelta) -> Column:
     """How many whole windows of length `span` lie between the epoch and `at`."""
     return floor_div(F.unix_micros(at), span_micros(span))

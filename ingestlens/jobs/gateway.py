@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ingestlens import defaults
-from ingestlens.operators.gateway import acknowledge, ingest_notices, open_requests, unnest_records
-from ingestlens.operators.reuse import cached
+from ingestlens.operators.gateway import (
+    acknowledge,
+    ingest_notices,
+    open_requests,
+    summarize,
+    unnest_records,
+)
+from ingestlens.operators.reuse import materialize
 from ingestlens.operators.shards import as_requests
 from ingestlens.schemas import ACKNOWLEDGEMENT, NOTICE
+from ingestlens.session import side_by_side
 from ingestlens.sources.outputs import Log
 from ingestlens.sources.topics import Topic
 from ingestlens.streaming.runner import batch_key, start_stream
@@ -36,12 +43,17 @@ class Gateway:
     def ingest(self, requests: DataFrame, key: str | None = None) -> None:
         """Publish and notice the accepted requests, and only then answer all of them.
 
-        Each body is parsed once. Calls with the same `key` take effect once.
+        The records flow straight into the topic. A second pass keeps only what the notices and
+        answers need, so no body is cached or shuffled. Calls with the same `key` take effect once.
         """
-        with cached(open_requests(requests, self.max_bytes)) as opened:
-            self.topic.publish(unnest_records(opened).select("value"), key)
-            self.notices.append(ingest_notices(opened), key)
-            self.acknowledgements.append(acknowledge(opened), key)
+        opened = open_requests(requests, self.max_bytes)
+        _, summaries = side_by_side(
+            requests.sparkSession,
+            lambda: self.topic.publish(unnest_records(opened).select("value"), key),
+            lambda: materialize(summarize(opened)),
+        )
+        self.notices.append(ingest_notices(summaries), key)
+        self.acknowledgements.append(acknowledge(summaries), key)
 
     def ingest_now(self, bodies: DataFrame, key: str | None = None) -> None:
         """Ingest rows of (request_id, body) as requests that arrive at this moment."""

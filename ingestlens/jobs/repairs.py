@@ -52,7 +52,7 @@ def retry_failed(requests: DataFrame, gateway: Gateway) -> None:
     """
     answered = gateway.acknowledgements.read(requests.sparkSession).where(is_accepted())
     lost = never_published(requests, gateway.max_bytes).join(answered, "request_id", "left_anti")
-    gateway.ingest_now(lost)
+    gateway.ingest_now(materialize(lost.select("request_id", "body")))
 
 
 def compact(documents: DataFrame, target: str) -> DataFrame:

@@ -13,12 +13,13 @@ _ARRIVAL_ORDER = ("arrived_at", "notice_id", "pos")
 
 
 def notice_samples(notices: DataFrame, tick: timedelta = defaults.TICK) -> DataFrame:
-    """One row per sample with its tick. Email and password stop here and reach no viewer."""
+    """One row per sample with its tick. Email and password are not even read."""
+    shown = F.arrays_zip(*(F.col("samples")[name].alias(name) for name in ("name", "age", "city")))
     return notices.select(
         window_start("arrived_at", tick).alias("tick_start"),
         "arrived_at",
         "notice_id",
-        F.posexplode("samples").alias("pos", "sample"),
+        F.posexplode(shown).alias("pos", "sample"),
     ).select("tick_start", *_ARRIVAL_ORDER, "sample.name", "sample.age", "sample.city")
 
 

@@ -104,10 +104,15 @@ def unnest_records(opened: DataFrame) -> DataFrame:
     )
 
 
-def ingest_notices(opened: DataFrame) -> DataFrame:
+def summarize(opened: DataFrame) -> DataFrame:
+    """Each request's status and size, and of its records only the `last_record`."""
+    last = F.try_element_at("records", F.lit(-1)).alias("last_record")
+    return opened.select("request_id", "arrived_at", "status", "record_count", last)
+
+
+def ingest_notices(summaries: DataFrame) -> DataFrame:
     """One notice per accepted request, with its size and, as the only sample, its last record."""
-    last = F.try_element_at("records", F.lit(-1)).alias("value")
-    accepted = opened.where(is_accepted()).select("request_id", "arrived_at", "record_count", last)
+    accepted = summaries.where(is_accepted()).withColumnRenamed("last_record", "value")
     sample = F.array(F.struct(*USER_FIELDS))
     return decode_messages(accepted).select(
         F.col("request_id").alias("notice_id"),

@@ -8,7 +8,7 @@ from ingestlens.functions.strict_json import kind_of_text
 from ingestlens.functions.wire import TRACED_USER
 from ingestlens.jobs.gateway import Gateway
 from ingestlens.jobs.repairs import retry_failed
-from ingestlens.operators.gateway import ingest_notices, open_requests, unnest_records
+from ingestlens.operators.gateway import ingest_notices, open_requests, summarize, unnest_records
 from ingestlens.operators.records import with_record
 from ingestlens.session import work_folder
 from ingestlens.sources.tables import read_table, stream_table
@@ -70,7 +70,7 @@ def request_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     age and city are null where it lacks them, and an empty request has a `sample_count` of 0.
     """
     sample = F.get("samples", 0)
-    return ingest_notices(open_requests(_requests(spark, data_dir))).select(
+    return ingest_notices(summarize(open_requests(_requests(spark, data_dir)))).select(
         F.col("notice_id").alias("request_id"),
         "arrived_at",
         "record_count",

@@ -1,10 +1,32 @@
-"""The few file operations that Spark's readers and writers leave out, on any Hadoop file system."""
+"""File streams, and the few operations that Spark's writers lack, on any Hadoop file system."""
 
 import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Spark's default for the most that one scan task reads.
+SPLIT_BYTES = 128 * 1024 * 1024
+
+
+def stream_parquet(
+    spark: SparkSession, glob: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files in and below `glob` as a stream, oldest first.
+
+    Without `files_per_batch`, a micro-batch takes a few tasks' worth of files per core, so that a
+    crash in a large backlog loses little work.
+    """
+    limit = (
+        {"maxBytesPerTrigger": 4 * SPLIT_BYTES * spark.sparkContext.defaultParallelism}
+        if files_per_batch is None
+        else {"maxFilesPerTrigger": files_per_batch}
+    )
+    # By default, Spark silently skips a new file that is a week older than one it has read.
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True, **limit)
+    return reader.schema(schema).parquet(glob)
 
 
 def escape_glob(path: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ingestlens.sources.files import Folder, escape_glob
+from ingestlens.sources.files import Folder, escape_glob, stream_parquet
 
 Schema = StructType | str
 
@@ -79,10 +79,7 @@ class Log:
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """All rows as a stream, from the oldest file on."""
         Folder(spark, self.path).create()
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(escape_glob(self.path), recursiveFileLookup=True)
+        return stream_parquet(spark, escape_glob(self.path), self.schema, files_per_batch)
 
 
 @dataclass(frozen=True)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from ingestlens.schemas import TABLES
 from ingestlens.session import prepare
-from ingestlens.sources.files import Folder, escape_glob
+from ingestlens.sources.files import SPLIT_BYTES, Folder, escape_glob, stream_parquet
 
-# Spark cuts files into splits between these sizes, however costly their rows are to process.
+# Spark makes no scan task smaller than this, however costly its rows are to process.
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
-_MOST_SPLIT_BYTES = 128 * 1024 * 1024
 # Decoding this much takes about as long as starting a task.
 _LEAST_TASK_BYTES = 256 * 1024
 
@@ -28,7 +27,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     """A table as a stream of its files, those added later included."""
     if not Folder(spark, data_dir).has(f"{name}.parquet"):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
-    rows = prepare(spark).readStream.schema(TABLES[name]).parquet(table_glob(data_dir, name))
+    rows = stream_parquet(prepare(spark), table_glob(data_dir, name), TABLES[name])
     return _spread(rows, data_dir, name) if spread else rows
 
 
@@ -42,7 +41,7 @@ def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     size = Folder(spark, data_dir).size_of(f"{name}.parquet")
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    if tasks < 2 or size >= cores * _MOST_SPLIT_BYTES:
+    if tasks < 2 or size >= cores * SPLIT_BYTES:
         return rows
     has_enough_splits = size > cores / 2 * _LEAST_SPLIT_BYTES
     if has_enough_splits and _busy_tasks(read_table(spark, data_dir, name)) > cores / 2:

@@ -1,7 +1,7 @@
 """Streams that keep the dashboard's tables current.
 
-None uses a watermark, because a late row must still count. Their state is a row per window at
-most, so it grows with time and not with traffic.
+None has a watermark by default, because a late row must still count. Their state is a row per
+window at most, so it grows with time and not with traffic.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ingestlens import defaults
-from ingestlens.functions.times import window_start
+from ingestlens.functions.times import span_text
 from ingestlens.operators.dashboard import GAUGES, arrivals, snapshot
 from ingestlens.operators.feed import feed_head, notice_samples
 from ingestlens.operators.metrics import FIGURES, decode_reports, is_valid
@@ -115,14 +115,23 @@ class LiveFeed:
 
 @dataclass(frozen=True)
 class TickCounts:
-    """Requests and records per refresh tick."""
+    """Requests and records per refresh tick.
+
+    A stream that runs for months can bound its state with `forget_after`, at the price of
+    ignoring notices that come later than that.
+    """
 
     folder: str
     tick: timedelta = defaults.TICK
+    forget_after: timedelta | None = None
 
     def start(self, notices: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        counts = notices.groupBy(window_start("arrived_at", self.tick).alias("tick_start")).agg(
-            F.count("*").alias("requests"), F.sum("record_count").alias("record_count")
+        if self.forget_after is not None:
+            notices = notices.withWatermark("arrived_at", span_text(self.forget_after))
+        counts = (
+            notices.groupBy(F.window("arrived_at", span_text(self.tick)))
+            .agg(F.count("*").alias("requests"), F.sum("record_count").alias("record_count"))
+            .select(F.col("window.start").alias("tick_start"), "requests", "record_count")
         )
         return keep_current(counts, self._table(), every, large_state=True)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ingestlens import defaults
 from ingestlens.functions.columns import byte_size
-from ingestlens.functions.times import MINUTE, micros_between, span_micros
+from ingestlens.functions.times import MINUTE, micros_between, span_micros, span_text
 from ingestlens.operators.gateway import broker_failed
 from ingestlens.operators.records import decode_messages
 from ingestlens.operators.sessions import session_slots, with_session_start
@@ -32,7 +32,7 @@ class SendRate:
     late_after: timedelta = MINUTE
 
     def start(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        length, slide = (f"{span_micros(span)} microseconds" for span in (self.length, self.slide))
+        length, slide = span_text(self.length), span_text(self.slide)
         is_late = micros_between("sent_at", "appended_at") > span_micros(self.late_after)
         windows = (
             decode_messages(messages, "sent_at")

@@ -1,7 +1,9 @@
 """Streams end in the same state however their input is cut, and whenever they are restarted."""
 
 import json
+import os
 import random
+from datetime import timedelta
 
 import pytest
 
@@ -118,6 +120,26 @@ def test_a_silent_consumer_raises_an_alert_that_a_late_report_withdraws(spark, t
     assert alerts() == []
 
 
+def test_a_file_is_read_however_old_it_is_when_it_appears(spark, tmp_path):
+    capture = write_capture(tmp_path / "in", ingest_notices=[(1, at(0), 5, [])])
+    ticks = TickCounts(str(tmp_path / "out"))
+    ticks.start(stream_table(spark, capture, "ingest_notices")).awaitTermination()
+    add_rows(tmp_path / "in", "ingest_notices", [(2, at(0), 7, [])])
+    os.utime(tmp_path / "in" / "ingest_notices.parquet" / "part-1.parquet", (1e9, 1e9))
+    ticks.start(stream_table(spark, capture, "ingest_notices")).awaitTermination()
+    assert rows_of(ticks.read(spark)) == [(at(0), 2, 12)]
+
+
+def test_ticks_that_were_forgotten_stay_stored_but_take_no_more_notices(spark, tmp_path):
+    capture = write_capture(tmp_path / "in")
+    ticks = TickCounts(str(tmp_path / "out"), forget_after=timedelta(minutes=1))
+    for seconds in ([0, 590], [600], [0, 590]):
+        add_rows(tmp_path / "in", "ingest_notices", [(0, at(second), 5, []) for second in seconds])
+        query = ticks.start(stream_table(spark, capture, "ingest_notices"))
+        query.awaitTermination()
+    assert rows_of(ticks.read(spark)) == [(at(0), 1, 5), (at(590), 2, 10), (at(600), 1, 5)]
+
+
 def test_a_late_request_unites_two_sessions(spark, tmp_path):
     def request(second):
         return (second, 1, at(second), None, None, "[]", True)
