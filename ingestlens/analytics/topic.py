@@ -169,10 +169,8 @@ def recorded_batches(
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON kind that senders use, and whether the consumer keeps it."""
-    value = F.col("value")
     return (
-        messages.withColumn("members", USER.members(value))
-        .withColumn("kinds", USER.field_kinds(value, F.col("members")))
+        messages.withColumn("kinds", USER.field_kinds(F.col("value")))
         .select("appended_at", F.inline_outer("kinds").alias("field_name", "json_kind"))
         .where(F.col("field_name").isNotNull())
         .groupBy("field_name", "json_kind")

@@ -8,14 +8,14 @@ parser, and both ways give the same result.
 
 import re
 import string
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ingestlens.functions import strict_json
-from ingestlens.functions.columns import let, without_last_byte
+from ingestlens.functions.columns import let
 from ingestlens.functions.times import utc_time
 
 
@@ -79,15 +79,15 @@ class Layout:
 
     def is_usual(self, value: Column) -> Column:
         """Whether the record is written in the usual way, which makes it one JSON object."""
-        rest = ""
-        for name, field in reversed(self.fields.items()):
-            member = f'"{re.escape(name)}":{field.quote}{field.usual}{field.quote}'
-            rest = f"{member}(?:,{rest})?" if rest else member
-        return value.cast("string").rlike(rf"\A\{{{rest}\}}\z")
+        return value.cast("string").rlike(self._pattern(0, 0))
 
-    def members(self, value: Column) -> Column:
-        """A usual record's members as texts like `"age":41`; null for any other record."""
-        return F.when(self.is_usual(value), F.split(without_last_byte(value), ","))
+    def members(self, value: Column, names: Sequence[str]) -> Column:
+        """Texts like `"age":41`, from the first to the last of `names` in the layout's order.
+
+        Unless the record is usual and has all those fields, there is only one, empty, text.
+        """
+        span = F.regexp_extract(value.cast("string"), self._pattern(*self._span(names)), 1)
+        return F.split(span, ",")
 
     def record(self, value: Column, members: Column, names: Sequence[str]) -> Column:
         """The named fields as a struct, given the record's `members`; null unless it is an object.
@@ -101,10 +101,11 @@ class Layout:
 
         declared = (f"`{name}` {self.fields[name].parsed_as}" for name in names)
         parsed = strict_json.parse_object(strict_json.decode_text(value), *declared)
-        cut_out = F.struct(*(self._cut_out(members, name).alias(name) for name in names))
-        return F.when(members.isNotNull(), cut_out).otherwise(let(parsed, typed))
+        first, _ = self._span(names)
+        cut_out = F.struct(*(self._cut_out(members, first, name).alias(name) for name in names))
+        return F.when(members[0] != "", cut_out).otherwise(let(parsed, typed))
 
-    def field_kinds(self, value: Column, members: Column) -> Column:
+    def field_kinds(self, value: Column) -> Column:
         """Each top-level field, declared or not, as a (`key`, `value`) of name and JSON kind."""
         declared = F.map_from_arrays(
             F.lit(list(self.fields)), F.lit([field.kind for field in self.fields.values()])
@@ -114,12 +115,29 @@ class Layout:
             F.try_variant_get(parsed, "$", "map<string, variant>"),
             lambda _, content: strict_json.kind_of(content),
         )
-        usual = F.slice(F.map_entries(declared), 1, F.array_size(members))
-        return F.when(members.isNotNull(), usual).otherwise(F.map_entries(found))
-
-    def _cut_out(self, members: Column, name: str) -> Column:
-        field, index = self.fields[name], list(self.fields).index(name)
-        before = len(f'"{name}":{field.quote}') + (len("{") if index == 0 else 0)
-        member = F.get(members, index)
+        is_complete = value.cast("string").rlike(self._pattern(*self._span(self.fields)))
+        return F.when(is_complete, F.map_entries(declared)).otherwise(F.map_entries(found))
+
+    def _span(self, names: Iterable[str]) -> tuple[int, int]:
+        places = [list(self.fields).index(name) for name in names]
+        return min(places), max(places)
+
+    def _pattern(self, first: int, last: int) -> str:
+        """Matches a usual record that has the fields at these places, and captures their span."""
+        members = [
+            f'"{re.escape(name)}":{field.quote}{field.usual}{field.quote}'
+            for name, field in self.fields.items()
+        ]
+        before = "".join(f"{member}," for member in members[:first])
+        wanted = ",".join(members[first : last + 1])
+        after = ""
+        for member in reversed(members[last + 1 :]):
+            after = f"(?:,{member}{after})?"
+        return rf"\A\{{{before}({wanted}){after}\}}\z"
+
+    def _cut_out(self, members: Column, first: int, name: str) -> Column:
+        field = self.fields[name]
+        member = F.get(members, list(self.fields).index(name) - first).cast("binary")
+        before = len(f'"{name}":{field.quote}')
         length = F.octet_length(member) - (before + len(field.quote))
-        return field.read_usual(F.substring(member, before + 1, length))
+        return field.read_usual(F.substring(member, before + 1, length).cast("string"))

@@ -83,4 +83,4 @@ def _decoder(
 ) -> tuple[Column, Column]:
     """These expressions take thousands of calls into the JVM, so each context builds them once."""
     value = F.col(source)
-    return layout.members(value), layout.record(value, F.col("record"), names)
+    return layout.members(value, names), layout.record(value, F.col("record"), names)

@@ -4,13 +4,14 @@ import itertools
 import json
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ingestlens.analytics.capacity import smallest_caps
 from ingestlens.analytics.latency import approximate_quantiles
 from ingestlens.analytics.regimes import cluster_batches
 from ingestlens.analytics.regressions import forecast_ingest
@@ -20,6 +21,7 @@ from tests.captures import START, at
 from tests.compare import query_rows, rows_of
 
 BATCHES = "batch_id bigint, record_count bigint, avg_latency double"
+NOTICES = "arrived_at timestamp, record_count bigint"
 
 
 def test_distinct_users_are_within_five_percent(spark, capture):
@@ -102,7 +104,7 @@ def test_the_forecast_is_the_least_squares_fit(spark, capture):
 @pytest.mark.parametrize("seconds", [[0], [0, 10, 20, 30], range(0, 1000, 100)])
 def test_there_is_no_forecast_if_the_fit_is_not_unique(spark, seconds):
     rows = [(at(second), 1 + second**2) for second in seconds]
-    notices = spark.createDataFrame(rows, "arrived_at timestamp, record_count bigint")
+    notices = spark.createDataFrame(rows, NOTICES)
     assert [row[3] for row in rows_of(forecast_ingest(notices))] == [None] * len(rows)
 
 
@@ -163,3 +165,36 @@ def test_regimes_recover_planted_clusters(spark):
     result = rows_of(cluster_batches(spark.createDataFrame(rows, BATCHES)))
     clustering_cost(result)
     assert [row[3] for row in result] == [0] * 9000 + [1] * 3000 + [2] * 300
+
+
+def longest_wait(offers: Counter, cap: int) -> int:
+    """The most triggers that any record needs, found by playing the queue record by record."""
+    queue, trigger, longest = deque(), 0, 0
+    while queue or trigger <= max(offers):
+        queue.extend([trigger] * offers[trigger])
+        for _ in range(min(cap, len(queue))):
+            longest = max(longest, trigger - queue.popleft() + 1)
+        trigger += 1
+    return longest
+
+
+def test_the_smallest_cap_just_suffices_when_the_queue_is_played(spark):
+    rng = random.Random(12)
+    midnight = at(120)
+    days = {
+        midnight + timedelta(days=day): Counter(
+            {rng.randrange(60): rng.choice([1, 7, 90, 400]) for _ in range(1 + 3 * day)}
+        )
+        for day in range(12)
+    }
+    rows = [
+        (day + timedelta(seconds=2 * trigger), count)
+        for day, offers in days.items()
+        for trigger, count in offers.items()
+    ]
+    caps = rows_of(smallest_caps(spark.createDataFrame(rows, NOTICES)))
+    assert len(caps) == 4 * len(days)
+    by_date = {day.date(): offers for day, offers in days.items()}
+    for date, allowed, cap, _ in caps:
+        assert longest_wait(by_date[date], cap) <= allowed
+        assert cap == 1 or longest_wait(by_date[date], cap - 1) > allowed

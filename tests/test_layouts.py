@@ -39,16 +39,18 @@ REPORTED = {
 }
 
 
+@pytest.mark.parametrize("wanted", [slice(None), slice(3, 1, -1), slice(5, 6)])
 @pytest.mark.parametrize(
     ("layout", "record"), [(USER, SENT), (TRACED_USER, SENT), (REPORT, REPORTED)]
 )
-def test_usual_records_decode_as_they_would_with_padding(spark, layout, record):
+def test_usual_records_decode_as_they_would_with_padding(spark, layout, record, wanted):
+    names = list(layout.fields)[wanted]
     texts = spark.createDataFrame([(text,) for text in near_misses(record, 4000)], "text string")
     value = F.col("value")
 
     def decoded(source):
-        rows = with_record(texts.withColumn("value", source), "value", layout, *layout.fields)
-        kinds = F.sort_array(layout.field_kinds(value, layout.members(value)))
+        rows = with_record(texts.withColumn("value", source), "value", layout, *names)
+        kinds = F.sort_array(layout.field_kinds(value))
         return rows_of(rows.select("text", "record", kinds, layout.is_usual(value)))
 
     cut, parsed = decoded(F.col("text")), decoded(F.concat(F.lit(" "), "text"))
