@@ -5,8 +5,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.functions.columns import floor_div
-from ingestlens.functions.times import DAY, HOUR, window_number, window_start
+from ingestlens.functions.columns import floor_div, or_zero
+from ingestlens.functions.times import DAY, HOUR, seconds_between, window_number, window_start
 from ingestlens.operators.documents import IDENTITY, has_identity, identify_lines
 from ingestlens.operators.ordered import Running, with_running
 from ingestlens.operators.reuse import materialize
@@ -45,6 +45,35 @@ def delivery_audit(lines: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def run_delivery(lines: DataFrame, shards: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per folder of `shards`, how many of its records are stored, and how long that took.
+
+    A record's delivery lasts from its shard's modified_at until its first copy was consumed.
+    """
+    sent = identify_lines(lines).groupBy(*IDENTITY, "file_id", "modified_at").count()
+    held = documents.groupBy(*IDENTITY).agg(F.min("created_at").alias("created_at"))
+    count, seconds = F.col("count"), seconds_between("modified_at", "created_at")
+    return (
+        sent.join(held, list(IDENTITY), "left")
+        .groupBy("file_id")
+        .agg(
+            F.sum(count).alias("records"),
+            F.sum(F.when(seconds.isNotNull(), count)).alias("stored"),
+            F.sum(count * seconds).alias("total_seconds"),
+            F.max(seconds).alias("most_seconds"),
+        )
+        .join(shards.select("file_id", "folder"), "file_id")
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("shards"),
+            F.sum("records").alias("records"),
+            or_zero(F.sum("stored")).alias("stored_records"),
+            (F.sum("total_seconds") / F.sum("stored")).alias("avg_delivery_seconds"),
+            F.max("most_seconds").alias("max_delivery_seconds"),
+        )
+    )
+
+
 def rule_violations(documents: DataFrame) -> DataFrame:
     """One row per document and field that is `missing`, or `invalid` for a generated user."""
     rules = {

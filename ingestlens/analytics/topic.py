@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
-from ingestlens.functions.columns import byte_size, merge_lane, or_zero
+from ingestlens.functions.columns import byte_size, floor_div, merge_lane, or_zero
 from ingestlens.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
@@ -167,6 +167,25 @@ def recorded_batches(
     )
 
 
+def copy_spans(messages: DataFrame) -> DataFrame:
+    """The records that are on the topic more than once, by the time from first copy to last.
+
+    `below_seconds` is the least power of ten above that span. As for the deduplicator, copies
+    agree in all six user fields and have a sent_at.
+    """
+    span = floor_div(micros_between(F.min("appended_at"), F.max("appended_at")), MICROS_PER_SECOND)
+    digits = F.when(F.col("span") == 0, 0).otherwise(F.length(F.col("span").cast("string")))
+    return (
+        decode_messages(messages)
+        .where(F.col("sent_at").isNotNull())
+        .groupBy(*USER_FIELDS)
+        .agg(F.count("*").alias("copies"), span.alias("span"))
+        .where(F.col("copies") > 1)
+        .groupBy(F.pow(10, digits).cast("bigint").alias("below_seconds"))
+        .agg(F.count("*").alias("records"), F.sum(F.col("copies") - 1).alias("extra_copies"))
+    )
+
+
 def field_profile(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON kind that senders use, and whether the consumer keeps it."""
     return (

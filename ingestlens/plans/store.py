@@ -8,7 +8,7 @@ from ingestlens.jobs import repairs
 from ingestlens.jobs.dispatch import Outbox
 from ingestlens.operators.metrics import measure_batches
 from ingestlens.operators.records import encode_messages
-from ingestlens.plans.inputs import read_shard_lines
+from ingestlens.plans.inputs import read_shard_lines, read_shards
 from ingestlens.session import work_folder
 from ingestlens.sources.tables import read_table, stream_table
 from ingestlens.sources.topics import FileTopic
@@ -108,6 +108,17 @@ def reconcile_shards_with_store(spark: SparkSession, data_dir: str) -> DataFrame
     return store.delivery_audit(read_shard_lines(spark, data_dir), _documents(spark, data_dir))
 
 
+def load_run_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load run, how much of it reached the store, and how long after it was generated.
+
+    The dashboard's latency starts when a record is sent, and so leaves out the wait for a worker.
+    Each row is a folder, with the seconds from writing a shard to storing its records.
+    """
+    return store.run_delivery(
+        read_shard_lines(spark, data_dir), read_shards(spark, data_dir), _documents(spark, data_dir)
+    )
+
+
 def redeliver_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the shard records that never reached the store into new envelopes.
 

@@ -83,6 +83,15 @@ def replay_recorded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart in time the copies of one record reach the topic.
+
+    This is how long a deduplicator has to remember a record. Each row is a bucket of spans, below
+    1, 10, 100 or more seconds, with the repeated records in it and their surplus copies.
+    """
+    return topic.copy_spans(read_table(spark, data_dir, "user_messages", spread=True))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that senders really use.
 

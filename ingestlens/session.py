@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder in which jobs keep their intermediate results."""
 
 import functools
+import re
 import sys
 import tempfile
 import uuid
@@ -64,6 +65,16 @@ def size_shuffles(spark: SparkSession, input_bytes: int = 0) -> None:
         spark.conf.set(_SHUFFLE_PARTITIONS, wanted)
 
 
+def task_memory(spark: SparkSession) -> int:
+    """The bytes of heap per running task. Executors with no set number of cores count as 8."""
+    if _is_local(spark):
+        setting, tasks = "spark.driver.memory", spark.sparkContext.defaultParallelism
+    else:
+        setting, tasks = "spark.executor.memory", int(spark.conf.get("spark.executor.cores", "8"))
+    amount, unit = re.match(r"\s*(\d+)([bkmgt]?)", spark.conf.get(setting, "1g").lower()).groups()
+    return int(amount) * 1024 ** "bkmgt".index(unit or "m") // tasks
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not chosen itself."""

@@ -20,8 +20,6 @@ _VARIED_COLUMNS = ("name", "email", "password", "line", "body", "value")
 
 _PARQUET = {
     **{f"parquet.enable.dictionary#{name}": "false" for name in _VARIED_COLUMNS},
-    # A reader holds up to 4,096 rows of one row group at once, which for envelopes is all of it.
-    "parquet.block.size": str(16 * 1024 * 1024),
     # Renaming the finished folder is what commits it.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
@@ -29,7 +27,10 @@ _PARQUET = {
 
 def parquet_writer(rows: DataFrame, rows_per_file: int = 0) -> DataFrameWriter:
     """A writer with the options of all the library's tables. 0 leaves a file's rows unlimited."""
-    return rows.write.format("parquet").options(maxRecordsPerFile=rows_per_file, **_PARQUET)
+    # A reader holds up to 4,096 rows of a row group at once, which for envelopes is all of it.
+    group_megabytes = 4 if "body" in rows.columns else 32
+    writer = rows.write.format("parquet").option("parquet.block.size", group_megabytes * 2**20)
+    return writer.options(maxRecordsPerFile=rows_per_file, **_PARQUET)
 
 
 def version_name(number: int) -> str:

@@ -9,19 +9,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.functions.columns import let
+from ingestlens.functions.columns import let, or_zero
 from ingestlens.operators.ordered import number_in_place
 from ingestlens.operators.reuse import join_lookup, materialize
 from ingestlens.schemas import GENERATED_USER, SHARD_PREFIX, SUCCESS_MARKER
+from ingestlens.session import task_memory
 from ingestlens.sources.files import Folder, escape_glob
 from ingestlens.sources.outputs import is_version, next_version, version_name, versions
 
 FILES = "file_id string, folder string, file_name string, modified_at timestamp, bytes bigint"
 
-# A shard of up to this size, some 60,000 users, is short enough to be held in one row.
-SHORT_SHARD_BYTES = 8 * 1024 * 1024
-
 _SHARDS_ONLY = {"pathGlobFilter": f"{SHARD_PREFIX}*", "recursiveFileLookup": "true"}
+_SCANNED_FILE = ("_metadata.file_name", "_metadata.file_size")
+
+# Spark unpacks files with these endings, whose text may be this many times their size.
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+_COMPRESSION = 16
 
 
 def write_shards(users: DataFrame, path: str) -> str:
@@ -83,6 +86,16 @@ def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     return _list_shards(spark, folders).unionByName(markers, allowMissingColumns=True)
 
 
+def short_limit(spark: SparkSession) -> int:
+    """The most text that a shard may have to be held in one row, which takes a dozen copies."""
+    return min(task_memory(spark) // 64, 32 * 1024 * 1024)
+
+
+def is_short(limit: int, name: str = "file_name", size: str = "bytes") -> Column:
+    """Whether a file's text has at most `limit` bytes, judging by its name and size."""
+    return F.col(size) * F.when(F.col(name).rlike(_COMPRESSED), _COMPRESSION).otherwise(1) <= limit
+
+
 def read_short_shards(
     spark: SparkSession, shards: DataFrame, folders: Sequence[str], limit: int
 ) -> DataFrame:
@@ -94,7 +107,7 @@ def read_short_shards(
     def numbered(line: Column, index: Column) -> Column:
         return F.struct((index + 1).cast("bigint").alias("line_no"), line.alias("line"))
 
-    texts = _scan(spark, folders, wholetext=True).where(F.col("_metadata.file_size") <= limit)
+    texts = _scan(spark, folders, wholetext=True).where(is_short(limit, *_SCANNED_FILE))
     listed = join_lookup(texts, shards.select("file_id", "modified_at"), ["file_id"])
     lines = F.transform(_split_lines(F.col("value")), numbered)
     return listed.select("file_id", "modified_at", lines.alias("lines"))
@@ -105,19 +118,21 @@ def read_long_shards(
 ) -> tuple[DataFrame, DataFrame]:
     """Read listed `shards` of over `limit` bytes, each with as many tasks as it needs.
 
-    Returns the shards, with `readable` false for those that gave no line, and the lines (file_id,
-    line_no, line).
+    Returns the shards, with `readable` false where the lines fall short of the listed bytes, and
+    the lines (file_id, line_no, line).
     """
     scanned = (
         _scan(spark, folders, wholetext=False)
-        .where(F.col("_metadata.file_size") > limit)
+        .where(~is_short(limit, *_SCANNED_FILE))
         .select("file_id", F.col("_metadata.file_block_start").alias("split"), "value")
         .withColumnRenamed("value", "line")
     )
     # This reads each file exactly once, which matters: one that fails now may not fail later.
     lines = number_in_place(scanned, "line_no", ["file_id"], "split")
-    opened = lines.where(F.col("line_no") == 1).select("file_id", F.lit(True).alias("readable"))
-    checked = shards.join(opened, "file_id", "left").fillna(False, "readable")
+    # A line break takes two bytes at most, and a byte order mark three.
+    read = lines.groupBy("file_id").agg((F.sum(F.octet_length("line") + 2) + 3).alias("most_bytes"))
+    is_whole = or_zero("most_bytes") >= F.col("bytes")
+    checked = shards.join(read, "file_id", "left").withColumn("readable", is_whole)
     return materialize(checked), lines.select("file_id", "line_no", "line")
 
 

@@ -44,7 +44,7 @@ def start_dispatcher(
             send(ready, batch_key(batch, batch_id))
 
     committed = shards.join(markers, ["folder", "lane"]).drop("lane")
-    return start_stream(committed, take, checkpoint, every)
+    return start_stream(committed, take, checkpoint, every, large_state=True)
 
 
 def dispatch_new_shards(

@@ -1,5 +1,7 @@
 """Logs, current tables, topics and stores."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -8,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ingestlens.sources.outputs import CurrentTable, Log
 from ingestlens.sources.stores import MongoStore, file_store, open_store
-from ingestlens.sources.topics import FileTopic, KafkaTopic, open_topic
+from ingestlens.sources.topics import FileTopic, KafkaTopic, open_topic, segment_size
 from tests.captures import START
 from tests.compare import rows_of
 
@@ -45,6 +47,15 @@ def test_small_updates_do_not_rewrite_a_large_table(spark, tmp_path):
     assert rows_of(table.read(spark).groupBy("value").count()) == [(0, 199_997), (1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize(
+    ("cores", "cap", "rows"),
+    [(8, 100_000, 12_500), (8_000, 100_000, 2_500), (8, 10**9, 10**6), (8, 30, 30)],
+)
+def test_topic_files_are_neither_tiny_nor_huge(cores, cap, rows):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores))
+    assert segment_size(cluster, cap) == rows
+
+
 def test_locations_choose_their_connector():
     assert open_topic("kafka://a:1,b:2/users") == KafkaTopic("a:1,b:2", "users")
     assert open_topic("hdfs:///topic") == FileTopic("hdfs:///topic")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ingestlens.jobs.dispatch import Outbox, dispatch_folder, dispatch_listed, generate_shards
 from ingestlens.operators.generator import generate_users
+from ingestlens.operators.reuse import materialize
 from ingestlens.operators.shards import assign_slots, committed
 from ingestlens.plans.sending import generate_user_shards
 from ingestlens.schemas import AGES, CITIES
@@ -140,7 +141,7 @@ def test_bad_lines_and_unreadable_shards_are_reported_and_take_no_slot(spark, tm
     assert rows_of(outbox.unreadable_shards.read(spark).select("file_name")) == [("part-1.gz",)]
 
 
-@pytest.mark.parametrize("short_bytes", [0, volume.SHORT_SHARD_BYTES])
+@pytest.mark.parametrize("short_bytes", [0, None])
 def test_a_shard_keeps_its_order_whether_one_task_reads_it_or_many(
     spark, tmp_path, outbox, short_bytes
 ):
@@ -170,6 +171,18 @@ def test_short_and_long_shards_are_dispatched_alike(spark, tmp_path):
     assert outputs(25) == outputs(10_000) == all_long
 
 
+@pytest.mark.parametrize(("short_bytes", "left"), [(0, shard(2)), (0, ""), (10_000, "")])
+def test_a_shard_that_lost_its_content_after_listing_is_reported(
+    spark, tmp_path, outbox, short_bytes, left
+):
+    files = {"_SUCCESS": "", "part-0": shard(1), "part-1": shard(2, 3)}
+    shards = materialize(listed(spark, write_files(tmp_path / "volume", files)))
+    write_files(tmp_path / "volume", {"part-1": left})
+    dispatch_listed(spark, shards, outbox, short_bytes=short_bytes)
+    assert sent_numbers(spark, outbox) == [[1]]
+    assert rows_of(outbox.unreadable_shards.read(spark).select("file_name")) == [("part-1",)]
+
+
 def test_each_poll_takes_only_newly_committed_shards(spark, tmp_path, outbox):
     root = tmp_path / "volume"
     write_files(root, {"a/_SUCCESS": "", "a/part-0": shard(1), "b/part-0": shard(2)})

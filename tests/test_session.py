@@ -2,12 +2,13 @@
 
 import random
 import threading
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ingestlens.session import shared_folder, side_by_side, size_shuffles, work_folder
+from ingestlens.session import shared_folder, side_by_side, size_shuffles, task_memory, work_folder
 from ingestlens.sources.tables import read_table
 from tests.compare import plan_of
 
@@ -31,6 +32,25 @@ def test_shuffles_grow_with_the_input_unless_the_user_chose_their_size(spark, ch
     assert session.conf.get(setting) == expected
 
 
+@pytest.mark.parametrize(
+    ("master", "settings", "megabytes"),
+    [
+        ("local[4]", {}, 256),
+        ("yarn", {"spark.executor.memory": "16GB", "spark.executor.cores": "4"}, 4096),
+        ("yarn", {"spark.executor.memory": "2048"}, 256),
+    ],
+)
+def test_a_task_gets_its_share_of_the_heap(master, settings, megabytes):
+    context = SimpleNamespace(master=master, defaultParallelism=4)
+    assert task_memory(SimpleNamespace(sparkContext=context, conf=settings)) == megabytes * 2**20
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={})
+    with pytest.raises(ValueError, match="all executors share"):
+        shared_folder(cluster)
+
+
 def test_actions_run_at_once_and_inherit_the_callers_job_properties(spark):
     context, both = spark.sparkContext, threading.Barrier(2, timeout=30)
 
