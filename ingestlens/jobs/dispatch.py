@@ -129,24 +129,23 @@ def dispatch_listed(
     size: int = defaults.ENVELOPE_SIZE,
     clock: Column | None = None,
     key: str | None = None,
-    short_bytes: int | None = None,
 ) -> None:
     """Read the `shards` that were listed on a volume, and `dispatch` them.
 
-    Those of up to `short_bytes`, by default what a task's memory allows, are packed where they are
-    read, so none of their records is shuffled. Longer ones are spread over many tasks instead.
+    Short ones are packed where they are read, so none of their records is shuffled. Long ones are
+    spread over many tasks instead.
     """
     clock = F.current_timestamp() if clock is None else clock
     key = key or uuid.uuid4().hex
-    limit = volume.short_limit(spark) if short_bytes is None else short_bytes
-    is_short = volume.is_short(limit)
-    shards, has_long = materialize_and_measure(shards, F.max(~is_short))
+    is_short = F.col("is_short")
+    kinds = F.array(F.bool_or(is_short), F.bool_or(~is_short))
+    shards, (has_short, has_long) = materialize_and_measure(shards, kinds)
     short, long = shards.where(is_short), shards.where(~is_short)
-    if folders := volume.folders_of(short):
-        content = volume.read_short_shards(spark, short, folders, limit)
+    if has_short:
+        content = volume.read_short_shards(spark, short)
         _dispatch_whole(short, content, outbox, size, clock, f"{key}-short")
     if has_long:
-        opened, lines = volume.read_long_shards(spark, long, volume.folders_of(long), limit)
+        opened, lines = volume.read_long_shards(spark, long)
         dispatch(opened, lines, outbox, size, clock, f"{key}-long")
 
 

@@ -1,6 +1,6 @@
 """A shared volume of JSON-lines shards, read into the same shapes as its captured tables.
 
-Here a file's `file_id` is its path.
+Here a file's `file_id` is its path. A shard `is_short` if one task can hold all of it in memory.
 """
 
 from collections.abc import Sequence
@@ -17,10 +17,12 @@ from ingestlens.session import task_memory
 from ingestlens.sources.files import Folder, escape_glob
 from ingestlens.sources.outputs import is_version, next_version, version_name, versions
 
-FILES = "file_id string, folder string, file_name string, modified_at timestamp, bytes bigint"
+FILES = (
+    "file_id string, folder string, file_name string, modified_at timestamp, bytes bigint, "
+    "is_short boolean"
+)
 
 _SHARDS_ONLY = {"pathGlobFilter": f"{SHARD_PREFIX}*", "recursiveFileLookup": "true"}
-_SCANNED_FILE = ("_metadata.file_name", "_metadata.file_size")
 
 # Spark unpacks files with these endings, whose text may be this many times their size.
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
@@ -73,17 +75,20 @@ def folders_of(files: DataFrame) -> list[str]:
     return sorted(row.folder for row in files.select("folder").distinct().collect())
 
 
-def list_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+def list_files(spark: SparkSession, folders: Sequence[str], limit: int | None = None) -> DataFrame:
     """The markers and non-empty shards of `committed_folders`, with the columns `FILES`.
 
     The folders are listed after their markers were seen, so none of their shards can be missed.
+    Shards with up to `limit` bytes of text, by default the `short_limit`, count as short.
     """
     markers = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())})).select(
         F.concat("folder", F.lit(f"/{SUCCESS_MARKER}")).alias("file_id"),
         "folder",
         F.lit(SUCCESS_MARKER).alias("file_name"),
     )
-    return _list_shards(spark, folders).unionByName(markers, allowMissingColumns=True)
+    is_short = _text_bytes() <= (short_limit(spark) if limit is None else limit)
+    shards = _list_shards(spark, folders).withColumn("is_short", is_short)
+    return shards.unionByName(markers, allowMissingColumns=True)
 
 
 def short_limit(spark: SparkSession) -> int:
@@ -91,15 +96,8 @@ def short_limit(spark: SparkSession) -> int:
     return min(task_memory(spark) // 64, 32 * 1024 * 1024)
 
 
-def is_short(limit: int, name: str = "file_name", size: str = "bytes") -> Column:
-    """Whether a file's text has at most `limit` bytes, judging by its name and size."""
-    return F.col(size) * F.when(F.col(name).rlike(_COMPRESSED), _COMPRESSION).otherwise(1) <= limit
-
-
-def read_short_shards(
-    spark: SparkSession, shards: DataFrame, folders: Sequence[str], limit: int
-) -> DataFrame:
-    """The listed `shards` of up to `limit` bytes that can be read, a row each.
+def read_short_shards(spark: SparkSession, shards: DataFrame) -> DataFrame:
+    """Those of one or more listed `shards` that can be read, a row each.
 
     Gives file_id, modified_at and `lines`, an array of (line_no, line).
     """
@@ -107,25 +105,20 @@ def read_short_shards(
     def numbered(line: Column, index: Column) -> Column:
         return F.struct((index + 1).cast("bigint").alias("line_no"), line.alias("line"))
 
-    texts = _scan(spark, folders, wholetext=True).where(is_short(limit, *_SCANNED_FILE))
+    texts = _scan(spark, shards, wholetext=True)
     listed = join_lookup(texts, shards.select("file_id", "modified_at"), ["file_id"])
     lines = F.transform(_split_lines(F.col("value")), numbered)
     return listed.select("file_id", "modified_at", lines.alias("lines"))
 
 
-def read_long_shards(
-    spark: SparkSession, shards: DataFrame, folders: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """Read listed `shards` of over `limit` bytes, each with as many tasks as it needs.
+def read_long_shards(spark: SparkSession, shards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Read one or more listed `shards`, each with as many tasks as it needs.
 
     Returns the shards, with `readable` false where the lines fall short of the listed bytes, and
     the lines (file_id, line_no, line).
     """
-    scanned = (
-        _scan(spark, folders, wholetext=False)
-        .where(~is_short(limit, *_SCANNED_FILE))
-        .select("file_id", F.col("_metadata.file_block_start").alias("split"), "value")
-        .withColumnRenamed("value", "line")
+    scanned = _scan(spark, shards, wholetext=False).select(
+        "file_id", F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
     )
     # This reads each file exactly once, which matters: one that fails now may not fail later.
     lines = number_in_place(scanned, "line_no", ["file_id"], "split")
@@ -148,11 +141,19 @@ def _list_shards(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, folders: Sequence[str], wholetext: bool) -> DataFrame:
-    """The text of the shards in and below `folders`. One that fails does not stop the others."""
+def _scan(spark: SparkSession, shards: DataFrame, wholetext: bool) -> DataFrame:
+    """The text of `shards`, and of others of a like size beside them, less those that fail."""
+    extents = shards.groupBy("folder").agg(F.min(_text_bytes()), F.max(_text_bytes()))
+    folders, least, most = zip(*extents.collect())
     reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **_SHARDS_ONLY)
     texts = reader.text([*map(escape_glob, folders)], wholetext=wholetext)
-    return texts.withColumn("file_id", _file_path())
+    size = _text_bytes("_metadata.file_name", "_metadata.file_size")
+    return texts.where(size.between(min(least), max(most))).withColumn("file_id", _file_path())
+
+
+def _text_bytes(name: str = "file_name", size: str = "bytes") -> Column:
+    """The most text that a file is expected to hold, judging by its name and size."""
+    return F.col(size) * F.when(F.col(name).rlike(_COMPRESSED), _COMPRESSION).otherwise(1)
 
 
 def _split_lines(text: Column) -> Column:
@@ -173,7 +174,7 @@ def _split_lines(text: Column) -> Column:
 
 def _is_replaced(spark: SparkSession, folder: str) -> bool:
     parent, _, name = folder.rpartition("/")
-    return is_version(name) and current_folder(spark, parent) != folder
+    return current_folder(spark, parent if is_version(name) else folder) != folder
 
 
 def _file_path() -> Column:

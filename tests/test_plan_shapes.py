@@ -30,7 +30,7 @@ def test_records_get_from_generator_to_store_without_a_shuffle_or_python(spark,
     generate_shards(spark, str(tmp_path), rows=10, shards=2)
     folders = volume.committed_folders(spark, str(tmp_path))
     shards = committed(volume.list_files(spark, folders))
-    content = volume.read_short_shards(spark, shards, folders, volume.short_limit(spark))
+    content = volume.read_short_shards(spark, shards)
     stages = [
         generate_users(spark),
         pack_whole_shards(content, 500, F.current_timestamp()),

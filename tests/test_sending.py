@@ -14,6 +14,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ingestlens.jobs.dispatch import Outbox, dispatch_folder, dispatch_listed, generate_shards
@@ -51,8 +52,8 @@ def sent_numbers(spark, outbox: Outbox) -> list[list[int]]:
     ]
 
 
-def listed(spark, root: str):
-    return committed(volume.list_files(spark, volume.committed_folders(spark, root)))
+def listed(spark, root: str, short_bytes: int | None):
+    return committed(volume.list_files(spark, volume.committed_folders(spark, root), short_bytes))
 
 
 def as_bytes(rows):
@@ -91,6 +92,7 @@ def test_users_depend_on_the_seed_but_not_on_the_shard_count(spark):
 
 
 def test_shards_are_even_and_consecutive_and_replace_earlier_ones(spark, tmp_path, outbox):
+    write_files(tmp_path / "volume", {"_SUCCESS": "", "part-0": shard(99)})
     generate_shards(spark, f"{tmp_path}/volume", rows=30, shards=2)
     assert generate_shards(spark, f"{tmp_path}/volume", rows=10, shards=3).count() == 10
     assert (Path(volume.current_folder(spark, f"{tmp_path}/volume")) / "_SUCCESS").exists()
@@ -148,7 +150,7 @@ def test_a_shard_keeps_its_order_whether_one_task_reads_it_or_many(
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
     root = write_files(tmp_path / "volume", {"_SUCCESS": "", "part-0": shard(*range(1001))})
-    dispatch_listed(session, listed(session, root), outbox, short_bytes=short_bytes)
+    dispatch_listed(session, listed(session, root, short_bytes), outbox)
     assert sent_numbers(spark, outbox) == [[*range(500)], [*range(500, 1000)], [1000]]
 
 
@@ -158,11 +160,11 @@ def test_short_and_long_shards_are_dispatched_alike(spark, tmp_path):
     files = {f"part-{n}": b"".join(rng.choices(pieces, k=1 + n % 20)) for n in range(120)}
     files |= {"part-bom": "\ufeff{}\n{}", "part-bad.gz": "not gzip", "_SUCCESS": ""}
     files |= {"part-good.gz": gzip.compress(shard(1, 2, 3).encode())}
-    shards = listed(spark, write_files(tmp_path / "volume", files))
+    root = write_files(tmp_path / "volume", files)
 
     def outputs(short_bytes):
         outbox = Outbox(f"{tmp_path}/outbox-{short_bytes}")
-        dispatch_listed(spark, shards, outbox, 2, F.col("modified_at"), short_bytes=short_bytes)
+        dispatch_listed(spark, listed(spark, root, short_bytes), outbox, 2, F.col("modified_at"))
         logs = (outbox.envelopes, outbox.rejected_lines, outbox.unreadable_shards)
         return [rows_of(as_bytes(log.read(spark))) for log in logs]
 
@@ -176,9 +178,9 @@ def test_a_shard_that_lost_its_content_after_listing_is_reported(
     spark, tmp_path, outbox, short_bytes, left
 ):
     files = {"_SUCCESS": "", "part-0": shard(1), "part-1": shard(2, 3)}
-    shards = materialize(listed(spark, write_files(tmp_path / "volume", files)))
+    shards = materialize(listed(spark, write_files(tmp_path / "volume", files), short_bytes))
     write_files(tmp_path / "volume", {"part-1": left})
-    dispatch_listed(spark, shards, outbox, short_bytes=short_bytes)
+    dispatch_listed(spark, shards, outbox)
     assert sent_numbers(spark, outbox) == [[1]]
     assert rows_of(outbox.unreadable_shards.read(spark).select("file_name")) == [("part-1",)]
 
@@ -194,6 +196,24 @@ def test_each_poll_takes_only_newly_committed_shards(spark, tmp_path, outbox):
     assert sent_numbers(spark, outbox) == [[1], [3], [2]]
 
 
+@pytest.mark.parametrize("later_limit", [0, 10_000])
+def test_a_crashed_poll_is_finished_exactly_once_with_other_memory(
+    spark, tmp_path, outbox, monkeypatch, later_limit
+):
+    def run_out_of_memory(*arguments):
+        raise MemoryError("made up for the test")
+
+    files = {"_SUCCESS": "", "part-0": shard(1), "part-1": shard(2, 3)}
+    root = write_files(tmp_path / "volume", files)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
+        patch.setattr(volume, "short_limit", lambda spark: len(shard(1)))
+        patch.setattr(volume, "read_long_shards", run_out_of_memory)
+        dispatch_new_shards(spark, root, outbox)
+    monkeypatch.setattr(volume, "short_limit", lambda spark: later_limit)
+    dispatch_new_shards(spark, root, outbox)
+    assert sent_numbers(spark, outbox) == [[1], [2, 3]]
+
+
 @pytest.mark.parametrize("long_shards", [False, True])
 def test_envelopes_are_full_but_for_the_last_of_a_shard(spark, long_shards):
     rows = [(size, 1 + 333 * n) for size in (1, 500, 501, 1000) for n in range(size)]
