@@ -19,7 +19,7 @@ from ingestlens.operators.reuse import join_lookup, materialize, materialize_and
 _BLOCK = "_block"
 _EARLIER = "_earlier"
 _IS_ROW = "_is_row"
-_BLOCK_BITS = 16
+_BLOCK_BITS = 14
 
 BLOCK_ROWS = 2**_BLOCK_BITS
 
@@ -43,7 +43,7 @@ def row_number() -> Running:
 
 
 def position_block(position: ColumnOrName) -> Column:
-    """Blocks of 65,536 consecutive integers, for positions that are unique in their sequence."""
+    """Blocks of 16,384 consecutive integers, for positions that are unique in their sequence."""
     return F.shiftright(position, _BLOCK_BITS)
 
 

@@ -43,8 +43,9 @@ def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     if tasks < 2 or size >= cores * SPLIT_BYTES:
         return rows
-    has_enough_splits = size > cores / 2 * _LEAST_SPLIT_BYTES
-    if has_enough_splits and _busy_tasks(read_table(spark, data_dir, name)) > cores / 2:
+    files = Folder(spark, f"{data_dir}/{name}.parquet").names("[!_.]*")
+    splits = max(len(files), size / _LEAST_SPLIT_BYTES)
+    if splits > cores / 2 and _busy_tasks(read_table(spark, data_dir, name)) > cores / 2:
         return rows
     # Every table starts with the columns that tell its rows apart.
     return rows.repartition(tasks, *rows.columns[:2])
