@@ -5,6 +5,7 @@ A TOPIC is a folder or kafka://SERVERS/NAME. A STORE is a folder or a mongodb://
 
 import argparse
 import inspect
+import logging
 import time
 from collections.abc import Callable, Sequence
 from contextlib import closing
@@ -39,6 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.run is None:
         _describe_plans(arguments.plan)
         return
+    if arguments.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(arguments.master)
     size_shuffles(spark, _input_bytes(spark, arguments))
     arguments.run(spark, arguments)
@@ -116,6 +120,17 @@ def _up(spark: SparkSession, arguments: Arguments) -> None:
             _print_dashboard(spark, arguments)
 
 
+def _status(spark: SparkSession, arguments: Arguments) -> None:
+    """Count what each stage of a run has handled so far, and what dispatch skipped."""
+    pipeline = _pipeline(spark, arguments)
+    skipped = {
+        "rejected_lines": pipeline.outbox.rejected_lines.read(spark).count(),
+        "unreadable_shards": pipeline.outbox.unreadable_shards.read(spark).count(),
+    }
+    for name, count in (pipeline.totals(spark) | skipped).items():
+        print(f"{name:20}{count:15,}")
+
+
 def _load_test(spark: SparkSession, arguments: Arguments) -> None:
     """Generate users, carry them through every stage, and print the totals."""
     pipeline = _pipeline(spark, arguments)
@@ -242,6 +257,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "consume": (_consume, f"folder --follow {_WIRING}"),
     "dashboard": (_watch, f"folder --follow --show {_WIRING}"),
     "up": (_up, f"volume folder --size --pause --show {_WIRING}"),
+    "status": (_status, f"folder {_WIRING}"),
     "load-test": (_load_test, f"folder --rows --shards --size {_WIRING}"),
     "live-test": (_live_test, f"data_dir folder --show {_WIRING}"),
     "run": (_run, "plan data_dir --output --show"),
@@ -251,6 +267,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ingestlens", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit gives it")
+    parser.add_argument("--verbose", action="store_true", help="log every write")
     commands = parser.add_subparsers(required=True, metavar="command")
     plans = commands.add_parser("plans", help="List the jobs and reports, or describe one.")
     plans.add_argument("plan", nargs="?", **_OPTIONS["plan"])

@@ -1,5 +1,6 @@
 """File streams, and the few operations that Spark's writers lack, on any Hadoop file system."""
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -7,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_logger = logging.getLogger(__name__)
+
 # Spark's default for the most that one scan task reads.
 SPLIT_BYTES = 128 * 1024 * 1024
 
@@ -83,10 +86,12 @@ class Folder:
         none, and a write that was cut short can simply be repeated.
         """
         if self.has(name):
+            _logger.info("skipping %s/%s, which an earlier attempt wrote", self.path, name)
             return False
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         write(staging)
         self.move_in(staging, name)
+        _logger.info("wrote %s/%s", self.path, name)
         return True
 
     def _child(self, name: str):
