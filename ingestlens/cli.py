@@ -14,6 +14,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from ingestlens import defaults
+from ingestlens.jobs.capture import capture_run
 from ingestlens.jobs.dispatch import Outbox, generate_shards
 from ingestlens.jobs.pipeline import Pipeline, live_load_test, load_test
 from ingestlens.operators.dashboard import format_snapshot
@@ -156,6 +157,12 @@ def _live_test(spark: SparkSession, arguments: Arguments) -> None:
     reports.orderBy("batch_id").show(arguments.show, truncate=False)
 
 
+def _capture(spark: SparkSession, arguments: Arguments) -> None:
+    """Save a run as captured tables, for the jobs and reports to read."""
+    tables = capture_run(spark, _pipeline(spark, arguments), arguments.data_dir, arguments.volume)
+    print(*tables, sep="\n")
+
+
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Run a job or report on captured tables."""
     result = all_plans()[arguments.plan](spark, arguments.data_dir)
@@ -226,6 +233,7 @@ _OPTIONS = {
     "data_dir": dict(help="folder of captured tables"),
     "url": dict(help="address to post envelopes to"),
     "plan": dict(choices=list(all_plans()), metavar="plan", help="name of a job or report"),
+    "--volume": dict(help="folder of JSON-lines shards to include"),
     "--rows": dict(type=int, default=defaults.ROWS, help="users to generate"),
     "--shards": dict(type=_positive, default=defaults.SHARDS, help="shards to write"),
     "--seed": dict(type=int, default=defaults.SEED, help="the same seed gives the same users"),
@@ -260,6 +268,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "status": (_status, f"folder {_WIRING}"),
     "load-test": (_load_test, f"folder --rows --shards --size {_WIRING}"),
     "live-test": (_live_test, f"data_dir folder --show {_WIRING}"),
+    "capture": (_capture, f"folder data_dir --volume {_WIRING}"),
     "run": (_run, "plan data_dir --output --show"),
 }
 

@@ -126,7 +126,7 @@ def read_long_shards(spark: SparkSession, shards: DataFrame) -> tuple[DataFrame,
     read = lines.groupBy("file_id").agg((F.sum(F.octet_length("line") + 2) + 3).alias("most_bytes"))
     is_whole = or_zero("most_bytes") >= F.col("bytes")
     checked = shards.join(read, "file_id", "left").withColumn("readable", is_whole)
-    return materialize(checked), lines.select("file_id", "line_no", "line")
+    return materialize(checked.drop("most_bytes")), lines.select("file_id", "line_no", "line")
 
 
 def _list_shards(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

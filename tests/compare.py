@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -33,6 +34,16 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=key)
 
 
+def columns_of(result: DataFrame) -> str:
+    return ", ".join(map(" ".join, result.dtypes))
+
+
+def documented_columns() -> dict[str, str]:
+    """Each plan's columns as the documentation promises them."""
+    text = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    return dict(re.findall(r"^\*\*`(\w+)`\*\*.*?^Returns `(.*?)`", text, re.MULTILINE | re.DOTALL))
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:
