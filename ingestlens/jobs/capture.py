@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ingestlens.jobs.pipeline import Pipeline
 from ingestlens.operators.metrics import decode_reports
 from ingestlens.operators.ordered import Running, with_running
 from ingestlens.operators.reuse import join_lookup, materialize
 from ingestlens.operators.shards import is_marker, is_shard
-from ingestlens.schemas import TABLES
 from ingestlens.sources import volume
 from ingestlens.sources.files import Folder
 from ingestlens.sources.outputs import parquet_writer
+from ingestlens.sources.tables import declared_columns
 
 # The batch_id of a report that names none, and of a document whose batch was not reported yet.
 UNKNOWN_BATCH = -1
@@ -39,8 +38,7 @@ def capture_run(
         **(_shard_tables(spark, volume_root) if volume_root else {}),
     }
     for name, rows in tables.items():
-        declared = rows.select(*StructType.fromDDL(TABLES[name]).names)
-        folder.write_once(f"{name}.parquet", parquet_writer(declared).save)
+        folder.write_once(f"{name}.parquet", parquet_writer(declared_columns(rows, name)).save)
     return list(tables)
 
 

@@ -15,9 +15,13 @@ SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def stream_parquet(
-    spark: SparkSession, glob: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    glob: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    **options: str | bool,
 ) -> DataFrame:
-    """The Parquet files in and below `glob` as a stream, oldest first.
+    """The Parquet files of `glob` as a stream, oldest first, read with any further `options`.
 
     Without `files_per_batch`, a micro-batch takes a few tasks' worth of files per core, so that a
     crash in a large backlog loses little work.
@@ -28,7 +32,7 @@ def stream_parquet(
         else {"maxFilesPerTrigger": files_per_batch}
     )
     # By default, Spark silently skips a new file that is a week older than one it has read.
-    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True, **limit)
+    reader = spark.readStream.options(maxFileAge="36500d", **limit, **options)
     return reader.schema(schema).parquet(glob)
 
 

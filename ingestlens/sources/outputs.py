@@ -80,7 +80,8 @@ class Log:
     def stream(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
         """All rows as a stream, from the oldest file on."""
         Folder(spark, self.path).create()
-        return stream_parquet(spark, escape_glob(self.path), self.schema, files_per_batch)
+        glob = escape_glob(self.path)
+        return stream_parquet(spark, glob, self.schema, files_per_batch, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

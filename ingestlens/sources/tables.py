@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ingestlens.schemas import TABLES
 from ingestlens.session import prepare
@@ -20,6 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     cores busy is then shuffled to all of them. Larger tables are never moved.
     """
     rows = prepare(spark).read.schema(TABLES[name]).parquet(table_glob(data_dir, name))
+    rows = declared_columns(rows, name)
     return _spread(rows, data_dir, name) if spread else rows
 
 
@@ -27,10 +29,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     """A table as a stream of its files, those added later included."""
     if not Folder(spark, data_dir).has(f"{name}.parquet"):
         raise FileNotFoundError(f"there is no table {name} in {data_dir}")
-    rows = stream_parquet(prepare(spark), table_glob(data_dir, name), TABLES[name])
+    # Given a glob, a stream reads the values of partition folders only below a base path.
+    folder = Folder(spark, f"{data_dir}/{name}.parquet")
+    base = {"basePath": folder.path} if folder.names("*=*") else {}
+    rows = stream_parquet(prepare(spark), table_glob(data_dir, name), TABLES[name], **base)
+    rows = declared_columns(rows, name)
     return _spread(rows, data_dir, name) if spread else rows
 
 
+def declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Just the columns of the table `name`, in their declared order."""
+    return rows.select(*StructType.fromDDL(TABLES[name]).names)
+
+
 def table_glob(data_dir: str, name: str) -> str:
     """A table's path as a glob, the only form in which a stream accepts a single file."""
     return f"{escape_glob(data_dir.rstrip('/'))}/{{{name}.parquet}}"

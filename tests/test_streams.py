@@ -22,6 +22,7 @@ from ingestlens.streaming.dashboard import (
     TickCounts,
 )
 from ingestlens.streaming.dispatcher import start_dispatcher
+from ingestlens.streaming.runner import start_stream
 from ingestlens.streaming.traffic import SendRate, WorkerSessions
 from ingestlens.streaming.users import LatestUsers, start_deduplicator
 from tests.captures import add_rows, at, awkward_tables, user, write_capture
@@ -188,6 +189,20 @@ def test_a_report_without_latencies_leaves_those_fields_out(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("name", ["plain", "odd [name]"])
+def test_a_table_in_partition_folders_streams_as_it_reads(spark, awkward_capture, tmp_path, name):
+    capture, messages = f"{tmp_path}/{name}", read_table(spark, awkward_capture, "user_messages")
+    messages.write.partitionBy("partition_id").parquet(f"{capture}/user_messages.parquet")
+    streamed = []
+    start_stream(
+        stream_table(spark, capture, "user_messages"),
+        lambda batch, _: streamed.extend(rows_of(batch)),
+        f"{tmp_path}/checkpoint",
+        every=None,
+    ).awaitTermination()
+    assert streamed == rows_of(read_table(spark, capture, "user_messages")) == rows_of(messages)
+
+
 def test_a_stream_of_a_missing_table_fails_instead_of_staying_empty(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="ingest_notices"):
         stream_table(spark, str(tmp_path), "ingest_notices")
