@@ -5,6 +5,8 @@ So Spark first condenses the points to a bounded grid of weighted cells, many st
 those, and the best is then refined on all the points until its centres stop moving.
 """
 
+import sys
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,11 @@ def cluster_batches(batches: DataFrame, regimes: int = 3, seed: int = 0) -> Data
     """Give each batch a `regime` by the logarithms of its size and mean latency.
 
     Regimes are numbered from 0 by their centres, smallest batches first. There are fewer than asked
-    for only if there are fewer distinct points. Batches with a negative figure are left out.
+    for only if there are fewer distinct points. Negative and infinite figures are left out.
     """
+    is_usable = (F.col("record_count") >= 0) & F.col("avg_latency").between(0, sys.float_info.max)
     points = materialize(
-        batches.where((F.col("record_count") >= 0) & (F.col("avg_latency") >= 0)).select(
+        batches.where(is_usable).select(
             "batch_id",
             F.log1p("record_count").alias("log_count"),
             F.log1p("avg_latency").alias("log_latency"),

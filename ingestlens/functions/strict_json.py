@@ -184,7 +184,7 @@ def _append_to_padded(text: Column, member: Column) -> Column:
 
 
 def _hide_surrogates(text: Column) -> Column:
-    """Disguise escapes like `\\ud83e`: UTF-8 cannot hold one without its pair, but JSON can."""
+    """Protect escapes like `\\ud83e`: UTF-8 cannot hold one without its pair, but JSON can."""
     escape = r"\\u(?=[dD][89a-fA-F]\p{XDigit}{2})"
     hidden = F.regexp_replace(text, escape, rf"\\n{_SEAL}")
     return F.when(text.contains("\\u"), hidden).otherwise(text)

@@ -155,6 +155,11 @@ def test_regimes_are_as_tight_as_the_best_possible(spark, batches):
     assert clustering_cost(rows_of(cluster_batches(frame))) <= 1.01 * least + 1e-25
 
 
+def test_regimes_leave_out_what_has_no_finite_logarithm(spark):
+    rows = [(0, 5, 1.0), (1, 5, math.inf), (2, -1, 1.0), (3, 5, -0.5), (4, 5, None)]
+    assert [row[0] for row in rows_of(cluster_batches(spark.createDataFrame(rows, BATCHES)))] == [0]
+
+
 def test_regimes_recover_planted_clusters(spark):
     rng = random.Random(4)
     planted = [(3, 0.5)] * 9000 + [(8, 1.5)] * 3000 + [(11.5, 6)] * 300
