@@ -99,7 +99,8 @@ def queue_waits(notices: DataFrame, batches: DataFrame) -> DataFrame:
         queue_end=total,
     )
     block = F.shiftright("queue_end", _QUEUE_BLOCK_BITS)
-    return join_next(entered, left, on="queue_end", strictly=False, block=block).select(
+    matched = join_next(entered, left, on="queue_end", strictly=False, block=block, sparse=True)
+    return matched.select(
         "notice_id",
         "queue_end",
         "next.batch_id",

@@ -230,4 +230,6 @@ def heavy_senders(messages: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def _along_partition(messages: DataFrame, **outputs: Running) -> DataFrame:
     block = position_block("msg_offset")
-    return with_running(messages, by=["partition_id"], order=["msg_offset"], block=block, **outputs)
+    return with_running(
+        messages, by=["partition_id"], order=["msg_offset"], block=block, sparse=True, **outputs
+    )

@@ -53,5 +53,6 @@ def assign_batches(messages: DataFrame, offsets: DataFrame, time: str) -> DataFr
         on="msg_offset",
         strictly=True,
         block=position_block("msg_offset"),
+        sparse=True,
     )
     return matched.select(*messages.columns, "next.batch_id", f"next.{time}")

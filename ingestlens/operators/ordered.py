@@ -17,7 +17,7 @@ from ingestlens.functions.times import window_number
 from ingestlens.operators.reuse import join_lookup, materialize, materialize_and_measure
 
 _BLOCK = "_block"
-_EARLIER = "_earlier"
+_NUMBER = "_block_number"
 _IS_ROW = "_is_row"
 _BLOCK_BITS = 14
 
@@ -53,6 +53,7 @@ def with_running(
     by: Sequence[str] = (),
     order: Sequence[str],
     block: Column | None = None,
+    sparse: bool = False,
     reverse: bool = False,
     **outputs: Running,
 ) -> DataFrame:
@@ -62,6 +63,9 @@ def with_running(
     a line number, say, or the hour of rows that were first reduced to one per tick. Without it,
     the rows are sorted and cut into even blocks, at the cost of a shuffle and a checkpoint. Rows
     that tie on `order` are then sorted by one task, so end `order` with a unique column.
+
+    Say that the blocks are `sparse` if gaps can leave them nearly empty. Their summaries may then
+    be too many for one task themselves, and are cut into blocks once more.
     """
     rows = rows.withColumns({name: as_column(output.value) for name, output in outputs.items()})
     if block is None:
@@ -75,7 +79,7 @@ def with_running(
     direction = F.desc if reverse else F.asc
     seeded = rows.withColumn(_IS_ROW, F.lit(True))
     if has_seams:
-        seeds = _seeds(rows, by, direction(_BLOCK), outputs)
+        seeds = _seeds(rows, by, outputs, sparse, reverse)
         seeded = seeded.unionByName(seeds, allowMissingColumns=True)
     in_block = Window.partitionBy(*by, _BLOCK).orderBy(_IS_ROW, *map(direction, order))
     results = {
@@ -120,13 +124,14 @@ def join_next(
     on: str,
     strictly: bool,
     block: Column | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """As-of join: give each row, as the struct `next`, the nearest mark at or after it.
 
     Both sides have the columns `by` and the position `on`. If `strictly`, a mark at the row's own
     position does not count. Ties go to the mark that is least in its other columns, and `next` is
     null where no mark follows. The two sides are merged into one sequence, so no pairs are formed;
-    `block` cuts that sequence as in `with_running`.
+    `block` and `sparse` cut that sequence as in `with_running`.
     """
     details = [name for name in marks.columns if name not in (*by, on)]
     merged = rows.unionByName(
@@ -135,7 +140,13 @@ def join_next(
     # The sequence is walked backwards, so at equal positions the side flagged true comes first.
     flagged = merged.withColumn("_first", F.col("next").isNull() == strictly)
     matched = with_running(
-        flagged, by=by, order=[on, "_first"], block=block, reverse=True, next=Running(F.min, "next")
+        flagged,
+        by=by,
+        order=[on, "_first"],
+        block=block,
+        sparse=sparse,
+        reverse=True,
+        next=Running(F.min, "next"),
     )
     return matched.where(F.col("_first") == strictly).drop("_first")
 
@@ -145,16 +156,28 @@ def _sorted(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _seeds(
-    rows: DataFrame, by: Sequence[str], block_order: Column, outputs: Mapping[str, Running]
+    rows: DataFrame, by: Sequence[str], outputs: Mapping[str, Running], sparse: bool, reverse: bool
 ) -> DataFrame:
     """For each block but the first of its group, a row that sums up the blocks before it."""
-    blocks = Window.partitionBy(*by).orderBy(block_order)
-    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (output.aggregate(name).over(earlier).alias(name) for name, output in outputs.items())
-    return (
-        rows.groupBy(*by, _BLOCK)
-        .agg(*(output.aggregate(name).alias(name) for name, output in outputs.items()))
-        .select(*by, _BLOCK, *carried, F.count("*").over(earlier).alias(_EARLIER))
-        .where(F.col(_EARLIER) > 0)
-        .select(*by, _BLOCK, *outputs, F.lit(False).alias(_IS_ROW))
+    # Each tier counts its earlier blocks in a column of its own, to recognize the first.
+    counter = "_earlier_sparse_blocks" if sparse else "_earlier_blocks"
+    aggregates = {name: output.aggregate for name, output in outputs.items()}
+    summaries = rows.groupBy(*by, F.col(_BLOCK).alias(_NUMBER)).agg(
+        F.lit(1).alias(counter), *(total(name).alias(name) for name, total in aggregates.items())
+    )
+    aggregates[counter] = F.sum
+    if sparse:
+        before = {name: Running(total, name, inclusive=False) for name, total in aggregates.items()}
+        tier = position_block(_NUMBER)
+        carried = with_running(
+            summaries, by=by, order=[_NUMBER], block=tier, reverse=reverse, **before
+        )
+    else:
+        blocks = Window.partitionBy(*by).orderBy(F.desc(_NUMBER) if reverse else _NUMBER)
+        earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+        carried = summaries.withColumns(
+            {name: total(name).over(earlier) for name, total in aggregates.items()}
+        )
+    return carried.where(F.col(counter) > 0).select(
+        *by, F.col(_NUMBER).alias(_BLOCK), *outputs, F.lit(False).alias(_IS_ROW)
     )

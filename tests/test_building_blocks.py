@@ -55,6 +55,27 @@ def test_running_aggregates_equal_a_plain_window(series, by, sampled, reverse):
     assert rows_of(result) == rows_of(expected)
 
 
+@pytest.mark.parametrize("by", [[], ["key"]])
+@pytest.mark.parametrize("reverse", [False, True])
+def test_a_second_tier_of_blocks_changes_no_result(series, by, reverse):
+    position = F.col("position")
+    far_apart = series.withColumn("position", F.floor(position * F.abs(position) / 100))
+
+    def running(sparse):
+        return with_running(
+            far_apart,
+            by=by,
+            order=["position"],
+            block=position_block("position"),
+            sparse=sparse,
+            reverse=reverse,
+            place=row_number(),
+            earlier_total=Running(F.sum, "value", inclusive=False),
+        )
+
+    assert rows_of(running(sparse=True)) == rows_of(running(sparse=False))
+
+
 @pytest.mark.parametrize("sampled", [False, True])
 def test_one_long_sequence_is_spread_over_tasks(spark, sampled):
     size = 2_000_000
