@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 _logger = logging.getLogger(__name__)
 
 # Spark's default for the most that one scan task reads.
-SPLIT_BYTES = 128 * 1024 * 1024
+_SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def stream_parquet(
@@ -27,7 +27,7 @@ def stream_parquet(
     crash in a large backlog loses little work.
     """
     limit = (
-        {"maxBytesPerTrigger": 4 * SPLIT_BYTES * spark.sparkContext.defaultParallelism}
+        {"maxBytesPerTrigger": 4 * _SPLIT_BYTES * spark.sparkContext.defaultParallelism}
         if files_per_batch is None
         else {"maxFilesPerTrigger": files_per_batch}
     )

@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from ingestlens.schemas import TABLES
 from ingestlens.session import prepare
-from ingestlens.sources.files import SPLIT_BYTES, Folder, escape_glob, stream_parquet
+from ingestlens.sources.files import Folder, escape_glob, stream_parquet
 
+_SMALL_TABLE_BYTES = 1024**3
 # Spark makes no scan task smaller than this, however costly its rows are to process.
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 # Decoding this much takes about as long as starting a task.
@@ -18,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """A table, with its declared schema.
 
     Ask to `spread` it before parsing its JSON: a table with too few row groups to keep half the
-    cores busy is then shuffled to all of them. Larger tables are never moved.
+    cores busy is then shuffled to all of them. One of over a gigabyte is never moved.
     """
     rows = prepare(spark).read.schema(TABLES[name]).parquet(table_glob(data_dir, name))
     rows = declared_columns(rows, name)
@@ -52,7 +53,7 @@ def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     size = Folder(spark, data_dir).size_of(f"{name}.parquet")
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    if tasks < 2 or size >= cores * SPLIT_BYTES:
+    if tasks < 2 or size > _SMALL_TABLE_BYTES:
         return rows
     files = Folder(spark, f"{data_dir}/{name}.parquet").names("[!_.]*")
     splits = max(len(files), size / _LEAST_SPLIT_BYTES)
