@@ -13,8 +13,9 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SHARED_FOLDER = "spark.checkpoint.dir"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _PARTITION_BYTES = 256 * 1024 * 1024
 
 _SETTINGS = {
@@ -58,11 +59,15 @@ def size_shuffles(spark: SparkSession, input_bytes: int = 0) -> None:
 
     Adaptive execution merges partitions that turn out small, but never adds any to an aggregate.
     """
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        # A cluster may still be growing, so its present cores do not lower Spark's default.
-        least = 1 if _is_local(spark) else int(spark.conf.get(_SHUFFLE_PARTITIONS))
-        wanted = max(least, spark.sparkContext.defaultParallelism, input_bytes // _PARTITION_BYTES)
-        spark.conf.set(_SHUFFLE_PARTITIONS, wanted)
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        wanted = max(least_partitions(spark), input_bytes // _PARTITION_BYTES)
+        spark.conf.set(SHUFFLE_PARTITIONS, wanted)
+
+
+def least_partitions(spark: SparkSession) -> int:
+    """One per core. A cluster may still be growing, so it gets no fewer than Spark's default."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def task_memory(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ingestlens.session import default_settings
+from ingestlens.session import SHUFFLE_PARTITIONS, default_settings, least_partitions
 from ingestlens.sources.files import Folder
 from ingestlens.sources.outputs import CurrentTable
 
@@ -19,12 +19,14 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# On a mounted file system, the default manager starts several processes for each file it renames.
 _LOCAL_CHECKPOINT = {
+    # On a mounted file system, the default manager starts processes for each file it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
+    # Hadoop checksums such files already, and a second checksum costs four threads per store.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -47,6 +49,8 @@ def start_stream(
     )
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch)
     settings = {
+        # Each partition has state stores of its own, which adaptive execution cannot merge.
+        SHUFFLE_PARTITIONS: str(least_partitions(stream.sparkSession)),
         **(_LARGE_STATE if large_state else {}),
         **(_LOCAL_CHECKPOINT if Folder(stream.sparkSession, checkpoint).is_local() else {}),
     }

@@ -10,6 +10,7 @@ import pytest
 from ingestlens.jobs.dispatch import Outbox, dispatch
 from ingestlens.operators.metrics import latest_reports
 from ingestlens.plans.inputs import stream_reports
+from ingestlens.session import SHUFFLE_PARTITIONS
 from ingestlens.sources.stores import file_store
 from ingestlens.sources.tables import read_table, stream_table
 from ingestlens.sources.topics import FileTopic
@@ -141,6 +142,19 @@ def test_ticks_that_were_forgotten_stay_stored_but_take_no_more_notices(spark, t
     assert rows_of(ticks.read(spark)) == [(at(0), 1, 5), (at(590), 2, 10), (at(600), 1, 5)]
 
 
+def test_one_machine_gets_a_state_store_per_core_unless_told_otherwise(
+    spark, awkward_capture, tmp_path
+):
+    session = spark.newSession()
+    session.conf.unset(SHUFFLE_PARTITIONS)
+    notices = stream_table(session, awkward_capture, "ingest_notices")
+    query = TickCounts(str(tmp_path)).start(notices)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numStateStoreInstances == spark.sparkContext.defaultParallelism
+    assert session.conf.get(SHUFFLE_PARTITIONS, None) is None
+
+
 def test_a_late_request_unites_two_sessions(spark, tmp_path):
     def request(second):
         return (second, 1, at(second), None, None, "[]", True)
