@@ -27,7 +27,7 @@ from ingestlens.sources.stores import open_store
 from ingestlens.sources.tables import read_table
 from ingestlens.sources.topics import open_topic, segment_size
 from ingestlens.streaming.dashboard import Dashboard
-from ingestlens.streaming.dispatcher import dispatch_new_shards
+from ingestlens.streaming.dispatcher import poll_volume, start_volume_dispatcher
 
 Arguments = argparse.Namespace
 
@@ -64,11 +64,16 @@ def _generate(spark: SparkSession, arguments: Arguments) -> None:
 
 def _dispatch(spark: SparkSession, arguments: Arguments) -> None:
     """Pack a volume's newly committed shards into envelopes."""
-    while True:
-        dispatch_new_shards(spark, arguments.volume, _outbox(arguments), arguments.size)
-        if not arguments.follow:
-            return
-        time.sleep(arguments.interval.total_seconds())
+    outbox = _outbox(arguments)
+    poll_volume(spark, arguments.volume, outbox)
+    query = start_volume_dispatcher(spark, outbox, arguments.size, every=_pace(arguments))
+    try:
+        while arguments.follow and query.isActive:
+            time.sleep(arguments.interval.total_seconds())
+            poll_volume(spark, arguments.volume, outbox)
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _deliver(spark: SparkSession, arguments: Arguments) -> None:

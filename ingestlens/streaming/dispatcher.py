@@ -54,19 +54,37 @@ def dispatch_new_shards(
     size: int = defaults.ENVELOPE_SIZE,
     clock: Column | None = None,
 ) -> None:
-    """Poll a volume once, and dispatch the shards committed since the last poll.
+    """Poll a volume once, and dispatch the shards committed since the last poll."""
+    poll_volume(spark, root, outbox)
+    start_volume_dispatcher(spark, outbox, size, clock).awaitTermination()
 
-    File streams cannot see markers, so each poll notes the new files in a log and streams that.
-    """
-    seen = Log(f"{outbox.folder}/seen_files", volume.FILES)
+
+def poll_volume(spark: SparkSession, root: str, outbox: Outbox) -> None:
+    """Note a volume's newly committed files in a log, since file streams cannot see markers."""
+    seen = _seen_files(outbox)
     listed = volume.list_files(spark, volume.committed_folders(spark, root))
     unseen = listed.join(seen.read(spark), "file_id", "left_anti")
     new, count = materialize_and_measure(unseen, F.count("*"))
     if count:
         seen.append(new)
 
+
+def start_volume_dispatcher(
+    spark: SparkSession,
+    outbox: Outbox,
+    size: int = defaults.ENVELOPE_SIZE,
+    clock: Column | None = None,
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Dispatch the shards that `poll_volume` notes for this outbox."""
+
     def send(shards: DataFrame, key: str) -> None:
         # Not in the micro-batch's own session, which has no adaptive execution to split hot keys.
         dispatch_listed(spark, shards, outbox, size, clock, key)
 
-    start_dispatcher(seen.stream(spark), send, f"{outbox.folder}/checkpoint").awaitTermination()
+    files = _seen_files(outbox).stream(spark)
+    return start_dispatcher(files, send, f"{outbox.folder}/checkpoint", every)
+
+
+def _seen_files(outbox: Outbox) -> Log:
+    return Log(f"{outbox.folder}/seen_files", volume.FILES)
