@@ -30,6 +30,12 @@ _STANDARD = {
     "columnNameOfCorruptRecord": _FAULT,
 }
 
+# Skips strings, integers and punctuation, and then takes a number that Spark would print anew.
+_UP_TO_FRACTION = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:-?[1-9]\d*+|0)(?![.eE\d]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
 # The years 1 to 9999, which a timestamp can hold, in epoch seconds.
 _EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -89,7 +95,7 @@ def array_elements(text: ColumnOrName) -> Column:
 
         return let(_parse_array(array), restore)
 
-    return F.transform(let(_hide_surrogates(as_column(text)), split), _show_surrogates)
+    return F.transform(let(_hide_fragile(as_column(text)), split), _show_fragile)
 
 
 def with_member(text: ColumnOrName, name: str, value: Column) -> Column:
@@ -101,7 +107,7 @@ def with_member(text: ColumnOrName, name: str, value: Column) -> Column:
         return text.contains(name) | text.contains("\\")
 
     def replaced(text: Column) -> Column:
-        rest = let(let(_hide_surrogates(text), lambda safe: _without(safe, name)), _show_surrogates)
+        rest = let(let(_hide_fragile(text), lambda safe: _without(safe, name)), _show_fragile)
         return _append_to_padded(F.when(may_have_it(text), rest).otherwise(text), member)
 
     # A member that was set here before is the last one, and can be cut off without parsing.
@@ -183,15 +189,20 @@ def _append_to_padded(text: Column, member: Column) -> Column:
     )
 
 
-def _hide_surrogates(text: Column) -> Column:
-    """Protect escapes like `\\ud83e`: UTF-8 cannot hold one without its pair, but JSON can."""
-    escape = r"\\u(?=[dD][89a-fA-F]\p{XDigit}{2})"
-    hidden = F.regexp_replace(text, escape, rf"\\n{_SEAL}")
-    return F.when(text.contains("\\u"), hidden).otherwise(text)
+def _hide_fragile(text: Column) -> Column:
+    """Disguise, as harmless text, what parsing and printing would change.
+
+    That is fractions, which would pass through a double, and escapes like `\\ud83e`, which UTF-8
+    cannot hold without their pair.
+    """
+    escaped = F.regexp_replace(text, r"\\u(?=[dD][89a-fA-F]\p{XDigit}{2})", rf"\\n{_SEAL}")
+    text = F.when(text.contains("\\u"), escaped).otherwise(text)
+    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_SEAL}$2"')
 
 
-def _show_surrogates(text: Column) -> Column:
-    shown = F.replace(text, F.lit(f"n{_SEAL}"), F.lit("u"))
+def _show_fragile(text: Column) -> Column:
+    numbers = F.regexp_replace(text, f'"{_SEAL}([^"]*)"', "$1")
+    shown = F.replace(numbers, F.lit(f"n{_SEAL}"), F.lit("u"))
     return F.when(text.contains(_SEAL), shown).otherwise(text)
 
 
