@@ -31,6 +31,13 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_NEEDED = {
+    # If a JSON object repeats a name, its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a hot join key even when that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,11 +51,11 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Fit a session that was built elsewhere for this library."""
-    # If a JSON object repeats a name, its last value counts.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Split a hot join key even when that costs the next operator a shuffle.
-    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    """Fit a session that was built elsewhere for this library, without overruling its choices.
+
+    The two settings that it fills in have to stay, since Spark reads them when a result is used.
+    """
+    _fill_in(spark, _NEEDED)
     # The little Python that runs in tasks travels with them, so executors need no installation.
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return spark
@@ -83,9 +90,7 @@ def task_memory(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has not chosen itself."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
+    missing = _fill_in(spark, settings)
     try:
         yield
     finally:
@@ -104,11 +109,11 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, named by `spark.checkpoint.dir`.
+    """The folder that every executor can reach, from `spark.checkpoint.dir` or `setCheckpointDir`.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may name none; it gets a temporary folder.
     """
-    configured = spark.conf.get(_SHARED_FOLDER, None)
+    configured = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
@@ -121,6 +126,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    return missing
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

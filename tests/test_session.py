@@ -46,9 +46,21 @@ def test_a_task_gets_its_share_of_the_heap(master, settings, megabytes):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={})
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="all executors share"):
-        shared_folder(cluster)
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_checkpoint_folder_set_on_the_context_counts_as_shared():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///shared/1")
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})) == "hdfs:///shared/1"
+
+
+def test_reading_a_table_leaves_the_sessions_own_choices_alone(spark, empty_capture):
+    session, setting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    session.conf.set(setting, "false")
+    read_table(session, empty_capture, "user_messages")
+    assert session.conf.get(setting) == "false"
 
 
 def test_actions_run_at_once_and_inherit_the_callers_job_properties(spark):
