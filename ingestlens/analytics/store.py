@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.functions.columns import floor_div, or_zero
+from ingestlens.functions.columns import floor_div, merge_lane, or_zero
 from ingestlens.functions.times import DAY, HOUR, seconds_between, window_number, window_start
 from ingestlens.operators.documents import IDENTITY, has_identity, identify_lines
 from ingestlens.operators.ordered import Running, with_running
@@ -141,8 +141,11 @@ def hourly_distinct_users(documents: DataFrame) -> DataFrame:
     """Per hour, its documents and estimates of the distinct emails in it and up to its end."""
     # The sketch would skip an empty text, but not its hash.
     user = F.when(F.col("email").isNotNull(), F.xxhash64("email"))
-    hours = documents.groupBy(window_start("created_at", HOUR).alias("hour_start")).agg(
-        F.count("*").alias("documents"), F.hll_sketch_agg(user, _REGISTER_BITS).alias("users")
+    hours = (
+        documents.groupBy(window_start("created_at", HOUR).alias("hour_start"), merge_lane())
+        .agg(F.count("*").alias("documents"), F.hll_sketch_agg(user, _REGISTER_BITS).alias("users"))
+        .groupBy("hour_start")
+        .agg(F.sum("documents").alias("documents"), F.hll_union_agg("users").alias("users"))
     )
     accumulated = with_running(
         materialize(hours),

@@ -64,15 +64,17 @@ def with_running(
     the rows are sorted and cut into even blocks, at the cost of a shuffle and a checkpoint. Rows
     that tie on `order` are then sorted by one task, so end `order` with a unique column.
 
-    Say that the blocks are `sparse` if gaps can leave them nearly empty. Their summaries may then
-    be too many for one task themselves, and are cut into blocks once more.
+    Say that the blocks are `sparse` if their number grows with the data, or gaps can leave them
+    nearly empty. Their summaries may then be too many for one task themselves, and are cut into
+    blocks once more. Even blocks are counted, and get that second tier when they need it.
     """
     rows = rows.withColumns({name: as_column(output.value) for name, output in outputs.items()})
     if block is None:
         # Ranges are sampled anew by every evaluation, so they are fixed before two steps read them.
         even = position_block(F.monotonically_increasing_id())
         blocked = _sorted(rows, [*by, *order]).withColumn(_BLOCK, even)
-        rows, has_seams = materialize_and_measure(blocked, F.max(_BLOCK) > F.min(_BLOCK))
+        extent = F.array(F.max(_BLOCK) > F.min(_BLOCK), F.count("*") > BLOCK_ROWS**2)
+        rows, (has_seams, sparse) = materialize_and_measure(blocked, extent)
     else:
         rows, has_seams = rows.withColumn(_BLOCK, block), True
 
