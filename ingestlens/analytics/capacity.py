@@ -20,21 +20,20 @@ from ingestlens.functions.times import (
     window_start,
 )
 from ingestlens.operators.ordered import Running, with_running
-from ingestlens.operators.shards import assign_slots
+from ingestlens.operators.shards import assign_slots, judge_lines, split_lines
 
 
-def envelope_sweep(
-    records: DataFrame, sizes: Sequence[int] = (100, 500, 2_000, 10_000)
-) -> DataFrame:
-    """The requests that each envelope size would make of the shards' accepted lines.
+def envelope_sweep(lines: DataFrame, sizes: Sequence[int] = (100, 500, 2_000, 10_000)) -> DataFrame:
+    """The requests that each envelope size would make of the records among the shards' lines.
 
     Larger envelopes mean fewer requests, until shards are too short to fill them or their
     `largest_bytes`, counted before stamping, nears the gateway's limit.
     """
     step = math.gcd(*sizes)
+    records, _ = split_lines(judge_lines(lines))
     weighed = records.select("file_id", "line_no", byte_size("line").alias("bytes"))
     pieces = (
-        assign_slots(weighed, step)
+        assign_slots(weighed, step, positions=lines)
         .groupBy("file_id", "chunk_no")
         .agg(F.count("*").alias("records"), F.sum("bytes").alias("bytes"))
     )

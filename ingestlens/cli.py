@@ -16,18 +16,19 @@ from pyspark.sql import SparkSession
 from ingestlens import defaults
 from ingestlens.jobs.capture import capture_run
 from ingestlens.jobs.dispatch import Outbox, generate_shards
-from ingestlens.jobs.pipeline import Pipeline, live_load_test, load_test
+from ingestlens.jobs.pipeline import Pipeline, live_load_test, load_test, slice_size
 from ingestlens.operators.dashboard import format_snapshot
 from ingestlens.operators.shards import as_requests
 from ingestlens.plans import all_plans
+from ingestlens.plans.inputs import replay_topic
 from ingestlens.session import build_session, size_shuffles
 from ingestlens.sources.delivery import HttpTransport, deliver
 from ingestlens.sources.files import Folder
 from ingestlens.sources.stores import open_store
-from ingestlens.sources.tables import read_table
 from ingestlens.sources.topics import open_topic, segment_size
+from ingestlens.streaming.courier import Courier
 from ingestlens.streaming.dashboard import Dashboard
-from ingestlens.streaming.dispatcher import poll_volume, start_volume_dispatcher
+from ingestlens.streaming.dispatcher import dispatch_new_shards
 
 Arguments = argparse.Namespace
 
@@ -58,22 +59,22 @@ def _describe_plans(name: str | None) -> None:
 
 
 def _generate(spark: SparkSession, arguments: Arguments) -> None:
-    """Write synthetic users as JSON-lines shards."""
+    """Write synthetic users as JSON-lines shards into an empty folder."""
     generate_shards(spark, arguments.volume, arguments.rows, arguments.shards, arguments.seed)
 
 
 def _dispatch(spark: SparkSession, arguments: Arguments) -> None:
     """Pack a volume's newly committed shards into envelopes."""
     outbox = _outbox(arguments)
-    poll_volume(spark, arguments.volume, outbox)
-    query = start_volume_dispatcher(spark, outbox, arguments.size, every=_pace(arguments))
-    try:
-        while arguments.follow and query.isActive:
-            time.sleep(arguments.interval.total_seconds())
-            poll_volume(spark, arguments.volume, outbox)
-        query.awaitTermination()
-    finally:
-        query.stop()
+    dispatch_new_shards(spark, arguments.volume, outbox, arguments.size, every=_pace(arguments))
+
+
+def _send(spark: SparkSession, arguments: Arguments) -> None:
+    """Post a volume's newly committed shards to an outside service, and count the outcomes."""
+    transport = HttpTransport(arguments.url)
+    courier = Courier(_outbox(arguments), transport, arguments.size, arguments.concurrency)
+    courier.watch(spark, arguments.volume, _pace(arguments))
+    courier.outcomes.read(spark).groupBy("status", "error").count().show(truncate=False)
 
 
 def _deliver(spark: SparkSession, arguments: Arguments) -> None:
@@ -156,9 +157,9 @@ def _load_test(spark: SparkSession, arguments: Arguments) -> None:
 
 def _live_test(spark: SparkSession, arguments: Arguments) -> None:
     """Send a capture's messages to a running consumer, and print each micro-batch's metrics."""
-    messages = read_table(spark, arguments.data_dir, "user_messages")
+    recording = replay_topic(spark, arguments.data_dir, slice_size(arguments.cap))
     pipeline = _pipeline(spark, arguments)
-    reports = live_load_test(messages, pipeline.gateway.topic, pipeline.consumer)
+    reports = live_load_test(spark, recording, pipeline.gateway.topic, pipeline.consumer)
     reports.orderBy("batch_id").show(arguments.show, truncate=False)
 
 
@@ -170,7 +171,9 @@ def _capture(spark: SparkSession, arguments: Arguments) -> None:
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Run a job or report on captured tables."""
-    result = all_plans()[arguments.plan](spark, arguments.data_dir)
+    plan = all_plans()[arguments.plan]
+    options = {"cap": arguments.cap} if "cap" in inspect.signature(plan).parameters else {}
+    result = plan(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -266,6 +269,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "generate": (_generate, "volume --rows --shards --seed"),
     "dispatch": (_dispatch, "volume folder --size --follow --interval"),
     "deliver": (_deliver, "folder url --concurrency"),
+    "send": (_send, "volume folder url --size --concurrency --follow --interval"),
     "ingest": (_ingest, f"folder --follow {_WIRING}"),
     "consume": (_consume, f"folder --follow {_WIRING}"),
     "dashboard": (_watch, f"folder --follow --show {_WIRING}"),
@@ -274,7 +278,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], str]] = {
     "load-test": (_load_test, f"folder --rows --shards --size {_WIRING}"),
     "live-test": (_live_test, f"data_dir folder --show {_WIRING}"),
     "capture": (_capture, f"folder data_dir --volume {_WIRING}"),
-    "run": (_run, "plan data_dir --output --show"),
+    "run": (_run, "plan data_dir --output --show --cap"),
 }
 
 

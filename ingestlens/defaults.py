@@ -18,6 +18,8 @@ KEEP_ALIVE = timedelta(seconds=65)
 # Consumer
 INTERVAL = timedelta(seconds=2)
 BATCH_CAP = 100_000
+# A stress test lowers the cap, so that a short recording already takes several batches to drain.
+DRILL_CAP = 10_000
 
 # Dashboard
 TICK = timedelta(milliseconds=250)

@@ -48,6 +48,12 @@ def next_trigger(at: ColumnOrName, interval: timedelta) -> Column:
     return F.timestamp_micros((window_number(at, interval) + 1) * span_micros(interval))
 
 
+def running_clock() -> Column:
+    """The time at which each row is computed. `current_timestamp` stands still during a query."""
+    millis = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    return F.timestamp_millis(millis.cast("bigint"))
+
+
 def utc_date(at: ColumnOrName) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(window_number(at, DAY).cast("int"))

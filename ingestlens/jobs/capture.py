@@ -26,8 +26,7 @@ def capture_run(
     the names of the tables.
     """
     folder = Folder(spark, target)
-    if folder.names("*"):
-        raise FileExistsError(f"a capture needs an empty folder, but {target} is in use")
+    folder.require_empty("a capture")
     reports = decode_reports(pipeline.consumer.metrics.read(spark), "batch_id", "batch_time")
     reports = reports.fillna(UNKNOWN_BATCH, "batch_id")
     tables = {
@@ -70,10 +69,9 @@ def _with_ids(documents: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _shard_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    folders = volume.committed_folders(spark, root)
-    if not folders:
+    files = materialize(volume.list_files(spark, volume.committed_folders(spark, root)))
+    if files.where(is_shard()).isEmpty():
         raise FileNotFoundError(f"there are no committed shards in {root}")
-    files = materialize(volume.list_files(spark, folders))
     shards, lines = volume.read_long_shards(spark, files.where(is_shard()))
     markers = files.where(is_marker()).withColumns(
         {"modified_at": F.current_timestamp(), "readable": F.lit(True)}

@@ -8,22 +8,13 @@ from pyspark.sql import functions as F
 
 from ingestlens import defaults
 from ingestlens.functions.columns import or_zero
+from ingestlens.functions.times import running_clock
 from ingestlens.operators.generator import generate_users
-from ingestlens.operators.reuse import materialize, materialize_and_measure
-from ingestlens.operators.shards import (
-    assign_slots,
-    committed,
-    has_long_shards,
-    inspect_whole_shards,
-    judge_lines,
-    pack_envelopes,
-    pack_whole_shards,
-    readable_lines,
-    split_lines,
-)
+from ingestlens.operators.reuse import materialize_and_measure
+from ingestlens.operators.shards import committed, pack_lines, pack_whole_shards, readable_lines
 from ingestlens.session import side_by_side
 from ingestlens.sources import volume
-from ingestlens.sources.outputs import Log
+from ingestlens.sources.outputs import Log, append_split
 
 
 @dataclass(frozen=True)
@@ -49,6 +40,15 @@ class Outbox:
     def unreadable_shards(self) -> Log:
         return self._log("unreadable_shards", "folder string, file_name string")
 
+    def add(self, packed: DataFrame, key: str) -> None:
+        """Append the envelopes and the rejected lines among the rows of `pack_lines`."""
+        logs = {"envelopes": self.envelopes, "rejected": self.rejected_lines}
+        log = F.when(F.col("reason").isNull(), "envelopes").otherwise("rejected")
+        append_split(packed.withColumn("log", log), logs, f"{self.folder}/_packed", key)
+
+    def report_unreadable(self, shards: DataFrame, key: str) -> None:
+        self.unreadable_shards.append(shards.select("file_id", "folder", "file_name"), key)
+
     def summary(self, spark: SparkSession) -> DataFrame:
         """Per shard with a line: accepted_lines, rejected_lines and the number of envelopes."""
         sent = self.envelopes.read(spark).select("file_id", "record_count")
@@ -74,7 +74,7 @@ def generate_shards(
     shards: int = defaults.SHARDS,
     seed: int = defaults.SEED,
 ) -> DataFrame:
-    """Replace the shards in `folder` with freshly generated users, and read those back."""
+    """Write freshly generated users as shards into the empty `folder`, and read them back."""
     volume.write_shards(generate_users(spark, rows, shards, seed), folder)
     return volume.read_users(spark, folder)
 
@@ -90,22 +90,15 @@ def dispatch(
     """Stamp the records of committed `shards` and append them to the outbox, `size` at a time.
 
     Lines that are no JSON object and shards that cannot be read are reported and skipped. `clock`
-    gives the send time, by default the current one, and may use a shard's modified_at. Calls with
-    the same `key` take effect once.
+    gives the send time and may use a shard's modified_at; by default it is the moment at which each
+    envelope is packed. Calls with the same `key` take effect once.
     """
-    clock = F.current_timestamp() if clock is None else clock
-    unreadable = shards.where(~F.col("readable")).select("file_id", "folder", "file_name")
-    accepted, rejected = split_lines(judge_lines(readable_lines(shards, lines)))
-
-    def send_accepted() -> None:
-        slotted = assign_slots(accepted, size, has_long_shards(lines))
-        outbox.envelopes.append(pack_envelopes(slotted, clock), key)
-
+    clock = running_clock() if clock is None else clock
+    key = key or uuid.uuid4().hex
     side_by_side(
         shards.sparkSession,
-        send_accepted,
-        lambda: outbox.rejected_lines.append(rejected, key),
-        lambda: outbox.unreadable_shards.append(unreadable, key),
+        lambda: outbox.add(pack_lines(readable_lines(shards, lines), size, clock), key),
+        lambda: outbox.report_unreadable(shards.where(~F.col("readable")), key),
     )
 
 
@@ -129,43 +122,25 @@ def dispatch_listed(
     size: int = defaults.ENVELOPE_SIZE,
     clock: Column | None = None,
     key: str | None = None,
-) -> None:
-    """Read the `shards` that were listed on a volume, and `dispatch` them.
+) -> list[str]:
+    """Read the `shards` that were listed on a volume, each once, and `dispatch` them.
 
     Short ones are packed where they are read, so none of their records is shuffled. Long ones are
-    spread over many tasks instead.
+    spread over many tasks instead. Returns the keys of the outbox's new entries.
     """
-    clock = F.current_timestamp() if clock is None else clock
-    key = key or uuid.uuid4().hex
+    clock = running_clock() if clock is None else clock
+    key, keys = key or uuid.uuid4().hex, []
     is_short = F.col("is_short")
     kinds = F.array(F.bool_or(is_short), F.bool_or(~is_short))
     shards, (has_short, has_long) = materialize_and_measure(shards, kinds)
     short, long = shards.where(is_short), shards.where(~is_short)
     if has_short:
-        content = volume.read_short_shards(spark, short)
-        _dispatch_whole(short, content, outbox, size, clock, f"{key}-short")
+        keys.append(f"{key}-short")
+        outbox.add(pack_whole_shards(volume.read_short_shards(spark, short), size, clock), keys[-1])
+        logs = (outbox.envelopes, outbox.rejected_lines)
+        sent, rejected = (log.read(spark, keys[-1]).select("file_id") for log in logs)
+        outbox.report_unreadable(short.join(sent.union(rejected), "file_id", "left_anti"), keys[-1])
     if has_long:
-        opened, lines = volume.read_long_shards(spark, long)
-        dispatch(opened, lines, outbox, size, clock, f"{key}-long")
-
-
-def _dispatch_whole(
-    shards: DataFrame, content: DataFrame, outbox: Outbox, size: int, clock: Column, key: str
-) -> None:
-    spark = content.sparkSession
-
-    def reject_bad_lines() -> DataFrame:
-        inspected = materialize(inspect_whole_shards(content))
-        _, rejected = split_lines(judge_lines(inspected.select("file_id", F.inline("bad_lines"))))
-        outbox.rejected_lines.append(rejected, key)
-        return inspected.where(~F.col("has_records"))
-
-    def send() -> DataFrame:
-        outbox.envelopes.append(pack_whole_shards(content, size, clock), key)
-        return outbox.envelopes.read(spark, key)
-
-    # Judging by what was really written also catches a shard that failed in only one of the reads.
-    all_bad, sent = side_by_side(spark, reject_bad_lines, send)
-    settled = sent.select("file_id").union(all_bad.select("file_id"))
-    unreadable = shards.join(settled, "file_id", "left_anti")
-    outbox.unreadable_shards.append(unreadable.select("file_id", "folder", "file_name"), key)
+        keys.append(f"{key}-long")
+        dispatch(*volume.read_long_shards(spark, long), outbox, size, clock, keys[-1])
+    return keys

@@ -1,80 +1,154 @@
-"""Drills that prove, on recorded traffic, that the consumer survives pauses, stops and crashes."""
+"""Drills that prove, on recorded traffic, that the stages survive pauses, crashes and outages."""
 
-from dataclasses import dataclass, replace
+import threading
+import uuid
+from dataclasses import dataclass, field, replace
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.functions.columns import floor_div, or_zero
+from ingestlens import defaults
+from ingestlens.functions.columns import or_zero
 from ingestlens.functions.times import MINUTE, window_start
 from ingestlens.jobs.gateway import Gateway
-from ingestlens.operators.dashboard import snapshot
-from ingestlens.operators.metrics import published_reports, valid_reports
-from ingestlens.operators.reuse import materialize
+from ingestlens.operators.metrics import valid_reports
+from ingestlens.operators.ordered import Running, position_block, with_running
+from ingestlens.schemas import DOCUMENT
+from ingestlens.sources.outputs import Log
 from ingestlens.sources.stores import file_store
-from ingestlens.sources.topics import FileTopic
+from ingestlens.sources.topics import FileTopic, Topic, segment_size
 from ingestlens.streaming.consumer import Consumer, replay_clock
 
-_CRASH = "the drill crashed the consumer between its two writes"
+_OUTAGE = "the drill has taken the topic down"
 
 
-def pause_drill(requests: DataFrame, folder: str) -> DataFrame:
-    """Replay `requests` through the gateway into a store, pausing the consumer halfway.
+class DrillFailed(RuntimeError):
+    """A drill did not go as it must."""
 
-    Returns the dashboard's totals and lag at the end of each `phase`: `running`, `paused` while
-    the later half arrives, and `resumed`. The lag must be 0 in the first and the last.
-    """
-    spark = requests.sparkSession
-    topic, metrics = FileTopic(f"{folder}/records", segment_rows=0), FileTopic(f"{folder}/metrics")
-    gateway, store = Gateway(topic, folder), file_store(f"{folder}/store")
-    consumer = Consumer(topic, store, metrics, f"{folder}/checkpoint", cap=None)
-    early, late = _halves(requests, "arrived_at")
 
-    def totals_now(phase: str) -> DataFrame:
-        figures = snapshot(gateway.notices.read(spark), published_reports(metrics.read(spark)))
-        totals = figures.select(F.lit(phase).alias("phase"), "total_ingested", "db_count", "lag")
-        return materialize(totals)
+@dataclass
+class _Breaker:
+    """Stands before a topic, and fails every write while it `is_down`."""
 
-    gateway.ingest(early, "early")
-    consumer.catch_up(spark)
-    running = totals_now("running")
-    gateway.ingest(late, "late")
-    paused = totals_now("paused")
-    consumer.catch_up(spark)
-    return running.union(paused).union(totals_now("resumed"))
+    topic: Topic
+    is_down: bool = False
+
+    def publish(self, messages: DataFrame, key: str | None = None) -> bool:
+        if self.is_down:
+            raise ConnectionError(_OUTAGE)
+        return self.topic.publish(messages, key)
 
 
 @dataclass(frozen=True)
-class _CrashingTopic(FileTopic):
-    def publish(self, messages: DataFrame, key: str | None = None) -> bool:
-        raise ConnectionError(_CRASH)
+class _GatedStore(Log):
+    """A store that freezes its writer for as long as someone else holds the `gate`."""
+
+    gate: threading.Lock = field(default_factory=threading.Lock)
+
+    def append(self, rows: DataFrame, key: str | None = None) -> bool:
+        with self.gate:
+            return super().append(rows, key)
 
 
-def recovery_drill(messages: DataFrame, folder: str) -> DataFrame:
+def pause_drill(requests: DataFrame, folder: str, cap: int = defaults.DRILL_CAP) -> DataFrame:
+    """Replay `requests` to a running consumer, and freeze it while the later half arrives.
+
+    Returns the dashboard's totals and lag after every micro-batch, in the `phase` `running` or
+    `resumed`, and once at the end of the phase `paused`, where batch_id is null. The backlog is
+    worked off at most `cap` messages at a time, and the last lag must be 0.
+    """
+    spark = requests.sparkSession
+    topic = FileTopic(f"{folder}/records", segment_rows=segment_size(spark, cap))
+    gateway, metrics = Gateway(topic, folder), FileTopic(f"{folder}/metrics")
+    store = _GatedStore(f"{folder}/store", DOCUMENT)
+    early, late = _stretches(requests, "arrived_at", 2)
+
+    consumer = Consumer(topic, store, metrics, f"{folder}/checkpoint", cap=cap)
+    query = consumer.start(spark, every=timedelta(0))
+    try:
+        gateway.ingest(early, "early")
+        query.processAllAvailable()
+        with store.gate:
+            gateway.ingest(late, "late")
+            frozen_at = _records_in(valid_reports(metrics.read(spark)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    before, total = (_records_in(gateway.notices.read(spark, key)) for key in ("early", None))
+    batches = with_running(
+        valid_reports(metrics.read(spark), "batch_id").select("batch_id", "record_count"),
+        order=["batch_id"],
+        block=position_block("batch_id"),
+        db_count=Running(F.sum, "record_count"),
+    ).withColumn("phase", F.when(F.col("db_count") <= frozen_at, "running").otherwise("resumed"))
+    pause = spark.sql("SELECT 'paused' AS phase, 0 AS record_count, ? AS db_count", [frozen_at])
+    ingested = F.when(F.col("phase") == "running", before).otherwise(total).cast("bigint")
+    return batches.unionByName(pause, allowMissingColumns=True).select(
+        "phase",
+        "batch_id",
+        "record_count",
+        ingested.alias("total_ingested"),
+        "db_count",
+        (ingested - F.col("db_count")).alias("lag"),
+    )
+
+
+def outage_drill(requests: DataFrame, topic: Topic, folder: str) -> DataFrame:
+    """Replay `requests` through a gateway whose `topic` is down for the middle third of the time.
+
+    Returns each request's answer, whether it came `in_outage`, and its notice's `noticed_count`.
+    Fails unless the topic gained exactly the messages that the notices count.
+    """
+    spark, breaker = requests.sparkSession, _Breaker(topic)
+    gateway, answers = Gateway(breaker, folder), []
+    unnoticed = topic.read(spark).count() - _records_in(gateway.notices.read(spark))
+    # The gateway is to learn of the outage from its writes, and not from the recording.
+    thirds = _stretches(requests.withColumn("broker_ok", F.lit(True)), "arrived_at", 3)
+    for third, is_down in zip(thirds, (False, True, False)):
+        breaker.is_down, key = is_down, uuid.uuid4().hex
+        gateway.ingest(third, key)
+        answered = gateway.acknowledgements.read(spark, key)
+        answers.append(answered.withColumn("in_outage", F.lit(is_down)))
+
+    notices = gateway.notices.read(spark)
+    if surplus := topic.read(spark).count() - _records_in(notices) - unnoticed:
+        raise DrillFailed(f"the topic gained {surplus:+} messages beyond those that were noticed")
+    noticed = notices.select("notice_id", "record_count").toDF("request_id", "noticed_count")
+    outcomes = reduce(DataFrame.union, answers).join(noticed, "request_id", "left")
+    return outcomes.select("request_id", "in_outage", "status", "error", "noticed_count")
+
+
+def recovery_drill(messages: DataFrame, folder: str, cap: int = defaults.BATCH_CAP) -> DataFrame:
     """Replay `messages` through a consumer that is stopped once and crashes once, and audit it.
 
     The earlier half of the recording is consumed, and the rest arrives while the consumer is
     stopped. The restarted consumer dies after storing its next micro-batch but before reporting
-    it, and is restarted again. Returns `audit_outputs`.
+    it, and is restarted again. Returns `audit_outputs`, and fails if the crash did not happen.
     """
     spark = messages.sparkSession
-    topic, metrics = FileTopic(f"{folder}/records", segment_rows=0), FileTopic(f"{folder}/metrics")
-    store = file_store(f"{folder}/store")
+    topic = FileTopic(f"{folder}/records", segment_rows=segment_size(spark, cap))
+    store, metrics = file_store(f"{folder}/store"), FileTopic(f"{folder}/metrics")
     checkpoint = f"{folder}/checkpoint"
     consumer = Consumer(
-        topic, store, metrics, checkpoint, replay_clock(), cap=None, report_per_time=True
+        topic, store, metrics, checkpoint, replay_clock(), cap=cap, report_per_time=True
     )
-    early, late = _halves(messages.select("appended_at", "value"), "appended_at")
+    early, late = _stretches(messages.select("appended_at", "value"), "appended_at", 2)
 
     topic.publish(early, "early")
     consumer.catch_up(spark)
     topic.publish(late, "late")
     try:
-        replace(consumer, metrics=_CrashingTopic(metrics.path)).catch_up(spark)
+        replace(consumer, metrics=_Breaker(metrics, is_down=True)).catch_up(spark)
     except StreamingQueryException as failure:
-        if _CRASH not in str(failure):
+        if _OUTAGE not in str(failure):
             raise
+    else:
+        if not late.isEmpty():
+            raise DrillFailed("the consumer never crashed, so its recovery is unproven")
     consumer.catch_up(spark)
     return audit_outputs(store.read(spark), metrics.read(spark))
 
@@ -96,9 +170,14 @@ def audit_outputs(documents: DataFrame, metric_messages: DataFrame) -> DataFrame
     )
 
 
-def _halves(recording: DataFrame, at: str) -> tuple[DataFrame, DataFrame]:
-    """The rows before the middle of the time that a recording spans, and all the others."""
+def _records_in(counted: DataFrame) -> int:
+    return counted.agg(or_zero(F.sum("record_count"))).first()[0]
+
+
+def _stretches(recording: DataFrame, at: str, count: int) -> list[DataFrame]:
+    """Cut the time that a recording spans into equal stretches. The last includes its end."""
     micros = F.unix_micros(at)
-    middle = recording.select(or_zero(floor_div(F.min(micros) + F.max(micros), 2))).first()[0]
-    is_early = F.col(at) < F.timestamp_micros(F.lit(middle))
-    return recording.where(is_early), recording.where(~is_early)
+    first, last = recording.select(or_zero(F.min(micros)), or_zero(F.max(micros))).first()
+    passed = ((micros - first) * count >= (last - first) * n for n in range(1, count))
+    number = sum(is_passed.cast("int") for is_passed in passed)
+    return [recording.where(number == n) for n in range(count)]

@@ -1,5 +1,7 @@
 """The gateway as a job: posted envelopes in; messages, notices and acknowledgements out."""
 
+import logging
+import re
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -10,19 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 from ingestlens import defaults
 from ingestlens.operators.gateway import (
     acknowledge,
+    as_failed,
     ingest_notices,
     open_requests,
     summarize,
     unnest_records,
 )
 from ingestlens.operators.reuse import materialize
-from ingestlens.operators.shards import as_requests
 from ingestlens.schemas import ACKNOWLEDGEMENT, NOTICE
-from ingestlens.session import side_by_side
 from ingestlens.sources.outputs import Log
 from ingestlens.sources.topics import Topic
 from ingestlens.streaming.runner import batch_key, start_stream
 
+_logger = logging.getLogger(__name__)
+
+# How a write ends when the job itself is being stopped. The next start repeats such a write.
+_STOPPED = re.compile(r"Interrupted(IO)?Exception|ClosedByInterrupt|Job \d+ cancelled")
+
 
 @dataclass(frozen=True)
 class Gateway:
@@ -43,17 +49,24 @@ class Gateway:
     def ingest(self, requests: DataFrame, key: str | None = None) -> None:
         """Publish and notice the accepted requests, and only then answer all of them.
 
-        The records flow straight into the topic. A second pass keeps only what the notices and
-        answers need, so no body is cached or shuffled. Calls with the same `key` take effect once.
+        If the topic fails, those requests are answered 500 and get no notice; nothing is retried,
+        and the next call tries the topic anew. Each body is parsed once, before the topic is
+        touched, so that a fault in the input is raised and not taken for an outage. Calls with the
+        same `key` take effect once.
         """
-        opened = open_requests(requests, self.max_bytes)
-        _, summaries = side_by_side(
-            requests.sparkSession,
-            lambda: self.topic.publish(unnest_records(opened).select("value"), key),
-            lambda: materialize(summarize(opened)),
-        )
-        self.notices.append(ingest_notices(summaries), key)
-        self.acknowledgements.append(acknowledge(summaries), key)
+        if key and self.acknowledgements.has(requests.sparkSession, key):
+            return
+        opened = materialize(open_requests(requests, self.max_bytes))
+        try:
+            self.topic.publish(unnest_records(opened).select("value"), key)
+        except Exception as failure:
+            if _STOPPED.search(str(failure)):
+                raise
+            _logger.warning("answering 500, since the topic failed: %s", failure)
+            opened = as_failed(opened)
+        else:
+            self.notices.append(ingest_notices(summarize(opened)), key)
+        self.acknowledgements.append(acknowledge(opened), key)
 
     def ingest_now(self, bodies: DataFrame, key: str | None = None) -> None:
         """Ingest rows of (request_id, body) as requests that arrive at this moment."""
@@ -68,6 +81,8 @@ class Gateway:
         """Ingest a stream of an outbox's envelopes, each once."""
 
         def ingest(batch: DataFrame, batch_id: int) -> None:
-            self.ingest_now(as_requests(batch), batch_key(batch, batch_id))
+            # The number only labels an answer and a notice; nothing is matched or dropped by it.
+            label = F.xxhash64("file_id", "chunk_no", "sent_at").alias("request_id")
+            self.ingest_now(batch.select(label, "body"), batch_key(batch, batch_id))
 
         return start_stream(envelopes, ingest, f"{self.folder}/gateway_checkpoint", every)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
-from ingestlens.functions.times import utc_date
+from ingestlens.functions.times import running_clock, utc_date
 from ingestlens.functions.wire import USER
 from ingestlens.jobs.dispatch import Outbox
 from ingestlens.jobs.gateway import Gateway
@@ -12,14 +12,14 @@ from ingestlens.operators.documents import (
     IDENTITY,
     first_missing,
     has_identity,
-    identify_lines,
+    lost_positions,
     without_copies,
 )
 from ingestlens.operators.gateway import is_accepted, never_published
 from ingestlens.operators.offsets import pending_messages
 from ingestlens.operators.records import decode_messages, stamp_created, storage_view, with_record
-from ingestlens.operators.reuse import materialize
-from ingestlens.operators.shards import assign_slots, has_long_shards, pack_envelopes
+from ingestlens.operators.reuse import join_lookup, materialize
+from ingestlens.operators.shards import assign_slots, pack_envelopes
 from ingestlens.schemas import DOCUMENT, OFFSET
 from ingestlens.session import side_by_side
 from ingestlens.sources.outputs import Log, save_table
@@ -35,13 +35,14 @@ def redeliver_lost(
     """Pack the shard records that the store lacks into new envelopes, with a new send time.
 
     A record that is on several lines is resent once, from the first. Returns the resent lines with
-    their envelope (chunk_no) and their place in it (pos).
+    their envelope (chunk_no) and their place in it (pos). The lost lines are found by identity and
+    position alone, and only their text is then fetched.
     """
-    lost = materialize(first_missing(identify_lines(lines), documents, "file_id", "line_no"))
-    slotted = assign_slots(lost, size, has_long_shards(lost))
-    clock = F.current_timestamp() if clock is None else clock
-    outbox.envelopes.append(pack_envelopes(slotted, clock))
-    return slotted.select("file_id", "line_no", "email", "chunk_no", "pos")
+    slots = assign_slots(materialize(lost_positions(lines, documents)), size)
+    slotted = join_lookup(lines, slots.drop("email"), ["file_id", "line_no"])
+    packed = pack_envelopes(slotted, running_clock() if clock is None else clock)
+    outbox.envelopes.append(packed.drop("line_no", "line", "reason"))
+    return slots.select("file_id", "line_no", "email", "chunk_no", "pos")
 
 
 def retry_failed(requests: DataFrame, gateway: Gateway) -> None:
@@ -56,12 +57,12 @@ def retry_failed(requests: DataFrame, gateway: Gateway) -> None:
 
 
 def compact(documents: DataFrame, target: str) -> DataFrame:
-    """Replace the table `target` with `documents` less their copies, and read it back."""
+    """Save `documents` less their copies as the table `target`, and read it back."""
     return save_table(without_copies(documents), target)
 
 
 def archive(documents: DataFrame, target: str) -> DataFrame:
-    """Replace the table `target` with `documents` in time order, and read it back.
+    """Save `documents` in time order as the table `target`, and read it back.
 
     A consumer leaves small files every few seconds. The archive has a folder per UTC day
     (`stored_on`) and large files that each cover a stretch of time, so readers can skip the rest.
@@ -79,17 +80,19 @@ def merge_topic(
 
     The merged store lies in `folder`, and the first merge starts it from `documents`. Of several
     messages with one identity the oldest is `inserted`. Messages without an identity cannot be
-    merged safely, and are kept unchanged in the table `unidentified` instead.
+    merged safely, and are kept unchanged in the log `unidentified` instead.
     """
     spark = messages.sparkSession
     target = Log(f"{folder}/store", f"{DOCUMENT}, inserted boolean")
     existing = storage_view(documents).withColumn("inserted", F.lit(False))
     identities = with_record(messages, "value", USER, *IDENTITY).select("*", "record.*")
     unidentified = identities.where(~has_identity()).select(messages.columns)
+    aside = Log(f"{folder}/unidentified", messages.schema)
+    if aside.appends(spark):
+        position = ["partition_id", "msg_offset"]
+        unidentified = unidentified.join(aside.read(spark), position, "left_anti")
     side_by_side(
-        spark,
-        lambda: target.append(existing, "start"),
-        lambda: save_table(unidentified, f"{folder}/unidentified"),
+        spark, lambda: target.append(existing, "start"), lambda: aside.append(unidentified)
     )
     records = stamp_created(decode_messages(messages), clock)
     new = first_missing(records, target.read(spark), "appended_at", "partition_id", "msg_offset")

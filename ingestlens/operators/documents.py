@@ -38,6 +38,12 @@ def first_missing(records: DataFrame, documents: DataFrame, *order: str) -> Data
     return firsts.join(known, list(IDENTITY), "left_anti").select(*IDENTITY, "first.*")
 
 
+def lost_positions(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """The email, and the first file_id and line_no, of each record that `documents` lack."""
+    placed = identify_lines(lines).select(*IDENTITY, "file_id", "line_no")
+    return first_missing(placed, documents, "file_id", "line_no").drop("password")
+
+
 def without_copies(documents: DataFrame) -> DataFrame:
     """Keep the earliest of documents that agree in all six user fields, and count its `copies`.
 

@@ -63,6 +63,11 @@ def broker_failed() -> Column:
     return ~F.coalesce("broker_ok", F.lit(False))
 
 
+def as_failed(judged: DataFrame) -> DataFrame:
+    """The same requests after the accepted ones could not be published."""
+    return judged.withColumn("status", F.when(is_accepted(), FAILED).otherwise(F.col("status")))
+
+
 def body_digest() -> Column:
     """Stands for a body wherever bodies are compared, so that none of them is shuffled."""
     return F.unhex(F.sha2("body", 256)).alias("digest")

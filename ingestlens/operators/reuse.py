@@ -59,6 +59,9 @@ def join_lookup(
     are. Beyond that both sides are shuffled, and adaptive execution splits the hot keys.
     """
     lookup, size = materialize_and_measure(lookup, F.count("*"))
-    if size <= broadcast_rows:
-        lookup = F.broadcast(lookup)
-    return rows.join(lookup, list(on), how)
+    return rows.join(broadcast_if_few(lookup, size, broadcast_rows), list(on), how)
+
+
+def broadcast_if_few(lookup: DataFrame, size: int, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcast if its counted `size` allows that."""
+    return F.broadcast(lookup) if size <= most else lookup

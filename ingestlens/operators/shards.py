@@ -4,6 +4,8 @@
 content of those files (file_id, line_no, line).
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,14 @@ from ingestlens.functions.columns import floor_div, let, or_zero
 from ingestlens.functions.strict_json import decode_text, is_blank, parse_value
 from ingestlens.functions.times import wire_timestamp
 from ingestlens.functions.wire import is_record, stamp_sent
-from ingestlens.operators.ordered import BLOCK_ROWS, position_block, row_number, with_running
-from ingestlens.operators.reuse import join_lookup, with_column_once
+from ingestlens.operators.ordered import (
+    BLOCK_ROWS,
+    Running,
+    position_block,
+    row_number,
+    with_running,
+)
+from ingestlens.operators.reuse import broadcast_if_few, materialize_and_measure, with_column_once
 from ingestlens.schemas import SHARD_PREFIX, SUCCESS_MARKER
 
 
@@ -65,25 +73,20 @@ def uncommitted(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def readable_lines(shards: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of the readable `shards`, each with its shard's `modified_at`."""
-    readable = shards.where("readable").select("file_id", "modified_at")
-    return join_lookup(lines, readable, ["file_id"])
+    """The lines of the readable `shards`, each with its shard's `modified_at`.
 
-
-def has_long_shards(lines: DataFrame) -> bool:
-    """Whether some shard has more lines than one task should be given."""
-    return (lines.select(F.max("line_no")).first()[0] or 0) > BLOCK_ROWS
+    The range of their ids goes into the scan, so that a few new shards cost only their own lines.
+    """
+    readable = shards.where("readable").select("file_id", "modified_at")
+    extent = F.struct(F.count("*"), F.min("file_id"), F.max("file_id"))
+    readable, (count, least, greatest) = materialize_and_measure(readable, extent)
+    nearby = lines.where(F.col("file_id").between(least, greatest))
+    return nearby.join(broadcast_if_few(readable, count), "file_id")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add the `reason` to skip a line: blank, not_object or not_json; null for a JSON object."""
-    reason = (
-        F.when(is_record("line"), None)
-        .when(is_blank("line"), "blank")
-        .when(parse_value(decode_text("line")).isNotNull(), "not_object")
-        .otherwise("not_json")
-    )
-    return with_column_once(lines, "reason", reason)
+    return with_column_once(lines, "reason", _reason(F.col("line")))
 
 
 def split_lines(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,71 +97,121 @@ def split_lines(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def assign_slots(
-    records: DataFrame, size: int = defaults.ENVELOPE_SIZE, long_shards: bool = True
+    judged: DataFrame, size: int = defaults.ENVELOPE_SIZE, positions: DataFrame | None = None
 ) -> DataFrame:
     """Give each line its envelope (`chunk_no`) and place (`pos`), from 0 per shard in line order.
 
-    With `long_shards`, each shard is numbered by many tasks. Without, it goes to a single task,
-    and `pack_envelopes` then needs no shuffle of its own.
+    A line with a `reason`, if there is such a column, takes no slot. A short shard goes to a single
+    task, and a long one is numbered by many. Which are long is seen from `positions`, if the lines'
+    file_id and line_no are cheaper to read there.
     """
+    return reduce(DataFrame.unionByName, slotted_routes(judged, size, positions))
+
+
+def slotted_routes(judged: DataFrame, size: int, positions: DataFrame | None) -> list[DataFrame]:
+    """The slotted lines of the short shards and, if there are any, of the long ones."""
     _check_size(size)
-    if long_shards:
-        block = position_block("line_no")
-        numbered = with_running(
-            records, by=["file_id"], order=["line_no"], block=block, record_no=row_number()
+    beyond = (judged if positions is None else positions).where(F.col("line_no") > BLOCK_ROWS)
+    long_ids, count = materialize_and_measure(beyond.select("file_id").distinct(), F.count("*"))
+    long_ids = broadcast_if_few(long_ids, count)
+    takes_slot = _reason_of(judged).isNull().cast("bigint")
+
+    in_line_order = Window.partitionBy("file_id").orderBy("line_no")
+    so_far = in_line_order.rowsBetween(Window.unboundedPreceding, 0)
+    short = judged.join(long_ids, "file_id", "left_anti") if count else judged
+    routes = [short.withColumn("record_no", F.sum(takes_slot).over(so_far))]
+    if count:
+        routes.append(
+            with_running(
+                judged.join(long_ids, "file_id", "left_semi"),
+                by=["file_id"],
+                order=["line_no"],
+                block=position_block("line_no"),
+                sparse=True,
+                record_no=Running(F.sum, takes_slot),
+            )
         )
-    else:
-        in_line_order = Window.partitionBy("file_id").orderBy("line_no")
-        numbered = records.withColumn("record_no", F.row_number().over(in_line_order))
     index = F.col("record_no") - 1
     slots = {"chunk_no": floor_div(index, size), "pos": (index % size).cast("int")}
-    return numbered.withColumns(slots).drop("record_no")
+    return [numbered.withColumns(slots).drop("record_no") for numbered in routes]
+
+
+def pack_lines(lines: DataFrame, size: int, clock: Column) -> DataFrame:
+    """Judge and pack `lines` in one pass, which shuffles those of short shards once.
+
+    Gives a row per envelope, whose `body` is the JSON array of its stamped records, and a row per
+    rejected line, which has a `reason`.
+    """
+    routes = slotted_routes(judge_lines(lines), size, lines)
+    return reduce(DataFrame.union, (pack_envelopes(slotted, clock) for slotted in routes))
 
 
 def pack_envelopes(slotted: DataFrame, clock: Column) -> DataFrame:
-    """One row per envelope of `assign_slots`; `body` is the JSON array of its stamped records."""
+    """The rows of `pack_lines`, for lines that have their slots."""
+    reason = _reason_of(slotted)
+    alone = F.when(reason.isNotNull(), F.col("line_no")).alias("alone")
     lines = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     return _seal(
         slotted.withColumn("sent_at", clock)
-        .groupBy("file_id", "chunk_no")
+        .groupBy("file_id", "chunk_no", alone, reason.alias("reason"))
         .agg(F.min("sent_at").alias("sent_at"), lines.alias("lines"))
     )
 
 
 def pack_whole_shards(shards: DataFrame, size: int, clock: Column) -> DataFrame:
-    """The same envelopes without a shuffle, from rows that each hold all the `lines` of a shard."""
+    """The same rows without a shuffle, from rows that each hold all the `lines` of a shard."""
     _check_size(size)
 
+    def piece(chunk_no: Column, reason: Column, lines: Column) -> Column:
+        return F.struct(chunk_no.alias("chunk_no"), reason.alias("reason"), lines.alias("lines"))
+
     def cut(records: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.array_size(records), F.lit(size))
-        chunks = F.transform(starts, lambda start: F.slice(records, start, size))
-        return F.when(F.array_size(records) > 0, chunks)
+        starts = F.sequence(F.lit(0), F.array_size(records), F.lit(size))
+        return F.transform(
+            F.array_remove(starts, F.array_size(records)),
+            lambda start, n: piece(n, F.lit(None), F.slice(records, start + 1, size)),
+        )
 
-    accepted = F.filter("lines", lambda numbered: is_record(numbered["line"]))
-    chunks = F.posexplode(let(accepted, cut)).alias("chunk_no", "lines")
-    return _seal(shards.select("file_id", clock.alias("sent_at"), chunks))
+    def pieces(reasons: Column) -> Column:
+        accepted = F.filter("lines", lambda _, i: reasons[i].isNull())
+        rejected = F.zip_with(
+            F.filter("lines", lambda _, i: reasons[i].isNotNull()),
+            F.array_compact(reasons),
+            lambda line, reason: piece(F.lit(None), reason, F.array(line)),
+        )
+        return F.concat(let(accepted, cut), rejected)
 
-
-def inspect_whole_shards(shards: DataFrame) -> DataFrame:
-    """Per shard, the `bad_lines` that `pack_whole_shards` skips, and whether it `has_records`."""
-    bad_lines = F.filter("lines", lambda numbered: ~is_record(numbered["line"]))
-    has_records = F.array_size("bad_lines") < F.array_size("lines")
-    return shards.withColumn("bad_lines", bad_lines).select(
-        "file_id", "bad_lines", has_records.alias("has_records")
-    )
+    cut_up = F.inline(let(F.transform("lines.line", _reason), pieces))
+    return _seal(shards.select("file_id", "modified_at", cut_up).withColumn("sent_at", clock))
 
 
 def as_requests(envelopes: DataFrame) -> DataFrame:
-    """Envelopes as (request_id, body). The id is the same whenever an envelope is sent again."""
-    return envelopes.select(
-        F.xxhash64("file_id", "chunk_no", "sent_at").alias("request_id"), "body"
+    """Add a `request_id` that is safe in a header, and that no other envelope of the outbox has."""
+    shard = F.url_encode(F.col("file_id").cast("string"))
+    return envelopes.withColumn("request_id", F.concat_ws(":", shard, "chunk_no"))
+
+
+def _reason(line: Column) -> Column:
+    return (
+        F.when(is_record(line), None)
+        .when(is_blank(line), "blank")
+        .when(parse_value(decode_text(line)).isNotNull(), "not_object")
+        .otherwise("not_json")
     )
 
 
+def _reason_of(lines: DataFrame) -> Column:
+    return F.col("reason") if "reason" in lines.columns else F.lit(None).cast("string")
+
+
 def _seal(chunks: DataFrame) -> DataFrame:
-    """Make an envelope of each row's ordered `lines`, stamped with its instant `sent_at`."""
-    line_numbers = F.col("lines.line_no")
+    """Make an envelope of each row's ordered `lines`, stamped with its instant `sent_at`.
+
+    A row with a `reason` holds one rejected line instead.
+    """
+    line_numbers, is_rejected = F.col("lines.line_no"), F.col("reason").isNotNull()
     records = F.transform("lines.line", lambda line: stamp_sent(line, "sent_at"))
+    body = F.concat(F.lit("["), F.array_join(records, ","), F.lit("]"))
     return chunks.withColumn("sent_at", wire_timestamp("sent_at")).select(
         "file_id",
         F.col("chunk_no").cast("bigint"),
@@ -166,7 +219,9 @@ def _seal(chunks: DataFrame) -> DataFrame:
         F.array_min(line_numbers).alias("first_line_no"),
         F.array_max(line_numbers).alias("last_line_no"),
         "sent_at",
-        F.concat(F.lit("["), F.array_join(records, ","), F.lit("]")).alias("body"),
+        F.when(~is_rejected, body).alias("body"),
+        *(F.when(is_rejected, F.col("lines")[0][name]).alias(name) for name in ("line_no", "line")),
+        "reason",
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ingestlens.analytics import regressions, traffic
 from ingestlens.functions.strict_json import kind_of_text
 from ingestlens.functions.wire import TRACED_USER
+from ingestlens.jobs.drills import outage_drill
 from ingestlens.jobs.gateway import Gateway
 from ingestlens.jobs.repairs import retry_failed
 from ingestlens.operators.gateway import ingest_notices, open_requests, summarize, unnest_records
@@ -29,6 +30,17 @@ def gateway_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return gateway.acknowledgements.read(spark)
 
 
+def gateway_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the topic down under a working gateway for a third of the time, and bring it back.
+
+    The gateway learns of the outage only from its failing writes. It must answer 500 meanwhile, and
+    publish again afterwards. Each row is a request, with its answer and the records that its notice
+    counted; the run fails unless the topic holds exactly those.
+    """
+    folder = work_folder(spark, "outage")
+    return outage_drill(_requests(spark, data_dir), FileTopic(f"{folder}/records"), folder)
+
+
 def publish_request_records(
     spark: SparkSession, data_dir: str, partitions: int | None = None
 ) -> DataFrame:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens import defaults
 from ingestlens.jobs.dispatch import Outbox, dispatch
 from ingestlens.operators.metrics import first_reports, valid_reports
 from ingestlens.operators.shards import committed, readable_lines
 from ingestlens.session import prepare, work_folder
 from ingestlens.sources.tables import read_table, stream_table, table_glob
-from ingestlens.sources.topics import FileTopic, MessageSource, RecordedTopic, segment_size
+from ingestlens.sources.topics import MessageSource, RecordedTopic
 
 
 def read_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,28 +45,7 @@ def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_reports(read_reports(spark, data_dir))
 
 
-def replay_topic(spark: SparkSession, data_dir: str) -> tuple[MessageSource, int]:
-    """The record topic as a source for a consumer, and the `replay_cap` that it can keep to.
-
-    A stream admits whole files. The topic is read where it lies, unless one of its files exceeds
-    the cap; then it is first cut into smaller ones.
-    """
-    recorded, rows = RecordedTopic.measure(prepare(spark), table_glob(data_dir, "user_messages"))
-    cap = replay_cap(rows)
-    if recorded.segment_rows <= cap:
-        return recorded, cap
-    topic = FileTopic(work_folder(spark, "records"), segment_rows=segment_size(spark, cap))
-    messages = read_table(spark, data_dir, "user_messages")
-    topic.publish(messages.select("appended_at", "value"))
-    return topic, cap
-
-
-def proportional_cap(rows: int) -> int:
-    """The cap that takes `rows` in as many micro-batches as the default cap takes a default run."""
-    batches = defaults.ROWS // defaults.BATCH_CAP
-    return max(1, (rows + batches - 1) // batches)
-
-
-def replay_cap(rows: int) -> int:
-    """The default cap, raised in proportion for a capture that is larger than a default run."""
-    return max(defaults.BATCH_CAP, proportional_cap(rows))
+def replay_topic(spark: SparkSession, data_dir: str, cap: int) -> MessageSource:
+    """The record topic as a source for a stream of at most `cap` messages at a time."""
+    files = table_glob(data_dir, "user_messages")
+    return RecordedTopic.fitted(prepare(spark), files, cap, work_folder(spark, "records"))

@@ -7,9 +7,10 @@ from ingestlens.jobs.dispatch import Outbox, dispatch, generate_shards
 from ingestlens.operators.shards import dispatch_order, judge_lines, split_lines, uncommitted
 from ingestlens.plans.inputs import read_shard_lines, replay_dispatch
 from ingestlens.session import work_folder
-from ingestlens.sources.delivery import deliver, recorded_gateway
+from ingestlens.sources.delivery import deliver, recorded_gateway, unreliable_service
 from ingestlens.sources.outputs import save_table
 from ingestlens.sources.tables import read_table, stream_table
+from ingestlens.streaming.courier import Courier
 from ingestlens.streaming.dispatcher import start_dispatcher
 
 
@@ -53,8 +54,7 @@ def envelope_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     One row each for 100, 500, 2,000 and 10,000 records: the requests needed, how many of them are
     full, their mean size, and the bytes of the largest, to hold against the gateway's limit.
     """
-    accepted, _ = split_lines(judge_lines(read_shard_lines(spark, data_dir)))
-    return envelope_sweep(accepted)
+    return envelope_sweep(read_shard_lines(spark, data_dir))
 
 
 def quarantine_shard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +107,18 @@ def deliver_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "body", "broker_ok"
     )
     return deliver(envelopes, recorded_gateway, work_folder(spark, "outcomes"))
+
+
+def deliver_shards_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post shards to a stand-in service as they and their markers appear, and log each outcome.
+
+    A dry run of continuous delivery: the stand-in refuses or drops some envelopes, and the stream
+    carries on past them. Each row is an envelope with its first line, its records, the HTTP status
+    if there was an answer, and the moment at which it was stamped and sent.
+    """
+    courier = Courier(Outbox(work_folder(spark, "outbox"), id_type="bigint"), unreliable_service)
+    files = stream_table(spark, data_dir, "shard_files")
+    courier.start(files, read_table(spark, data_dir, "shard_lines")).awaitTermination()
+    return courier.outcomes.read(spark).select(
+        "file_id", "chunk_no", "first_line_no", "record_count", "status", "sent_at"
+    )

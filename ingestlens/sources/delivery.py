@@ -6,26 +6,23 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
 from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ingestlens import defaults
 from ingestlens.session import prepare
 from ingestlens.sources.outputs import Log
 
-OUTCOME = "request_id bigint, sent_bytes bigint, status int, error string"
-
 # Sends one envelope, given as a mapping of its columns, and returns the HTTP status or raises.
 Transport = Callable[[Mapping[str, Any]], int]
 
-_OUTCOME_ARROW = pa.schema(
-    {"request_id": pa.int64(), "sent_bytes": pa.int64(), "status": pa.int32(), "error": pa.string()}
-)
+ANSWER = "sent_bytes bigint, status int, error string"
 
 
 def deliver(
@@ -34,29 +31,47 @@ def deliver(
     outcomes_path: str,
     concurrency: int = defaults.CONCURRENCY,
 ) -> DataFrame:
-    """Hand every envelope (request_id, body) to `transport`, and return the log of all outcomes.
+    """`post` every envelope (request_id, body) unchanged, and return the log of all outcomes.
 
-    Each task is one sender with at most `concurrency` requests in flight. A failure is recorded,
-    not retried; a later call with the same log skips the envelopes that were accepted. Reading the
-    result sends nothing, but Spark does repeat the task of a lost executor, so a service that must
-    not see an envelope twice should check its request_id.
+    A later call with the same log skips the envelopes that were accepted, and so retries the rest.
+    Reading the result sends nothing.
     """
-
-    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(concurrency) as pool:
-            for batch in batches:
-                outcomes = pool.map(partial(_send, transport), batch.to_pylist())
-                yield pa.RecordBatch.from_pylist(list(outcomes), _OUTCOME_ARROW)
-
-    spark, log = prepare(envelopes.sparkSession), Log(outcomes_path, OUTCOME)
+    spark, id_type = envelopes.sparkSession, dict(envelopes.dtypes)["request_id"]
+    log = Log(outcomes_path, f"request_id {id_type}, {ANSWER}")
     unsent = envelopes.where(F.col("body").isNotNull())
     if log.appends(spark):
         accepted = log.read(spark).where(F.col("status") == HTTPStatus.OK.value)
         unsent = unsent.join(accepted, "request_id", "left_anti")
-    log.append(unsent.mapInArrow(send_all, OUTCOME))
+    log.append(post(unsent, transport, log.schema, concurrency))
     return log.read(spark)
 
 
+def post(
+    envelopes: DataFrame,
+    transport: Transport,
+    outcome: str,
+    concurrency: int = defaults.CONCURRENCY,
+    finish: Callable[[dict], dict] = dict,
+) -> DataFrame:
+    """Hand each envelope to `transport`, right after `finish` has had a last go at it.
+
+    The result has the schema `outcome`: any of the envelopes' columns, and the `ANSWER`. It must be
+    written exactly once. Each task is one sender with at most `concurrency` requests in flight, and
+    records a failure instead of retrying. Spark does repeat the task of a lost executor, so a
+    service that must not see an envelope twice should check its request_id.
+    """
+    prepare(envelopes.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(outcome))
+
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(concurrency) as pool:
+            for batch in batches:
+                outcomes = pool.map(lambda row: _send(transport, finish(row)), batch.to_pylist())
+                yield pa.RecordBatch.from_pylist(list(outcomes), schema)
+
+    return envelopes.mapInArrow(send_all, outcome)
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Posts each body as JSON to `url`, with its request_id in the `Idempotency-Key` header."""
@@ -87,12 +102,22 @@ def recorded_gateway(envelope: Mapping[str, Any]) -> int:
     return HTTPStatus.OK if _is_json_array(envelope["body"]) else HTTPStatus.BAD_REQUEST
 
 
+def unreliable_service(envelope: Mapping[str, Any]) -> int:
+    """A transport for dry runs on captured shards, which refuses or drops about two in nine."""
+    number = envelope["file_id"] + envelope["chunk_no"]
+    if number % 8 == 0:
+        return HTTPStatus.INTERNAL_SERVER_ERROR
+    if number % 9 == 0:
+        raise ConnectionError("connection lost")
+    return HTTPStatus.OK
+
+
 def _send(transport: Transport, envelope: Mapping[str, Any]) -> dict[str, Any]:
-    outcome = {"request_id": envelope["request_id"], "sent_bytes": len(envelope["body"].encode())}
+    outcome = {**envelope, "body": None, "sent_bytes": len(envelope["body"].encode())}
     try:
         status = int(transport(envelope))
     except Exception as failure:
-        return {**outcome, "error": f"Request failed: {failure}"}
+        return {**outcome, "status": None, "error": f"Request failed: {failure}"}
     error = None if status == HTTPStatus.OK else f"HTTP Error: {status}"
     return {**outcome, "status": status, "error": error}
 

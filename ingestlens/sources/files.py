@@ -2,6 +2,7 @@
 
 import logging
 import re
+import time
 import uuid
 from collections.abc import Callable
 
@@ -70,6 +71,28 @@ class Folder:
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         return sorted(status.getPath().getName() for status in found or ())
 
+    def full_path(self) -> str:
+        """Its path with scheme and host, as Spark's readers report it."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def subfolders(self) -> dict[str, int]:
+        """Each subfolder's full path, hidden ones too, and when it last changed in epoch millis."""
+        entries = self._fs.listStatus(self._hadoop_path(self.path))
+        folders = (status for status in entries if status.isDirectory())
+        return {status.getPath().toString(): status.getModificationTime() for status in folders}
+
+    def date_by_path(self, pattern: str) -> None:
+        """Give the files that match a glob rising times, so that a stream takes them in order."""
+        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
+        paths = sorted((status.getPath() for status in found or ()), key=str)
+        for millis, path in enumerate(paths, time.time_ns() // 1_000_000 - len(paths)):
+            self._fs.setTimes(path, millis, -1)
+
+    def require_empty(self, purpose: str) -> None:
+        """Refuse a folder that is in use. Replacing its content would mean deleting it."""
+        if self.names("*"):
+            raise FileExistsError(f"{purpose} needs an empty folder, but {self.path} is in use")
+
     def size(self) -> int:
         """The bytes in all its files, at any depth; 0 if it is missing."""
         return self.size_of("") if self.exists() else 0

@@ -1,13 +1,14 @@
-"""Parquet tables that jobs write. Every write is atomic, can be repeated, and deletes nothing."""
+"""Parquet tables that jobs write. Every write can be repeated, and none deletes anything."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ingestlens.schemas import SUCCESS_MARKER
 from ingestlens.sources.files import Folder, escape_glob, stream_parquet
 
 Schema = StructType | str
@@ -18,10 +19,12 @@ _CHANGES = "changes="
 # Columns whose values hardly repeat. Trying a dictionary on them nearly doubles the time to write.
 _VARIED_COLUMNS = ("name", "email", "password", "line", "body", "value")
 
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _PARQUET = {
     **{f"parquet.enable.dictionary#{name}": "false" for name in _VARIED_COLUMNS},
     # Renaming the finished folder is what commits it.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    MARK_SUCCESS: "false",
 }
 
 
@@ -33,26 +36,6 @@ def parquet_writer(rows: DataFrame, rows_per_file: int = 0) -> DataFrameWriter:
     return writer.options(maxRecordsPerFile=rows_per_file, **_PARQUET)
 
 
-def version_name(number: int) -> str:
-    """The subfolder that holds one version of a replaceable output."""
-    return f"{_FULL}{number}"
-
-
-def is_version(name: str) -> bool:
-    """Whether a subfolder has a `version_name`."""
-    return name.startswith(_FULL) and name.removeprefix(_FULL).isdecimal()
-
-
-def versions(folder: Folder, prefix: str = _FULL) -> list[int]:
-    """The versions in a folder, oldest first."""
-    return sorted(int(name.removeprefix(prefix)) for name in folder.names(f"{prefix}[0-9]*"))
-
-
-def next_version(folder: Folder) -> int:
-    """The number under which to write what replaces a folder's content."""
-    return max([*versions(folder), *versions(folder, _CHANGES)], default=-1) + 1
-
-
 @dataclass(frozen=True)
 class Log:
     """An append-only table, with a subfolder per append."""
@@ -67,6 +50,10 @@ class Log:
         entry = f"entry={key or uuid.uuid4().hex}"
         return Folder(rows.sparkSession, self.path).write_once(entry, writer.save)
 
+    def has(self, spark: SparkSession, key: str) -> bool:
+        """Whether an append under `key` has finished."""
+        return Folder(spark, self.path).has(f"entry={key}")
+
     def appends(self, spark: SparkSession) -> int:
         """How many appends have finished."""
         return len(Folder(spark, self.path).names("entry=*"))
@@ -84,9 +71,25 @@ class Log:
         return stream_parquet(spark, glob, self.schema, files_per_batch, recursiveFileLookup=True)
 
 
+def append_split(rows: DataFrame, logs: Mapping[str, Log], staging: str, key: str) -> None:
+    """Append each row to the log that its column `log` names, computing `rows` only once.
+
+    A call that was cut short is completed by the next one with the same `key`.
+    """
+    spark, entry = rows.sparkSession, f"entry={key}"
+    lacking = {name: log for name, log in logs.items() if not log.has(spark, key)}
+    if lacking:
+        Folder(spark, staging).write_once(entry, parquet_writer(rows).partitionBy("log").save)
+    for name, log in lacking.items():
+        share, target = Folder(spark, f"{staging}/{entry}/log={name}"), Folder(spark, log.path)
+        share.create()
+        target.create()
+        target.move_in(share.path, entry)
+
+
 @dataclass(frozen=True)
 class CurrentTable:
-    """A table that is replaced as a whole or, if it has a non-null `key`, updated by row.
+    """A stream's table, replaced as a whole or, if it has a non-null `key`, updated by row.
 
     Each write adds a numbered subfolder, and writing a number again has no effect. An update costs
     only its own rows: readers lay the updates over the last full version. Every `fold_after`
@@ -97,16 +100,18 @@ class CurrentTable:
     path: str
     schema: Schema
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
     fold_after: int = 32
     fold_share: float = 0.25
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> bool:
+    @property
+    def checkpoint(self) -> str:
+        """Where the stream keeps its progress. It lies inside, so the two stay in step."""
+        return f"{self.path}/_checkpoint"
+
+    def replace(self, rows: DataFrame, version: int) -> bool:
         """Make `rows` the table's content; tell whether this version was new."""
         folder = Folder(rows.sparkSession, self.path)
-        version = next_version(folder) if version is None else version
-        writer = parquet_writer(rows).partitionBy(*self.partition_by)
-        return folder.write_once(version_name(version), writer.save)
+        return folder.write_once(f"{_FULL}{version}", parquet_writer(rows).save)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Insert `rows`, one per key, over any with the same key; tell if this version was new."""
@@ -120,6 +125,7 @@ class CurrentTable:
 
     def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
         """The table's content, now or as of a `version`; empty before the first write."""
+        version = self._newest(spark) if version is None else version
         full, changes = _layers(Folder(spark, self.path), version)
         if len(full + changes) <= 1:
             return self._scan(spark, full + changes)
@@ -134,6 +140,12 @@ class CurrentTable:
         untouched = base.join(latest, list(self.key), "left_anti")
         return latest.select("latest.*").unionByName(untouched)
 
+    def _newest(self, spark: SparkSession) -> int:
+        """Spark keeps only a stream's latest commits, so they are quick to list at any age."""
+        names = Folder(spark, f"{self.checkpoint}/commits").names("[0-9]*")
+        names = names or Folder(spark, self.path).names("*=[0-9]*")
+        return max((int(name.rpartition("=")[2]) for name in names), default=-1)
+
     def _scan(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         if not names:
             return spark.createDataFrame([], self.schema).limit(0)
@@ -143,20 +155,33 @@ class CurrentTable:
         return [escape_glob(f"{self.path}/{name}") for name in names]
 
 
-def _layers(folder: Folder, version: int | None) -> tuple[list[str], list[str]]:
-    """The names of the last full version, if there is one, and of the updates after it."""
-    if version is not None and folder.has(version_name(version)):
-        return [version_name(version)], []
-    full, changes = (
-        [number for number in versions(folder, prefix) if version is None or number <= version]
-        for prefix in (_FULL, _CHANGES)
-    )
-    later = [f"{_CHANGES}{number}" for number in changes if number > max(full, default=-1)]
-    return [*map(version_name, full[-1:])], later
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as a plain Parquet table with a success marker, and read it back.
 
+    A finished table with the same rows is left as it is, so a job can be run again. Any other
+    content is refused, the input of `rows` included.
+    """
+    folder, reader = Folder(rows.sparkSession, path), rows.sparkSession.read.schema(rows.schema)
+    is_finished = folder.has(SUCCESS_MARKER)
+    if not (is_finished and _checksum(reader.parquet(escape_glob(path))) == _checksum(rows)):
+        folder.require_empty("a table with other rows")
+        writer = parquet_writer(rows).option(MARK_SUCCESS, "true").partitionBy(*partition_by)
+        writer.save(path, mode="append")
+    return reader.parquet(escape_glob(path))
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path` with `rows`, and read it back."""
-    table = CurrentTable(path, rows.schema, partition_by=partition_by)
-    table.replace(rows)
-    return table.read(rows.sparkSession)
+
+def _checksum(rows: DataFrame) -> tuple:
+    columns = sorted(rows.columns)
+    hashed = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
+    return tuple(rows.agg(F.count("*"), F.sum(hashed)).first())
+
+
+def _layers(folder: Folder, version: int) -> tuple[list[str], list[str]]:
+    """The names of the last full version, if there is one, and of the updates after it."""
+    changes = []
+    for number in range(version, -1, -1):
+        if folder.has(f"{_FULL}{number}"):
+            return [f"{_FULL}{number}"], changes
+        if folder.has(f"{_CHANGES}{number}"):
+            changes.append(f"{_CHANGES}{number}")
+    return [], changes

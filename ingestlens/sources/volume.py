@@ -1,78 +1,99 @@
 """A shared volume of JSON-lines shards, read into the same shapes as its captured tables.
 
-Here a file's `file_id` is its path. A shard `is_short` if one task can hold all of it in memory.
+Here a file's `file_id` is its path. A shard `is_short` if one task can hold all of it in memory,
+which decides how it is read but not what comes of it. Either way, a shard is readable if it still
+has its listed size and Spark reads it to the end without an error.
 """
 
-from collections.abc import Sequence
+import logging
+import re
+import time
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ingestlens.functions.columns import let, or_zero
+from ingestlens.functions.columns import let
 from ingestlens.operators.ordered import number_in_place
 from ingestlens.operators.reuse import join_lookup, materialize
 from ingestlens.schemas import GENERATED_USER, SHARD_PREFIX, SUCCESS_MARKER
 from ingestlens.session import task_memory
 from ingestlens.sources.files import Folder, escape_glob
-from ingestlens.sources.outputs import is_version, next_version, version_name, versions
+from ingestlens.sources.outputs import MARK_SUCCESS
+
+_logger = logging.getLogger(__name__)
 
 FILES = (
     "file_id string, folder string, file_name string, modified_at timestamp, bytes bigint, "
     "is_short boolean"
 )
 
+_AS_LISTED = ["file_id", "bytes"]
 _SHARDS_ONLY = {"pathGlobFilter": f"{SHARD_PREFIX}*", "recursiveFileLookup": "true"}
 
 # Spark unpacks files with these endings, whose text may be this many times their size.
 _COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _COMPRESSION = 16
 
+# How Spark names the file that made a job fail.
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.\s")
+# A file that fails costs the work done on the others in its job, so jobs are kept this small.
+_FILES_PER_CORE = 8
 
-def write_shards(users: DataFrame, path: str) -> str:
-    """Write one JSON-lines shard per partition, replacing the shards that `path` stood for.
-
-    The shards and their success marker appear together, as a new version inside `path`. Readers
-    see only the newest version, and a run that fails leaves the previous one whole. Returns the
-    new version's folder.
-    """
-    folder = Folder(users.sparkSession, path)
-    name = version_name(next_version(folder))
-    writer = users.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    folder.write_once(name, writer.json)
-    return f"{folder.path}/{name}"
+# File times are coarse and clocks differ, so a folder this young may change and keep its time.
+_SETTLING_MILLIS = 60_000
+_LISTING_THREADS = 16
 
 
-def current_folder(spark: SparkSession, path: str) -> str:
-    """The newest version that `write_shards` left in `path`, or else `path` itself."""
-    folder = Folder(spark, path)
-    written = versions(folder)
-    return f"{folder.path}/{version_name(written[-1])}" if written else folder.path
+def write_shards(users: DataFrame, path: str) -> None:
+    """Write a JSON-lines shard per partition into an empty folder, and then the success marker."""
+    Folder(users.sparkSession, path).require_empty("a set of shards")
+    users.write.option(MARK_SUCCESS, "true").json(path, mode="append")
 
 
 def read_users(spark: SparkSession, path: str) -> DataFrame:
     """The generated users in `path`, read with their declared schema."""
-    return spark.read.schema(GENERATED_USER).json(escape_glob(current_folder(spark, path)))
+    return spark.read.schema(GENERATED_USER).json(escape_glob(path))
 
 
 def committed_folders(spark: SparkSession, root: str) -> list[str]:
-    """The folders, `root` or at any depth below it, that hold shards and a success marker.
+    """The folders, `root` or at any depth below it and of any name, that hold a success marker."""
+    return changed_folders(spark, root, {})[0]
 
-    Versions that `write_shards` has since replaced are left out.
-    """
-    if not Folder(spark, root).exists():
-        return []
-    # Spark's readers hide names that start with an underscore, so markers are looked up by name.
-    return [
-        folder
-        for folder in folders_of(_list_shards(spark, [root]))
-        if Folder(spark, folder).has(SUCCESS_MARKER) and not _is_replaced(spark, folder)
-    ]
 
+def changed_folders(
+    spark: SparkSession, root: str, settled: Mapping[str, int]
+) -> tuple[list[str], dict[str, int]]:
+    """The `committed_folders` that may have changed since the call that returned `settled`.
+
+    Also returns the `settled` for the next call: the times of the folders without subfolders. While
+    such a folder keeps its time it has gained no file, and is not looked into. Spark's own listing
+    would not do here, since it hides markers and any folder whose name starts like one.
+    """
 
-def folders_of(files: DataFrame) -> list[str]:
-    """The folders in which `files` lie: a path per load run, as Spark's readers need them."""
-    return sorted(row.folder for row in files.select("folder").distinct().collect())
+    def look_into(path: str) -> tuple[bool, dict[str, int]]:
+        folder = Folder(spark, path)
+        return folder.has(SUCCESS_MARKER), folder.subfolders()
+
+    top, long_ago = Folder(spark, root), time.time() * 1000 - _SETTLING_MILLIS
+    level = {top.full_path(): 0} if top.exists() else {}
+    marked, leaves = [], {}
+    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+        while level:
+            leaves |= dict(level.items() & settled.items())
+            changed, below = [path for path in level if path not in leaves], {}
+            for path, (has_marker, subfolders) in zip(changed, pool.map(look_into, changed)):
+                below |= subfolders
+                if has_marker:
+                    marked.append(path)
+                if not subfolders and 0 < level[path] < long_ago:
+                    leaves[path] = level[path]
+            level = below
+    return sorted(marked), leaves
 
 
 def list_files(spark: SparkSession, folders: Sequence[str], limit: int | None = None) -> DataFrame:
@@ -88,6 +109,7 @@ def list_files(spark: SparkSession, folders: Sequence[str], limit: int | None =
     )
     is_short = _text_bytes() <= (short_limit(spark) if limit is None else limit)
     shards = _list_shards(spark, folders).withColumn("is_short", is_short)
+    shards = shards.where(F.col("folder").isin(list(folders)))
     return shards.unionByName(markers, allowMissingColumns=True)
 
 
@@ -105,8 +127,10 @@ def read_short_shards(spark: SparkSession, shards: DataFrame) -> DataFrame:
     def numbered(line: Column, index: Column) -> Column:
         return F.struct((index + 1).cast("bigint").alias("line_no"), line.alias("line"))
 
-    texts = _scan(spark, shards, wholetext=True)
-    listed = join_lookup(texts, shards.select("file_id", "modified_at"), ["file_id"])
+    folders, largest = zip(*shards.groupBy("folder").agg(F.max(_text_bytes())).collect())
+    # A file is a single row here, so one that fails at any point gives no row at all.
+    texts = _scan(spark, folders, wholetext=True).where(_text_bytes() <= max(largest))
+    listed = join_lookup(texts, shards.select("file_id", "bytes", "modified_at"), _AS_LISTED)
     lines = F.transform(_split_lines(F.col("value")), numbered)
     return listed.select("file_id", "modified_at", lines.alias("lines"))
 
@@ -114,19 +138,36 @@ def read_short_shards(spark: SparkSession, shards: DataFrame) -> DataFrame:
 def read_long_shards(spark: SparkSession, shards: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Read one or more listed `shards`, each with as many tasks as it needs.
 
-    Returns the shards, with `readable` false where the lines fall short of the listed bytes, and
-    the lines (file_id, line_no, line).
+    Returns the shards with the column `readable`, and the lines (file_id, line_no, line).
     """
-    scanned = _scan(spark, shards, wholetext=False).select(
-        "file_id", F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line")
-    )
-    # This reads each file exactly once, which matters: one that fails now may not fail later.
-    lines = number_in_place(scanned, "line_no", ["file_id"], "split")
-    # A line break takes two bytes at most, and a byte order mark three.
-    read = lines.groupBy("file_id").agg((F.sum(F.octet_length("line") + 2) + 3).alias("most_bytes"))
-    is_whole = or_zero("most_bytes") >= F.col("bytes")
-    checked = shards.join(read, "file_id", "left").withColumn("readable", is_whole)
-    return materialize(checked.drop("most_bytes")), lines.select("file_id", "line_no", "line")
+    paths = sorted(shards.select("file_id").toArrow()[0].to_pylist())
+    step = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    groups = (_read_lines(spark, paths[at : at + step]) for at in range(0, len(paths), step))
+    lines = reduce(DataFrame.union, groups)
+    read = lines.select(*_AS_LISTED, F.lit(True).alias("readable")).distinct()
+    checked = shards.join(read, _AS_LISTED, "left").fillna(False, "readable")
+    return materialize(checked), lines.select("file_id", "line_no", "line")
+
+
+def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The numbered lines of those files that can be read to their end.
+
+    Spark could skip the rest of a file that fails, but would not tell which. So the error is left
+    to surface, after Spark's own retries, and the job is run again without the file that it names.
+    """
+    folders = sorted({path.rpartition("/")[0] for path in paths})
+    while True:
+        scanned = _scan(spark, folders, wholetext=False).where(F.col("file_id").isin(paths))
+        lines = scanned.select(*_AS_LISTED, "split", F.col("value").alias("line"))
+        try:
+            return number_in_place(lines, "line_no", ["file_id"], "split")
+        except Exception as failure:
+            named = _FAILED_FILE.search(str(failure))
+            broken = named and Folder(spark, unquote(named[1])).full_path()
+            if broken not in paths:
+                raise
+            _logger.warning("skipping %s, which cannot be read", broken)
+            paths.remove(broken)
 
 
 def _list_shards(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
@@ -141,19 +182,21 @@ def _list_shards(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, shards: DataFrame, wholetext: bool) -> DataFrame:
-    """The text of `shards`, and of others of a like size beside them, less those that fail."""
-    extents = shards.groupBy("folder").agg(F.min(_text_bytes()), F.max(_text_bytes()))
-    folders, least, most = zip(*extents.collect())
-    reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, **_SHARDS_ONLY)
-    texts = reader.text([*map(escape_glob, folders)], wholetext=wholetext)
-    size = _text_bytes("_metadata.file_name", "_metadata.file_size")
-    return texts.where(size.between(min(least), max(most))).withColumn("file_id", _file_path())
+def _scan(spark: SparkSession, folders: Sequence[str], wholetext: bool) -> DataFrame:
+    """The text of the shards in and below `folders`. Files that a filter rules out stay closed."""
+    reader = spark.read.options(ignoreCorruptFiles=wholetext, ignoreMissingFiles=wholetext)
+    return reader.text([*map(escape_glob, folders)], wholetext, **_SHARDS_ONLY).select(
+        _file_path().alias("file_id"),
+        "_metadata.file_name",
+        F.col("_metadata.file_size").alias("bytes"),
+        F.col("_metadata.file_block_start").alias("split"),
+        "value",
+    )
 
 
-def _text_bytes(name: str = "file_name", size: str = "bytes") -> Column:
+def _text_bytes() -> Column:
     """The most text that a file is expected to hold, judging by its name and size."""
-    return F.col(size) * F.when(F.col(name).rlike(_COMPRESSED), _COMPRESSION).otherwise(1)
+    return F.col("bytes") * F.when(F.col("file_name").rlike(_COMPRESSED), _COMPRESSION).otherwise(1)
 
 
 def _split_lines(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Streams that keep the dashboard's tables current.
 
-None has a watermark by default, because a late row must still count. Their state is a row per
-window at most, so it grows with time and not with traffic.
+None has a watermark, because a late row must still count. Their state is a row per window at most,
+so it grows with time and not with traffic.
 """
 
 from dataclasses import dataclass
@@ -92,7 +92,7 @@ class LiveFeed:
 
     def start(self, notices: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         samples = notice_samples(notices, self.tick)
-        return start_stream(samples, self._refresh, f"{self.folder}/_checkpoint", every)
+        return start_stream(samples, self._refresh, self._table().checkpoint, every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         shown = self._table().read(spark).where(F.col("line_no") <= self.lines)
@@ -115,19 +115,12 @@ class LiveFeed:
 
 @dataclass(frozen=True)
 class TickCounts:
-    """Requests and records per refresh tick.
-
-    A stream that runs for months can bound its state with `forget_after`, at the price of
-    ignoring notices that come later than that.
-    """
+    """Requests and records per refresh tick."""
 
     folder: str
     tick: timedelta = defaults.TICK
-    forget_after: timedelta | None = None
 
     def start(self, notices: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        if self.forget_after is not None:
-            notices = notices.withWatermark("arrived_at", span_text(self.forget_after))
         counts = (
             notices.groupBy(F.window("arrived_at", span_text(self.tick)))
             .agg(F.count("*").alias("requests"), F.sum("record_count").alias("record_count"))

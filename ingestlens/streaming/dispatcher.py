@@ -47,44 +47,71 @@ def start_dispatcher(
     return start_stream(committed, take, checkpoint, every)
 
 
+class VolumeWatcher:
+    """Notes a volume's committed files in an outbox's log, since file streams cannot see markers.
+
+    The first poll lists everything. Later ones look only into the folders that have changed.
+    """
+
+    def __init__(self, root: str, outbox: Outbox) -> None:
+        self.root = root
+        self.seen = Log(f"{outbox.folder}/seen_files", volume.FILES)
+        self._settled = {}
+
+    def poll(self, spark: SparkSession) -> None:
+        folders, settled = volume.changed_folders(spark, self.root, self._settled)
+        if folders:
+            listed = volume.list_files(spark, folders)
+            unseen = listed.join(self.seen.read(spark), "file_id", "left_anti")
+            new, count = materialize_and_measure(unseen, F.count("*"))
+            if count:
+                self.seen.append(new)
+        self._settled = settled
+
+    def feed(
+        self,
+        spark: SparkSession,
+        start: Callable[[DataFrame], StreamingQuery],
+        every: timedelta | None = None,
+    ) -> None:
+        """Poll once, or `every` so often, until the stream that `start` makes of the files ends."""
+        self.poll(spark)
+        query = start(self.seen.stream(spark))
+        try:
+            while every is not None and not query.awaitTermination(every.total_seconds()):
+                self.poll(spark)
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
 def dispatch_new_shards(
     spark: SparkSession,
     root: str,
     outbox: Outbox,
     size: int = defaults.ENVELOPE_SIZE,
     clock: Column | None = None,
+    every: timedelta | None = None,
 ) -> None:
-    """Poll a volume once, and dispatch the shards committed since the last poll."""
-    poll_volume(spark, root, outbox)
-    start_volume_dispatcher(spark, outbox, size, clock).awaitTermination()
+    """Dispatch the shards committed since the last call. With `every`, go on until interrupted."""
 
+    def start(files: DataFrame) -> StreamingQuery:
+        return start_volume_dispatcher(files, outbox, size, clock, every)
 
-def poll_volume(spark: SparkSession, root: str, outbox: Outbox) -> None:
-    """Note a volume's newly committed files in a log, since file streams cannot see markers."""
-    seen = _seen_files(outbox)
-    listed = volume.list_files(spark, volume.committed_folders(spark, root))
-    unseen = listed.join(seen.read(spark), "file_id", "left_anti")
-    new, count = materialize_and_measure(unseen, F.count("*"))
-    if count:
-        seen.append(new)
+    VolumeWatcher(root, outbox).feed(spark, start, every)
 
 
 def start_volume_dispatcher(
-    spark: SparkSession,
+    files: DataFrame,
     outbox: Outbox,
     size: int = defaults.ENVELOPE_SIZE,
     clock: Column | None = None,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Dispatch the shards that `poll_volume` notes for this outbox."""
+    """Dispatch the shards among the `files` that a `VolumeWatcher` has seen."""
 
     def send(shards: DataFrame, key: str) -> None:
         # Not in the micro-batch's own session, which has no adaptive execution to split hot keys.
-        dispatch_listed(spark, shards, outbox, size, clock, key)
+        dispatch_listed(files.sparkSession, shards, outbox, size, clock, key)
 
-    files = _seen_files(outbox).stream(spark)
     return start_dispatcher(files, send, f"{outbox.folder}/checkpoint", every)
-
-
-def _seen_files(outbox: Outbox) -> Log:
-    return Log(f"{outbox.folder}/seen_files", volume.FILES)

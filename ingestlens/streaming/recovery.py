@@ -1,22 +1,19 @@
 """Working off the backlog of a consumer that was paused."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens import defaults
-from ingestlens.functions.columns import floor_div
 from ingestlens.operators.metrics import valid_reports
-from ingestlens.operators.ordered import Running, number_sorted, position_block, with_running
-from ingestlens.sources.files import Folder, escape_glob
-from ingestlens.sources.outputs import parquet_writer
+from ingestlens.operators.ordered import Running, position_block, with_running
+from ingestlens.sources.queue import PagedQueue
 from ingestlens.sources.stores import Store
-from ingestlens.sources.topics import RecordedTopic, Topic, segment_size
+from ingestlens.sources.topics import Topic
 from ingestlens.streaming.consumer import Consumer
 
-_QUEUE_ORDER = ("appended_at", "partition_id", "msg_offset")
-
 
 def drain_backlog(
     backlog: DataFrame,
@@ -29,33 +26,17 @@ def drain_backlog(
 ) -> None:
     """Consume waiting messages strictly oldest first, in full micro-batches of `cap`.
 
-    The backlog is laid out once in `folder`, in pages of `cap` messages, and the pages are then
-    admitted to a running consumer one at a time. A later call with the same folder finishes what
-    is left, if anything.
+    `folder` remembers which messages were taken, by partition and offset. A later call finishes an
+    interrupted one first, and then drains whatever `backlog` has gained.
     """
     if cap < 1:
         raise ValueError(f"a micro-batch must admit at least one message, not {cap}")
-    spark = backlog.sparkSession
-
-    def lay_out(path: str) -> None:
-        queued = number_sorted(backlog, "place", _QUEUE_ORDER)
-        paged = queued.withColumn("page", floor_div(F.col("place") - 1, cap)).drop("place")
-        parquet_writer(paged, segment_size(spark, cap)).save(path, partitionBy="page")
-
-    Folder(spark, folder).write_once("waiting", lay_out)
-    waiting, admitted = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/admitted")
-    admitted.create()
-    source = RecordedTopic(escape_glob(admitted.path), cap)
-    consumer = Consumer(source, store, metrics, f"{folder}/checkpoint", clock, interval, cap=None)
-    query = consumer.start(spark, every=timedelta(0))
-    try:
-        # An interrupted call may have admitted a page that it did not finish.
-        query.processAllAvailable()
-        for page in sorted(waiting.names("page=*"), key=lambda name: int(name.partition("=")[2])):
-            admitted.move_in(f"{waiting.path}/{page}", page)
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    spark, queue = backlog.sparkSession, PagedQueue(f"{folder}/queue")
+    consumer = Consumer(queue, store, metrics, f"{folder}/checkpoint", clock, interval, cap)
+    if earlier_cap := queue.page_size(spark):
+        replace(consumer, cap=earlier_cap).catch_up(spark)
+    if queue.add_new(backlog, cap):
+        consumer.catch_up(spark)
 
 
 def drain_progress(metric_messages: DataFrame, backlog_size: int) -> DataFrame:

@@ -77,10 +77,7 @@ def advance_state(batch: DataFrame) -> None:
 def keep_current(
     aggregates: DataFrame, table: CurrentTable, every: timedelta | None, large_state: bool = False
 ) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregate, writing only the rows that change.
-
-    The checkpoint lies inside the table's folder, so the two cannot get out of step.
-    """
+    """Keep `table` equal to a streaming aggregate, writing only the rows that change."""
 
     def write(changes: DataFrame, batch_id: int) -> None:
         store = table.upsert if table.key else table.replace
@@ -88,4 +85,4 @@ def keep_current(
             advance_state(changes)
 
     mode = "update" if table.key else "complete"
-    return start_stream(aggregates, write, f"{table.path}/_checkpoint", every, mode, large_state)
+    return start_stream(aggregates, write, table.checkpoint, every, mode, large_state)

@@ -2,7 +2,10 @@
 
 import json
 import math
+import threading
+import time
 from contextlib import closing
+from dataclasses import replace
 from datetime import timedelta
 from itertools import islice
 
@@ -11,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ingestlens.jobs import repairs
-from ingestlens.jobs.dispatch import Outbox, generate_shards
+from ingestlens.jobs.dispatch import Outbox, dispatch_folder, generate_shards
 from ingestlens.jobs.gateway import Gateway
 from ingestlens.jobs.pipeline import Pipeline, TotalsDisagree, load_test
 from ingestlens.operators.records import storage_view
@@ -63,6 +66,40 @@ def test_a_body_is_too_large_by_its_bytes_whatever_it_declares(spark, tmp_path):
     assert rows_of(statuses) == [(1, 200), (2, 413), (3, 413)]
 
 
+def test_a_failing_topic_leaves_500_answers_and_no_notices(spark, tmp_path, gateway):
+    bodies = spark.createDataFrame([(1, "[1]"), (2, "[]"), (3, "{}")], ["request_id", "body"])
+    # A file in the place of the topic's folder makes the write itself fail.
+    (tmp_path / "records").touch()
+    gateway.ingest_now(bodies, "down")
+    (tmp_path / "records").unlink()
+    gateway.ingest_now(bodies, "down")
+    gateway.ingest_now(bodies.withColumn("request_id", F.col("request_id") + 3), "up")
+
+    answers = gateway.acknowledgements.read(spark).select("request_id", "status")
+    assert [status for _, status in rows_of(answers)] == [500, 500, 400, 200, 200, 400]
+    assert rows_of(gateway.notices.read(spark).select("notice_id")) == [(4,), (5,)]
+    assert gateway.topic.read(spark).count() == 1
+
+
+def test_stopping_the_gateway_is_not_taken_for_an_outage(spark, tmp_path, gateway):
+    is_writing = threading.Event()
+
+    class EndlessTopic(FileTopic):
+        def publish(self, messages, key=None):
+            is_writing.set()
+            messages.sparkSession.range(2**60).where(F.xxhash64("id") == 0).count()
+
+    outbox = Outbox(f"{tmp_path}/outbox")
+    generate_shards(spark, f"{tmp_path}/volume", rows=3, shards=1)
+    dispatch_folder(spark, f"{tmp_path}/volume", outbox)
+    query = replace(gateway, topic=EndlessTopic("")).start(outbox.envelopes.stream(spark))
+    assert is_writing.wait(60)
+    time.sleep(0.5)
+    query.stop()
+    gateway.start(outbox.envelopes.stream(spark)).awaitTermination()
+    assert rows_of(gateway.acknowledgements.read(spark).select("status")) == [(200,)]
+
+
 def test_failed_requests_are_retried_once(spark, awkward_capture, table, gateway):
     for _ in range(2):
         repairs.retry_failed(table("gateway_requests"), gateway)
@@ -83,13 +120,25 @@ def test_nothing_is_lost_once_the_redelivered_records_are_stored(
     assert repairs.redeliver_lost(lines, repaired, outbox).isEmpty()
 
 
-def test_compacting_again_changes_nothing(table, tmp_path):
-    compacted = repairs.compact(table("stored_users"), str(tmp_path))
-    assert rows_of(repairs.compact(table("stored_users"), str(tmp_path))) == rows_of(compacted)
-    twice = repairs.compact(compacted, str(tmp_path))
+def test_compacting_again_leaves_a_plain_reader_the_same_rows(spark, table, tmp_path):
+    compacted = repairs.compact(table("stored_users"), f"{tmp_path}/once")
+    expected = rows_of(compacted)
+    repairs.compact(table("stored_users"), f"{tmp_path}/once")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/once")) == expected
+    twice = repairs.compact(compacted, f"{tmp_path}/twice")
     assert rows_of(twice) == rows_of(compacted.withColumn("copies", F.lit(1)))
 
 
+def test_compacting_refuses_its_own_input_and_any_other_table_as_target(spark, table, tmp_path):
+    table("stored_users").write.parquet(f"{tmp_path}/store")
+    documents = spark.read.parquet(f"{tmp_path}/store")
+    repairs.compact(documents.where("doc_id > 0"), f"{tmp_path}/other")
+    for target in ("store", "other"):
+        with pytest.raises(FileExistsError):
+            repairs.compact(documents, f"{tmp_path}/{target}")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/store")) == rows_of(table("stored_users"))
+
+
 def test_an_archive_spreads_one_huge_batch_and_lets_readers_skip_days(spark, tmp_path):
     seconds = F.when(F.col("id") < 6000, 0).otherwise(F.col("id") * 30)
     documents = spark.range(9000).withColumn("created_at", F.timestamp_seconds(seconds))
@@ -108,7 +157,7 @@ def test_merging_again_adds_nothing_and_keeps_unidentified_messages(
     assert rows_of(merge()) == rows_of(merge())
     query = """SELECT partition_id, msg_offset, appended_at, value FROM sent_users
         WHERE email IS NULL OR password IS NULL"""
-    unidentified = spark.read.parquet(f"{tmp_path}/unidentified/version=1")
+    unidentified = spark.read.parquet(f"{tmp_path}/unidentified").drop("entry")
     assert rows_of(unidentified) == query_rows(awkward_capture, query)
 
 

@@ -6,15 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from ingestlens.jobs.dispatch import generate_shards
+from ingestlens.operators.documents import lost_positions
 from ingestlens.operators.gateway import open_requests, unnest_records
 from ingestlens.operators.generator import generate_users
 from ingestlens.operators.metrics import valid_reports
 from ingestlens.operators.records import decode_messages
-from ingestlens.operators.shards import assign_slots, committed, pack_envelopes, pack_whole_shards
+from ingestlens.operators.shards import (
+    committed,
+    judge_lines,
+    pack_envelopes,
+    pack_lines,
+    pack_whole_shards,
+    readable_lines,
+    slotted_routes,
+)
 from ingestlens.plans import all_plans
 from ingestlens.sources import volume
 from ingestlens.sources.tables import read_table
-from tests.compare import plan_of
+from tests.captures import write_capture
+from tests.compare import plan_of, rows_of
 
 
 def operators(result) -> list[str]:
@@ -42,9 +52,36 @@ def test_records_get_from_generator_to_store_without_a_shuffle_or_python(spark,
     assert not [name for name in used if re.search("^Exchange|Python|Pandas|Arrow", name)]
 
 
-def test_short_captured_shards_are_packed_with_one_shuffle(table):
-    slotted = assign_slots(table("shard_lines"), long_shards=False)
-    assert operators(pack_envelopes(slotted, F.current_timestamp())).count("Exchange") == 1
+def text_shuffles(result) -> int:
+    """How many shuffles carry the text of shard lines."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(result), re.MULTILINE)
+    return sum(bool(re.search(r"\b(line|buf)#", columns)) for columns in inputs)
+
+
+def test_short_captured_shards_are_judged_once_and_packed_with_one_shuffle(table):
+    packed = pack_lines(table("shard_lines"), 500, F.current_timestamp())
+    assert [operators(packed).count(name) for name in ("Scan", "Generate", "Exchange")] == [1, 1, 1]
+
+
+def test_one_long_shard_leaves_the_others_at_one_shuffle(spark, tmp_path):
+    rows = [(1, 1, "{}"), (1, 10**6, "{}"), (2, 1, "{}"), (2, 2, "{}")]
+    lines = read_table(spark, write_capture(tmp_path, shard_lines=rows), "shard_lines")
+    short, long = slotted_routes(judge_lines(lines), 500, lines)
+    assert [{row.file_id for row in route.collect()} for route in (short, long)] == [{2}, {1}]
+    assert text_shuffles(pack_envelopes(short, F.current_timestamp())) == 1
+
+
+def test_a_few_shards_cost_only_their_own_lines(table):
+    shards = table("shard_files").where("readable").orderBy("file_id").offset(5).limit(2)
+    least, greatest = sorted(row.file_id for row in shards.collect())
+    pushed = f"GreaterThanOrEqual(file_id,{least}), LessThanOrEqual(file_id,{greatest})"
+    assert pushed in plan_of(readable_lines(shards, table("shard_lines")))
+
+
+def test_lost_records_are_found_without_shuffling_any_line(table):
+    lost = lost_positions(table("shard_lines"), table("stored_users"))
+    assert "Exchange" in operators(lost) and text_shuffles(lost) == 0
+    assert not re.search(r"min\(struct\(.*\bline#", plan_of(lost))
 
 
 def test_a_filter_on_a_decoded_field_does_not_parse_again(table):

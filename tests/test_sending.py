@@ -91,15 +91,53 @@ def test_users_depend_on_the_seed_but_not_on_the_shard_count(spark):
     assert not set(users) & set(rows_of(generate_users(spark, 50, 1, seed=4)))
 
 
-def test_shards_are_even_and_consecutive_and_replace_earlier_ones(spark, tmp_path, outbox):
-    write_files(tmp_path / "volume", {"_SUCCESS": "", "part-0": shard(99)})
-    generate_shards(spark, f"{tmp_path}/volume", rows=30, shards=2)
+def test_shards_are_even_and_consecutive_and_lie_beside_their_marker(spark, tmp_path, outbox):
     assert generate_shards(spark, f"{tmp_path}/volume", rows=10, shards=3).count() == 10
-    assert (Path(volume.current_folder(spark, f"{tmp_path}/volume")) / "_SUCCESS").exists()
+    names = sorted(path.name[:5] for path in (tmp_path / "volume").glob("[!.]*"))
+    assert names == ["_SUCC", "part-", "part-", "part-"]
     dispatch_folder(spark, f"{tmp_path}/volume", outbox)
     assert sent_numbers(spark, outbox) == [[0, 1, 2], [3, 4, 5], [6, 7, 8, 9]]
 
 
+def test_a_second_run_never_mixes_its_shards_with_the_first(spark, tmp_path):
+    generate_shards(spark, str(tmp_path), rows=100, shards=2)
+    with pytest.raises(FileExistsError, match="empty folder"):
+        generate_shards(spark, str(tmp_path), rows=40, shards=2)
+    assert spark.read.json(str(tmp_path)).count() == 100
+
+
+@pytest.mark.parametrize("short_bytes", [0, None])
+def test_a_committed_folder_is_sent_whatever_its_name(spark, tmp_path, outbox, short_bytes):
+    names = ["version=1", "version=2", "_run3", "run4", "run4/.hidden/x", "part-folder"]
+    files = {f"{name}/part-0": shard(n) for n, name in enumerate(names)}
+    root = write_files(tmp_path / "volume", files | {f"{name}/_SUCCESS": "" for name in names})
+    dispatch_listed(spark, listed(spark, root, short_bytes), outbox)
+    assert sorted(sent_numbers(spark, outbox)) == [[n] for n in range(6)]
+
+
+@pytest.mark.parametrize("short_bytes", [0, 10**9])
+def test_a_cut_compressed_shard_is_reported_and_none_of_it_is_sent(
+    spark, tmp_path, outbox, short_bytes
+):
+    packed = gzip.compress(shard(*range(20_000)).encode())
+    files = {"a b/_SUCCESS": "", "a b/part-0.gz": gzip.compress(shard(1).encode())}
+    files |= {"a b/part-1.gz": packed[: len(packed) // 2], "a b/part-2 %.gz": packed[:-40]}
+    root = write_files(tmp_path / "volume", files | {"a b/open/part-3.gz": packed[:999]})
+    dispatch_listed(spark, listed(spark, root, short_bytes), outbox)
+    assert sent_numbers(spark, outbox) == [[1]]
+    assert outbox.rejected_lines.read(spark).isEmpty()
+    unreadable = outbox.unreadable_shards.read(spark).select("file_name")
+    assert rows_of(unreadable) == [("part-1.gz",), ("part-2 %.gz",)]
+
+
+def test_the_send_time_advances_while_a_shard_is_packed(spark, tmp_path, outbox):
+    generate_shards(spark, f"{tmp_path}/volume", rows=30_000, shards=1)
+    dispatch_folder(spark, f"{tmp_path}/volume", outbox)
+    envelopes = rows_of(outbox.envelopes.read(spark).select("chunk_no", "sent_at", "body"))
+    assert envelopes[0][1] < envelopes[-1][1]
+    assert all({r["sent_at"] for r in json.loads(body)} == {at} for _, at, body in envelopes)
+
+
 def test_only_shards_beside_a_marker_are_dispatched(spark, tmp_path, outbox):
     files = {
         "a 100% [x]+/_SUCCESS": "",
@@ -173,7 +211,8 @@ def test_short_and_long_shards_are_dispatched_alike(spark, tmp_path):
     assert outputs(25) == outputs(10_000) == all_long
 
 
-@pytest.mark.parametrize(("short_bytes", "left"), [(0, shard(2)), (0, ""), (10_000, "")])
+@pytest.mark.parametrize("short_bytes", [0, 10_000])
+@pytest.mark.parametrize("left", [shard(2, 3)[:-2], shard(2), ""], ids=["most", "half", "none"])
 def test_a_shard_that_lost_its_content_after_listing_is_reported(
     spark, tmp_path, outbox, short_bytes, left
 ):
@@ -214,12 +253,12 @@ def test_a_crashed_poll_is_finished_exactly_once_with_other_memory(
     assert sent_numbers(spark, outbox) == [[1], [2, 3]]
 
 
-@pytest.mark.parametrize("long_shards", [False, True])
-def test_envelopes_are_full_but_for_the_last_of_a_shard(spark, long_shards):
-    rows = [(size, 1 + 333 * n) for size in (1, 500, 501, 1000) for n in range(size)]
-    lines = spark.createDataFrame(rows, "file_id bigint, line_no bigint")
-    slots = rows_of(assign_slots(lines, 500, long_shards))
-    assert [row[2:] for row in slots] == [divmod((line_no - 1) // 333, 500) for _, line_no in rows]
+def test_envelopes_are_full_but_for_the_last_of_a_short_or_long_shard(spark):
+    shapes = [(size, gap) for size in (1, 500, 501, 1000) for gap in (1, 333)]
+    places = [(shard, n, gap) for shard, (size, gap) in enumerate(shapes) for n in range(size)]
+    rows = [(shard, 1 + gap * n) for shard, n, gap in places]
+    slots = rows_of(assign_slots(spark.createDataFrame(rows, "file_id bigint, line_no bigint")))
+    assert [row[2:] for row in slots] == [divmod(n, 500) for _, n, _ in places]
 
 
 def envelopes(spark, count):

@@ -3,7 +3,6 @@
 import json
 import os
 import random
-from datetime import timedelta
 
 import pytest
 
@@ -132,14 +131,12 @@ def test_a_file_is_read_however_old_it_is_when_it_appears(spark, tmp_path):
     assert rows_of(ticks.read(spark)) == [(at(0), 2, 12)]
 
 
-def test_ticks_that_were_forgotten_stay_stored_but_take_no_more_notices(spark, tmp_path):
-    capture = write_capture(tmp_path / "in")
-    ticks = TickCounts(str(tmp_path / "out"), forget_after=timedelta(minutes=1))
-    for seconds in ([0, 590], [600], [0, 590]):
+def test_a_tick_takes_notices_however_late_they_come(spark, tmp_path):
+    capture, ticks = write_capture(tmp_path / "in"), TickCounts(str(tmp_path / "out"))
+    for seconds in ([0, 590], [600_000], [0, 590]):
         add_rows(tmp_path / "in", "ingest_notices", [(0, at(second), 5, []) for second in seconds])
-        query = ticks.start(stream_table(spark, capture, "ingest_notices"))
-        query.awaitTermination()
-    assert rows_of(ticks.read(spark)) == [(at(0), 1, 5), (at(590), 2, 10), (at(600), 1, 5)]
+        ticks.start(stream_table(spark, capture, "ingest_notices")).awaitTermination()
+    assert rows_of(ticks.read(spark)) == [(at(0), 2, 10), (at(590), 2, 10), (at(600_000), 1, 5)]
 
 
 def test_one_machine_gets_a_state_store_per_core_unless_told_otherwise(
