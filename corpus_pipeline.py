@@ -13,7 +13,7 @@ from ingestlens.llm.columns import SPACED_WORD
 from ingestlens.llm.decontamination import drop_contaminated
 from ingestlens.llm.frames import store
 from ingestlens.llm.quality_rules import drop_low_quality
-from ingestlens.llm.sentence_pieces import PieceModel, encode_texts
+from ingestlens.llm.sentence_pieces import encode_texts, load_model
 from ingestlens.llm.simhash import drop_near_duplicates
 from ingestlens.llm.tables import read_corpus_table, read_documents
 
@@ -31,7 +31,8 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
     is_changed, text = F.size("removed_lines") > 0, F.col("text")
-    cleaned = remove_boilerplate(packed, keep_first=True).where(~is_changed | text.rlike(SPACED_WORD))
+    cleaned = remove_boilerplate(packed, keep_first=True)
+    cleaned = cleaned.where(~is_changed | text.rlike(SPACED_WORD))
     document = F.col("document")
     rewritten = document.withField("text", text)
     if "n_chars" in docs.columns:
@@ -51,8 +52,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put `token_ids`, `n_tokens` and `round_trip` in the place of each text. Null has no tokens."""
-    return encode_texts(docs, PieceModel.load()).drop("text")
+    """Put `token_ids`, `n_tokens` and `round_trip` in place of each text. Null has no tokens."""
+    return encode_texts(docs, load_model()).drop("text")
 
 
 STAGES = [

@@ -10,7 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.llm.columns import WHITE_SPACE, digest, let, row_key
+from ingestlens.functions.columns import let
+from ingestlens.llm.columns import WHITE_SPACE, digest, row_key
 from ingestlens.llm.frames import as_lookup, attach, spare_name, store
 from ingestlens.operators.reuse import join_lookup, materialize
 

@@ -105,7 +105,8 @@ def classify(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     def score(texts: pa.Array, categories: pa.Array) -> pa.Array:
         features = _features(texts, categories)
         slots, values = (field.to_numpy() for field in features.flatten().flatten())
-        chances, _ = predict(shared.value[slots] * values[:, None], features.offsets.to_numpy()[:-1])
+        terms = shared.value[slots] * values[:, None]
+        chances, _ = predict(terms, features.offsets.to_numpy()[:-1])
         return pa.array(chances)
 
     scored = map_texts(score, "double", *_inputs(model.metadata))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens.operators.reuse import (
-    BROADCAST_ROWS,
+    broadcast_if_few,
     join_lookup,
     materialize,
     materialize_and_measure,
@@ -12,11 +12,11 @@ from ingestlens.operators.reuse import (
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """For links from a `high` node to a lower one, `low`: each `node` with the least one it reaches.
+    """For links with `high` > `low`: each `node` with the least one it reaches, its `root`.
 
-    That is its `root`; roots themselves are left out. The number of passes grows with the logarithm
-    of the longest chain, and the links never become more. A node's neighbours are only ever reduced
-    to their least and greatest, so no task has to hold them.
+    Roots themselves are left out. The number of passes grows about with the logarithm of the
+    longest chain, and the links never become more. A node's neighbours are only ever reduced to
+    their least and greatest, so no task has to hold them.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     links = materialize(links.select("high", "low").distinct())
@@ -31,10 +31,11 @@ def component_roots(links: DataFrame) -> DataFrame:
             return links.toDF("node", "root")
         # Large star: a node hands its greater neighbours to the least node that it knows.
         handed = ends.where(other > node)
-        handed = handed.join(F.broadcast(reach) if nodes <= BROADCAST_ROWS else reach, "node")
+        handed = handed.join(broadcast_if_few(reach, nodes), "node")
         handed = handed.select(other.alias("node"), F.least(node, least).alias("other"))
         handed = materialize(handed.distinct())
         # Small star: it and its smaller neighbours are then tied to the least among those.
-        tied = join_lookup(handed, handed.groupBy("node").agg(F.min(other).alias("least")), ["node"])
+        centres = handed.groupBy("node").agg(F.min(other).alias("least"))
+        tied = join_lookup(handed, centres, ["node"])
         high = F.when(other == least, node).otherwise(other)
         links = materialize(tied.select(high.alias("high"), least.alias("low")))

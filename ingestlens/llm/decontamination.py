@@ -3,7 +3,8 @@
 Of the k-grams in each window of words, the one with the least hash is a fingerprint. A window that
 a document shares with a benchmark item has the same fingerprint in both, so joining fingerprints
 misses none. Each hit is extended to the windows that chose it, and those are compared by their
-words, so a hash collision adds nothing either.
+words, so a hash collision adds nothing either. The benchmark may have any size: what the scanning
+tasks get of it is a filter of bounded size, which spares the join most fingerprints.
 """
 
 import functools
@@ -11,20 +12,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.llm.columns import digest, let, merge_spans, text_or_empty, total
+from ingestlens.functions.columns import let
+from ingestlens.llm.columns import digest, merge_spans, text_or_empty, total
 from ingestlens.llm.frames import as_lookup, spare_name
+from ingestlens.llm.sieve import Sieve
 from ingestlens.llm.words import AT_PUNCTUATION, Words, map_texts, nest, records
-from ingestlens.operators.reuse import join_lookup, materialize
+from ingestlens.operators.reuse import join_lookup, materialize, materialize_and_measure
 
 WINDOW = 10
 GRAM = 5
-# A bitmap of the benchmark's fingerprints, 8 MB whatever their number, stops most others before
-# the join. A fuller bitmap lets more through, and changes no result.
-_SIEVE_BITS = 2**26
 
 _WINNOWED = """
     struct<n_words long,
@@ -72,9 +71,10 @@ def _search(
     """Every document's word count, and the finds of each different text. Reads `docs` once."""
     if not 1 <= gram <= window:
         raise ValueError("a k-gram must have from one word to a whole window")
-    items = materialize(_item_marks(benchmark, window, gram))
-    widths = [row.width for row in items.select("width").distinct().collect()]
-    winnowed = _winnowed(widths or [window], gram, _sieve(items)).alias("winnowed")
+    extent = F.struct(F.count("*"), F.collect_set("width"))
+    items, (count, widths) = materialize_and_measure(_item_marks(benchmark, window, gram), extent)
+    sieve = Sieve.of(items.select("fingerprint"), count)
+    winnowed = _winnowed(widths or [window], gram, sieve).alias("winnowed")
     scanned = docs.select("doc_id", digest(text_or_empty()).alias("text_key"), winnowed)
     scanned = materialize(scanned.select("doc_id", "text_key", "winnowed.*"))
 
@@ -97,15 +97,6 @@ def _item_marks(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     return benchmark.select("item_id", winnowed).select("item_id", F.inline("winnowed.marks"))
 
 
-def _sieve(marks: DataFrame) -> Broadcast:
-    bit = F.pmod("fingerprint", F.lit(_SIEVE_BITS)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    cells = marks.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
-    sieve = np.zeros(_SIEVE_BITS // 64, np.int64)
-    sieve[cells[0].to_numpy()] = cells[1].to_numpy()
-    return marks.sparkSession.sparkContext.broadcast(sieve)
-
-
 def _extend(marks: DataFrame, owner: str) -> DataFrame:
     """The `words`, `start` and `end` of every window that chose one of the fingerprints."""
     start, width = F.col("start"), F.col("width")
@@ -120,10 +111,11 @@ def _extend(marks: DataFrame, owner: str) -> DataFrame:
             ),
         )
 
-    return marks.select(owner, F.inline(let(F.split(F.col("passage").cast("string"), " "), windows)))
+    passage = F.split(F.col("passage").cast("string"), " ")
+    return marks.select(owner, F.inline(let(passage, windows)))
 
 
-def _winnowed(widths: Sequence[int], gram: int, sieve: Broadcast | None = None) -> Column:
+def _winnowed(widths: Sequence[int], gram: int, sieve: Sieve | None = None) -> Column:
     """A text's fingerprints, each with the passage made of the windows in a row that chose it.
 
     With a `sieve`, texts are searched at every width for the fingerprints that pass it. Without
@@ -140,7 +132,7 @@ def _winnowed(widths: Sequence[int], gram: int, sieve: Broadcast | None = None)
             if sieve is None:
                 wanted = np.minimum(words.counts(), max(widths))[owner] == width
             else:
-                wanted = (sieve.value[(least & _SIEVE_BITS - 1) >> 6] >> (least & 63)) & 1 == 1
+                wanted = sieve.passes(least)
             at = np.flatnonzero(wanted & (owner == owners[width - 1 :]))
             opens = np.ones(len(at), bool)
             opens[1:] = (np.diff(at) != 1) | (np.diff(least[at]) != 0) | (np.diff(owner[at]) != 0)

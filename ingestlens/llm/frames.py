@@ -5,7 +5,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.operators.reuse import BROADCAST_ROWS, materialize_and_measure
+from ingestlens.operators.reuse import BROADCAST_ROWS, broadcast_if_few, materialize_and_measure
 from ingestlens.session import work_folder
 
 
@@ -36,4 +36,4 @@ def as_lookup(rows: DataFrame, elements: Column) -> DataFrame:
     Otherwise the join shuffles, and adaptive execution splits its hot keys.
     """
     rows, size = materialize_and_measure(rows, F.sum(elements + 1))
-    return F.broadcast(rows) if (size or 0) <= 4 * BROADCAST_ROWS else rows
+    return broadcast_if_few(rows, size or 0, 4 * BROADCAST_ROWS)

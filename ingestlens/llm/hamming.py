@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens.llm.frames import as_lookup
-from ingestlens.operators.reuse import join_lookup, materialize_and_measure
+from ingestlens.operators.reuse import broadcast_if_few, join_lookup, materialize_and_measure
 
 BITS = 64
 # A probe is shuffled and sorted, which costs as much as verifying about this many candidates.
@@ -44,7 +44,9 @@ class Part:
             yield from map(_mask, itertools.combinations(self.bits, count))
 
 
-def close_pairs(fingerprints: DataFrame, distance: int, probe_cost: float = PROBE_COST) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, distance: int, probe_cost: float = PROBE_COST
+) -> DataFrame:
     """The pairs `high` > `low` of `fingerprint` values that differ in at most `distance` bits.
 
     The values must be distinct, and cheap to read several times. A pair may come once per part.
@@ -66,9 +68,10 @@ def close_pairs(fingerprints: DataFrame, distance: int, probe_cost: float = PROB
         for choice, (number, threshold) in used.items()
         for flip in parts[number].flips(threshold)
     ]
-    flips = pa.table(list(np.array(flips, np.int64).reshape(-1, 4).T), ["choice", "part", "mask", "flip"])
-    own = F.col("fingerprint")
-    probes = choices.join(F.broadcast(choices.sparkSession.createDataFrame(flips)), "choice").select(
+    columns = np.array(flips, np.int64).reshape(-1, 4).T
+    flips = pa.table(list(columns), ["choice", "part", "mask", "flip"])
+    flips, own = choices.sparkSession.createDataFrame(flips), F.col("fingerprint")
+    probes = choices.join(broadcast_if_few(flips, columns.shape[1]), "choice").select(
         own.alias("high"),
         "part",
         own.bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip")).alias("bucket"),
@@ -83,7 +86,7 @@ def close_pairs(fingerprints: DataFrame, distance: int, probe_cost: float = PROB
 
 
 def bit_statistics(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
-    """The number of fingerprints, and how strongly each two bits are correlated over all of them."""
+    """The number of fingerprints, and how strongly each two of their bits are correlated."""
     side = BITS + 1
 
     def count_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +96,10 @@ def bit_statistics(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
             bits = np.ones((batch.num_rows, side))
             bits[:, :BITS] = (batch[0].to_numpy()[:, None] >> np.arange(BITS)) & 1
             together += bits.T @ bits
-        yield pa.record_batch({"cell": np.arange(side * side), "count": together.ravel()})
+        yield pa.record_batch({"cell": np.arange(side * side), "n": together.ravel()})
 
-    counts = fingerprints.select("fingerprint").mapInArrow(count_together, "cell long, count double")
-    counts = counts.groupBy("cell").sum("count").toArrow()
+    counts = fingerprints.select("fingerprint").mapInArrow(count_together, "cell long, n double")
+    counts = counts.groupBy("cell").sum("n").toArrow()
     together = np.zeros((side, side))
     together.flat[counts[0].to_numpy()] = counts[1].to_numpy()
     size = int(together[BITS, BITS])

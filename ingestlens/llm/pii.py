@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.llm.columns import let, merge_spans, running, text_or_empty, total
+from ingestlens.functions.columns import let
+from ingestlens.llm.columns import merge_spans, running, text_or_empty, total
 from ingestlens.llm.frames import attach
 
 MIN_SCORE = 0.4
@@ -163,7 +164,7 @@ def redact(
     detectors: Sequence[Detector] = DETECTORS,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """Put one `mask` in `text` for each stretch that `find_personal_data` finds. Null stays null."""
+    """Put a `mask` in `text` for each stretch that `find_personal_data` finds. Null stays null."""
 
     def masked(spans: Column, characters: Column) -> Column:
         between = F.zip_with(

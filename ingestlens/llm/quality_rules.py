@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.llm.columns import SPACED_WORD, WHITE_SPACE, let, text_or_empty, total
+from ingestlens.functions.columns import let
+from ingestlens.llm.columns import SPACED_WORD, WHITE_SPACE, text_or_empty, total
 from ingestlens.llm.frames import attach
 
 REPEAT_WINDOW = 5
@@ -131,7 +132,8 @@ def _repeated_words(words: Column) -> Column:
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
         repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+        starts = let(F.sort_array(placed), repeated_starts)
+        return F.when(repeats, let(starts, covered)).otherwise(0)
 
     def window(first: Column, i: Column) -> Column:
         return F.concat_ws(" ", first, *(words[i + step] for step in range(1, REPEAT_WINDOW)))

@@ -14,7 +14,7 @@ from ingestlens.llm.license_templates import MENTIONS
 from ingestlens.llm.licenses import scan_licenses
 from ingestlens.llm.pii import find_personal_data
 from ingestlens.llm.quality_rules import judge_quality
-from ingestlens.llm.sentence_pieces import PieceModel, encode_texts
+from ingestlens.llm.sentence_pieces import encode_texts, load_model
 from ingestlens.llm.sharding import assign_shards, number_slots, shard_of
 from ingestlens.llm.simhash import find_near_duplicates
 from ingestlens.llm.suffix_tree import fit_suffix_tree, score_texts
@@ -114,7 +114,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text as SentencePiece ids, and whether they decode to that text."""
-    encoded = encode_texts(read_documents(spark, data_dir), PieceModel.load())
+    encoded = encode_texts(read_documents(spark, data_dir), load_model())
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
@@ -132,7 +132,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def written(spans: Column) -> Column:
-        return _listed(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+        items = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return _listed(items)
 
     return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",

@@ -37,7 +37,7 @@ _REMEMBERED_PAIRS = 2**17
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A model's vocabulary, with plain spaces for its marks. `surfaces` has the bytes of each id."""
+    """A model's vocabulary, with spaces for its marks. `surfaces` has the bytes of each id."""
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -45,33 +45,33 @@ class PieceModel:
     surfaces: pa.Array
     is_bpe: bool
 
-    @classmethod
-    def load(cls, path: str | None = None, is_bpe: bool = True) -> "PieceModel":
-        """Read a model file; by default `MODEL_FILE` in the folder that TOKENIZER_DIR names.
-
-        The model must be lossless: it falls back to bytes and leaves text as it is.
-        """
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-        source = sentencepiece.SentencePieceProcessor(model_file=path)
-        byte_ids = tuple(source.piece_to_id(f"<0x{byte:02X}>") for byte in range(256))
-        special = (source.is_byte, source.is_control, source.is_unknown, source.is_unused)
-        ids = {
-            source.id_to_piece(number).replace(_MARK, " "): number
-            for number in range(len(source))
-            if not any(is_special(number) for is_special in special)
-        }
-        probe = " A ﬁ  x\n"
-        if (
-            source.normalize(probe) != f" {probe}".replace(" ", _MARK)
-            or not all(map(source.is_byte, byte_ids))
-            or any(" " in piece.lstrip(" ") for piece in ids)
-        ):
-            raise ValueError(f"{path} rewrites text, lacks byte pieces or has pieces across words")
-        surfaces = {number: piece.encode() for piece, number in ids.items()}
-        surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
-        surfaces = pa.array([surfaces.get(n, b"") for n in range(len(source))], pa.large_binary())
-        scores = {piece: source.get_score(number) for piece, number in ids.items()}
-        return cls(ids, scores, byte_ids, surfaces, is_bpe)
+
+def load_model(path: str | None = None, is_bpe: bool = True) -> PieceModel:
+    """Read a model file; by default `MODEL_FILE` in the folder that TOKENIZER_DIR names.
+
+    The model must be lossless: it falls back to bytes and leaves text as it is.
+    """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    source = sentencepiece.SentencePieceProcessor(model_file=path)
+    byte_ids = tuple(source.piece_to_id(f"<0x{byte:02X}>") for byte in range(256))
+    special = (source.is_byte, source.is_control, source.is_unknown, source.is_unused)
+    ids = {
+        source.id_to_piece(number).replace(_MARK, " "): number
+        for number in range(len(source))
+        if not any(is_special(number) for is_special in special)
+    }
+    probe = " A ﬁ  x\n"
+    if (
+        source.normalize(probe) != f" {probe}".replace(" ", _MARK)
+        or not all(map(source.is_byte, byte_ids))
+        or any(" " in piece.lstrip(" ") for piece in ids)
+    ):
+        raise ValueError(f"{path} rewrites text, lacks byte pieces or has pieces across words")
+    surfaces = {number: piece.encode() for piece, number in ids.items()}
+    surfaces |= {number: bytes([byte]) for byte, number in enumerate(byte_ids)}
+    surfaces = pa.array([surfaces.get(n, b"") for n in range(len(source))], pa.large_binary())
+    scores = {piece: source.get_score(number) for piece, number in ids.items()}
+    return PieceModel(ids, scores, byte_ids, surfaces, is_bpe)
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -82,11 +82,12 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     trip. A null or empty text has no tokens. A row's ids depend on no other row, so repeated rows
     agree; of equally good paths, that with the longest last piece wins. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def encode(texts: pa.Array, is_valid: pa.Array) -> pa.Array:
-        ids = _encode(texts, shared.value)
-        is_same = pc.equal(_decode(ids, shared.value), texts.cast(pa.binary()))
+        pieces = PieceModel(**shared.value)
+        ids = _encode(texts, pieces)
+        is_same = pc.equal(_decode(ids, pieces), texts.cast(pa.binary()))
         n_tokens = ids.value_lengths().cast(pa.int64())
         return records(token_ids=ids, n_tokens=n_tokens, round_trip=pc.and_(is_same, is_valid))
 
@@ -101,11 +102,11 @@ def decode_tokens(rows: DataFrame, model: PieceModel) -> DataFrame:
     Null or no ids give an empty text. Control, null and unknown ids add nothing, and bytes that are
     not UTF-8 become U+FFFD.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return _decode(ids, shared.value)
+        return _decode(ids, PieceModel(**shared.value))
 
     text = F.make_valid_utf8(decode("token_ids").cast("string"))
     return attach(rows, F.struct(text.alias("text")))
@@ -124,7 +125,8 @@ def _encode(texts: pa.Array, model: PieceModel) -> pa.Array:
     order = pc.sort_indices(words.dictionary)
     segments = _segment(words.dictionary.take(order).to_numpy(False), model)
     tokens = segments.take(pc.sort_indices(order)).take(words.indices)
-    return pa.ListArray.from_arrays(tokens.offsets.take(starts.searchsorted(offsets)), tokens.values)
+    first_words = starts.searchsorted(offsets)
+    return pa.ListArray.from_arrays(tokens.offsets.take(first_words), tokens.values)
 
 
 def _segment(sorted_words: Iterable[str], model: PieceModel) -> pa.Array:

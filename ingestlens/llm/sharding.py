@@ -9,18 +9,16 @@ import json
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.llm.frames import attach, spare_name
-from ingestlens.operators.reuse import join_lookup, materialize
+from ingestlens.llm.frames import attach
+from ingestlens.operators.ordered import number_in_place
+from ingestlens.operators.reuse import materialize
 
 # A number of equal shards with ids from 0, or each shard's weight by its id.
 Shards = int | Mapping[int, float]
 
-# `monotonically_increasing_id` keeps the number of the task above this many bits.
-_ROW_BITS = 33
-
 
 def shard_of(key: Column, shards: Shards) -> Column:
     """The shard that wins `key`, with a chance in proportion to its weight.
@@ -43,7 +41,7 @@ def shard_of(key: Column, shards: Shards) -> Column:
 
 
 def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
-    """Add `shard`, without a shuffle. Only the key counts, so rows with equal keys stay together."""
+    """Add `shard`, without a shuffle. Only the key counts, so equal keys stay together."""
     return attach(rows, F.struct(shard_of(F.col(key), shards).alias("shard")))
 
 
@@ -67,19 +65,12 @@ def number_slots(assigned: DataFrame, key: str = "doc_id") -> DataFrame:
     and even the rows of one key, are cut into ranges that are numbered side by side and then
     shifted by the sizes of those before. The rows are checkpointed, so leave the texts out.
     """
-    tie, number, task, shift = (spare_name(assigned, s) for s in ("tie", "number", "task", "shift"))
-    # Both numberings are pinned by a checkpoint, since a task that is run again may see other rows.
-    distinct = materialize(assigned.withColumn(tie, F.monotonically_increasing_id()))
-    ranges = distinct.repartitionByRange("shard", key, tie).sortWithinPartitions("shard", key, tie)
-    numbered = materialize(ranges.withColumn(number, F.monotonically_increasing_id()).drop(tie))
-    numbered = numbered.withColumn(task, F.shiftright(number, _ROW_BITS))
-    earlier = Window.partitionBy("shard").orderBy(task).rowsBetween(Window.unboundedPreceding, -1)
-    first_slot = F.coalesce(F.sum("rows").over(earlier), F.lit(0))
-    shifts = (
-        numbered.groupBy("shard", task)
-        .agg(F.count("*").alias("rows"), F.min(number).alias("first"))
-        .select("shard", task, (first_slot - F.col("first")).alias(shift))
-    )
-    shifted = join_lookup(numbered, shifts, ["shard", task])
-    slot = F.struct((F.col(number) + F.col(shift)).alias("slot"))
-    return attach(shifted, slot).drop(number, task, shift)
+    packed = assigned.select("shard", F.col(key).alias("key"), F.struct("*").alias("row"))
+    # A checkpoint pins the tie-break, since a repeated task may see its rows in another order.
+    pinned = materialize(packed.withColumn("tie", F.monotonically_increasing_id()))
+    order = ("shard", "key", "tie")
+    ranges = pinned.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = ranges.select("shard", "row", F.spark_partition_id().alias("range"))
+    numbered = number_in_place(ranges, "number", ["shard"], "range")
+    slotted = F.col("row").withField("slot", F.col("number") - 1)
+    return numbered.select(slotted.alias("row")).select("row.*")

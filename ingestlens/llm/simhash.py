@@ -62,10 +62,13 @@ def find_near_duplicates(
     signed = docs.select("doc_id", simhash(F.col("text"), shingle).alias("fingerprint"))
     signed = materialize(signed)
     members = materialize(_members(signed, F.col("doc_id"), distance))
-    groups = members.groupBy("root").agg(F.min("least").alias("component_id"), F.sum("rows").alias("n"))
+    groups = members.groupBy("root").agg(
+        F.min("least").alias("component_id"), F.sum("rows").alias("size")
+    )
     # Most documents stand alone, and need no entry in the lookup.
-    shared = join_lookup(members, groups.where(F.col("n") > 1), ["root"])
-    known = join_lookup(signed, shared.select("fingerprint", "component_id"), ["fingerprint"], "left")
+    shared = join_lookup(members, groups.where(F.col("size") > 1), ["root"])
+    shared = shared.select("fingerprint", "component_id")
+    known = join_lookup(signed, shared, ["fingerprint"], "left")
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
     return known.select("doc_id", "fingerprint", component_id)
 
@@ -89,8 +92,8 @@ def drop_near_duplicates(
 
 def _members(signed: DataFrame, rank: Column, distance: int) -> DataFrame:
     """Each different `fingerprint`, with its `rows`, their `least` rank and its group's `root`."""
-    distinct = signed.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min(rank).alias("least"))
-    distinct = materialize(distinct)
+    copies = signed.groupBy("fingerprint")
+    distinct = materialize(copies.agg(F.count("*").alias("rows"), F.min(rank).alias("least")))
     roots = component_roots(close_pairs(distinct.select("fingerprint"), distance))
     members = join_lookup(distinct, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
     return members.withColumn("root", F.coalesce("root", "fingerprint"))

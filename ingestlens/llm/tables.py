@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ingestlens.session import prepare
 from ingestlens.sources.files import Folder, escape_glob
 
 _SMALL_TABLE_BYTES = 256 * 1024 * 1024
@@ -10,7 +11,7 @@ _LEAST_TASK_BYTES = 1024 * 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{escape_glob(data_dir.rstrip('/'))}/{name}.parquet")
+    return prepare(spark).read.parquet(f"{escape_glob(data_dir.rstrip('/'))}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,9 +107,13 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
 
 
 def map_texts(
-    compute: Callable[..., pa.Array], result_type: str, *inputs: Column, size: int = BLOCK_BYTES
+    compute: Callable[..., pa.Array],
+    result_type: str,
+    text: Column,
+    *others: Column,
+    size: int = BLOCK_BYTES,
 ) -> Column:
-    """A column that `compute` makes, block by block, from `inputs`; the first is the text."""
+    """A column that `compute` makes, block by block, from the `text` and any `others`."""
 
     def by_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -117,5 +121,6 @@ def map_texts(
             for block in blocks(columns[0], size):
                 yield compute(*(column[block] for column in columns))
 
+    inputs = (text.cast("string"), *others)
     packed = F.struct(*(column.alias(f"input_{n}") for n, column in enumerate(inputs)))
     return F.arrow_udf(by_blocks, result_type)(packed)

@@ -44,7 +44,8 @@ def test_exact_counts_correct_a_coarse_sketch(spark):
 def test_the_first_copy_of_a_mirrored_text_can_be_kept(spark):
     rows = [(None, "x\ny", "a"), (7, "x\ny", "b"), (3, "x\ny", "c"), (3, "own\ny", "d")]
     found = cleaned(documents(spark, rows), min_sites=3, keep_first=True)
-    assert same_rows(found, [(None, "", [0, 1]), (7, "", [0, 1]), (3, "x\ny", []), (3, "own\ny", [])])
+    emptied = [(None, "", [0, 1]), (7, "", [0, 1])]
+    assert same_rows(found, [*emptied, (3, "x\ny", []), (3, "own\ny", [])])
 
 
 def test_a_very_long_text_is_cleaned_to_its_end(spark):

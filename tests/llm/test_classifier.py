@@ -16,8 +16,8 @@ def accuracy(spark, rows, truth, **options):
     """Learn from three rows in four, and count the right answers for the others."""
     docs = documents(spark, rows)
     known = labels(spark, ((n, label) for n, label in enumerate(truth) if n % 4))
-    scored = classify(docs, fit_classifier(docs, known, **options)).where("doc_id % 4 = 0").collect()
-    return np.mean([(row.score >= 0.5) == truth[row.doc_id] for row in scored])
+    scored = classify(docs, fit_classifier(docs, known, **options)).where("doc_id % 4 = 0")
+    return np.mean([(row.score >= 0.5) == truth[row.doc_id] for row in scored.collect()])
 
 
 def test_the_identity_equals_the_sum_over_all_pairs():

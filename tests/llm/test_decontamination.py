@@ -27,14 +27,16 @@ def assert_equals_brute_force(spark, rows, items, window=10, gram=5):
 
 
 def two_word_texts(chance, count, longest):
-    return [" ".join(chance.choices(["a", "B,"], k=chance.randint(0, longest))) for _ in range(count)]
+    sizes = (chance.randint(0, longest) for _ in range(count))
+    return [" ".join(chance.choices(["a", "B,"], k=size)) for size in sizes]
 
 
 @pytest.mark.parametrize("window, gram", [(10, 5), (7, 1), (6, 6)])
 def test_equals_brute_force_where_almost_everything_nearly_matches(spark, joins, window, gram):
     chance = random.Random(window)
     items = [text for text in two_word_texts(chance, 30, 18) if text.count(" ") > 4]
-    items = [*enumerate(items), (0, "one"), (None, "two words"), (50, None), (51, "?!"), (52, "ÉCOLE")]
+    items = [*enumerate(items), (0, "one"), (None, "two words")]
+    items += [(50, None), (51, "?!"), (52, "ÉCOLE")]
     rows = with_odd_rows(two_word_texts(chance, 150, 60))
     assert_equals_brute_force(spark, rows, items + items[:2], window, gram)
 
@@ -43,7 +45,7 @@ def test_ten_shared_words_are_found_anywhere_and_nine_are_not(spark):
     chance = random.Random(1)
     item = [f"word{n}" for n in range(40)]
     quotes = [item[start : start + size] for size in (10, 9) for start in range(31)]
-    rows = list(enumerate(f"{prose(chance, n % 7)} {'-'.join(q).upper()}" for n, q in enumerate(quotes)))
+    rows = [(n, f"{prose(chance, n % 7)} {'-'.join(q).upper()}") for n, q in enumerate(quotes)]
     found = assert_equals_brute_force(spark, rows, [(1, " ".join(item))])
     assert sorted(row.doc_id for row in found if row.contaminated) == list(range(31))
 
@@ -75,6 +77,7 @@ def test_an_empty_benchmark_leaves_everything_clean(spark):
 
 
 def test_dropping_goes_by_text_and_not_by_id(spark, joins):
-    rows = [(1, "a quoted item"), (1, "clean"), (None, "Quoted item."), (None, None), (2, ""), (2, "")]
+    rows = [(1, "a quoted item"), (1, "clean"), (None, "Quoted item.")]
+    rows += [(None, None), (2, ""), (2, "")]
     kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(1, "quoted item")]))
     assert same_rows(kept.drop("source").collect(), [rows[1], *rows[3:]])

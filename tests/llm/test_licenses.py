@@ -21,7 +21,8 @@ def scan(spark, texts, *templates):
 
 def plain_matches(markup, text):
     """Try a regular expression on every stretch of words, and keep those inside no other."""
-    pattern = re.sub(r"<\w+:(\d+)>", r"(?:[^_]+_){1,\1}", markup.replace("[", "(").replace("]", ")?"))
+    pattern = markup.replace("[", "(").replace("]", ")?")
+    pattern = re.sub(r"<\w+:(\d+)>", r"(?:[^_]+_){1,\1}", pattern)
     pattern = re.sub("([a-z]+)", r"\1_", pattern).replace(" ", "")
     words = [f"{word}_" for word in plain_words(text)]
     stretches = [(a, b) for b in range(len(words) + 1) for a in range(b)]
@@ -30,7 +31,8 @@ def plain_matches(markup, text):
 
 
 def test_automata_equal_brute_force(spark):
-    markups = ["a b", "a a", "[a] b [c]", "a <x:3> b", "[[a] b] c [] a", "<x:2> c [<y:2> b] [a [a]]"]
+    markups = ["a b", "a a", "[a] b [c]", "a <x:3> b"]
+    markups += ["[[a] b] c [] a", "<x:2> c [<y:2> b] [a [a]]"]
     templates = [Template(str(n), "label", markup) for n, markup in enumerate(markups)]
     chance = random.Random(1)
     rows = with_odd_rows([" ".join(chance.choices("aAbcd", k=n % 20)) for n in range(120)])

@@ -11,7 +11,7 @@ from ingestlens.llm.decontamination import find_contamination
 from ingestlens.llm.licenses import scan_licenses
 from ingestlens.llm.pii import find_personal_data, redact
 from ingestlens.llm.quality_rules import judge_quality
-from ingestlens.llm.sentence_pieces import PieceModel, decode_tokens, encode_texts
+from ingestlens.llm.sentence_pieces import decode_tokens, encode_texts, load_model
 from ingestlens.llm.sharding import assign_shards, number_slots
 from ingestlens.llm.simhash import find_near_duplicates
 from ingestlens.llm.suffix_tree import fit_suffix_tree, score_texts
@@ -24,7 +24,7 @@ def classified(docs):
 
 
 def recoded(docs):
-    model = PieceModel.load()
+    model = load_model()
     return decode_tokens(encode_texts(docs, model), model)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ingestlens.llm.sentence_pieces import PieceModel, decode_tokens
+from ingestlens.llm.sentence_pieces import decode_tokens, load_model
 from tests.llm.corpus import documents, prose, same_rows
 
 FOOTER = "Subscribe to our newsletter"
@@ -20,7 +20,8 @@ def corpus(spark, tmp_path_factory):
     rows = [(n, f"{text}\n{FOOTER}", f"site{at}") for at, (n, text) in enumerate(clean)]
     rows += [(20, None, None), (21, "", "a"), (22, prose(chance, 50).replace(" ", "## "), "a")]
     rows += [(30 + n, mirrored, f"site{n}") for n in range(6)]
-    rows += [rows[1], (40, clean[0][1].title().replace("É", "é"), None), (41, f"{clean[8][1]} x", "a")]
+    rows += [rows[1], (40, clean[0][1].title().replace("É", "é"), None)]
+    rows += [(41, f"{clean[8][1]} x", "a")]
     rows += [(50, f"{prose(chance, 80)} {item} {prose(chance, 80)}", "a")]
     folder = tmp_path_factory.mktemp("corpus")
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
@@ -32,7 +33,7 @@ def corpus(spark, tmp_path_factory):
 
 def test_only_clean_texts_come_through_and_each_once(spark, corpus):
     folder, expected = corpus
-    result = decode_tokens(corpus_pipeline.run(spark, folder), PieceModel.load())
+    result = decode_tokens(corpus_pipeline.run(spark, folder), load_model())
     found = result.select("doc_id", "text", "n_chars", "round_trip").collect()
     assert same_rows(found, [(doc_id, text, len(text), True) for doc_id, text in expected])
 

@@ -49,10 +49,13 @@ def test_each_rule_catches_its_fault_and_no_other(spark):
 
 def test_null_and_empty_texts_are_too_short(spark):
     for row in judge_quality(documents(spark, [None, "", " \n"])).collect():
-        assert (row.n_words, row.n_lines, row.broken_rules, row.kept) == (0, 0, ["too_short"], False)
+        assert (row.n_words, row.n_lines, row.broken_rules) == (0, 0, ["too_short"])
+        assert not row.kept
 
 
-@pytest.mark.parametrize("rules, kept", [([Rule("few", "n_symbols", "n_words", most=0.2)], 2), ([], 3)])
+@pytest.mark.parametrize(
+    "rules, kept", [([Rule("few", "n_symbols", "n_words", most=0.2)], 2), ([], 3)]
+)
 def test_a_value_on_the_threshold_passes(spark, rules, kept):
     docs = documents(spark, ["a# b c d e", "a# b c d", ""])
     assert drop_low_quality(docs, rules).count() == kept

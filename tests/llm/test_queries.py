@@ -12,7 +12,8 @@ from tests.llm.corpus import plain_words, same_rows
 
 
 def table(folder, name, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values()))
+    content = pq.read_table(f"{folder}/{name}.parquet").select(columns)
+    return list(zip(*content.to_pydict().values()))
 
 
 def fold(doc_id):
@@ -51,10 +52,11 @@ def test_license_findings(spark, sample_capture, docs):
     expected = []
     for doc_id, text in docs:
         words = plain_words(text)
-        runs = [(n, " ".join(w)) for size in (3, 4) for n, w in enumerate(plainly.windows(words, size))]
-        places = {n: phrases[run] for n, run in runs if run in phrases}
+        runs = [*enumerate(plainly.windows(words, 3)), *enumerate(plainly.windows(words, 4))]
+        places = {n: label for n, run in runs if (label := phrases.get(" ".join(run)))}
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
+        labels = ",".join(sorted({*places.values()}))
+        expected.append((doc_id, len(words), len(places), *ends, labels))
     found = queries.license_findings(spark, sample_capture).collect()
     assert same_rows([row[:6] for row in found], expected)
     assert all({*row.base_labels.split(",")} <= {"", *row.labels.split(",")} for row in found)
@@ -66,7 +68,8 @@ def test_shard_manifest(spark, sample_capture, docs):
     expected = [(n, len(content) + 8, zlib.crc32(content), "key") for n, content in contents]
     assert same_rows([row[:4] for row in found], expected)
     sizes = collections.Counter(row.shard for row in found)
-    assert same_rows([row[4:6] for row in found], [(s, n) for s in range(24) for n in range(sizes[s])])
+    slots = [(shard, slot) for shard in range(24) for slot in range(sizes[shard])]
+    assert same_rows([row[4:6] for row in found], slots)
     assert {row.grown_shard for row in found if row.grown_shard != row.shard} == {24}
 
 
@@ -81,7 +84,8 @@ def test_benchmark_overlap(spark, sample_capture, docs):
 
 def test_language_model_scores(spark, sample_capture, docs):
     root = plainly.SuffixTree([text for doc_id, text in docs if fold(doc_id) != 1])
-    found = {row.doc_id: row for row in queries.language_model_scores(spark, sample_capture).collect()}
+    found = queries.language_model_scores(spark, sample_capture).collect()
+    found = {row.doc_id: row for row in found}
     for doc_id, text in docs:
         n_tokens, n_known, base_score, _ = root.scores(text)
         expected = (doc_id, fold(doc_id) == 1, n_tokens, n_known, root.size, base_score)

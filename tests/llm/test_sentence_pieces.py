@@ -7,13 +7,13 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from ingestlens.llm.sentence_pieces import MODEL_FILE, PieceModel, decode_tokens, encode_texts
+from ingestlens.llm.sentence_pieces import MODEL_FILE, decode_tokens, encode_texts, load_model
 from tests.llm.corpus import documents, prose, same_rows, with_odd_rows
 
 
 @pytest.fixture(scope="module")
 def model():
-    return PieceModel.load()
+    return load_model()
 
 
 @pytest.fixture(scope="module")

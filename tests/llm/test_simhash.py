@@ -59,7 +59,7 @@ def test_every_close_pair_is_found_whatever_the_thresholds(spark, distance, prob
     chance = random.Random(distance)
     centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(20))]
     values = {flipped(chance, c, range(64), chance.randint(0, 3)) for c in centres * 15}
-    values |= {flipped(chance, centres[5], range(0, 64, 5), chance.randint(1, 4)) for _ in range(400)}
+    values |= {flipped(chance, centres[5], range(0, 64, 5), 1 + n % 4) for n in range(400)}
     table, signed = fingerprints(spark, values)
     pairs = itertools.combinations(sorted(signed, reverse=True), 2)
     expected = {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
