@@ -2,14 +2,16 @@
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. The
 root gives a token with count c the probability (c + 0.5) / (N + 0.5 (V + 1)), for N tokens of V
-kinds. Its vocabulary has no bound, so it stays a table and is joined. A deeper node is a context of
-one or more tokens; it is kept only if what follows it diverges from what follows its suffix.
+kinds. A deeper node is a context of one or more tokens, kept only if what follows it diverges from
+what follows its suffix. Each token is predicted by the longest context before it that was kept.
 
-Below the root, only sequences that make up `min_share` of all tokens are listed. So no level has
-more than 1 / `min_share` entries, and the levels can be broadcast at any size of corpus.
+The tree has no bound on its size, so it is a table. Every node holds its log probabilities relative
+to those of its suffix. These add up along the path to the longest context, and so a text's score is
+a sum over the sequences in it, which a join can compute. Sequences go by 64-bit hashes.
 """
 
-import dataclasses
+import functools
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,234 +19,232 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ingestlens.llm.frames import store
-from ingestlens.llm.words import Words, blocks, map_texts, nest, places_in, records
+from ingestlens.llm.sieve import Sieve
+from ingestlens.llm.words import Words, blocks, map_texts, nest, records
+from ingestlens.operators.reuse import materialize, materialize_and_measure
 
 DEPTH = 3
-MIN_SHARE = 1e-6
-MIN_COUNT = 4
+MIN_COUNT = 8
 SMOOTHING = 20.0
 # Nats of evidence that a context must show for each next token that it lists.
 DIVERGENCE = 5.0
+COMMON_SHARE = 5e-7
 
 # The end of a text is the empty word. It is also the context of a text's first token.
-_END = 0
-_BLOCK_BYTES = 4 * 1024 * 1024
-_KEYS_AT_ONCE = 3_000_000
+_END = xxhash.xxh64_intdigest(b"")
+_SEQUENCES_AT_ONCE = 1_500_000
 
 
 @dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length, and the contexts that are one token shorter.
+class SuffixTree:
+    """A fitted model, with a row of `weights` for each token and each sequence that matters.
 
-    A sequence's key joins the places, in the level before, of its context and of its suffix. Logs
-    are to base 10, and relative to what the next shorter context says: `lift` for the last token
-    of each sequence, `backoff` for any token that a context does not list. Both are 0 for contexts
-    that failed the test, and both end in a 0 that stands for place -1.
+    A row has its `key`, its training `count`, whether it `is_token`, and what one occurrence adds
+    to a text's log10 probability: `base` at the root, over an unknown token, and `gain` below it.
     """
 
-    keys: pd.Index
-    lift: np.ndarray
-    backoff: np.ndarray
-
-
-@dataclass(frozen=True)
-class Branches:
-    """The part of a tree that has a bounded size."""
-
-    words: pa.Array
-    word_counts: np.ndarray
-    levels: tuple[Level, ...] = ()
-
-    def walk(self, word_ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Follow every token down to the longest context before it that the tree has.
-
-        Returns each token's log probability relative to the root, and the keys of the sequences
-        that a further level could list.
-        """
-        suffix = np.insert(word_ids.astype(np.int64), bounds[1:], _END)
-        firsts = bounds[:-1] + np.arange(len(bounds) - 1)
-        context, gain = np.roll(suffix, 1), np.zeros(len(suffix))
-        for level in self.levels:
-            open_ = np.flatnonzero((context >= 0) & (suffix >= 0))
-            keys = context[open_] << 32 | suffix[open_]
-            suffix = np.full(len(suffix), -1)
-            suffix[open_] = level.keys.get_indexer(keys)
-            gain += np.where(suffix >= 0, level.lift[suffix], level.backoff[context])
-            context = np.roll(suffix, 1)
-            context[firsts] = -1
-        return gain, (context << 32 | suffix)[(context >= 0) & (suffix >= 0)]
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """A fitted model. `rare_words` has the `word` and `count` of those that `branches` lacks."""
-
-    branches: Branches
-    rare_words: DataFrame
+    weights: DataFrame
+    depth: int
     n_tokens: int
     n_distinct: int
 
     @property
-    def root_mass(self) -> float:
-        return self.n_tokens + 0.5 * (self.n_distinct + 1)
+    def unknown_chance(self) -> float:
+        return 0.5 / (self.n_tokens + 0.5 * (self.n_distinct + 1))
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     depth: int = DEPTH,
-    min_share: float = MIN_SHARE,
     min_count: int = MIN_COUNT,
     smoothing: float = SMOOTHING,
     divergence: float = DIVERGENCE,
 ) -> SuffixTree:
     """Learn contexts of up to `depth` tokens from exact counts over every text.
 
-    Each level takes one pass, and counts only sequences whose two shorter parts are frequent.
-    Tasks add up their counts before the shuffle, so frequent words make no hot keys. Repeated rows
-    count each time, and a null or empty text is just an end. With no rows at all, every token is
-    the unknown one and has probability 1.
+    A context lists the tokens that follow it at least `min_count` times, and leaves the others to
+    its suffix. Each depth takes one pass, which skips the sequences that have a rarer part. Tasks
+    add up their counts before the shuffle, so frequent words make no hot keys.
+
+    Repeated rows count each time, and a null or empty text is just an end. With no rows at all,
+    every token is the unknown one and has probability 1.
     """
-    if not 0 < min_share <= 1 or smoothing <= 0:
-        raise ValueError("min_share must lie in (0, 1], and smoothing must be positive")
-    texts = docs.select("text")
-    counted = texts.mapInArrow(_count_words, "word binary, count long")
-    vocabulary = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    is_end = F.octet_length("word") == 0
-    totals = vocabulary.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count"))))
-    n_tokens, n_distinct, n_texts = (value or 0 for value in totals.first())
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_share * n_tokens))
-    frequent = vocabulary.where(is_frequent & ~is_end).toArrow().sort_by("word")
-    words = pa.chunked_array([[b""], *frequent["word"].cast(pa.binary()).chunks])
-    counts = np.append(n_texts, frequent["count"].to_numpy())
-    branches = Branches(words.cast(pa.large_binary()).combine_chunks(), counts)
-    tree = SuffixTree(branches, vocabulary.where(~is_frequent & ~is_end), n_tokens, n_distinct)
-
-    chances = (counts + 0.5) / tree.root_mass
-    for _ in range(depth):
-        found = _count_sequences(texts, branches).where(is_frequent).toArrow().sort_by("key")
-        if not found.num_rows:
-            break
-        keys, seen = found["key"].to_numpy(), found["count"].to_numpy()
-        level, chances = _fit_level(keys, seen, counts, chances, smoothing, divergence)
-        branches, counts = dataclasses.replace(branches, levels=(*branches.levels, level)), seen
-    return dataclasses.replace(tree, branches=branches)
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    if smoothing <= 0:
+        raise ValueError("smoothing must be positive")
+    texts, count = docs.select(F.col("text").cast("string")), F.col("count")
+    tokens = _count_sequences(texts, 0).select(F.col("suffix").alias("key"), "count")
+    totals = F.array(F.zeroifnull(F.sum(count)), F.count("*"), F.count_if(count >= min_count))
+    tokens, (n_tokens, n_distinct, size) = materialize_and_measure(tokens, totals)
+    root = SuffixTree(tokens, 0, n_tokens, n_distinct)
+
+    parts = [tokens.withColumn("base", F.log10(2 * count + 1)).withColumn("gain", F.lit(0.0))]
+    level = tokens.where(count >= min_count)
+    level = level.withColumn("chance", (2 * count + 1) * root.unknown_chance)
+    while size and len(parts) <= depth:
+        counted = _count_sequences(texts, len(parts), Sieve.of(level.select("key"), size))
+        listed, size = materialize_and_measure(counted.where(count >= min_count), F.count("*"))
+        level, gains = _fit_level(listed, level, smoothing, divergence)
+        parts.append(gains)
+
+    weights = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    weights = weights.groupBy("key").agg(
+        F.max(count).alias("count"),
+        (F.count("base") > 0).alias("is_token"),
+        F.zeroifnull(F.sum("base")).alias("base"),
+        F.sum("gain").alias("gain"),
+    )
+    return SuffixTree(store(weights, "suffix-tree"), len(parts) - 1, n_tokens, n_distinct)
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, common_share: float = COMMON_SHARE) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, the `n_known` seen in training, and two log10 chances.
 
     `score` is that of the whole text under the tree, and `base_score` that under its root alone.
     A null or empty text is scored as its end. Ids play no part, so rows with null or repeated ids
-    are scored like any others. Only the rare words are shuffled, to fetch their counts.
+    are scored like any others.
+
+    Sequences that make up `common_share` of the training tokens are broadcast; there can be at most
+    1 / `common_share` of each length. The others are joined, so the share changes no result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tree.branches)
-
-    def score_frequent(texts: pa.Array) -> pa.Array:
-        branches, words = shared.value, Words.of(texts)
-        vocabulary, places = words.distinct()
-        word_ids = places_in(branches.words, vocabulary)[places]
-        gain, _ = branches.walk(word_ids, words.bounds)
-        counts = np.append(branches.word_counts, 0)[np.insert(word_ids, words.bounds[1:], _END)]
-        firsts, is_rare = words.bounds[:-1] + np.arange(len(texts)), word_ids < 0
-        rare = vocabulary.take(places[is_rare]).cast(pa.binary())
-        return records(
-            n_tokens=words.counts() + 1,
-            n_known=np.add.reduceat(counts > 0, firsts, dtype=np.int64),
-            weight=np.add.reduceat(np.log10(2 * counts + 1), firsts),
-            gain=np.add.reduceat(gain, firsts),
-            rare=nest(rare, words.owners()[is_rare], len(texts)),
-        )
-
-    fields = "struct<n_tokens long, n_known long, weight double, gain double, rare array<binary>>"
-    partly = map_texts(score_frequent, fields, F.col("text"), size=_BLOCK_BYTES)
-    partly = docs.select("doc_id", partly.alias("partly")).select("doc_id", "partly.*")
-    partly = store(partly.withColumn("row", F.monotonically_increasing_id()), "scores")
-    # A token's `weight` is the log of how much likelier the root finds it than an unknown one.
+    is_common = F.col("count") >= common_share * tree.n_tokens
+    figures = [F.col("is_token").cast("double").alias("known"), F.col("base"), F.col("gain")]
+    common = tree.weights.where(is_common).select("key", *figures).toArrow()
+    keys, *values = (column.to_numpy() for column in common.columns)
+    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(keys), values))
+    longer = tree.weights.where(~F.col("is_token")).select("key")
+    sieve, lengths = Sieve.of(longer, longer.count()), tree.depth + 1
+
+    def add_common(texts: pa.Array) -> pa.Array:
+        (index, values), words = shared.value, Words.of(texts)
+        owners = np.arange(len(texts)).repeat(words.counts() + 1)
+        found = []
+        for _, _, keys, is_whole in itertools.islice(_sequences(words), lengths):
+            wanted = is_whole & sieve.passes(keys) if found else is_whole
+            found.append((keys[wanted], owners[wanted]))
+        keys, owners = map(np.concatenate, zip(*found))
+        places = index.get_indexer(keys)
+        is_rare = places < 0
+        places, holders = places[~is_rare], owners[~is_rare]
+        known, base, gain = (np.bincount(holders, v[places], len(texts)) + 0.0 for v in values)
+        rare = nest(pa.array(keys[is_rare]), owners[is_rare], len(texts))
+        return records(n_tokens=words.counts() + 1, known=known, base=base, gain=gain, rare=rare)
+
+    fields = "struct<n_tokens long, known double, base double, gain double, rare array<long>>"
+    partly = docs.select("doc_id", map_texts(add_common, fields, F.col("text")).alias("sums"))
+    partly = partly.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*")
+    partly = store(partly, "partial-scores")
     rest = (
-        partly.select("row", F.explode("rare").alias("word"))
-        .join(tree.rare_words, "word")
+        partly.select("row", F.explode("rare").alias("key"))
+        .join(tree.weights.where(~is_common).select("key", *figures), "key")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(2 * F.col("count") + 1)).alias("rare_weight"))
+        .agg(*(F.sum(name).alias(f"rare_{name}") for name in ("known", "base", "gain")))
     )
-    unknown = math.log10(0.5 / tree.root_mass)
-    base_score = F.col("n_tokens") * unknown + F.col("weight") + F.zeroifnull("rare_weight")
+    known, base, gain = (F.col(n) + F.zeroifnull(f"rare_{n}") for n in ("known", "base", "gain"))
+    base_score = F.col("n_tokens") * math.log10(tree.unknown_chance) + base
     return partly.join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
+        known.cast("long").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + gain).alias("score"),
     )
 
 
-def _read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    for batch in batches:
-        for block in blocks(batch[0], _BLOCK_BYTES):
-            yield Words.of(batch[0][block])
+def _sequences(words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+    """For depth 0, 1 and so on, the sequence of that many tokens and one more that ends at each.
+
+    Gives the keys of its context (all but the last token), of its suffix (all but the first) and of
+    itself, and whether it lies within one text.
+    """
+    keys = np.insert(words.hashes(), words.bounds[1:], _END).view(np.int64)
+    firsts = words.bounds[:-1] + np.arange(len(words.counts()))
+    places = np.arange(len(keys)) - firsts.repeat(words.counts() + 1)
+    yield np.zeros_like(keys), keys, keys, places >= 0
+    for depth in itertools.count(1):
+        context, suffix = np.roll(keys, 1), keys
+        keys = _joined(context, suffix)
+        yield context, suffix, keys, places >= depth - 1
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _read_words(batches):
-        vocabulary, places = words.distinct()
-        tokens = pa.concat_arrays([vocabulary.cast(pa.binary()), pa.array([b""])])
-        counts = np.append(np.bincount(places), len(words.counts()))
-        yield pa.record_batch({"word": tokens, "count": counts})
+def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    mixed = context * 0x5851F42D4C957F2D + suffix
+    return (mixed ^ (mixed >> 32 & 0xFFFFFFFF)) * 0x2545F4914F6CDD1D
 
 
-def _count_sequences(texts: DataFrame, branches: Branches) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(branches)
+def _count_sequences(texts: DataFrame, depth: int, parts: Sieve | None = None) -> DataFrame:
+    """The `count` of each sequence whose `context` and `suffix` both pass the sieve."""
 
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+    def tally(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        context, suffix, keys = map(np.concatenate, zip(*held))
         held.clear()
-        return pa.record_batch({"key": keys, "count": counts})
+        places, distinct = pd.factorize(keys)
+        example = np.empty(len(distinct), np.int64)
+        example[places] = np.arange(len(places))
+        columns = {"context": context[example], "suffix": suffix[example]}
+        return pa.record_batch({**columns, "count": np.bincount(places)}).sort_by("context")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for words in _read_words(batches):
-            vocabulary, places = words.distinct()
-            word_ids = places_in(shared.value.words, vocabulary)[places]
-            held.append(shared.value.walk(word_ids, words.bounds)[1])
-            if sum(map(len, held)) >= _KEYS_AT_ONCE:
-                yield tally(held)
+        for batch in batches:
+            for block in blocks(batch[0]):
+                sequences = _sequences(Words.of(batch[0][block]))
+                context, suffix, keys, wanted = next(itertools.islice(sequences, depth, None))
+                if parts:
+                    passes = parts.passes(suffix)
+                    wanted &= passes & np.roll(passes, 1)
+                held.append((context[wanted], suffix[wanted], keys[wanted]))
+                if sum(len(keys) for *_, keys in held) >= _SEQUENCES_AT_ONCE:
+                    yield tally(held)
         if held:
             yield tally(held)
 
-    counted = texts.mapInArrow(count, "key long, count long")
-    return counted.groupBy("key").agg(F.sum("count").alias("count"))
+    counted = texts.mapInArrow(count, "context long, suffix long, count long")
+    return counted.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
 
 
 def _fit_level(
-    keys: np.ndarray,
-    seen: np.ndarray,
-    context_counts: np.ndarray,
-    suffix_chances: np.ndarray,
-    smoothing: float,
-    divergence: float,
-) -> tuple[Level, np.ndarray]:
-    """Test and smooth the contexts of a level. Also returns the chance of each listed token.
-
-    A context's evidence is its count times the Kullback-Leibler divergence of what followed it
-    from what its suffix predicts, with all unlisted tokens as one outcome. Smoothing adds
-    `smoothing` made-up occurrences that follow the suffix's prediction.
+    listed: DataFrame, shorter: DataFrame, smoothing: float, divergence: float
+) -> tuple[DataFrame, DataFrame]:
+    """Test and smooth the contexts of the `listed` sequences, given the level that is `shorter`.
+
+    A context's evidence is its count times the Kullback-Leibler divergence of what followed it from
+    what its suffix predicts, with all unlisted tokens as one outcome. Smoothing adds that many
+    made-up occurrences which follow the suffix's prediction.
+
+    Returns the new level, with the `key`, `count` and `chance` of each sequence, and the gains. A
+    context gains the log of the factor for an unlisted token; a listed one undoes that for its own.
     """
-    context, inherited = keys >> 32, suffix_chances[keys & 0xFFFFFFFF]
-
-    def per_context(values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(context, values, len(context_counts))
-
-    unlisted, unlisted_chance = context_counts - per_context(seen), 1 - per_context(inherited)
-    expected = np.maximum(context_counts, 1) * unlisted_chance
-    evidence = per_context(seen * np.log(seen / (context_counts[context] * inherited)))
-    evidence += unlisted * np.log(np.maximum(unlisted, 1) / expected)
-    is_kept = (per_context() > 0) & (evidence >= divergence * per_context())
-
-    mass = context_counts + smoothing
-    lift = np.where(is_kept[context], (seen / inherited + smoothing) / mass[context], 1)
-    backoff = np.where(is_kept, (unlisted / unlisted_chance + smoothing) / mass, 1)
-    level = Level(pd.Index(keys), np.log10(np.append(lift, 1)), np.log10(np.append(backoff, 1)))
-    return level, inherited * lift
+
+    @F.arrow_udf("long")
+    def joined(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        return pa.array(_joined(context.to_numpy(), suffix.to_numpy()))
+
+    count, inherited, total = F.col("count"), F.col("inherited"), F.col("total")
+    listed = listed.join(shorter.select("key", "chance").toDF("suffix", "inherited"), "suffix")
+    listed = materialize(listed.withColumn("key", joined("context", "suffix")))
+    outcomes = listed.groupBy("context").agg(
+        F.count("*").alias("tokens"),
+        F.sum(count).alias("seen"),
+        (1 - F.sum(inherited)).alias("rest_chance"),
+        F.sum(count * F.ln(count / inherited)).alias("fit"),
+    )
+    rest, rest_chance = total - F.col("seen"), F.col("rest_chance")
+    rest_fit = F.zeroifnull(rest * F.ln(rest / rest_chance))
+    evidence = F.col("fit") + rest_fit - total * F.ln(total)
+    backoff = (rest / rest_chance + smoothing) / (total + smoothing)
+    kept = materialize(
+        outcomes.join(shorter.select("key", "count").toDF("context", "total"), "context")
+        .where(evidence >= divergence * F.col("tokens"))
+        .select("context", "total", F.log10(backoff).alias("backoff"))
+    )
+
+    lift = (count / inherited + smoothing) / (total + smoothing)
+    judged = listed.join(kept, "context", "left")
+    level = judged.select("key", "count", F.coalesce(inherited * lift, inherited).alias("chance"))
+    own = judged.where(total.isNotNull()).select("key", "count", F.log10(lift) - F.col("backoff"))
+    return level, own.union(kept).toDF("key", "count", "gain")

@@ -105,7 +105,7 @@ def tokens(text: str | None) -> list[str]:
 class SuffixTree:
     """A recursive model over counts of all sequences. The empty token ends and begins a text."""
 
-    def __init__(self, texts, depth=0, least=4, smoothing=20.0, divergence=5.0):
+    def __init__(self, texts, depth=0, least=8, smoothing=20.0, divergence=5.0):
         self.depth, self.smoothing = depth, smoothing
         self.counts = collections.Counter((token,) for text in texts for token in tokens(text))
         self.size = sum(self.counts.values())

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from ingestlens.llm import sieve
 from ingestlens.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.llm import plainly
 from tests.llm.corpus import documents, prose, with_odd_rows
@@ -13,8 +14,8 @@ def patterned(chance, phrases):
     return " ".join(chance.choice([*choices, prose(chance, 1)]) for _ in range(phrases))
 
 
-def scores(spark, rows, tree):
-    found = score_texts(documents(spark, rows), tree).collect()
+def scores(spark, rows, tree, *options):
+    found = score_texts(documents(spark, rows), tree, *options).collect()
     return sorted(map(tuple, found), key=lambda row: repr(row[:3]))
 
 
@@ -57,17 +58,24 @@ def test_contexts_that_tell_nothing_are_dropped(spark):
     chance = random.Random(3)
     docs = documents(spark, [" ".join(chance.choices("abcd", k=20_000))])
     tree = fit_suffix_tree(docs)
-    assert len(tree.branches.levels) == 3
+    assert tree.depth == 3 and tree.weights.where("NOT is_token").isEmpty()
     found = score_texts(docs, tree).first()
     assert found.score == found.base_score
 
 
-def test_the_share_bounds_the_levels_but_not_the_vocabulary(spark, training, tree):
-    small = fit_suffix_tree(documents(spark, training), min_share=0.05)
-    assert len(small.branches.words) <= 21
-    assert all(len(level.keys) <= 20 for level in small.branches.levels)
-    for found, wanted in zip(scores(spark, training, small), scores(spark, training, tree)):
-        assert found[:4] == pytest.approx(wanted[:4])
+@pytest.mark.parametrize("common_share", [0.01, 2])
+def test_what_is_broadcast_and_what_is_joined_changes_no_score(spark, training, tree, common_share):
+    expected = scores(spark, training, tree)
+    for found, wanted in zip(scores(spark, training, tree, common_share), expected, strict=True):
+        assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=1e-9)
+
+
+def test_a_full_sieve_changes_no_score(spark, training, tree, monkeypatch):
+    expected = scores(spark, training, tree)
+    monkeypatch.setattr(sieve, "_MOST_CELLS", 1)
+    crowded = fit_suffix_tree(documents(spark, training))
+    for found, wanted in zip(scores(spark, training, crowded), expected, strict=True):
+        assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
 
 def test_a_tree_of_no_texts_knows_nothing(spark):
