@@ -15,7 +15,7 @@ from ingestlens.llm.frames import store
 from ingestlens.llm.quality_rules import drop_low_quality
 from ingestlens.llm.sentence_pieces import encode_texts, load_model
 from ingestlens.llm.simhash import drop_near_duplicates
-from ingestlens.llm.tables import read_corpus_table, read_documents
+from ingestlens.llm.tables import prepare_for_texts, read_corpus_table, read_documents
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,6 +43,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near or exact copies: that with the smallest id, null last."""
+    prepare_for_texts(spark)
     return drop_near_duplicates(docs)
 
 
@@ -53,6 +54,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put `token_ids`, `n_tokens` and `round_trip` in place of each text. Null has no tokens."""
+    prepare_for_texts(spark)
     return encode_texts(docs, load_model()).drop("text")
 
 

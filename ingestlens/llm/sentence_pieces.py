@@ -13,7 +13,7 @@ import functools
 import math
 import os
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from ingestlens.llm.columns import text_or_empty
 from ingestlens.llm.frames import attach
-from ingestlens.llm.words import SPACE, binary_array, flat_bytes, map_texts, records
+from ingestlens.llm.words import SPACE, binary_array, blocks, flat_bytes, records
 
 MODEL_FILE = "piece_bpe_32k.model"
 
 _MARK = "▁"
 # The longer a block, the more of its words and prefixes are shared.
-_BLOCK_BYTES = 12 * 1024 * 1024
+_BLOCK_BYTES = 10 * 1024 * 1024
 _REMEMBERED_PAIRS = 2**17
 
 
@@ -84,16 +84,19 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
-    def encode(texts: pa.Array, is_valid: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<token_ids array<int>, n_tokens long, round_trip boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = PieceModel(**shared.value)
-        ids = _encode(texts, pieces)
-        is_same = pc.equal(_decode(ids, pieces), texts.cast(pa.binary()))
-        n_tokens = ids.value_lengths().cast(pa.int64())
-        return records(token_ids=ids, n_tokens=n_tokens, round_trip=pc.and_(is_same, is_valid))
+        segment = _segmenter(pieces)
+        for texts in (batch[block] for batch in batches for block in blocks(batch, _BLOCK_BYTES)):
+            ids = _encode(texts, segment)
+            for part in blocks(texts):
+                is_same = pc.equal(_decode(ids[part], pieces), texts[part].cast(pa.binary()))
+                n_tokens = ids[part].value_lengths().cast(pa.int64())
+                yield records(token_ids=ids[part], n_tokens=n_tokens, round_trip=is_same)
 
-    fields = "struct<token_ids array<int>, n_tokens long, round_trip boolean>"
-    inputs = F.make_valid_utf8(text_or_empty()), F.is_valid_utf8(text_or_empty())
-    return attach(docs, map_texts(encode, fields, *inputs, size=_BLOCK_BYTES))
+    encoded = attach(docs, encode(F.make_valid_utf8(text_or_empty())))
+    return encoded.withColumn("round_trip", F.col("round_trip") & F.is_valid_utf8(text_or_empty()))
 
 
 def decode_tokens(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -112,7 +115,7 @@ def decode_tokens(rows: DataFrame, model: PieceModel) -> DataFrame:
     return attach(rows, F.struct(text.alias("text")))
 
 
-def _encode(texts: pa.Array, model: PieceModel) -> pa.Array:
+def _encode(texts: pa.Array, segment: Callable[[pa.Array], pa.Array]) -> pa.Array:
     data, offsets = flat_bytes(texts)
     is_filled = np.diff(offsets) > 0
     data = np.insert(data, offsets[:-1][is_filled], SPACE)
@@ -123,40 +126,35 @@ def _encode(texts: pa.Array, model: PieceModel) -> pa.Array:
     starts = np.flatnonzero(opens)
     words = binary_array(data, starts).view(pa.large_string()).dictionary_encode()
     order = pc.sort_indices(words.dictionary)
-    segments = _segment(words.dictionary.take(order).to_numpy(False), model)
-    tokens = segments.take(pc.sort_indices(order)).take(words.indices)
+    tokens = segment(words.dictionary.take(order)).take(pc.sort_indices(order)).take(words.indices)
     first_words = starts.searchsorted(offsets)
     return pa.ListArray.from_arrays(tokens.offsets.take(first_words), tokens.values)
 
 
-def _segment(sorted_words: Iterable[str], model: PieceModel) -> pa.Array:
-    """The ids of each word. `path[n]` has the best score and last piece of n characters."""
+def _segmenter(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    """A function from sorted words to the ids of each."""
     ids, scores, is_bpe = model.ids, model.scores, model.is_bpe
     endings = {piece[start:] for piece in ids for start in range(len(piece))}
     unknown_score = min(scores.values()) - 10
     may_follow = functools.lru_cache(_REMEMBERED_PAIRS)(functools.partial(_stay_apart, scores))
-    flat, ends = array("i"), array("i", [0])
-    path, previous = [(0.0, "")], ""
-    for word in sorted_words:
-        depth = 0
-        for own, other in zip(word, previous):
-            if own != other:
-                break
-            depth += 1
-        del path[depth + 1 :]
-        for end in range(depth + 1, len(word) + 1):
+
+    def extend(path: list[tuple[float, str]], word: str) -> None:
+        """Fill in `path[n]`, the best score and the last piece of the first n characters."""
+        for end in range(len(path), len(word) + 1):
             best, last, start = -math.inf, "", end - 1
             while start >= 0 and ((piece := word[start:end]) in endings or start == end - 1):
                 if piece in scores or start == end - 1:
-                    before = path[start]
-                    score = before[0] + scores.get(piece, unknown_score)
-                    if score >= best and (not is_bpe or may_follow(before[1], piece)):
+                    so_far, before = path[start]
+                    score = so_far + scores.get(piece, unknown_score)
+                    if score >= best and (not is_bpe or may_follow(before, piece)):
                         best, last = score, piece
                         if is_bpe:
                             break
                 start -= 1
             path.append((best, last))
-        end, found = len(word), []
+
+    def trace_back(path: list[tuple[float, str]]) -> list[int]:
+        end, found = len(path) - 1, []
         while end:
             piece = path[end][1]
             if piece in ids:
@@ -164,10 +162,25 @@ def _segment(sorted_words: Iterable[str], model: PieceModel) -> pa.Array:
             else:
                 found.extend(model.byte_ids[byte] for byte in reversed(piece.encode()))
             end -= len(piece)
-        flat.extend(reversed(found))
-        ends.append(len(flat))
-        previous = word
-    return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(flat))
+        return found[::-1]
+
+    def segment(words: pa.Array) -> pa.Array:
+        flat, ends, path, previous = array("i"), array("i", [0]), [(0.0, "")], ""
+        for part in blocks(words, 64 * 1024):
+            for word in words[part].to_numpy(False):
+                shared = 0
+                for own, other in zip(word, previous):
+                    if own != other:
+                        break
+                    shared += 1
+                del path[shared + 1 :]
+                extend(path, word)
+                flat.extend(trace_back(path))
+                ends.append(len(flat))
+                previous = word
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(flat))
+
+    return segment
 
 
 def _stay_apart(scores: dict[str, float], left: str, right: str) -> bool:

@@ -9,9 +9,20 @@ _SMALL_TABLE_BYTES = 256 * 1024 * 1024
 # Reading the words of this much Parquet takes several times as long as starting a task.
 _LEAST_TASK_BYTES = 1024 * 1024
 
+# Spark would pass 64 MB at a time, of which the JVM and the worker each hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
+
+
+def prepare_for_texts(spark: SparkSession) -> SparkSession:
+    """`prepare` a session, and have it pass texts to Python in small batches unless it chose."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return prepare(spark)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return prepare(spark).read.parquet(f"{escape_glob(data_dir.rstrip('/'))}/{name}.parquet")
+    path = f"{escape_glob(data_dir.rstrip('/'))}/{name}.parquet"
+    return prepare_for_texts(spark).read.parquet(path)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,9 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `size` bytes. A longer text is never cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
-    return map(slice, cuts, [*cuts[1:], len(texts)])
+    yield from map(slice, cuts, [*cuts[1:], len(texts)])
+    # Workers outlive their tasks, and would otherwise hold on to their largest use of memory.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(
