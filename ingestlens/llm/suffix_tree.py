@@ -13,7 +13,7 @@ a sum over the sequences in it, which a join can compute. Sequences go by 64-bit
 import functools
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,21 +23,25 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.llm.frames import store
+from ingestlens.llm.frames import attach, store
 from ingestlens.llm.sieve import Sieve
 from ingestlens.llm.words import Words, blocks, map_texts, nest, records
 from ingestlens.operators.reuse import materialize, materialize_and_measure
+from ingestlens.session import default_settings
 
 DEPTH = 3
 MIN_COUNT = 8
 SMOOTHING = 20.0
 # Nats of evidence that a context must show for each next token that it lists.
 DIVERGENCE = 5.0
-COMMON_SHARE = 5e-7
+# The most sequences that tasks hold in memory, about 100 MB with their index.
+HELD_SEQUENCES = 2_000_000
 
 # The end of a text is the empty word. It is also the context of a text's first token.
 _END = xxhash.xxh64_intdigest(b"")
 _SEQUENCES_AT_ONCE = 1_500_000
+# Each level is checkpointed, so Spark can free its shuffle before the next one is written.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -64,12 +68,14 @@ def fit_suffix_tree(
     min_count: int = MIN_COUNT,
     smoothing: float = SMOOTHING,
     divergence: float = DIVERGENCE,
+    held: int = HELD_SEQUENCES,
 ) -> SuffixTree:
     """Learn contexts of up to `depth` tokens from exact counts over every text.
 
     A context lists the tokens that follow it at least `min_count` times, and leaves the others to
     its suffix. Each depth takes one pass, which skips the sequences that have a rarer part. Tasks
-    add up their counts before the shuffle, so frequent words make no hot keys.
+    add up their counts before the shuffle, so frequent words make no hot keys. How many sequences
+    are `held` in memory changes no result.
 
     Repeated rows count each time, and a null or empty text is just an end. With no rows at all,
     every token is the unknown one and has probability 1.
@@ -77,19 +83,21 @@ def fit_suffix_tree(
     if smoothing <= 0:
         raise ValueError("smoothing must be positive")
     texts, count = docs.select(F.col("text").cast("string")), F.col("count")
-    tokens = _count_sequences(texts, 0).select(F.col("suffix").alias("key"), "count")
-    totals = F.array(F.zeroifnull(F.sum(count)), F.count("*"), F.count_if(count >= min_count))
-    tokens, (n_tokens, n_distinct, size) = materialize_and_measure(tokens, totals)
-    root = SuffixTree(tokens, 0, n_tokens, n_distinct)
-
-    parts = [tokens.withColumn("base", F.log10(2 * count + 1)).withColumn("gain", F.lit(0.0))]
-    level = tokens.where(count >= min_count)
-    level = level.withColumn("chance", (2 * count + 1) * root.unknown_chance)
-    while size and len(parts) <= depth:
-        counted = _count_sequences(texts, len(parts), Sieve.of(level.select("key"), size))
-        listed, size = materialize_and_measure(counted.where(count >= min_count), F.count("*"))
-        level, gains = _fit_level(listed, level, smoothing, divergence)
-        parts.append(gains)
+    with default_settings(docs.sparkSession, _FREE_SHUFFLES):
+        tokens = _count_sequences(texts, 0).select(F.col("suffix").alias("key"), "count")
+        totals = F.array(F.zeroifnull(F.sum(count)), F.count("*"), F.count_if(count >= min_count))
+        tokens, (n_tokens, n_distinct, size) = materialize_and_measure(tokens, totals)
+        root = SuffixTree(tokens, 0, n_tokens, n_distinct)
+
+        parts = [tokens.withColumns({"base": F.log10(2 * count + 1), "gain": F.lit(0.0)})]
+        level = tokens.where(count >= min_count)
+        level = level.withColumn("chance", (2 * count + 1) * root.unknown_chance)
+        while size and len(parts) <= depth:
+            sieve, (common, _) = Sieve.of(level.select("key"), size), _split(level, held)
+            listed = _frequent_sequences(texts, len(parts), sieve, common, min_count)
+            listed, size = materialize_and_measure(listed, F.count("*"))
+            level, gains = _fit_level(listed, level, smoothing, divergence)
+            parts.append(gains)
 
     weights = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     weights = weights.groupBy("key").agg(
@@ -101,20 +109,18 @@ def fit_suffix_tree(
     return SuffixTree(store(weights, "suffix-tree"), len(parts) - 1, n_tokens, n_distinct)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, common_share: float = COMMON_SHARE) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, held: int = HELD_SEQUENCES) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, the `n_known` seen in training, and two log10 chances.
 
     `score` is that of the whole text under the tree, and `base_score` that under its root alone.
     A null or empty text is scored as its end. Ids play no part, so rows with null or repeated ids
     are scored like any others.
 
-    Sequences that make up `common_share` of the training tokens are broadcast; there can be at most
-    1 / `common_share` of each length. The others are joined, so the share changes no result.
+    Up to `held` of the most frequent sequences are broadcast. Any others are joined, so the number
+    changes no result.
     """
-    is_common = F.col("count") >= common_share * tree.n_tokens
-    figures = [F.col("is_token").cast("double").alias("known"), F.col("base"), F.col("gain")]
-    common = tree.weights.where(is_common).select("key", *figures).toArrow()
-    keys, *values = (column.to_numpy() for column in common.columns)
+    common, rare = _split(tree.weights, held)
+    keys, *values = (column.to_numpy() for column in common.select("key", "base", "gain").toArrow())
     shared = docs.sparkSession.sparkContext.broadcast((pd.Index(keys), values))
     longer = tree.weights.where(~F.col("is_token")).select("key")
     sieve, lengths = Sieve.of(longer, longer.count()), tree.depth + 1
@@ -130,29 +136,46 @@ def score_texts(docs: DataFrame, tree: SuffixTree, common_share: float = COMMON_
         places = index.get_indexer(keys)
         is_rare = places < 0
         places, holders = places[~is_rare], owners[~is_rare]
-        known, base, gain = (np.bincount(holders, v[places], len(texts)) + 0.0 for v in values)
-        rare = nest(pa.array(keys[is_rare]), owners[is_rare], len(texts))
-        return records(n_tokens=words.counts() + 1, known=known, base=base, gain=gain, rare=rare)
+        base, gain = (value[places] for value in values)
+        sums = (np.bincount(holders, each, len(texts)) for each in (base > 0, base, gain))
+        known, base, gain = (total.astype(float) for total in sums)
+        others = nest(pa.array(keys[is_rare]), owners[is_rare], len(texts))
+        return records(n_tokens=words.counts() + 1, known=known, base=base, gain=gain, rare=others)
 
     fields = "struct<n_tokens long, known double, base double, gain double, rare array<long>>"
-    partly = docs.select("doc_id", map_texts(add_common, fields, F.col("text")).alias("sums"))
-    partly = partly.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*")
-    partly = store(partly, "partial-scores")
-    rest = (
-        partly.select("row", F.explode("rare").alias("key"))
-        .join(tree.weights.where(~is_common).select("key", *figures), "key")
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(f"rare_{name}") for name in ("known", "base", "gain")))
-    )
-    known, base, gain = (F.col(n) + F.zeroifnull(f"rare_{n}") for n in ("known", "base", "gain"))
-    base_score = F.col("n_tokens") * math.log10(tree.unknown_chance) + base
-    return partly.join(rest, "row", "left").select(
+    sums = docs.select("doc_id", map_texts(add_common, fields, F.col("text")).alias("sums"))
+    sums = sums.select("doc_id", "sums.*")
+    base_score = F.col("n_tokens") * math.log10(tree.unknown_chance) + F.col("base")
+    return (sums if rare is None else _add_rare(sums, rare)).select(
         "doc_id",
         "n_tokens",
-        known.cast("long").alias("n_known"),
+        F.col("known").cast("long").alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + gain).alias("score"),
+        (base_score + F.col("gain")).alias("score"),
+    )
+
+
+def _add_rare(sums: DataFrame, weights: DataFrame) -> DataFrame:
+    sums = store(sums.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    totals = {"known": F.count_if("is_token"), "base": F.sum("base"), "gain": F.sum("gain")}
+    rest = (
+        sums.select("row", F.explode("rare").alias("key"))
+        .join(weights, "key")
+        .groupBy("row")
+        .agg(*(total.alias(f"rare_{name}") for name, total in totals.items()))
     )
+    whole = {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in totals}
+    return sums.join(rest, "row", "left").withColumns(whole)
+
+
+def _split(counted: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """At most `most` of the rows with the highest `count`, and the others if there are any."""
+    magnitude = F.length(F.bin("count"))
+    sizes = sorted(counted.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True)
+    for (digits, _), so_far in zip(sizes, itertools.accumulate(size for _, size in sizes)):
+        if so_far > most:
+            return counted.where(magnitude > digits), counted.where(magnitude <= digits)
+    return counted, None
 
 
 def _sequences(words: Words) -> Iterator[tuple[np.ndarray, ...]]:
@@ -176,8 +199,39 @@ def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> 32 & 0xFFFFFFFF)) * 0x2545F4914F6CDD1D
 
 
-def _count_sequences(texts: DataFrame, depth: int, parts: Sieve | None = None) -> DataFrame:
-    """The `count` of each sequence whose `context` and `suffix` both pass the sieve."""
+def _frequent_sequences(
+    texts: DataFrame, depth: int, sieve: Sieve, common: DataFrame, min_count: int
+) -> DataFrame:
+    """The `context`, `suffix`, `key` and `count` of each frequent sequence whose parts pass.
+
+    Hashes do not compress, so the `common` parts cross the shuffle as their ranks instead.
+    """
+    ranked = common.select("key", "count").toArrow().sort_by([("count", "descending")])
+    shared = texts.sparkSession.sparkContext.broadcast(pd.Index(ranked["key"].to_numpy()))
+
+    def shorten(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        codes, passes = parts.copy(), sieve.passes(parts)
+        ranks = shared.value.get_indexer(parts[passes])
+        codes[passes] = np.where(ranks < 0, parts[passes], ranks)
+        return codes, passes
+
+    def lengthen(codes: pa.Array) -> np.ndarray:
+        parts = codes.to_numpy().copy()
+        is_rank = (parts >= 0) & (parts < len(shared.value))
+        parts[is_rank] = shared.value[parts[is_rank]]
+        return parts
+
+    @F.arrow_udf("struct<context long, suffix long, key long>")
+    def restore(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        first, last = lengthen(context), lengthen(suffix)
+        return records(context=first, suffix=last, key=_joined(first, last))
+
+    frequent = _count_sequences(texts, depth, shorten).where(F.col("count") >= min_count)
+    return attach(frequent, restore("context", "suffix"))
+
+
+def _count_sequences(texts: DataFrame, depth: int, shorten: Callable | None = None) -> DataFrame:
+    """The `count` of each `context` and `suffix`. `shorten` codes them, and picks the wanted."""
 
     def tally(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         context, suffix, keys = map(np.concatenate, zip(*held))
@@ -185,21 +239,21 @@ def _count_sequences(texts: DataFrame, depth: int, parts: Sieve | None = None) -
         places, distinct = pd.factorize(keys)
         example = np.empty(len(distinct), np.int64)
         example[places] = np.arange(len(places))
+        example = example[context[example].argsort()]
         columns = {"context": context[example], "suffix": suffix[example]}
-        return pa.record_batch({**columns, "count": np.bincount(places)}).sort_by("context")
+        return pa.record_batch({**columns, "count": np.bincount(places)[places[example]]})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
-            for block in blocks(batch[0]):
-                sequences = _sequences(Words.of(batch[0][block]))
-                context, suffix, keys, wanted = next(itertools.islice(sequences, depth, None))
-                if parts:
-                    passes = parts.passes(suffix)
-                    wanted &= passes & np.roll(passes, 1)
-                held.append((context[wanted], suffix[wanted], keys[wanted]))
-                if sum(len(keys) for *_, keys in held) >= _SEQUENCES_AT_ONCE:
-                    yield tally(held)
+        for block in (batch[0][rows] for batch in batches for rows in blocks(batch[0])):
+            sequences = itertools.islice(_sequences(Words.of(block)), depth, None)
+            context, suffix, keys, wanted = next(sequences)
+            if shorten:
+                suffix, passes = shorten(suffix)
+                context, wanted = np.roll(suffix, 1), wanted & passes & np.roll(passes, 1)
+            held.append((context[wanted], suffix[wanted], keys[wanted]))
+            if sum(len(keys) for *_, keys in held) >= _SEQUENCES_AT_ONCE:
+                yield tally(held)
         if held:
             yield tally(held)
 
@@ -219,14 +273,9 @@ def _fit_level(
     Returns the new level, with the `key`, `count` and `chance` of each sequence, and the gains. A
     context gains the log of the factor for an unlisted token; a listed one undoes that for its own.
     """
-
-    @F.arrow_udf("long")
-    def joined(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        return pa.array(_joined(context.to_numpy(), suffix.to_numpy()))
-
     count, inherited, total = F.col("count"), F.col("inherited"), F.col("total")
     listed = listed.join(shorter.select("key", "chance").toDF("suffix", "inherited"), "suffix")
-    listed = materialize(listed.withColumn("key", joined("context", "suffix")))
+    listed = materialize(listed)
     outcomes = listed.groupBy("context").agg(
         F.count("*").alias("tokens"),
         F.sum(count).alias("seen"),

@@ -30,14 +30,15 @@ def tree(spark, training):
     return fit_suffix_tree(documents(spark, training))
 
 
-def test_equals_brute_force(spark, joins, training, tree):
-    chance = random.Random(2)
+@pytest.mark.parametrize("held", [0, 20, 10**6])
+def test_equals_brute_force_however_much_is_broadcast(spark, training, held):
+    chance, tree = random.Random(2), fit_suffix_tree(documents(spark, training), held=held)
     rows = [*training, (900, patterned(chance, 40)), (901, patterned(chance, 60_000))]
     model = plainly.SuffixTree([text for _, text in training], depth=3)
     assert {len(context) for context in model.listed} >= {1, 2}
     assert tree.n_tokens == model.size
     expected = sorted([(n, *model.scores(text)) for n, text in rows], key=lambda row: repr(row[:3]))
-    for found, wanted in zip(scores(spark, rows, tree), expected, strict=True):
+    for found, wanted in zip(scores(spark, rows, tree, held), expected, strict=True):
         assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
 
@@ -63,13 +64,6 @@ def test_contexts_that_tell_nothing_are_dropped(spark):
     assert found.score == found.base_score
 
 
-@pytest.mark.parametrize("common_share", [0.01, 2])
-def test_what_is_broadcast_and_what_is_joined_changes_no_score(spark, training, tree, common_share):
-    expected = scores(spark, training, tree)
-    for found, wanted in zip(scores(spark, training, tree, common_share), expected, strict=True):
-        assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=1e-9)
-
-
 def test_a_full_sieve_changes_no_score(spark, training, tree, monkeypatch):
     expected = scores(spark, training, tree)
     monkeypatch.setattr(sieve, "_MOST_CELLS", 1)
