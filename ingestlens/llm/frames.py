@@ -1,11 +1,17 @@
 """DataFrame steps that the operators share."""
 
 import itertools
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ingestlens.operators.reuse import BROADCAST_ROWS, broadcast_if_few, materialize_and_measure
+from ingestlens.operators.reuse import (
+    BROADCAST_ROWS,
+    broadcast_if_few,
+    materialize_and_measure,
+    with_column_once,
+)
 from ingestlens.session import work_folder
 
 
@@ -15,10 +21,13 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return next(name for n in itertools.count() if (name := f"{stem}_{n}") not in taken)
 
 
-def attach(rows: DataFrame, result: Column) -> DataFrame:
-    """Append the fields of a struct as columns, in place of any that have their names."""
+def attach(rows: DataFrame, result: Column, once: bool = False) -> DataFrame:
+    """Append the fields of a struct as columns, in place of any that have their names.
+
+    With `once`, a later filter or join on a field does not make Spark compute the struct again.
+    """
     held = spare_name(rows, "result")
-    rows = rows.withColumn(held, result)
+    rows = with_column_once(rows, held, result) if once else rows.withColumn(held, result)
     return rows.drop(*rows.schema[held].dataType.names).select("*", f"{held}.*").drop(held)
 
 
@@ -30,6 +39,12 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_and_measure(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`store` rows, and get the value of an `aggregate` over them from the same pass."""
+    measured = Observation()
+    return store(rows.observe(measured, aggregate.alias("value")), label), measured.get["value"]
+
+
 def as_lookup(rows: DataFrame, elements: Column) -> DataFrame:
     """Compute a join side whose rows hold arrays; it is broadcast if they have few `elements`.
 

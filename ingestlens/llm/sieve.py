@@ -16,11 +16,13 @@ _MOST_CELLS = 2**22
 class Sieve:
     """Each key sets two bits in one of the 64-bit `cells`. Keys must be well-mixed hashes."""
 
-    cells: Broadcast
+    cells: Broadcast | None
 
     @classmethod
     def of(cls, keys: DataFrame, count: int) -> "Sieve":
-        """A filter for the roughly `count` numbers in a table of one column."""
+        """A filter for the `count` numbers in a table of one column."""
+        if not count:
+            return cls(None)
         size = min(1 << (count * _BITS_PER_KEY // 64).bit_length(), _MOST_CELLS)
         key, one = F.col("key"), F.lit(1).cast("long")
         places = (F.shiftright(key, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
@@ -33,6 +35,8 @@ class Sieve:
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """True for each key of the table, and for few others."""
+        if self.cells is None:
+            return np.zeros(len(keys), bool)
         cells = self.cells.value
         cell = cells[keys >> 12 & len(cells) - 1]
         return (cell >> (keys & 63) & cell >> (keys >> 6 & 63) & 1).astype(bool)

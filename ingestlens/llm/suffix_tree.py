@@ -23,10 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.llm.frames import attach, store
+from ingestlens.llm.frames import attach, store, store_and_measure
 from ingestlens.llm.sieve import Sieve
 from ingestlens.llm.words import Words, blocks, map_texts, nest, records
-from ingestlens.operators.reuse import materialize, materialize_and_measure
 from ingestlens.session import default_settings
 
 DEPTH = 3
@@ -34,13 +33,14 @@ MIN_COUNT = 8
 SMOOTHING = 20.0
 # Nats of evidence that a context must show for each next token that it lists.
 DIVERGENCE = 5.0
-# The most sequences that tasks hold in memory, about 100 MB with their index.
-HELD_SEQUENCES = 2_000_000
+# The most sequences that tasks hold in memory, about 140 MB with their index.
+HELD_SEQUENCES = 3_000_000
 
 # The end of a text is the empty word. It is also the context of a text's first token.
 _END = xxhash.xxh64_intdigest(b"")
-_SEQUENCES_AT_ONCE = 1_500_000
-# Each level is checkpointed, so Spark can free its shuffle before the next one is written.
+_BLOCKS_AT_ONCE = 10
+_COUNTED = ["context", "suffix", "count"]
+# Each level is stored, so Spark can free its shuffle before the next one is written.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -84,29 +84,23 @@ def fit_suffix_tree(
         raise ValueError("smoothing must be positive")
     texts, count = docs.select(F.col("text").cast("string")), F.col("count")
     with default_settings(docs.sparkSession, _FREE_SHUFFLES):
-        tokens = _count_sequences(texts, 0).select(F.col("suffix").alias("key"), "count")
+        tokens = texts.mapInArrow(_count_tokens, "key long, count long")
+        tokens = tokens.groupBy("key").agg(F.sum(count).alias("count"))
         totals = F.array(F.zeroifnull(F.sum(count)), F.count("*"), F.count_if(count >= min_count))
-        tokens, (n_tokens, n_distinct, size) = materialize_and_measure(tokens, totals)
+        tokens, (n_tokens, n_distinct, size) = store_and_measure(tokens, "tokens", totals)
         root = SuffixTree(tokens, 0, n_tokens, n_distinct)
 
         parts = [tokens.withColumns({"base": F.log10(2 * count + 1), "gain": F.lit(0.0)})]
         level = tokens.where(count >= min_count)
         level = level.withColumn("chance", (2 * count + 1) * root.unknown_chance)
         while size and len(parts) <= depth:
-            sieve, (common, _) = Sieve.of(level.select("key"), size), _split(level, held)
-            listed = _frequent_sequences(texts, len(parts), sieve, common, min_count)
-            listed, size = materialize_and_measure(listed, F.count("*"))
+            listed = _frequent_sequences(texts, len(parts), level, min_count, held)
+            inherited = level.select("key", "chance").toDF("suffix", "inherited")
+            listed = listed.join(inherited, "suffix").drop("suffix")
+            listed, size = store_and_measure(listed, "sequences", F.count("*"))
             level, gains = _fit_level(listed, level, smoothing, divergence)
             parts.append(gains)
-
-    weights = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    weights = weights.groupBy("key").agg(
-        F.max(count).alias("count"),
-        (F.count("base") > 0).alias("is_token"),
-        F.zeroifnull(F.sum("base")).alias("base"),
-        F.sum("gain").alias("gain"),
-    )
-    return SuffixTree(store(weights, "suffix-tree"), len(parts) - 1, n_tokens, n_distinct)
+        return SuffixTree(_weights(parts), len(parts) - 1, n_tokens, n_distinct)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, held: int = HELD_SEQUENCES) -> DataFrame:
@@ -119,34 +113,35 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: int = HELD_SEQUENCES) -
     Up to `held` of the most frequent sequences are broadcast. Any others are joined, so the number
     changes no result.
     """
-    common, rare = _split(tree.weights, held)
-    keys, *values = (column.to_numpy() for column in common.select("key", "base", "gain").toArrow())
-    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(keys), values))
-    longer = tree.weights.where(~F.col("is_token")).select("key")
-    sieve, lengths = Sieve.of(longer, longer.count()), tree.depth + 1
+    common, rare, n_rare = _split(tree.weights, held)
+    table = common.select("key", "base", "gain").toArrow()
+    table = table.to_pandas(split_blocks=True, self_destruct=True, use_threads=False)
+    table.index = table.pop("key")
+    shared, lengths = docs.sparkSession.sparkContext.broadcast(table), tree.depth + 1
+    longer = rare.where(~F.col("is_token")).select("key")
+    sieve = Sieve.of(longer, n_rare and longer.count())
 
     def add_common(texts: pa.Array) -> pa.Array:
-        (index, values), words = shared.value, Words.of(texts)
+        words, sums, others = Words.of(texts), np.zeros((3, len(texts))), []
         owners = np.arange(len(texts)).repeat(words.counts() + 1)
-        found = []
-        for _, _, keys, is_whole in itertools.islice(_sequences(words), lengths):
-            wanted = is_whole & sieve.passes(keys) if found else is_whole
-            found.append((keys[wanted], owners[wanted]))
-        keys, owners = map(np.concatenate, zip(*found))
-        places = index.get_indexer(keys)
-        is_rare = places < 0
-        places, holders = places[~is_rare], owners[~is_rare]
-        base, gain = (value[places] for value in values)
-        sums = (np.bincount(holders, each, len(texts)) for each in (base > 0, base, gain))
-        known, base, gain = (total.astype(float) for total in sums)
-        others = nest(pa.array(keys[is_rare]), owners[is_rare], len(texts))
-        return records(n_tokens=words.counts() + 1, known=known, base=base, gain=gain, rare=others)
+        for depth, (keys, is_whole) in zip(range(lengths), _sequences(words)):
+            places = shared.value.index.get_indexer(keys)
+            at = np.flatnonzero(is_whole & (places >= 0))
+            base, gain = (shared.value[name].to_numpy()[places[at]] for name in ("base", "gain"))
+            sums += [np.bincount(owners[at], each, len(texts)) for each in (base > 0, base, gain)]
+            at = np.flatnonzero(is_whole & (places < 0))
+            at = at[sieve.passes(keys[at])] if depth else at
+            others.append((keys[at], owners[at]))
+        keys, owners = map(np.concatenate, zip(*others))
+        figures = dict(zip(("known", "base", "gain"), sums))
+        left = nest(pa.array(keys), owners, len(texts))
+        return records(n_tokens=words.counts() + 1, **figures, rare=left)
 
     fields = "struct<n_tokens long, known double, base double, gain double, rare array<long>>"
     sums = docs.select("doc_id", map_texts(add_common, fields, F.col("text")).alias("sums"))
     sums = sums.select("doc_id", "sums.*")
     base_score = F.col("n_tokens") * math.log10(tree.unknown_chance) + F.col("base")
-    return (sums if rare is None else _add_rare(sums, rare)).select(
+    return (_add_rare(sums, rare) if n_rare else sums).select(
         "doc_id",
         "n_tokens",
         F.col("known").cast("long").alias("n_known"),
@@ -155,6 +150,18 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: int = HELD_SEQUENCES) -
     )
 
 
+def _weights(parts: list[DataFrame]) -> DataFrame:
+    """Unite what a sequence adds as a token, as a listed sequence and as a context."""
+    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    united = rows.groupBy("key").agg(
+        F.max("count").alias("count"),
+        (F.count("base") > 0).alias("is_token"),
+        F.zeroifnull(F.sum("base")).alias("base"),
+        F.sum("gain").alias("gain"),
+    )
+    return store(united, "suffix-tree")
+
+
 def _add_rare(sums: DataFrame, weights: DataFrame) -> DataFrame:
     sums = store(sums.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     totals = {"known": F.count_if("is_token"), "base": F.sum("base"), "gain": F.sum("gain")}
@@ -168,30 +175,27 @@ def _add_rare(sums: DataFrame, weights: DataFrame) -> DataFrame:
     return sums.join(rest, "row", "left").withColumns(whole)
 
 
-def _split(counted: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
-    """At most `most` of the rows with the highest `count`, and the others if there are any."""
-    magnitude = F.length(F.bin("count"))
+def _split(counted: DataFrame, most: int) -> tuple[DataFrame, DataFrame, int]:
+    """At most `most` of the rows with the highest `count`, the other rows, and their number."""
+    magnitude = F.floor(16 * F.log2("count"))
     sizes = sorted(counted.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True)
-    for (digits, _), so_far in zip(sizes, itertools.accumulate(size for _, size in sizes)):
-        if so_far > most:
-            return counted.where(magnitude > digits), counted.where(magnitude <= digits)
-    return counted, None
+    totals = itertools.accumulate(size for _, size in sizes)
+    beyond = {step: size for (step, size), total in zip(sizes, totals) if total > most}
+    is_common = magnitude > max(beyond) if beyond else F.lit(True)
+    return counted.where(is_common), counted.where(~is_common), sum(beyond.values())
 
 
-def _sequences(words: Words) -> Iterator[tuple[np.ndarray, ...]]:
-    """For depth 0, 1 and so on, the sequence of that many tokens and one more that ends at each.
+def _sequences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For lengths 1, 2 and so on: the key of the sequence that ends at each token, if it is whole.
 
-    Gives the keys of its context (all but the last token), of its suffix (all but the first) and of
-    itself, and whether it lies within one text.
+    A key joins those of the context (all but the last token) and the suffix (all but the first).
     """
     keys = np.insert(words.hashes(), words.bounds[1:], _END).view(np.int64)
     firsts = words.bounds[:-1] + np.arange(len(words.counts()))
     places = np.arange(len(keys)) - firsts.repeat(words.counts() + 1)
-    yield np.zeros_like(keys), keys, keys, places >= 0
-    for depth in itertools.count(1):
-        context, suffix = np.roll(keys, 1), keys
-        keys = _joined(context, suffix)
-        yield context, suffix, keys, places >= depth - 1
+    for depth in itertools.count():
+        yield keys, places >= depth - 1
+        keys = _joined(np.roll(keys, 1), keys)
 
 
 def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
@@ -199,66 +203,58 @@ def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> 32 & 0xFFFFFFFF)) * 0x2545F4914F6CDD1D
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[Words]]:
+    """A task's words, block by block, in runs that are as long as it can count at once."""
+    texts = enumerate(batch[0][rows] for batch in batches for rows in blocks(batch[0]))
+    for _, group in itertools.groupby(texts, lambda numbered: numbered[0] // _BLOCKS_AT_ONCE):
+        yield (Words.of(block) for _, block in group)
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in _groups(batches):
+        keys = np.concatenate([next(_sequences(words))[0] for words in group])
+        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+
+
 def _frequent_sequences(
-    texts: DataFrame, depth: int, sieve: Sieve, common: DataFrame, min_count: int
+    texts: DataFrame, depth: int, shorter: DataFrame, min_count: int, held: int
 ) -> DataFrame:
-    """The `context`, `suffix`, `key` and `count` of each frequent sequence whose parts pass.
+    """The `context`, `suffix`, `key` and `count` of each frequent sequence of `shorter` ones.
 
-    Hashes do not compress, so the `common` parts cross the shuffle as their ranks instead.
+    Hashes do not compress. So a sequence of two common parts crosses the shuffle as one number,
+    made of their ranks, in the place of its context.
     """
+    common, rare, n_rare = _split(shorter, held)
+    sieve = Sieve.of(rare.select("key"), n_rare)
     ranked = common.select("key", "count").toArrow().sort_by([("count", "descending")])
     shared = texts.sparkSession.sparkContext.broadcast(pd.Index(ranked["key"].to_numpy()))
 
-    def shorten(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        codes, passes = parts.copy(), sieve.passes(parts)
-        ranks = shared.value.get_indexer(parts[passes])
-        codes[passes] = np.where(ranks < 0, parts[passes], ranks)
-        return codes, passes
-
-    def lengthen(codes: pa.Array) -> np.ndarray:
-        parts = codes.to_numpy().copy()
-        is_rank = (parts >= 0) & (parts < len(shared.value))
-        parts[is_rank] = shared.value[parts[is_rank]]
-        return parts
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            pairs = []
+            for words in group:
+                *_, (parts, _), (_, is_whole) = itertools.islice(_sequences(words), depth + 1)
+                ranks = shared.value.get_indexer(parts)
+                passes = (ranks >= 0) | sieve.passes(parts)
+                wanted = np.flatnonzero(is_whole & passes & np.roll(passes, 1))
+                codes = ranks[wanted - 1] << 32 | ranks[wanted]
+                pairs.append(codes[codes >= 0])
+                at = wanted[codes < 0]
+                yield pa.record_batch([parts[at - 1], parts[at], np.ones_like(at)], _COUNTED)
+            codes, counts = np.unique(np.concatenate(pairs), return_counts=True)
+            yield pa.record_batch([codes, pa.nulls(len(codes), pa.int64()), counts], _COUNTED)
 
     @F.arrow_udf("struct<context long, suffix long, key long>")
     def restore(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        first, last = lengthen(context), lengthen(suffix)
+        first, last = context.to_numpy().copy(), suffix.fill_null(0).to_numpy().copy()
+        is_coded = suffix.is_null().to_numpy(False)
+        first[is_coded], last[is_coded] = map(shared.value.take, np.divmod(first[is_coded], 2**32))
         return records(context=first, suffix=last, key=_joined(first, last))
 
-    frequent = _count_sequences(texts, depth, shorten).where(F.col("count") >= min_count)
-    return attach(frequent, restore("context", "suffix"))
-
-
-def _count_sequences(texts: DataFrame, depth: int, shorten: Callable | None = None) -> DataFrame:
-    """The `count` of each `context` and `suffix`. `shorten` codes them, and picks the wanted."""
-
-    def tally(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        context, suffix, keys = map(np.concatenate, zip(*held))
-        held.clear()
-        places, distinct = pd.factorize(keys)
-        example = np.empty(len(distinct), np.int64)
-        example[places] = np.arange(len(places))
-        example = example[context[example].argsort()]
-        columns = {"context": context[example], "suffix": suffix[example]}
-        return pa.record_batch({**columns, "count": np.bincount(places)[places[example]]})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for block in (batch[0][rows] for batch in batches for rows in blocks(batch[0])):
-            sequences = itertools.islice(_sequences(Words.of(block)), depth, None)
-            context, suffix, keys, wanted = next(sequences)
-            if shorten:
-                suffix, passes = shorten(suffix)
-                context, wanted = np.roll(suffix, 1), wanted & passes & np.roll(passes, 1)
-            held.append((context[wanted], suffix[wanted], keys[wanted]))
-            if sum(len(keys) for *_, keys in held) >= _SEQUENCES_AT_ONCE:
-                yield tally(held)
-        if held:
-            yield tally(held)
-
     counted = texts.mapInArrow(count, "context long, suffix long, count long")
-    return counted.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+    counted = counted.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+    frequent = counted.where(F.col("count") >= min_count)
+    return attach(frequent, restore("context", "suffix"), once=True)
 
 
 def _fit_level(
@@ -267,15 +263,13 @@ def _fit_level(
     """Test and smooth the contexts of the `listed` sequences, given the level that is `shorter`.
 
     A context's evidence is its count times the Kullback-Leibler divergence of what followed it from
-    what its suffix predicts, with all unlisted tokens as one outcome. Smoothing adds that many
-    made-up occurrences which follow the suffix's prediction.
+    the chances `inherited` from its suffix, with all unlisted tokens as one outcome. Smoothing adds
+    that many made-up occurrences which follow the inherited chances.
 
     Returns the new level, with the `key`, `count` and `chance` of each sequence, and the gains. A
     context gains the log of the factor for an unlisted token; a listed one undoes that for its own.
     """
     count, inherited, total = F.col("count"), F.col("inherited"), F.col("total")
-    listed = listed.join(shorter.select("key", "chance").toDF("suffix", "inherited"), "suffix")
-    listed = materialize(listed)
     outcomes = listed.groupBy("context").agg(
         F.count("*").alias("tokens"),
         F.sum(count).alias("seen"),
@@ -286,14 +280,19 @@ def _fit_level(
     rest_fit = F.zeroifnull(rest * F.ln(rest / rest_chance))
     evidence = F.col("fit") + rest_fit - total * F.ln(total)
     backoff = (rest / rest_chance + smoothing) / (total + smoothing)
-    kept = materialize(
+    kept = store(
         outcomes.join(shorter.select("key", "count").toDF("context", "total"), "context")
         .where(evidence >= divergence * F.col("tokens"))
-        .select("context", "total", F.log10(backoff).alias("backoff"))
+        .select("context", "total", F.log10(backoff).alias("backoff")),
+        "contexts",
     )
 
     lift = (count / inherited + smoothing) / (total + smoothing)
-    judged = listed.join(kept, "context", "left")
-    level = judged.select("key", "count", F.coalesce(inherited * lift, inherited).alias("chance"))
-    own = judged.where(total.isNotNull()).select("key", "count", F.log10(lift) - F.col("backoff"))
-    return level, own.union(kept).toDF("key", "count", "gain")
+    judged = listed.join(kept, "context", "left").select(
+        "key",
+        "count",
+        (F.log10(lift) - F.col("backoff")).alias("gain"),
+        F.coalesce(inherited * lift, inherited).alias("chance"),
+    )
+    level = store(judged, "level")
+    return level, level.drop("chance").dropna().union(kept)

@@ -67,8 +67,8 @@ def test_contexts_that_tell_nothing_are_dropped(spark):
 def test_a_full_sieve_changes_no_score(spark, training, tree, monkeypatch):
     expected = scores(spark, training, tree)
     monkeypatch.setattr(sieve, "_MOST_CELLS", 1)
-    crowded = fit_suffix_tree(documents(spark, training))
-    for found, wanted in zip(scores(spark, training, crowded), expected, strict=True):
+    crowded = fit_suffix_tree(documents(spark, training), held=5)
+    for found, wanted in zip(scores(spark, training, crowded, 5), expected, strict=True):
         assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
 
