@@ -2,9 +2,12 @@
 
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the corpus's folder. All but the
 last return the columns that they were given, whatever their names, and each turns an empty table
-into an empty table.
+into an empty table. Every stage reads whole texts, however long, and takes nulls in any column.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from ingestlens.llm.quality_rules import drop_low_quality
 from ingestlens.llm.sentence_pieces import encode_texts, load_model
 from ingestlens.llm.simhash import drop_near_duplicates
 from ingestlens.llm.tables import prepare_for_texts, read_corpus_table, read_documents
+from ingestlens.session import build_session, size_shuffles
+from ingestlens.sources.files import Folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +73,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a corpus's documents; each writes Parquet to the shared folder."""
+    """Apply the stages to a corpus's documents. Each reads its input from Parquet."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
         docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="empty folder for the table of token ids")
+    arguments = parser.parse_args(argv)
+    spark = build_session()
+    Folder(spark, arguments.output).require_empty("the pipeline")
+    size_shuffles(spark, Folder(spark, arguments.corpus).size_of("documents.parquet"))
+    run(spark, arguments.corpus).write.parquet(arguments.output, mode="append")
+
+
+if __name__ == "__main__":
+    main()

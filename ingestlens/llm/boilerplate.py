@@ -36,8 +36,9 @@ def remove_boilerplate(
     the document with the smallest id that has it (in all rows that tie for it; a null id is last).
 
     Null sites count together as one site. Repeats within a site, and so repeated rows, add no
-    spread. A null text stays null and has no lines. Every row is returned. Texts are shuffled only
-    if the list of removals is too long to broadcast, and then once.
+    spread. A null text stays null and has no lines. Every row is returned, with its whole text
+    cleaned however long it is; an empty table gives no rows. Columns named like the added ones are
+    replaced. Texts are shuffled only if the removals are too many to broadcast, and then once.
     """
     lines = store(line_occurrences(docs, site), "lines")
     doomed = join_lookup(lines, widespread_lines(lines, min_sites, sketch_bits), ["line"])

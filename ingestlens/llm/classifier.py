@@ -98,7 +98,8 @@ def classify(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """Add `score`, the chance from 0 to 1 that a row's label is 1. Nothing is shuffled.
 
     A null text scores as an empty one, and a null category is a category of its own. Rows equal in
-    text and metadata get equal scores.
+    text and metadata get equal scores, and every word of a long text counts. An empty table gives
+    no rows, and a column named `score` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.parameters)
 
@@ -110,7 +111,7 @@ def classify(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
         return pa.array(chances)
 
     scored = map_texts(score, "double", *_inputs(model.metadata))
-    return attach(docs, F.struct(scored.alias("score")))
+    return attach(docs, F.struct(scored.alias("score")), once=True)
 
 
 def predict(terms: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

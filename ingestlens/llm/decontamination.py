@@ -42,7 +42,8 @@ def find_contamination(
     Returns for each row of `docs`, repeated ones too: `doc_id`, `n_words`, the shared `spans` of
     words (from 0, ends exclusive, merged where they touch), the `n_hit` words in them, the sorted
     `item_ids`, and `contaminated`. Null and empty texts are clean. Items with one id are listed
-    once, and one with a null id contaminates without being listed.
+    once, and one with a null id contaminates without being listed. Long texts are searched whole.
+    An empty benchmark leaves all clean, and an empty table gives no rows. Other columns are unread.
     """
     scanned, hits = _search(docs, benchmark, window, gram)
     hits = as_lookup(hits, F.size("spans") + F.size("item_ids"))

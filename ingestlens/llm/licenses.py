@@ -99,7 +99,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     of different templates may overlap or tie; they are ordered by start, end and template.
 
     Rows are scanned alone, so repeated rows agree and nothing is shuffled. A text without a match,
-    as a null or empty one, scores 0. Time is linear in the length of a text.
+    as a null or empty one, scores 0. Long texts are scanned whole, in linear time. An empty table
+    gives no rows, and columns named like the added ones are replaced.
     """
     if not templates:
         raise ValueError("there are no templates to look for")
@@ -132,4 +133,4 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         F.sort_array(F.array_distinct(matches["label"])).alias("licenses"),
         F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
     )
-    return attach(attach(docs, map_texts(scan, _SCANNED, F.col("text"))), summary)
+    return attach(attach(docs, map_texts(scan, _SCANNED, F.col("text")), once=True), summary)

@@ -153,7 +153,8 @@ def find_personal_data(
     `detectors` are. At the default score, no word nearby can rule out a valid email, IP address,
     card, international phone number or IBAN.
 
-    Rows are handled alone, so repeated rows agree. A null or empty text has no spans.
+    Rows are handled alone, so repeated rows agree. A null or empty text has no spans, and a long
+    one is searched whole. An empty table gives no rows, and a column named `spans` is replaced.
     """
     return attach(docs, F.struct(_spans(detectors, min_score).alias("spans")))
 

@@ -71,7 +71,8 @@ def judge_quality(
     - `n_lines`, those with a word, and `n_dup_lines`, those among them that equal an earlier one
 
     Rows are judged alone, so repeated rows agree and nothing is shuffled. A null or empty text
-    measures zero throughout. A value exactly on a threshold passes. Time is n log n in the words.
+    measures zero throughout. A value exactly on a threshold passes. Long texts are read whole, in
+    time n log n. An empty table gives no rows, and columns named like the added ones are replaced.
     """
     return attach(docs, _verdict(rules, stop_words))
 

@@ -140,6 +140,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_KINDS),
         F.sha2(written(of_kind(*COUNTED_KINDS)), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("top_score"),
     )
 
 

@@ -80,7 +80,9 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     The ids are those of the SentencePiece library, except that a U+2581 in a text is kept as bytes
     instead of turning into a space. Bytes that are not UTF-8 become U+FFFD, and fail the round
     trip. A null or empty text has no tokens. A row's ids depend on no other row, so repeated rows
-    agree; of equally good paths, that with the longest last piece wins. Nothing is shuffled.
+    agree; of equally good paths, that with the longest last piece wins. Long texts and words are
+    encoded whole, and nothing is shuffled. An empty table gives no rows, and columns named like the
+    added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -95,7 +97,7 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
                 n_tokens = ids[part].value_lengths().cast(pa.int64())
                 yield records(token_ids=ids[part], n_tokens=n_tokens, round_trip=is_same)
 
-    encoded = attach(docs, encode(F.make_valid_utf8(text_or_empty())))
+    encoded = attach(docs, encode(F.make_valid_utf8(text_or_empty())), once=True)
     return encoded.withColumn("round_trip", F.col("round_trip") & F.is_valid_utf8(text_or_empty()))
 
 

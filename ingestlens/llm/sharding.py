@@ -41,7 +41,11 @@ def shard_of(key: Column, shards: Shards) -> Column:
 
 
 def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id") -> DataFrame:
-    """Add `shard`, without a shuffle. Only the key counts, so equal keys stay together."""
+    """Add `shard`, without a shuffle. Only the key counts, so equal keys stay together.
+
+    So do null keys, and a text's length or absence plays no part. An empty table gives no rows, and
+    a column named `shard` is replaced.
+    """
     return attach(rows, F.struct(shard_of(F.col(key), shards).alias("shard")))
 
 

@@ -58,6 +58,7 @@ def find_near_duplicates(
     Fingerprints link if they differ in at most `distance` bits, and a group is all that links
     reach. Null and empty texts share the fingerprint zero, and link like any others. Repeated rows
     are all returned. Null ids do not count, so a group with no others has a null `component_id`.
+    Every shingle of a long text votes. An empty table gives no rows, and other columns are unread.
     """
     signed = docs.select("doc_id", simhash(F.col("text"), shingle).alias("fingerprint"))
     signed = materialize(signed)

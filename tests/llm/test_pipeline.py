@@ -53,3 +53,12 @@ def test_each_stage_removes_its_own_fault_and_keeps_the_columns(spark, corpus, t
         "simhash_near_dedup": [1, 40, 41],
         "benchmark_decontamination": [50],
     }
+
+
+def test_the_command_writes_the_tokens_into_an_empty_folder(spark, corpus, tmp_path, monkeypatch):
+    folder, expected = corpus
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([folder, str(tmp_path)])
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([folder, str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == len(expected)

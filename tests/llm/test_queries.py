@@ -132,7 +132,12 @@ def test_row_wise_queries_read_two_columns_and_stay_in_the_jvm(spark, sample_cap
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow", "Generate"))
 
 
-@pytest.mark.parametrize("query", [queries.license_findings, queries.token_sequences])
-def test_array_queries_visit_python_once_and_shuffle_nothing(spark, sample_capture, query):
-    plan = plan_of(query(spark, sample_capture))
+@pytest.mark.parametrize(
+    "query, wanted",
+    [(queries.license_findings, "n_words > 9"), (queries.token_sequences, "n_tokens > 9")],
+)
+def test_a_filtered_scan_visits_python_once_and_shuffles_nothing(
+    spark, sample_capture, query, wanted
+):
+    plan = plan_of(query(spark, sample_capture).where(wanted))
     assert plan.count("EvalPython") == 1 and "Exchange" not in plan
