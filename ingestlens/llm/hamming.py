@@ -161,8 +161,13 @@ def choose_thresholds(
         F.array(*(F.array(*map(offers, layout)) for layout in layouts)),
         lambda layout: _cheapest(layout, distance),
     )
+    best = F.array_min(plans)["choices"]
+    # All fingerprints outside the crowds have the same estimates, and so share one plan.
+    loner = fingerprints.sparkSession.sql("SELECT CAST(NULL AS map<long, long>) AS crowds")
+    (usual,) = loner.select(best).first()
+    choices = F.when(F.col("crowds").isNull(), F.lit(usual)).otherwise(best)
     known = fingerprints.join(as_lookup(crowds, F.size("crowds")), "fingerprint", "left")
-    return known.select("fingerprint", F.explode(F.array_min(plans)["choices"]).alias("choice"))
+    return known.select("fingerprint", F.explode(choices).alias("choice"))
 
 
 def _cheapest(offers: Column, distance: int) -> Column:
