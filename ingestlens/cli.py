@@ -172,7 +172,9 @@ def _capture(spark: SparkSession, arguments: Arguments) -> None:
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Run a job or report on captured tables."""
     plan = all_plans()[arguments.plan]
-    options = {"cap": arguments.cap} if "cap" in inspect.signature(plan).parameters else {}
+    if arguments.cap and "cap" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{arguments.plan} has no micro-batches to cap")
+    options = {"cap": arguments.cap} if arguments.cap else {}
     result = plan(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -295,4 +297,5 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
+    commands.choices["run"].set_defaults(cap=None)
     return parser

@@ -1,6 +1,7 @@
 """Drills that prove, on recorded traffic, that the stages survive pauses, crashes and outages."""
 
 import threading
+import time
 import uuid
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ingestlens import defaults
 from ingestlens.functions.columns import or_zero
-from ingestlens.functions.times import MINUTE, window_start
+from ingestlens.functions.times import MINUTE, epoch_seconds, window_start
 from ingestlens.jobs.gateway import Gateway
 from ingestlens.operators.metrics import valid_reports
 from ingestlens.operators.ordered import Running, position_block, with_running
@@ -57,8 +58,9 @@ def pause_drill(requests: DataFrame, folder: str, cap: int = defaults.DRILL_CAP)
     """Replay `requests` to a running consumer, and freeze it while the later half arrives.
 
     Returns the dashboard's totals and lag after every micro-batch, in the `phase` `running` or
-    `resumed`, and once at the end of the phase `paused`, where batch_id is null. The backlog is
-    worked off at most `cap` messages at a time, and the last lag must be 0.
+    `resumed`, and once at the end of the phase `paused`, where batch_id is null. `elapsed_seconds`
+    count from the start. The backlog is worked off at most `cap` messages at a time, and the last
+    lag must be 0.
     """
     spark = requests.sparkSession
     topic = FileTopic(f"{folder}/records", segment_rows=segment_size(spark, cap))
@@ -67,29 +69,32 @@ def pause_drill(requests: DataFrame, folder: str, cap: int = defaults.DRILL_CAP)
     early, late = _stretches(requests, "arrived_at", 2)
 
     consumer = Consumer(topic, store, metrics, f"{folder}/checkpoint", cap=cap)
-    query = consumer.start(spark, every=timedelta(0))
+    started, query = time.time(), consumer.start(spark, every=timedelta(0))
     try:
         gateway.ingest(early, "early")
         query.processAllAvailable()
         with store.gate:
             gateway.ingest(late, "late")
-            frozen_at = _records_in(valid_reports(metrics.read(spark)))
+            stored, resumed = _records_in(valid_reports(metrics.read(spark))), time.time()
         query.processAllAvailable()
     finally:
         query.stop()
 
     before, total = (_records_in(gateway.notices.read(spark, key)) for key in ("early", None))
+    reports = valid_reports(metrics.read(spark), "batch_id")
     batches = with_running(
-        valid_reports(metrics.read(spark), "batch_id").select("batch_id", "record_count"),
+        reports.select("batch_id", "record_count", epoch_seconds("appended_at").alias("at")),
         order=["batch_id"],
         block=position_block("batch_id"),
         db_count=Running(F.sum, "record_count"),
-    ).withColumn("phase", F.when(F.col("db_count") <= frozen_at, "running").otherwise("resumed"))
-    pause = spark.sql("SELECT 'paused' AS phase, 0 AS record_count, ? AS db_count", [frozen_at])
+    ).withColumn("phase", F.when(F.col("db_count") <= stored, "running").otherwise("resumed"))
+    frozen = {"phase": "paused", "record_count": 0, "db_count": stored, "at": resumed}
+    pause = spark.range(1).select(*(F.lit(value).alias(name) for name, value in frozen.items()))
     ingested = F.when(F.col("phase") == "running", before).otherwise(total).cast("bigint")
     return batches.unionByName(pause, allowMissingColumns=True).select(
         "phase",
         "batch_id",
+        (F.col("at") - started).alias("elapsed_seconds"),
         "record_count",
         ingested.alias("total_ingested"),
         "db_count",

@@ -115,6 +115,13 @@ def test_a_committed_folder_is_sent_whatever_its_name(spark, tmp_path, outbox, s
     assert sorted(sent_numbers(spark, outbox)) == [[n] for n in range(6)]
 
 
+@pytest.mark.parametrize("spelling", ["file://{}/", "{}/é/.."])
+def test_a_volume_is_found_however_its_path_is_spelled(spark, tmp_path, outbox, spelling):
+    root = write_files(tmp_path / "volume", {"é/_SUCCESS": "", "é/part-0": shard(1)})
+    dispatch_folder(spark, spelling.format(root), outbox)
+    assert sent_numbers(spark, outbox) == [[1]]
+
+
 @pytest.mark.parametrize("short_bytes", [0, 10**9])
 def test_a_cut_compressed_shard_is_reported_and_none_of_it_is_sent(
     spark, tmp_path, outbox, short_bytes
