@@ -215,11 +215,6 @@ def _split_lines(text: Column) -> Column:
     return let(F.when(is_plain, F.split(text, "\n")).otherwise(exact), without_empty_end)
 
 
-def _is_replaced(spark: SparkSession, folder: str) -> bool:
-    parent, _, name = folder.rpartition("/")
-    return current_folder(spark, parent if is_version(name) else folder) != folder
-
-
 def _file_path() -> Column:
     """The path of the file being read, without the URL escapes that Spark reports it with."""
     path = F.col("_metadata.file_path")
