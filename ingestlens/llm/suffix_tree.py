@@ -13,7 +13,7 @@ a sum over the sequences in it, which a join can compute. Sequences go by 64-bit
 import functools
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +39,7 @@ HELD_SEQUENCES = 3_000_000
 # The end of a text is the empty word. It is also the context of a text's first token.
 _END = xxhash.xxh64_intdigest(b"")
 _BLOCKS_AT_ONCE = 10
+_FETCHED_AT_ONCE = 500_000
 _COUNTED = ["context", "suffix", "count"]
 # Each level is stored, so Spark can free its shuffle before the next one is written.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -108,26 +109,24 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: int = HELD_SEQUENCES) -
 
     `score` is that of the whole text under the tree, and `base_score` that under its root alone.
     A null or empty text is scored as its end. Ids play no part, so rows with null or repeated ids
-    are scored like any others.
+    are scored like any others. An empty table gives no rows, and other columns are unread.
 
     Up to `held` of the most frequent sequences are broadcast. Any others are joined, so the number
     changes no result.
     """
-    common, rare, n_rare = _split(tree.weights, held)
-    table = common.select("key", "base", "gain").toArrow()
-    table = table.to_pandas(split_blocks=True, self_destruct=True, use_threads=False)
-    table.index = table.pop("key")
-    shared, lengths = docs.sparkSession.sparkContext.broadcast(table), tree.depth + 1
+    (common, *values), rare, n_rare = _split(tree.weights, held, "base", "gain")
+    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(common), values))
     longer = rare.where(~F.col("is_token")).select("key")
-    sieve = Sieve.of(longer, n_rare and longer.count())
+    sieve, lengths = Sieve.of(longer, n_rare and longer.count()), tree.depth + 1
 
     def add_common(texts: pa.Array) -> pa.Array:
-        words, sums, others = Words.of(texts), np.zeros((3, len(texts))), []
+        (index, weights), words = shared.value, Words.of(texts)
+        sums, others = np.zeros((3, len(texts))), []
         owners = np.arange(len(texts)).repeat(words.counts() + 1)
         for depth, (keys, is_whole) in zip(range(lengths), _sequences(words)):
-            places = shared.value.index.get_indexer(keys)
+            places = index.get_indexer(keys)
             at = np.flatnonzero(is_whole & (places >= 0))
-            base, gain = (shared.value[name].to_numpy()[places[at]] for name in ("base", "gain"))
+            base, gain = (weight[places[at]] for weight in weights)
             sums += [np.bincount(owners[at], each, len(texts)) for each in (base > 0, base, gain)]
             at = np.flatnonzero(is_whole & (places < 0))
             at = at[sieve.passes(keys[at])] if depth else at
@@ -175,14 +174,27 @@ def _add_rare(sums: DataFrame, weights: DataFrame) -> DataFrame:
     return sums.join(rest, "row", "left").withColumns(whole)
 
 
-def _split(counted: DataFrame, most: int) -> tuple[DataFrame, DataFrame, int]:
-    """At most `most` of the rows with the highest `count`, the other rows, and their number."""
+def _split(counted: DataFrame, most: int, *names: str) -> tuple[list[np.ndarray], DataFrame, int]:
+    """Fetch `key` and the columns `names` of at most `most` rows with the highest `count`.
+
+    Also returns the other rows, and their number.
+    """
     magnitude = F.floor(16 * F.log2("count"))
     sizes = sorted(counted.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True)
     totals = itertools.accumulate(size for _, size in sizes)
     beyond = {step: size for (step, size), total in zip(sizes, totals) if total > most}
     is_common = magnitude > max(beyond) if beyond else F.lit(True)
-    return counted.where(is_common), counted.where(~is_common), sum(beyond.values())
+
+    n_common = sum(size for step, size in sizes if step not in beyond)
+    common = [np.empty(n_common, np.int64), *(np.empty(n_common) for _ in names)]
+    shares, filled = math.ceil(n_common / _FETCHED_AT_ONCE), 0
+    for share in range(shares):
+        rows = counted.where(is_common & (F.pmod("key", F.lit(shares)) == share))
+        table = rows.select("key", *names).toArrow()
+        for whole, column in zip(common, table.columns):
+            whole[filled : filled + len(table)] = column.to_numpy()
+        filled += len(table)
+    return common, counted.where(~is_common), sum(beyond.values())
 
 
 def _sequences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -224,10 +236,9 @@ def _frequent_sequences(
     Hashes do not compress. So a sequence of two common parts crosses the shuffle as one number,
     made of their ranks, in the place of its context.
     """
-    common, rare, n_rare = _split(shorter, held)
+    (common, seen), rare, n_rare = _split(shorter, held, "count")
     sieve = Sieve.of(rare.select("key"), n_rare)
-    ranked = common.select("key", "count").toArrow().sort_by([("count", "descending")])
-    shared = texts.sparkSession.sparkContext.broadcast(pd.Index(ranked["key"].to_numpy()))
+    shared = texts.sparkSession.sparkContext.broadcast(pd.Index(common[np.argsort(-seen)]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
