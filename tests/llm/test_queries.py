@@ -110,8 +110,9 @@ def test_personal_data_spans(spark, sample_capture, docs):
         counts = [sum(span[0] == kind for span in spans) for kind in plainly.PERSONAL_DATA]
         written = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((doc_id, *counts, plainly.sha256(written)))
-    found = queries.personal_data_spans(spark, sample_capture).drop("spans")
-    assert same_rows(found.collect(), expected)
+    found = queries.personal_data_spans(spark, sample_capture).collect()
+    assert same_rows([row[:6] for row in found], expected)
+    assert all((row.top_score > 0) == bool(row.spans) for row in found)
 
 
 def test_quality_verdicts(spark, sample_capture, docs):
@@ -121,7 +122,8 @@ def test_quality_verdicts(spark, sample_capture, docs):
     assert same_rows([row[:7] for row in found], expected)
     assert not any(row.kept for row in found if row.base_failed)
     truth = dict(table(sample_capture, "labels", "doc_id", "quality"))
-    agreed = [r.kept == truth[r.doc_id] for r in found if r.doc_id in truth and not r.base_failed]
+    labelled = [row for row in found if truth.get(row.doc_id) is not None]
+    agreed = [row.kept == truth[row.doc_id] for row in labelled if not row.base_failed]
     assert sum(agreed) >= 0.99 * len(agreed)
 
 
