@@ -157,8 +157,9 @@ def _load_test(spark: SparkSession, arguments: Arguments) -> None:
 
 def _live_test(spark: SparkSession, arguments: Arguments) -> None:
     """Send a capture's messages to a running consumer, and print each micro-batch's metrics."""
-    recording = replay_topic(spark, arguments.data_dir, slice_size(arguments.cap))
-    pipeline = _pipeline(spark, arguments)
+    at_once = slice_size(arguments.cap)
+    recording = replay_topic(spark, arguments.data_dir, at_once)
+    pipeline = _pipeline(spark, arguments, at_once)
     reports = live_load_test(spark, recording, pipeline.gateway.topic, pipeline.consumer)
     reports.orderBy("batch_id").show(arguments.show, truncate=False)
 
@@ -198,8 +199,8 @@ def _dashboard(arguments: Arguments) -> Dashboard:
     return Dashboard(f"{arguments.folder}/dashboard")
 
 
-def _pipeline(spark: SparkSession, arguments: Arguments) -> Pipeline:
-    folder, segment_rows = arguments.folder, segment_size(spark, arguments.cap)
+def _pipeline(spark: SparkSession, arguments: Arguments, at_once: int | None = None) -> Pipeline:
+    folder, segment_rows = arguments.folder, segment_size(spark, at_once or arguments.cap)
     records = arguments.records or f"{folder}/records"
     return Pipeline.in_folder(
         spark,
