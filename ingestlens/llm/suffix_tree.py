@@ -33,8 +33,8 @@ MIN_COUNT = 8
 SMOOTHING = 20.0
 # Nats of evidence that a context must show for each next token that it lists.
 DIVERGENCE = 5.0
-# The most sequences that tasks hold in memory, about 140 MB with their index.
-HELD_SEQUENCES = 3_000_000
+# The most sequences that tasks hold in memory, about 110 MB with their index.
+HELD_SEQUENCES = 2_000_000
 
 # The end of a text is the empty word. It is also the context of a text's first token.
 _END = xxhash.xxh64_intdigest(b"")
