@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ingestlens.llm.frames import attach, store, store_and_measure
+from ingestlens.llm.frames import store, store_and_measure
 from ingestlens.llm.sieve import Sieve
+from ingestlens.llm.tallies import PARCELS, Tally, add_up, pack, unpack
 from ingestlens.llm.words import Words, blocks, map_texts, nest, records
 from ingestlens.session import default_settings
 
@@ -33,14 +34,15 @@ MIN_COUNT = 8
 SMOOTHING = 20.0
 # Nats of evidence that a context must show for each next token that it lists.
 DIVERGENCE = 5.0
-# The most sequences that tasks hold in memory, about 110 MB with their index.
+# The most sequences that tasks hold in memory, about 100 MB with their index.
 HELD_SEQUENCES = 2_000_000
 
 # The end of a text is the empty word. It is also the context of a text's first token.
 _END = xxhash.xxh64_intdigest(b"")
 _BLOCKS_AT_ONCE = 10
 _FETCHED_AT_ONCE = 500_000
-_COUNTED = ["context", "suffix", "count"]
+# Counts meet in one lane per this many tokens, so a lane has about as many sequences at most.
+_LANE_TOKENS = 2**19
 # Each level is stored, so Spark can free its shuffle before the next one is written.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -94,8 +96,9 @@ def fit_suffix_tree(
         parts = [tokens.withColumns({"base": F.log10(2 * count + 1), "gain": F.lit(0.0)})]
         level = tokens.where(count >= min_count)
         level = level.withColumn("chance", (2 * count + 1) * root.unknown_chance)
+        lanes = n_tokens // _LANE_TOKENS + 1
         while size and len(parts) <= depth:
-            listed = _frequent_sequences(texts, len(parts), level, min_count, held)
+            listed = _frequent_sequences(texts, len(parts), level, min_count, held, lanes)
             inherited = level.select("key", "chance").toDF("suffix", "inherited")
             listed = listed.join(inherited, "suffix").drop("suffix")
             listed, size = store_and_measure(listed, "sequences", F.count("*"))
@@ -229,43 +232,48 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _frequent_sequences(
-    texts: DataFrame, depth: int, shorter: DataFrame, min_count: int, held: int
+    texts: DataFrame, depth: int, shorter: DataFrame, min_count: int, held: int, lanes: int
 ) -> DataFrame:
     """The `context`, `suffix`, `key` and `count` of each frequent sequence of `shorter` ones.
 
-    Hashes do not compress. So a sequence of two common parts crosses the shuffle as one number,
-    made of their ranks, in the place of its context.
+    Hashes do not compress, so a common part crosses the shuffle as its rank. A hash that is small
+    enough to pass for a rank is as unlikely as one that collides with a common part's.
     """
     (common, seen), rare, n_rare = _split(shorter, held, "count")
-    sieve = Sieve.of(rare.select("key"), n_rare)
+    sieve, most_pending = Sieve.of(rare.select("key"), n_rare), 2 * _LANE_TOKENS
     shared = texts.sparkSession.sparkContext.broadcast(pd.Index(common[np.argsort(-seen)]))
 
+    def candidates(words: Words) -> Tally:
+        *_, (parts, _), (keys, is_whole) = itertools.islice(_sequences(words), depth + 1)
+        ranks = shared.value.get_indexer(parts)
+        passes = (ranks >= 0) | sieve.passes(parts)
+        at = np.flatnonzero(is_whole & passes & np.roll(passes, 1))
+        names = np.where(ranks >= 0, ranks, parts)
+        return Tally(names[at - 1], names[at], keys[at], np.broadcast_to(1, len(at)))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
-            pairs = []
-            for words in group:
-                *_, (parts, _), (_, is_whole) = itertools.islice(_sequences(words), depth + 1)
-                ranks = shared.value.get_indexer(parts)
-                passes = (ranks >= 0) | sieve.passes(parts)
-                wanted = np.flatnonzero(is_whole & passes & np.roll(passes, 1))
-                codes = ranks[wanted - 1] << 32 | ranks[wanted]
-                pairs.append(codes[codes >= 0])
-                at = wanted[codes < 0]
-                yield pa.record_batch([parts[at - 1], parts[at], np.ones_like(at)], _COUNTED)
-            codes, counts = np.unique(np.concatenate(pairs), return_counts=True)
-            yield pa.record_batch([codes, pa.nulls(len(codes), pa.int64()), counts], _COUNTED)
-
-    @F.arrow_udf("struct<context long, suffix long, key long>")
-    def restore(context: pa.Array, suffix: pa.Array) -> pa.Array:
-        first, last = context.to_numpy().copy(), suffix.fill_null(0).to_numpy().copy()
-        is_coded = suffix.is_null().to_numpy(False)
-        first[is_coded], last[is_coded] = map(shared.value.take, np.divmod(first[is_coded], 2**32))
-        return records(context=first, suffix=last, key=_joined(first, last))
-
-    counted = texts.mapInArrow(count, "context long, suffix long, count long")
-    counted = counted.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
-    frequent = counted.where(F.col("count") >= min_count)
-    return attach(frequent, restore("context", "suffix"), once=True)
+            yield pack(add_up(map(candidates, group)), lanes)
+
+    def restore(parcels: pa.RecordBatch) -> Tally:
+        *parts, counts = unpack(parcels)
+        for names in parts:
+            is_rank = (names >= 0) & (names < len(shared.value))
+            names[is_rank] = shared.value.take(names[is_rank])
+        return Tally(*parts, _joined(*parts), counts)
+
+    def keep_frequent(lane: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
+        for parcels in lane:
+            pending.append(restore(parcels))
+            # A frequent sequence comes from every task, and must not pile up.
+            if sum(len(tally.key) for tally in pending) > most_pending:
+                pending = [add_up(pending)]
+        whole = add_up(pending)
+        yield pa.record_batch(whole._asdict()).filter(whole.count >= min_count)
+
+    by_lane = texts.mapInArrow(count, PARCELS).groupBy("lane")
+    return by_lane.applyInArrow(keep_frequent, "context long, suffix long, key long, count long")
 
 
 def _fit_level(

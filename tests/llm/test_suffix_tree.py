@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from ingestlens.llm import sieve
+from ingestlens.llm import sieve, suffix_tree
 from ingestlens.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.llm import plainly
 from tests.llm.corpus import documents, prose, with_odd_rows
@@ -72,6 +72,14 @@ def test_a_full_sieve_changes_no_score(spark, training, tree, monkeypatch):
         assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
 
+def test_many_small_lanes_change_no_score(spark, training, tree, monkeypatch):
+    expected = scores(spark, training, tree)
+    monkeypatch.setattr(suffix_tree, "_LANE_TOKENS", 8)
+    spread = fit_suffix_tree(documents(spark, training), held=5)
+    for found, wanted in zip(scores(spark, training, spread), expected, strict=True):
+        assert found[:3] == wanted[:3] and found[3:] == pytest.approx(wanted[3:], rel=1e-9)
+
+
 def test_a_tree_of_no_texts_knows_nothing(spark):
     tree = fit_suffix_tree(documents(spark, []))
     assert scores(spark, [(0, "a b"), (1, None)], tree) == [(0, 3, 0, 0, 0), (1, 1, 0, 0, 0)]
