@@ -253,7 +253,7 @@ def _frequent_sequences(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
-            yield pack(add_up(map(candidates, group)), lanes)
+            yield from pack(map(candidates, group), lanes)
 
     def restore(parcels: pa.RecordBatch) -> Tally:
         *parts, counts = unpack(parcels)

@@ -5,7 +5,7 @@ pairs are dealt into lanes by their key, and those of one lane and count travel
 parcel, in which a small number takes few bytes. Spark then groups the parcels by lane.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,8 @@ from ingestlens.llm.words import binary_array, flat_bytes
 
 PARCELS = "lane long, count long, pairs binary"
 
+# Lanes are packed in this many turns, which divides the memory that sorting takes.
+_TURNS = 4
 # A byte holds seven bits of a number, and its eighth bit marks the number's last byte.
 _WIDTH_LIMITS = np.array([2**bits for bits in range(7, 64, 7)], np.uint64)
 
@@ -40,16 +42,13 @@ def add_up(tallies: Iterable[Tally]) -> Tally:
     return Tally(np.concatenate(contexts)[order], np.concatenate(suffixes)[order], keys, counts)
 
 
-def pack(tally: Tally, lanes: int) -> pa.RecordBatch:
-    """A tally as rows of `PARCELS`. In a parcel, a context is written as its step from the last."""
-    lane = tally.key % lanes
-    order = np.lexsort((tally.context, tally.count, lane))
-    lane, count, context = lane[order], tally.count[order], tally.context[order]
-    opens = _changes(lane) | _changes(count)
-    steps = np.where(opens, context, context - np.roll(context, 1))
-    data, offsets = _to_bytes(np.column_stack([steps, tally.suffix[order]]).ravel())
-    pairs = binary_array(data, offsets[::2][np.append(opens, True)]).cast(pa.binary())
-    return pa.record_batch({"lane": lane[opens], "count": count[opens], "pairs": pairs})
+def pack(tallies: Iterable[Tally], lanes: int) -> Iterator[pa.RecordBatch]:
+    """The sum of one or more tallies, as rows of `PARCELS`."""
+    dealt = [(tally, (tally.key % lanes % _TURNS).astype(np.int8)) for tally in tallies]
+    for turn in range(_TURNS):
+        places = ((tally, np.flatnonzero(turns == turn)) for tally, turns in dealt)
+        shares = (Tally(*(column[at] for column in tally)) for tally, at in places)
+        yield _parcels(add_up(shares), lanes)
 
 
 def unpack(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,6 +61,18 @@ def unpack(parcels: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return context, numbers[1::2], parcels["count"].to_numpy().repeat(sizes)
 
 
+def _parcels(tally: Tally, lanes: int) -> pa.RecordBatch:
+    """In a parcel, a context is written as its step from the one before."""
+    lane = tally.key % lanes
+    order = np.lexsort((tally.context, tally.count, lane))
+    lane, count, context = lane[order], tally.count[order], tally.context[order]
+    opens = _changes(lane) | _changes(count)
+    steps = np.where(opens, context, context - np.roll(context, 1))
+    data, offsets = _to_bytes(np.column_stack([steps, tally.suffix[order]]).ravel())
+    pairs = binary_array(data, offsets[::2][np.append(opens, True)]).cast(pa.binary())
+    return pa.record_batch({"lane": lane[opens], "count": count[opens], "pairs": pairs})
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """True for the first value, and for each that differs from the one before."""
     return np.diff(values, prepend=~values[:1]) != 0

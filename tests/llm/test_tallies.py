@@ -1,10 +1,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ingestlens.llm.tallies import Tally, add_up, pack, unpack
+from ingestlens.llm.tallies import Tally, pack, unpack
 
 EDGES = [0, 1, 127, 128, 2**14 - 1, 2**14, 2**56, 2**63 - 1, -1, -(2**63)]
 numbers = st.sampled_from(EDGES) | st.integers(-(2**63), 2**63 - 1)
@@ -18,7 +19,8 @@ def tally_of(pairs, keys):
 @given(st.lists(st.tuples(numbers, numbers), max_size=80), st.integers(1, 5))
 def test_parcels_give_back_each_pair_once_with_its_count(pairs, lanes):
     keys = {}
-    parcels = pack(add_up([tally_of(pairs, keys), tally_of(pairs[::3], keys)]), lanes)
+    tallies = [tally_of(pairs, keys), tally_of(pairs[::3], keys)]
+    parcels = pa.concat_batches(pack(tallies, lanes))
     expected = [(*pair, count) for pair, count in Counter(pairs + pairs[::3]).items()]
     assert sorted(zip(*unpack(parcels))) == sorted(expected)
     for row, lane in enumerate(parcels["lane"].to_pylist()):
@@ -28,5 +30,5 @@ def test_parcels_give_back_each_pair_once_with_its_count(pairs, lanes):
 
 def test_a_pair_of_small_numbers_takes_two_bytes_however_often_it_occurs():
     pairs = [(context, suffix) for context in range(1000) for suffix in range(20)]
-    parcels = pack(add_up([tally_of(pairs + [(0, 0)] * 50_000, {})]), lanes=4)
+    parcels = pa.concat_batches(pack([tally_of(pairs + [(0, 0)] * 50_000, {})], lanes=4))
     assert sum(map(len, parcels["pairs"].to_pylist())) == 2 * len(pairs)
