@@ -40,3 +40,8 @@ class Sieve:
         cells = self.cells.value
         cell = cells[keys >> 12 & len(cells) - 1]
         return (cell >> (keys & 63) & cell >> (keys >> 6 & 63) & 1).astype(bool)
+
+    def release(self) -> None:
+        """Free every copy of the filter, once all that was computed with it is stored."""
+        if self.cells is not None:
+            self.cells.destroy()

@@ -98,10 +98,7 @@ def fit_suffix_tree(
         level = level.withColumn("chance", (2 * count + 1) * root.unknown_chance)
         lanes = n_tokens // _LANE_TOKENS + 1
         while size and len(parts) <= depth:
-            listed = _frequent_sequences(texts, len(parts), level, min_count, held, lanes)
-            inherited = level.select("key", "chance").toDF("suffix", "inherited")
-            listed = listed.join(inherited, "suffix").drop("suffix")
-            listed, size = store_and_measure(listed, "sequences", F.count("*"))
+            listed, size = _frequent_sequences(texts, len(parts), level, min_count, held, lanes)
             level, gains = _fit_level(listed, level, smoothing, divergence)
             parts.append(gains)
         return SuffixTree(_weights(parts), len(parts) - 1, n_tokens, n_distinct)
@@ -142,8 +139,13 @@ def score_texts(docs: DataFrame, tree: SuffixTree, held: int = HELD_SEQUENCES) -
     fields = "struct<n_tokens long, known double, base double, gain double, rare array<long>>"
     sums = docs.select("doc_id", map_texts(add_common, fields, F.col("text")).alias("sums"))
     sums = sums.select("doc_id", "sums.*")
+    if n_rare:
+        sums = store(sums.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+        shared.destroy()
+        sieve.release()
+        sums = _add_rare(sums, rare)
     base_score = F.col("n_tokens") * math.log10(tree.unknown_chance) + F.col("base")
-    return (_add_rare(sums, rare) if n_rare else sums).select(
+    return sums.select(
         "doc_id",
         "n_tokens",
         F.col("known").cast("long").alias("n_known"),
@@ -165,7 +167,6 @@ def _weights(parts: list[DataFrame]) -> DataFrame:
 
 
 def _add_rare(sums: DataFrame, weights: DataFrame) -> DataFrame:
-    sums = store(sums.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     totals = {"known": F.count_if("is_token"), "base": F.sum("base"), "gain": F.sum("gain")}
     rest = (
         sums.select("row", F.explode("rare").alias("key"))
@@ -233,8 +234,10 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _frequent_sequences(
     texts: DataFrame, depth: int, shorter: DataFrame, min_count: int, held: int, lanes: int
-) -> DataFrame:
-    """The `context`, `suffix`, `key` and `count` of each frequent sequence of `shorter` ones.
+) -> tuple[DataFrame, int]:
+    """Store the frequent sequences of `shorter` ones, and tell their number.
+
+    Each has its `context`, `key` and `count`, and the chance `inherited` from its suffix.
 
     Hashes do not compress, so a common part crosses the shuffle as its rank. A hash that is small
     enough to pass for a rank is as unlikely as one that collides with a common part's.
@@ -273,7 +276,12 @@ def _frequent_sequences(
         yield pa.record_batch(whole._asdict()).filter(whole.count >= min_count)
 
     by_lane = texts.mapInArrow(count, PARCELS).groupBy("lane")
-    return by_lane.applyInArrow(keep_frequent, "context long, suffix long, key long, count long")
+    listed = by_lane.applyInArrow(keep_frequent, "context long, suffix long, key long, count long")
+    listed = listed.join(shorter.select("key", "chance").toDF("suffix", "inherited"), "suffix")
+    listed, size = store_and_measure(listed.drop("suffix"), "sequences", F.count("*"))
+    shared.destroy()
+    sieve.release()
+    return listed, size
 
 
 def _fit_level(
