@@ -168,9 +168,10 @@ def _weights(parts: list[DataFrame]) -> DataFrame:
 
 def _add_rare(sums: DataFrame, weights: DataFrame) -> DataFrame:
     totals = {"known": F.count_if("is_token"), "base": F.sum("base"), "gain": F.sum("gain")}
+    # With the key first, the bytes that change from row to row lie together and compress better.
+    lookups = sums.select(F.explode("rare"), "row").toDF("key", "row")
     rest = (
-        sums.select("row", F.explode("rare").alias("key"))
-        .join(weights, "key")
+        lookups.join(weights, "key")
         .groupBy("row")
         .agg(*(total.alias(f"rare_{name}") for name, total in totals.items()))
     )
